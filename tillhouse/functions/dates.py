@@ -15,6 +15,12 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def on_days(day: str, days: Collection[date]) -> Column:
+    """Whether the day is one of these. Unlike ``isin``, a long list does not cost a JVM call per value."""
+    literals = ", ".join(f"DATE '{value.isoformat()}'" for value in days)
+    return F.expr(f"`{day}` IN ({literals})") if days else F.lit(False)
+
+
 def in_months(day: str, months: Collection[date]) -> Column:
     """Whether the day lies in one of the months that start on these dates. The outer bounds reach the scan."""
     if not months:

@@ -81,6 +81,12 @@ def monthly_category(sales: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def monthly_category_revenue(sales: DataFrame, categories: DataFrame) -> DataFrame:
+    """Only the revenue of ``monthly_category``. With no buyers to count, sales shrink to article months first."""
+    article_months = line_totals(with_sale_month(sales), "sale_month", "article_id")
+    return article_months.join(categories, "article_id").groupBy(*MONTHLY_CATEGORY.key).agg(total("revenue").alias("revenue"))
+
+
 def segment_monthly(sales: DataFrame, segments: DataFrame) -> DataFrame:
     """Revenue, buyers, lines and averages per month and current club status. Unknown customers drop out."""
     buyer_months = line_totals(with_sale_month(sales), "sale_month", "customer_id")

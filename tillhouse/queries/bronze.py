@@ -11,23 +11,15 @@ from tillhouse.jobs.bronze import dated_deliveries, import_bronze, load_deliveri
 from tillhouse.model import ARTICLES, CUSTOMERS, SOURCES, TRANSACTIONS
 from tillhouse.operators.keyed import stack
 from tillhouse.plans.bronze import accepted_rows, batch_ids_of, invalid_values, replay_diff
+from tillhouse.queries.inputs import deliveries_as_files
 from tillhouse.session import run_together
-from tillhouse.sources.csv_files import RawArea
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Warehouse
 
 # The default load time of these queries. It is fixed so that their results can be repeated.
 LOAD_TIME = datetime(2021, 3, 1, 6)
 
 
-def deliveries_as_files(dataset: Dataset) -> RawArea:
-    """A new raw area that holds the dataset's waiting deliveries as CSV files."""
-    raw = RawArea(dataset.spark, scratch_folder(dataset.spark, "raw"), multiline=True)
-    run_together(dataset.spark, *(partial(raw.export, source, dataset.raw(source)) for source in SOURCES))
-    return raw
-
-
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every waiting delivery from CSV files into the stored bronze tables, and report status and row counts."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)

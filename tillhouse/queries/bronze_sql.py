@@ -10,7 +10,8 @@ _FORMS = {
 }
 
 
-def _typed(source: Source, name: str) -> str:
+def typed_value(source: Source, name: str) -> str:
+    """The typed value of a delivered column, null if it is empty or unreadable."""
     kind = source.columns[name]
     if kind == "string":
         return f"nullif({name}, '')"
@@ -20,7 +21,7 @@ def _typed(source: Source, name: str) -> str:
 
 INVALID_VALUES = " UNION ALL ".join(
     f"""SELECT '{source.name}' AS source, load_date, '{name}' AS column_name, {name} AS raw_value, count(*) AS row_cnt
-    FROM raw_{source.name} WHERE {name} <> '' AND {_typed(source, name)} IS NULL GROUP BY load_date, {name}"""
+    FROM raw_{source.name} WHERE {name} <> '' AND {typed_value(source, name)} IS NULL GROUP BY load_date, {name}"""
     for source in (ARTICLES, TRANSACTIONS)
     for name, kind in source.columns.items()
     if kind != "string"
@@ -29,7 +30,7 @@ INVALID_VALUES = " UNION ALL ".join(
 
 def _accepted(source: Source) -> str:
     return f"""
-SELECT {", ".join(f"{_typed(source, name)} AS {name}" for name in source.columns)},
+SELECT {", ".join(f"{typed_value(source, name)} AS {name}" for name in source.columns)},
     TIMESTAMP '2021-03-01 06:00:00' AS ingest_ts, '{source.file_name}' AS source_file_name,
     strftime(load_date, '%Y%m%d') AS batch_id
 FROM raw_{source.name}

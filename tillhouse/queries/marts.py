@@ -25,8 +25,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.marts import CATEGORY_MART, CHANNEL_MART, REPEAT_MART, RFM_MART, SEGMENT_MART, Mart, line_totals
 from tillhouse.plans.quality import batch_completeness
 from tillhouse.plans.star import DerivedStar, Star
-from tillhouse.queries.bronze import deliveries_as_files
-from tillhouse.queries.silver import split_off_newest
+from tillhouse.queries.inputs import deliveries_as_files, split_off_newest, star_of
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.tables import Warehouse
@@ -59,7 +58,7 @@ def weekday_audience(star: Star) -> DataFrame:
 
 
 def _built(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
-    return rebuild_mart(Warehouse.temporary(spark), mart, DerivedStar(Dataset(spark, data_dir))).read()
+    return rebuild_mart(Warehouse.temporary(spark), mart, star_of(spark, data_dir)).read()
 
 
 def mart_sales_daily_channel(spark: SparkSession, data_dir: str) -> DataFrame:

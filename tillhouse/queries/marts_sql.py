@@ -1,5 +1,6 @@
 """DuckDB statements of the results in ``marts``."""
 
+from tillhouse import model
 from tillhouse.model import ARTICLES, CUSTOMERS
 from tillhouse.queries.bronze_sql import BRONZE_LOAD_REPORT, TYPED_ARTICLES, TYPED_CUSTOMERS, TYPED_TRANSACTIONS
 from tillhouse.queries.silver_sql import (
@@ -74,6 +75,13 @@ MONTHLY_CATEGORY = _monthly_category(SALES, ARTICLE_DIMENSION)
 SEGMENT_MONTHLY = _segment_monthly(SALES, CUSTOMER_DIMENSION)
 REPEAT_CATEGORY = _repeat_category(SALES, ARTICLE_DIMENSION)
 RFM_MONTHLY = _rfm_monthly(SALES)
+MART_STATEMENTS = (
+    (model.DAILY_CHANNEL, DAILY_CHANNEL),
+    (model.MONTHLY_CATEGORY, MONTHLY_CATEGORY),
+    (model.SEGMENT_MONTHLY, SEGMENT_MONTHLY),
+    (model.REPEAT_CATEGORY, REPEAT_CATEGORY),
+    (model.RFM_MONTHLY, RFM_MONTHLY),
+)
 
 WEEKDAY_AUDIENCE = f"""
 SELECT year(sale_date)::INT AS date_year, isodow(sale_date)::INT AS date_day_of_week, age_band, is_kids,

@@ -9,25 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.dates import parse_months
 from tillhouse.jobs.ledger import Ledger
 from tillhouse.jobs.silver import extend_calendar, load_backlog, load_fact, upsert_dimension
-from tillhouse.model import ARTICLES, CUSTOMERS, DIM_ARTICLE, DIM_CUSTOMER, PAIR_TOTALS, SALES_FACT, TRANSACTIONS, Source
+from tillhouse.model import ARTICLES, CUSTOMERS, DIM_ARTICLE, DIM_CUSTOMER, PAIR_TOTALS, SALES_FACT, TRANSACTIONS
 from tillhouse.plans.bronze import batch_ids_of
 from tillhouse.plans.silver import month_plan, newest_batch, newest_sale_date, sales_lines
-from tillhouse.plans.star import BatchSelection, DerivedStar
+from tillhouse.plans.star import DerivedStar
 from tillhouse.plans.totals import customer_balance, merge_totals, published_totals, refresh_plan
 from tillhouse.queries.bronze import bronze_type_transactions
+from tillhouse.queries.inputs import split_off_newest, star_of
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Warehouse
 
 
-def split_off_newest(dataset: Dataset, source: Source = TRANSACTIONS) -> tuple[BatchSelection, list[str]]:
-    """The dataset before its newest batch of ``source`` came, and that batch's id in a list, empty without rows."""
-    batch_id = newest_batch(dataset.bronze(source))
-    newest = [] if batch_id is None else [batch_id]
-    return BatchSelection(dataset, newest, keep=False), newest
-
-
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every bronze batch into an empty silver layer, oldest first, and report its size after each."""
     return load_backlog(Warehouse.temporary(spark), Dataset(spark, data_dir))
@@ -72,7 +66,7 @@ def silver_fact_month_refresh(spark: SparkSession, data_dir: str, months: str =
     incoming, _ = run_together(
         spark,
         partial(bronze_type_transactions, spark, data_dir),
-        partial(fact.replace, DerivedStar(Dataset(spark, data_dir)).sales),
+        partial(fact.replace, star_of(spark, data_dir).sales),
     )
     load_fact(warehouse, incoming, parse_months(months))
     return fact.read()
@@ -98,7 +92,7 @@ def stats_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming, _ = run_together(
         spark,
         partial(bronze_type_transactions, spark, data_dir),
-        partial(ledger.backfill, DerivedStar(Dataset(spark, data_dir)).sales),
+        partial(ledger.backfill, star_of(spark, data_dir).sales),
     )
     ledger.load(sales_lines(incoming), sorted(batch_ids_of(incoming) & ledger.fact.units()))
     return published_totals(ledger.totals.read())
@@ -106,7 +100,7 @@ def stats_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_refresh_plan(spark: SparkSession, data_dir: str, prefix_length: int = 2) -> DataFrame:
     """For each waiting delivery: whether the totals need a merge or a rebuild, and the work per customer prefix."""
-    sales = DerivedStar(Dataset(spark, data_dir)).sales
+    sales = star_of(spark, data_dir).sales
     return refresh_plan(bronze_type_transactions(spark, data_dir), sales, prefix_length)
 
 
@@ -141,6 +135,6 @@ def load_silver_skip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_storage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, data files and bytes of the stored sales fact per month, and in total under a null month."""
     fact = Warehouse.temporary(spark).table(SALES_FACT)
-    fact.replace(DerivedStar(Dataset(spark, data_dir)).sales)
+    fact.replace(star_of(spark, data_dir).sales)
     months = fact.storage_by_month().withColumnRenamed("month", "sale_month")
     return months.unionByName(fact.storage_total().drop("table_name"), allowMissingColumns=True)

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_day
@@ -46,47 +46,41 @@ class RawArea:
         """The records delivered on these dates, with ``load_date``. A date without a folder has none."""
         folder = self.folder(source)
         present = sorted({f"{_DATED}{day}" for day in load_dates}.intersection(folder.names()))
+        schema = ddl({**source.text_columns, "load_date": "date"})
         if not present:
-            return small_frame(self.spark, [], _record_schema(source))
-        reader = self.spark.read.schema(_record_schema(source)).options(**self._read_options(source))
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).options(**self._read_options, basePath=folder.path)
         return reader.csv([(folder / name).path for name in present])
 
     def read_stream(self, source: Source, files_per_chunk: int | None = None) -> DataFrame:
-        """The records of every file that has landed or will land, as a stream."""
-        reader = self.spark.readStream.schema(_record_schema(source)).options(**self._read_options(source))
+        """The records of every file that has landed or will land, with ``load_date``, as a stream."""
+        options = {**self._read_options, "recursiveFileLookup": "true"}
         if files_per_chunk:
-            reader = reader.option("maxFilesPerTrigger", files_per_chunk)
-        return reader.csv(self.folder(source).path)
+            options["maxFilesPerTrigger"] = str(files_per_chunk)
+        records = self.spark.readStream.schema(ddl(source.text_columns)).options(**options).csv(self.folder(source).path)
+        # Partition discovery would miss the date column if the stream started before the first delivery.
+        return records.withColumn("load_date", _load_date_in(F.col("_metadata.file_path")))
 
     def export(self, source: Source, records: DataFrame) -> None:
         """Lay text records out as files with headers, by their ``load_date``. The source must have no files yet."""
-        csv_writer(source, records).save(self.folder(source).path)
+        writer = records.selectExpr(*source.columns, "load_date").write.partitionBy("load_date")
+        writer.options(**DIALECT, header=True, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE).csv(self.folder(source).path)
 
     def files(self) -> DataFrame:
-        """Every landed file's ``load_date``, ``source`` folder, ``path`` and ``size_bytes``. No content is read."""
+        """Every landed file's ``load_date``, ``file_name``, ``path`` and ``size_bytes``. No content is read."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root)
-        place = rf"/([^/]+)/{_DATED}([0-9-]+)/[^/]+\z"
-        return listing.where(F.col("path").rlike(place)).select(
-            F.regexp_extract("path", place, 2).try_cast("date").alias("load_date"),
-            F.regexp_extract("path", place, 1).alias("source"),
+        return listing.select(
+            _load_date_in(F.col("path")).alias("load_date"),
+            F.substring_index("path", "/", -1).alias("file_name"),
             "path",
             F.col("length").alias("size_bytes"),
         )
 
-    def _read_options(self, source: Source) -> dict[str, str]:
-        options = {**DIALECT, "header": "true", "basePath": self.folder(source).path}
+    @property
+    def _read_options(self) -> dict[str, str]:
+        options = {**DIALECT, "header": "true"}
         return {**options, "multiLine": "true", "lineSep": "\n"} if self.multiline else options
 
 
-def csv_writer(source: Source, records: DataFrame) -> DataFrameWriter:
-    """A writer that puts text records into dated folders such that reading them back is exact."""
-    return (
-        records.select(*source.columns, "load_date")
-        .write.format("csv")
-        .partitionBy("load_date")
-        .options(**DIALECT, header=True, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE)
-    )
-
-
-def _record_schema(source: Source) -> str:
-    return ddl({**source.text_columns, "load_date": "date"})
+def _load_date_in(path: Column) -> Column:
+    return F.substring_index(F.substring_index(path, _DATED, -1), "/", 1).try_cast("date")
