@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import re
 from collections.abc import Collection
 from datetime import date
@@ -21,13 +22,6 @@ def on_days(day: str, days: Collection[date]) -> Column:
     return F.expr(f"`{day}` IN ({literals})") if days else F.lit(False)
 
 
-def in_months(day: str, months: Collection[date]) -> Column:
-    """Whether the day lies in one of the months that start on these dates. The outer bounds reach the scan."""
-    if not months:
-        return F.lit(False)
-    return F.col(day).between(min(months), F.last_day(F.lit(max(months)))) & month_start(day).isin(list(months))
-
-
 def month_number(day: Column | str) -> Column:
     """Months since January of year 0, so that month ranges and distances are integer arithmetic."""
     return F.year(day) * 12 + F.month(day) - 1
@@ -56,6 +50,11 @@ def periods_of(day: Column | str, *kinds: str) -> Column:
     return F.inline(F.array(periods))
 
 
+def last_day_of(day: date) -> date:
+    """The end of the day's month."""
+    return day.replace(day=calendar.monthrange(day.year, day.month)[1])
+
+
 def parse_day(text: str) -> date:
     """A real ``yyyy-MM-dd`` date; anything else raises ``ValueError``."""
     problem = ValueError(f"{text!r} is not a date of the form 2020-09-01")

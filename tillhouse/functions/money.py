@@ -18,12 +18,12 @@ def total_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(AMOUNT)
 
 
-def quotient(amount: Column | str, count: Column | str, data_type: str = PRICE) -> Column:
+def quotient(amount: Column, count: Column, data_type: str = PRICE) -> Column:
     """``amount / count`` to four places, null for a zero count.
 
     Averages use this instead of ``avg``, which rounds to eight places first and can then round wrongly.
     """
-    return F.try_divide(amount, count).cast(data_type)
+    return F.try_divide(amount.cast(AMOUNT), count).cast(data_type)
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -19,7 +19,7 @@ from tillhouse.plans.bronze import has_invalid_value, typed_rows
 from tillhouse.plans.star import BronzeStore
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources.csv_files import RawArea
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

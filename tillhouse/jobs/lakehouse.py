@@ -1,27 +1,48 @@
-"""The whole load: deliveries from the raw area through bronze and silver to rebuilt marts."""
+"""The whole load: deliveries from the raw area through bronze and silver to current marts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from tillhouse.jobs.bronze import BronzeLoad, Delivery, load_deliveries
-from tillhouse.jobs.marts import rebuild_marts
-from tillhouse.jobs.silver import apply_batches
-from tillhouse.plans.marts import STANDARD_MARTS, Mart
+from tillhouse.jobs.marts import rebuild_marts, revise_marts
+from tillhouse.jobs.silver import apply_batches, storage_report
+from tillhouse.model import ALL_TABLES, TableSpec
+from tillhouse.session import run_together
+from tillhouse.sources.catalog import catalog_entries, publish
 from tillhouse.sources.csv_files import RawArea
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 
 def load_all_layers(
-    warehouse: Warehouse, raw: RawArea, deliveries: Sequence[Delivery], marts: Sequence[Mart] = STANDARD_MARTS
+    warehouse: Warehouse, raw: RawArea, deliveries: Sequence[Delivery], incremental: bool = False
 ) -> BronzeLoad:
     """Run the layers in order. Refused deliveries change nothing, and a second run leaves the same marts.
 
     Silver takes all accepted batches together. Their ingest times keep their order, so the outcome is that of
-    loading them one by one, for a single rewrite of the dimensions and the totals.
+    loading them one by one, for a single rewrite of the dimensions and the totals. The marts are rebuilt, or,
+    if ``incremental``, revised where these batches reach, which presumes that they were current before.
     """
     load = load_deliveries(warehouse, raw, deliveries)
     if load.loaded_batches:
         apply_batches(warehouse, warehouse, load.loaded_batches)
-    rebuild_marts(warehouse, marts)
+    if incremental:
+        revise_marts(warehouse, load.loaded_batches)
+    else:
+        rebuild_marts(warehouse)
     return load
+
+
+def publish_tables(warehouse: Warehouse, specs: Sequence[TableSpec] = ALL_TABLES, prefix: str = "") -> list[str]:
+    """Enter those of the tables that exist in Spark's catalog, and return their names there."""
+    tables = [table for table in map(warehouse.table, specs) if table.exists()]
+    return run_together(warehouse.spark, *(partial(publish, table, prefix) for table in tables))
+
+
+def inventory(warehouse: Warehouse, specs: Sequence[TableSpec] = ALL_TABLES, prefix: str = "") -> DataFrame:
+    """One row per expected table: how Spark's catalog lists it, if at all, and its rows, files and bytes."""
+    entries = catalog_entries(warehouse.spark, [spec.name for spec in specs], prefix)
+    return entries.join(storage_report(warehouse, specs), "table_name")

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start
 from tillhouse.model import PAIR, PAIR_TOTALS, SALES_FACT, TableSpec
-from tillhouse.plans.totals import lagging_totals, merge_totals, pair_totals, rebuild_totals
+from tillhouse.plans.silver import sales_in_months
+from tillhouse.plans.totals import lagging_totals, merge_totals, pair_totals, totals_of_pairs, without_pairs
 from tillhouse.session import run_together
-from tillhouse.sources.tables import Months, Warehouse
+from tillhouse.sources.tables import Months
+from tillhouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -39,43 +41,57 @@ class Ledger:
         columns = {name: fact.columns[name] for name in (*PAIR, fact.unit)}
         self.pending = warehouse.table(TableSpec(f"{totals.name}_pending", columns, unit=fact.unit))
 
-    def backfill(self, sales: DataFrame) -> None:
+    def backfill(self, sales: DataFrame, *, gather: bool = True) -> None:
         """Make ``sales`` the whole content of both tables."""
-        run_together(self.fact.spark, lambda: self.fact.replace(sales), lambda: self.totals.replace(pair_totals(sales)))
+        run_together(
+            self.fact.spark,
+            partial(self.fact.replace, sales, gather=gather),
+            partial(self.totals.replace, pair_totals(sales)),
+        )
 
-    def load(self, sales: DataFrame, units: Sequence[str], months: Months = None) -> Routing:
+    def load(self, sales: DataFrame, units: Sequence[str], months: Months = None, *, gather: bool = True) -> Routing:
         """Write the fact, then bring the totals up to date."""
-        routing = self.write_fact(sales, units, months)
+        routing = self.write_fact(sales, units, months, gather=gather)
         self.update_totals(routing)
         return routing
 
-    def write_fact(self, sales: DataFrame, units: Sequence[str], months: Months = None) -> Routing:
+    def write_fact(
+        self, sales: DataFrame, units: Sequence[str], months: Months = None, *, gather: bool = True
+    ) -> Routing:
         """Replace these units' stored lines, in all or the chosen months, by their lines in ``sales``."""
         lines = sales.where(F.col(self._unit).isin(list(units)))
         if months is not None:
-            lines = lines.where(month_start("sale_date").isin(list(months)))
+            lines = sales_in_months(lines, months)
         stored = self.fact.units()
         replayed = [unit for unit in units if unit in stored]
         if replayed and self.totals.has_partitions():
             # The write below erases withdrawn lines, so their pairs must be on disk before it.
-            touched = self.fact.read(replayed).unionByName(lines.where(F.col(self._unit).isin(replayed)))
-            self.pending.append(touched.select(*self.pending.spec.columns).dropna().distinct())
-        self.fact.replace(lines, units, months)
+            old, new = self.fact.read(replayed), lines.where(F.col(self._unit).isin(replayed))
+            touched = self.pending.spec.conform(old).unionByName(self.pending.spec.conform(new))
+            self.pending.append(touched.dropna().distinct())
+        self.fact.replace(lines, units, months, gather=gather)
         return Routing([unit for unit in units if unit not in stored], replayed)
 
     def update_totals(self, routing: Routing) -> None:
         """Merge the new units and rebuild the replayed ones, in one write. Call it once per ``write_fact``."""
-        if self.totals.has_partitions():
-            totals = self.totals.read()
-            if routing.new:
-                totals = merge_totals(totals, self.fact.read(routing.new))
-            if routing.replayed:
-                totals = rebuild_totals(totals, self.fact.read(), self.pending.read(routing.replayed))
-        else:
-            totals = pair_totals(self.fact.read())
-        self.totals.replace(totals)
-        self.pending.clear(routing.replayed)
+        if not self.totals.has_partitions():
+            self.totals.replace(pair_totals(self.fact.read()))
+            return
+        added = pair_totals(self.fact.read(routing.new))
+        if routing.replayed:
+            touched = self.pending.read(routing.replayed)
+            changes = without_pairs(added, touched).unionByName(totals_of_pairs(self.fact.read(), touched))
+            self.totals.merge(changes, lambda stored, rows: merge_totals(without_pairs(stored, touched), rows))
+            self.pending.clear(routing.replayed)
+        elif routing.new:
+            self.totals.merge(added, merge_totals)
+
+    def recount(self, customer_prefix: str = "") -> None:
+        """Recompute the totals from the fact: all of them, or the slice of customers whose id starts like this."""
+        in_slice = F.col("customer_id").startswith(customer_prefix)
+        recounted = pair_totals(self.fact.read().where(in_slice))
+        self.totals.merge(recounted, lambda stored, rows: merge_totals(stored.where(~in_slice), rows))
 
     def lagging_pairs(self) -> DataFrame:
         """The pairs whose totals do not yet count all their lines in the fact."""
-        return lagging_totals(self.totals.read(), self.fact.read())
+        return lagging_totals(self.totals.scan(), self.fact.read())

@@ -1,24 +1,24 @@
-"""Silver to marts: rebuild them whole, or revise only the months that one batch reaches."""
+"""Silver to marts: rebuild them whole, or revise only the months that some batches reach."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.attributes import STANDARD_RFM, RfmRules
-from tillhouse.functions.dates import in_months, month_start
+from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total_or_zero
-from tillhouse.model import MONTHLY_CATEGORY, RFM_MONTHLY
+from tillhouse.model import AMOUNT, ARTICLES, CUSTOMERS, MART_TABLES, SALES_FACT
 from tillhouse.operators.keyed import changed_rows, stack
-from tillhouse.plans.marts import STANDARD_MARTS, Mart, monthly_category, rfm_monthly, rfm_snapshots, with_sale_month
+from tillhouse.plans.marts import REPEAT_MART, STANDARD_MARTS, Mart
+from tillhouse.plans.revisions import Revision, category_revision, channel_revision, rfm_revision, segment_revision
 from tillhouse.plans.star import Star, StoredStar
-from tillhouse.session import run_together
+from tillhouse.session import run_together, small_frame
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table, Warehouse
+from tillhouse.sources.tables import Table, file_figures
+from tillhouse.sources.warehouse import Warehouse
 
 
 def rebuild_mart(warehouse: Warehouse, mart: Mart, star: Star | None = None) -> Table:
@@ -31,80 +31,81 @@ def rebuild_mart(warehouse: Warehouse, mart: Mart, star: Star | None = None) ->
     return table
 
 
-def rebuild_marts(warehouse: Warehouse, marts: Sequence[Mart] = STANDARD_MARTS, star: Star | None = None) -> list[Table]:
+def rebuild_marts(
+    warehouse: Warehouse, marts: Sequence[Mart] = STANDARD_MARTS, star: Star | None = None
+) -> list[Table]:
     """Rebuild the listed marts side by side. One that fails does not stop the others."""
+    star = star or StoredStar(warehouse)
     return run_together(warehouse.spark, *(partial(rebuild_mart, warehouse, mart, star) for mart in marts))
 
 
-def load_report(warehouse: Warehouse, marts: Sequence[Mart] = STANDARD_MARTS) -> DataFrame:
-    """One row per stored mart: rows, control totals, files and bytes."""
-    tables = [warehouse.table(mart.spec) for mart in marts]
-    content = stack(
-        table.read().agg(F.lit(mart.spec.name).alias("mart_name"), *_control_totals(mart))
-        for mart, table in zip(marts, tables, strict=True)
-    )
-    storage = stack(table.storage_total() for table in tables).withColumnRenamed("table_name", "mart_name")
-    return stack([content, storage.drop("rows_from_files")]).groupBy("mart_name").agg(
-        *(F.max(name).alias(name) for name in ("row_count", "money_total", "count_total", "file_count", "total_bytes"))
+def revise_marts(warehouse: Warehouse, batch_ids: Collection[str]) -> None:
+    """Bring the standard marts up to date, given every batch that silver has taken or replayed since they were.
+
+    All that changed is found in stored state, so an interrupted revision is completed by running it again.
+    Marts that were never built are built whole.
+    """
+    if not all(warehouse.table(spec).has_partitions() for spec in MART_TABLES if spec.month_of):
+        rebuild_marts(warehouse)
+        return
+    star, months = StoredStar(warehouse), warehouse.table(SALES_FACT).months(batch_ids)
+    run_together(
+        warehouse.spark,
+        lambda: revise(warehouse, channel_revision(star, months)),
+        lambda: revise(warehouse, category_revision(star, months, warehouse.bronze(ARTICLES, batch_ids))),
+        lambda: revise(warehouse, segment_revision(star, months, warehouse.bronze(CUSTOMERS, batch_ids))),
+        lambda: revise(warehouse, rfm_revision(star, months)),
+        lambda: rebuild_mart(warehouse, REPEAT_MART, star),
     )
 
 
+def revise(warehouse: Warehouse, revision: Revision) -> None:
+    """Rewrite the revision's months, and no other file of the mart."""
+    warehouse.table(revision.spec).replace(revision.rows, months=revision.months)
+
+
+def revise_and_compare(warehouse: Warehouse, revision: Revision) -> DataFrame:
+    """Like ``revise``, and return the ``changed_rows``. They can be read until the mart is written again."""
+    table = warehouse.table(revision.spec)
+    before = materialize(table.read(months=revision.months))
+    revise(warehouse, revision)
+    return changed_rows(before, table.read(months=revision.months), table.spec.key)
+
+
+def load_report(warehouse: Warehouse, marts: Sequence[Mart] = STANDARD_MARTS) -> DataFrame:
+    """One row per stored mart, even an empty one: rows, control totals, files and bytes."""
+    figures = _control_rows(warehouse, marts).groupBy("mart_name").agg(*_control_totals(), *file_figures())
+    names = small_frame(warehouse.spark, [[mart.spec.name] for mart in marts], "mart_name string")
+    return names.join(figures, "mart_name", "left").fillna(0)
+
+
 def control_totals(warehouse: Warehouse, marts: Sequence[Mart] = STANDARD_MARTS) -> DataFrame:
     """The stored marts' control totals per month and label."""
+    return _control_rows(warehouse, marts).groupBy("mart_name", "period", "label").agg(*_control_totals())
+
+
+def _control_rows(warehouse: Warehouse, marts: Sequence[Mart]) -> DataFrame:
+    def column(name: str | None, data_type: str) -> Column:
+        return (F.col(name) if name else F.lit(None)).cast(data_type)
+
     return stack(
         warehouse.table(mart.spec)
-        .read()
-        .groupBy(
+        .scan_files()
+        .select(
             F.lit(mart.spec.name).alias("mart_name"),
-            month_start(mart.spec.month_of or F.lit(None).cast("date")).alias("period"),
-            (F.col(mart.label) if mart.label else F.lit(None)).cast("string").alias("label"),
+            month_start(column(mart.spec.month_of, "date")).alias("period"),
+            column(mart.label, "string").alias("label"),
+            column(mart.money, AMOUNT).alias("money"),
+            column(mart.count, "bigint").alias("count"),
+            "file_bytes",
         )
-        .agg(*_control_totals(mart))
         for mart in marts
     )
 
 
-def refresh_category_mart(warehouse: Warehouse, star: Star, batch_ids: Collection[str], old_categories: DataFrame) -> DataFrame:
-    """Revise the monthly category mart after new batches, and return the ``changed_rows``.
-
-    A month is rewritten if the batches have a sale in it, or if it has a sale of an article whose category in
-    ``star`` differs from the one in ``old_categories``, which the stored mart was built with.
-    """
-    categories = materialize(star.categories)
-    moved = changed_rows(old_categories, categories, ["article_id"]).select("article_id", "change_type")
-    sold = with_sale_month(star.sales).groupBy("sale_month", "article_id")
-    reached = (
-        sold.agg(F.bool_or(F.col("batch_id").isin(list(batch_ids))).alias("in_batch"))
-        .join(moved, "article_id", "left")
-        .where(F.col("in_batch") | F.col("change_type").isNotNull())
-    )
-    months = [row.sale_month for row in reached.select("sale_month").distinct().collect()]
-    refreshed = monthly_category(star.sales.where(in_months("sale_date", months)), categories)
-    return _revise_months(warehouse.table(MONTHLY_CATEGORY), refreshed, months)
-
-
-def refresh_rfm_mart(
-    warehouse: Warehouse, sales: DataFrame, batch_ids: Collection[str], rules: RfmRules = STANDARD_RFM
-) -> DataFrame:
-    """Revise the RFM snapshots whose window holds a sale of the new batches, and return the ``changed_rows``."""
-    new_days = sales.where(F.col("batch_id").isin(list(batch_ids))).select("sale_date").distinct()
-    snapshots, days = run_together(warehouse.spark, partial(rfm_snapshots, sales), new_days.collect)
-    # A sale always reaches its own month's snapshot, which it may have brought into being.
-    reached = [end for end in snapshots if any(0 <= (end - day).days < max(rules.window_days, end.day) for (day,) in days)]
-    months = [end.replace(day=1) for end in reached]
-    return _revise_months(warehouse.table(RFM_MONTHLY), rfm_monthly(sales, reached, rules), months)
-
-
-def _revise_months(table: Table, refreshed: DataFrame, months: Collection[date]) -> DataFrame:
-    """Replace the months. The list of changes costs nothing until it is read, and holds until the next revision."""
-    before = materialize(table.read(months=months))
-    table.replace(refreshed, months=months)
-    return changed_rows(before, table.read(months=months), table.spec.key)
-
-
-def _control_totals(mart: Mart) -> list[Column]:
+def _control_totals() -> list[Column]:
     return [
         F.count("*").alias("row_count"),
-        total_or_zero(mart.money or F.lit(0)).alias("money_total"),
-        F.zeroifnull(F.sum(mart.count or F.lit(0))).alias("count_total"),
+        total_or_zero("money").alias("money_total"),
+        F.zeroifnull(F.sum("count")).alias("count_total"),
     ]

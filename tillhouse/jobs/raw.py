@@ -21,7 +21,7 @@ from tillhouse.sources.csv_files import RawArea
 from tillhouse.sources.file_copy import store_files, with_file_checksums
 from tillhouse.sources.folders import Location
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 CHECKSUMS = TableSpec(
     "landing.checksums", {"object_path": "string", "content_md5": "string", "size_bytes": "bigint"}, key=("object_path",)

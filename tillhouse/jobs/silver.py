@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import math
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
@@ -11,10 +13,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.errors import LoadRefused
-from tillhouse.functions.money import total_or_zero
 from tillhouse.jobs.ledger import Ledger, Routing
 from tillhouse.model import (
-    AMOUNT,
     ARTICLES,
     CUSTOMERS,
     DIM_ARTICLE,
@@ -24,29 +24,21 @@ from tillhouse.model import (
     SALES_FACT,
     SOURCES,
     TRANSACTIONS,
-    Source,
-    ddl,
+    VERSION_ORDER,
+    TableSpec,
 )
-from tillhouse.operators.keyed import stack
+from tillhouse.operators.keyed import keep_latest, stack
 from tillhouse.plans.bronze import batch_ids_of
+from tillhouse.plans.growth import silver_growth
 from tillhouse.plans.quality import batch_completeness
 from tillhouse.plans.silver import article_dimension, calendar, customer_dimension, month_plan, sales_lines
-from tillhouse.plans.star import BatchSelection, BronzeStore, DerivedStar
+from tillhouse.plans.star import BronzeStore, DerivedStar
 from tillhouse.session import run_together, small_frame
-from tillhouse.sources.tables import Months, Table, Warehouse
+from tillhouse.sources.tables import Months, Table, file_figures
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_DIMENSIONS = {ARTICLES.name: (DIM_ARTICLE, article_dimension), CUSTOMERS.name: (DIM_CUSTOMER, customer_dimension)}
-_SIZE_COLUMNS = {
-    "article_rows": "bigint",
-    "customer_rows": "bigint",
-    "date_rows": "bigint",
-    "fact_rows": "bigint",
-    "fact_revenue": AMOUNT,
-    "pair_rows": "bigint",
-}
-
 
 def load_batch(
     warehouse: Warehouse,
@@ -62,16 +54,53 @@ def load_batch(
     line, or lacks a requested month.
     """
     store = store or warehouse
-    completeness, plan = run_together(
-        warehouse.spark,
-        lambda: batch_completeness(store, [batch_id]).collect(),
-        lambda: month_plan(store.bronze(TRANSACTIONS, [batch_id]), months).collect(),
-    )
-    if missing := completeness[0].missing_sources if completeness else [source.name for source in SOURCES]:
-        raise LoadRefused("incomplete", f"refused batch {batch_id!r}: bronze holds no {', no '.join(missing)} of it")
-    if refusal := _month_refusal(batch_id, plan):
+    unknown = _source_refusal(batch_id, [source.name for source in SOURCES])
+    if refusal := screen_batches(store, [batch_id], months).get(batch_id, unknown):
         raise refusal
-    return apply_batches(warehouse, store, [batch_id], months or None, skip_totals)
+    routing = apply_batches(warehouse, store, [batch_id], months or None, skip_totals)
+    _log_storage(warehouse)
+    return routing
+
+
+def load_backlog(warehouse: Warehouse, store: BronzeStore | None = None, passes: int = 1) -> DataFrame:
+    """Load every acceptable bronze batch, oldest first, and report what silver holds after each batch's turn.
+
+    The outcome does not depend on how batches are grouped, so a pass takes many at once and writes each table
+    once. More ``passes`` cost more writes, but a failure loses less work. Refused batches are logged.
+    """
+    store = store or warehouse
+    backlog = screen_batches(store)
+    for refusal in filter(None, backlog.values()):
+        log.warning("%s", refusal)
+    accepted = [batch_id for batch_id, refusal in backlog.items() if not refusal]
+    if accepted:
+        per_pass = math.ceil(len(accepted) / passes)
+        for first in range(0, len(accepted), per_pass):
+            apply_batches(warehouse, store, accepted[first : first + per_pass])
+        _log_storage(warehouse)
+    turns = [
+        (batch_id, load_no, refusal.status if refusal else "loaded")
+        for load_no, (batch_id, refusal) in enumerate(backlog.items(), start=1)
+    ]
+    schema = "batch_id string, load_no int, status string"
+    return silver_growth(small_frame(warehouse.spark, turns, schema), store, warehouse.table(SALES_FACT).read())
+
+
+def screen_batches(
+    store: BronzeStore, batch_ids: Collection[str] | None = None, months: Collection[date] = ()
+) -> dict[str, LoadRefused | None]:
+    """All or the given bronze batches, oldest first, each with the reason to refuse it if there is one."""
+    transactions = store.bronze(TRANSACTIONS, batch_ids)
+    batches, plans = run_together(
+        transactions.sparkSession,
+        batch_completeness(store, batch_ids).collect,
+        partial(_month_plans, transactions, months),
+    )
+    return {
+        batch.batch_id: _source_refusal(batch.batch_id, batch.missing_sources)
+        or _month_refusal(batch.batch_id, plans[batch.batch_id])
+        for batch in sorted(batches, key=lambda batch: (batch.ingest_ts, batch.batch_id))
+    }
 
 
 def apply_batches(
@@ -79,61 +108,41 @@ def apply_batches(
 ) -> Routing:
     """Apply batches that have passed their checks. Each table takes one write, however many they are."""
     ledger = Ledger(warehouse)
-    transactions = store.bronze(TRANSACTIONS, batch_ids)
     ledger.totals.create()
+    load_sales = ledger.write_fact if skip_totals else ledger.load
+    transactions = store.bronze(TRANSACTIONS, batch_ids)
     routing, *_ = run_together(
         warehouse.spark,
-        partial(ledger.write_fact if skip_totals else ledger.load, sales_lines(transactions), batch_ids, months),
-        partial(upsert_dimension, warehouse, store, ARTICLES, batch_ids),
-        partial(upsert_dimension, warehouse, store, CUSTOMERS, batch_ids),
+        partial(load_sales, sales_lines(transactions), batch_ids, months, gather=not store.is_partitioned),
+        partial(upsert_articles, warehouse, store.bronze(ARTICLES, batch_ids)),
+        partial(upsert_customers, warehouse, store.bronze(CUSTOMERS, batch_ids)),
         partial(extend_calendar, warehouse, transactions),
     )
     log.info("silver took new batches %s and replayed %s", routing.new, routing.replayed)
     return routing
 
 
-def load_backlog(warehouse: Warehouse, store: BronzeStore | None = None) -> DataFrame:
-    """Give every bronze batch its turn, oldest first, and report the size of silver after each.
-
-    A refused batch is logged and passed over, and none of its rows reaches a dimension.
-    """
-    store = store or warehouse
-    backlog = sorted(batch_completeness(store).select("ingest_ts", "batch_id").collect())
-    loaded: list[str] = []
-    report, size = [], None
-    for load_no, (_, batch_id) in enumerate(backlog, start=1):
-        try:
-            load_batch(warehouse, batch_id, store=BatchSelection(store, [*loaded, batch_id], keep=True))
-        except LoadRefused as refusal:
-            log.warning("%s", refusal)
-            status, size = refusal.status, size or _size(warehouse)
-        else:
-            loaded.append(batch_id)
-            status, size = "loaded", _size(warehouse)
-        report.append((batch_id, load_no, status, *size))
-    return small_frame(warehouse.spark, report, f"batch_id string, load_no int, status string, {ddl(_SIZE_COLUMNS)}")
-
-
-def backfill(warehouse: Warehouse, store: BronzeStore) -> None:
+def backfill(warehouse: Warehouse, store: BronzeStore | None = None) -> None:
     """Rebuild all of silver in one pass from every bronze batch, complete or not."""
+    store = store or warehouse
     star = DerivedStar(store)
     run_together(
         warehouse.spark,
-        lambda: Ledger(warehouse).backfill(star.sales),
-        lambda: warehouse.table(DIM_ARTICLE).replace(star.articles),
-        lambda: warehouse.table(DIM_CUSTOMER).replace(star.customers),
+        lambda: Ledger(warehouse).backfill(star.sales, gather=not store.is_partitioned),
+        lambda: warehouse.table(DIM_ARTICLE).replace(article_dimension(store.bronze(ARTICLES))),
+        lambda: warehouse.table(DIM_CUSTOMER).replace(customer_dimension(store.bronze(CUSTOMERS))),
         lambda: warehouse.table(DIM_DATE).replace(star.calendar),
     )
 
 
-def upsert_dimension(warehouse: Warehouse, store: BronzeStore, source: Source, batch_ids: Collection[str]) -> Table:
-    """Give each key that the batches bring its current row in all of ``store``. Other keys stay as they are."""
-    spec, dimension = _DIMENSIONS[source.name]
-    table = warehouse.table(spec)
-    keys = store.bronze(source, batch_ids).select(source.key).dropna().distinct()
-    current = dimension(store.bronze(source)).join(keys, source.key, "left_semi")
-    table.replace(table.read().join(keys, source.key, "left_anti").unionByName(current))
-    return table
+def upsert_articles(warehouse: Warehouse, arriving: DataFrame) -> Table:
+    """Apply bronze article rows to the dimension. Their order of arrival, and applying them twice, do not matter."""
+    return _upsert(warehouse, DIM_ARTICLE, article_dimension(arriving))
+
+
+def upsert_customers(warehouse: Warehouse, arriving: DataFrame) -> Table:
+    """Apply bronze customer rows to the dimension. Their order of arrival, and applying them twice, do not matter."""
+    return _upsert(warehouse, DIM_CUSTOMER, customer_dimension(arriving))
 
 
 def extend_calendar(warehouse: Warehouse, transactions: DataFrame) -> Table:
@@ -148,35 +157,57 @@ def load_fact(warehouse: Warehouse, transactions: DataFrame, months: Collection[
 
     A batch that has no dated line or lacks a requested month is logged and left as it is. Returns the others.
     """
-    batches, plan = run_together(
-        warehouse.spark, partial(batch_ids_of, transactions), month_plan(transactions, months).collect
+    batches, plans = run_together(
+        warehouse.spark, partial(batch_ids_of, transactions), partial(_month_plans, transactions, months)
     )
     accepted = []
     for batch_id in sorted(batches):
-        if refusal := _month_refusal(batch_id, [row for row in plan if row.batch_id == batch_id]):
+        if refusal := _month_refusal(batch_id, plans[batch_id]):
             log.warning("%s", refusal)
         else:
             accepted.append(batch_id)
-    Ledger(warehouse).write_fact(sales_lines(transactions), accepted, months or None)
+    if accepted:
+        Ledger(warehouse).write_fact(sales_lines(transactions), accepted, months or None)
     return accepted
 
 
-def storage_report(warehouse: Warehouse) -> DataFrame:
-    """Rows, files and bytes of the fact and of the totals."""
-    return stack(warehouse.table(spec).storage_total() for spec in (SALES_FACT, PAIR_TOTALS))
+def storage_report(warehouse: Warehouse, specs: Sequence[TableSpec] = (SALES_FACT, PAIR_TOTALS)) -> DataFrame:
+    """Each table's rows, data files and bytes, taken from its files. An empty or missing table has zeros."""
+    files = stack(
+        warehouse.table(spec).scan_files().select(F.lit(spec.name).alias("table_name"), "file_bytes") for spec in specs
+    )
+    figures = files.groupBy("table_name").agg(F.count("*").alias("rows_from_files"), *file_figures())
+    names = small_frame(warehouse.spark, [[spec.name] for spec in specs], "table_name string")
+    return names.join(figures, "table_name", "left").fillna(0)
+
+
+def _log_storage(warehouse: Warehouse) -> None:
+    for table in storage_report(warehouse).collect():
+        log.info("%s holds %d rows in %d files of %d bytes", *table)
+
+
+def _upsert(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Table:
+    table = warehouse.table(spec)
+    table.merge(rows, partial(keep_latest, keys=spec.key, order=VERSION_ORDER))
+    return table
+
+
+def _month_plans(transactions: DataFrame, months: Collection[date]) -> defaultdict[str, list[Row]]:
+    plans = defaultdict(list)
+    for month in month_plan(transactions, months).collect():
+        plans[month.batch_id].append(month)
+    return plans
+
+
+def _source_refusal(batch_id: str, missing: Sequence[str]) -> LoadRefused | None:
+    if missing:
+        return LoadRefused("incomplete", f"refused batch {batch_id!r}: bronze lacks its {', '.join(missing)}")
+    return None
 
 
 def _month_refusal(batch_id: str, plan: Sequence[Row]) -> LoadRefused | None:
     if not any(month.line_cnt for month in plan):
         return LoadRefused("no_months", f"refused batch {batch_id!r}: it has no dated purchase line")
     if absent := sorted(str(month.month_start) for month in plan if month.decision == "absent"):
-        return LoadRefused("absent_month", f"refused batch {batch_id!r}: it has no month that starts {', '.join(absent)}")
+        return LoadRefused("absent_month", f"refused batch {batch_id!r}: none of its months starts {', '.join(absent)}")
     return None
-
-
-def _size(warehouse: Warehouse) -> Row:
-    counted = {"article_rows": DIM_ARTICLE, "customer_rows": DIM_CUSTOMER, "date_rows": DIM_DATE, "pair_rows": PAIR_TOTALS}
-    marks = [warehouse.table(spec).scan().select(F.lit(1).alias(name)) for name, spec in counted.items()]
-    sales = warehouse.table(SALES_FACT).scan().select(F.lit(1).alias("fact_rows"), F.col("price").alias("fact_revenue"))
-    figures = [total_or_zero(name) if kind == AMOUNT else F.count(name) for name, kind in _SIZE_COLUMNS.items()]
-    return stack([*marks, sales]).agg(*figures).first()

@@ -20,12 +20,18 @@ FEATURES = (
 )
 
 
+def lapse_forecast(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Each recent customer's chance of buying nothing in the ``horizon_days`` after the newest sale."""
+    return _predict(sales, F.lit(newest_sale_date(sales)).cast("date"), horizon_days).drop("has_lapsed")
+
+
 def lapse_backtest(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
-    """Predictions made ``horizon_days`` before the newest sale, beside what then happened.
+    """The forecast that would have been made ``horizon_days`` before the newest sale, beside what then happened."""
+    return _predict(sales, F.date_sub(F.lit(newest_sale_date(sales)).cast("date"), horizon_days), horizon_days)
 
-    The model learns from the horizon before that cutoff, whose outcomes were all known by the cutoff.
-    """
-    cutoff = F.date_sub(F.lit(newest_sale_date(sales)).cast("date"), horizon_days)
+
+def _predict(sales: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
+    """The model learns from the horizon before the cutoff, whose outcomes were all known by then."""
     probability = fit_lapse_model(customer_outcomes(sales, F.date_sub(cutoff, horizon_days), horizon_days))
     return customer_outcomes(sales, cutoff, horizon_days).select(
         "customer_id", "recency_days", "frequency_365d", "has_lapsed", probability.alias("lapse_probability")

@@ -22,6 +22,11 @@ _HABIT_CLASS = ("depth", "staleness")
 _PRIOR_PAIRS = 5
 
 
+def current_recommendations(sales: DataFrame, k: int = 12, horizon_days: int = 28) -> DataFrame:
+    """Recommendations for the ``horizon_days`` after the newest sale."""
+    return recommend(sales, F.lit(newest_sale_date(sales)).cast("date"), k, horizon_days)
+
+
 def holdout_recommendations(sales: DataFrame, k: int = 12, horizon_days: int = 28) -> DataFrame:
     """Recommendations as of ``horizon_days`` before the newest sale, so that the later sales can test them."""
     cutoff = F.date_sub(F.lit(newest_sale_date(sales)).cast("date"), horizon_days)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.similarity import is_usable
+from tillhouse.operators.sizing import spread
 from tillhouse.plans.retrieval import DIMENSIONS
 
-_WORD_BUCKETS = 256
+_WORD_BUCKETS = 1024
 
 
 def route_questions(history: DataFrame, questions: DataFrame, models: DataFrame) -> DataFrame:
@@ -19,29 +21,36 @@ def route_questions(history: DataFrame, questions: DataFrame, models: DataFrame)
 
     The model learns from those ``history`` questions whose target is a described mart. With none, both are null.
     """
-    labelled = history.join(models.select(F.col("table_reference").alias("target_mart")), "target_mart", "left_semi")
-    marts = sorted(row.target_mart for row in labelled.select("target_mart").distinct().collect())
+    labels = history.select("target_mart").distinct().intersect(models.select("table_reference"))
+    marts = sorted(row.target_mart for row in labels.collect())
     if len(marts) < 2:
         only, confidence = (marts[0], 1.0) if marts else (None, None)
-        return questions.withColumns({"predicted_mart": F.lit(only).cast("string"), "confidence": F.lit(confidence).cast("double")})
+        return questions.select(
+            "*",
+            F.lit(only).cast("string").alias("predicted_mart"),
+            F.lit(confidence).cast("double").alias("confidence"),
+        )
 
     label = F.array_position(F.lit(marts), F.col("target_mart")) - 1
     examples = _with_features(history.where(F.col("target_mart").isin(marts))).select(label.alias("label"), "features")
-    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=15).fit(examples)
-    chances = vector_to_array(F.col("probability"))
+    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=10).fit(examples)
     return model.transform(_with_features(questions)).select(
         *questions.columns,
         F.get(F.lit(marts), F.col("prediction").cast("int")).alias("predicted_mart"),
-        F.array_max(chances).alias("confidence"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 
 
 def _with_features(questions: DataFrame) -> DataFrame:
     """The unit embedding, or zeros if it is unusable, followed by the hashed words of the whole text."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("question", F.lit(""))), F.lit(r"\b\p{L}+\b"), 0)
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda squares, number: squares + F.pow(number, 2)))
-    hasher = HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=_WORD_BUCKETS, binary=True)
-    unit = F.transform("embedding", lambda number: number / F.col("_length"))
-    direction = F.when(is_usable(DIMENSIONS), unit).otherwise(F.array_repeat(F.lit(0.0), DIMENSIONS))
-    hashed = hasher.transform(questions.withColumns({"_words": words, "_length": length}))
-    return hashed.withColumn("features", array_to_vector(F.concat(direction, vector_to_array(F.col("_hashed")))))
+    numbers = F.when(is_usable(DIMENSIONS), F.col("embedding")).otherwise(F.array_repeat(F.lit(0.0), DIMENSIONS))
+    words = F.regexp_extract_all(F.lower(F.coalesce("question", F.lit(""))), F.lit(r"(?U)\b\p{L}+\b"), 0)
+    steps = PipelineModel(
+        [
+            Normalizer(inputCol="_numbers", outputCol="_direction"),
+            VectorSizeHint(inputCol="_direction", size=DIMENSIONS, handleInvalid="optimistic"),
+            HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=_WORD_BUCKETS, binary=True),
+            VectorAssembler(inputCols=["_direction", "_hashed"], outputCol="features"),
+        ]
+    )
+    return steps.transform(spread(questions).withColumns({"_numbers": array_to_vector(numbers), "_words": words}))

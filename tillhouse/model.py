@@ -22,8 +22,12 @@ def ddl(columns: Columns) -> str:
 class TableSpec:
     """A table named ``<layer>.<table>``.
 
-    ``unit`` is the column whose values are loaded and replaced as a whole, such as the batch id.
-    ``month_of`` is the date column whose month partitions the table.
+    Attributes:
+        key: The columns that identify a row, if any do.
+        unit: The column whose values are loaded and replaced as a whole, such as the batch id.
+        month_of: The date column whose month partitions the table.
+        bucketed: Whether the files are bucketed by the key, for tables that every load merges into.
+        upkeep: The columns that only serve those merges, and that readers do not need.
     """
 
     name: str
@@ -31,6 +35,9 @@ class TableSpec:
     key: tuple[str, ...] = ()
     unit: str | None = None
     month_of: str | None = None
+    bucketed: bool = False
+    upkeep: tuple[str, ...] = ()
+    description: str = ""
 
     @property
     def measures(self) -> list[str]:
@@ -41,6 +48,10 @@ class TableSpec:
         """``rows`` with exactly the declared columns, in declared order and types."""
         return rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items()))
 
+    def for_readers(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without the upkeep columns."""
+        return rows.drop(*self.upkeep)
+
 
 # Stamped on every bronze row. VERSION_ORDER ranks the versions of one key, most significant first.
 AUDIT_COLUMNS = {"ingest_ts": "timestamp_ntz", "source_file_name": "string", "batch_id": "string"}
@@ -71,8 +82,13 @@ class Source:
     @property
     def bronze(self) -> TableSpec:
         """The table that keeps every batch of this file, typed."""
-        columns = {**self.columns, **AUDIT_COLUMNS}
-        return TableSpec(f"bronze.{self.name}", columns, unit="batch_id", month_of=self.month_of)
+        return TableSpec(
+            f"bronze.{self.name}",
+            {**self.columns, **AUDIT_COLUMNS},
+            unit="batch_id",
+            month_of=self.month_of,
+            description=f"Every record of {self.file_name} that a batch brought, typed and stamped.",
+        )
 
 
 # The delivered files' columns, in file order, with their bronze types.
@@ -133,21 +149,33 @@ TRANSACTIONS = Source(
 )
 SOURCES = (ARTICLES, CUSTOMERS, TRANSACTIONS)
 
+# A dimension row keeps its audit columns. They decide whether an arriving row is newer, so no load rereads history.
 DIM_ARTICLE = TableSpec(
     "silver.dim_article",
     {
-        **ARTICLES.columns,
+        **ARTICLES.bronze.columns,
         "is_ladieswear": "boolean",
         "is_menswear": "boolean",
         "is_kids": "boolean",
         "color_family": "string",
     },
     key=("article_id",),
+    bucketed=True,
+    upkeep=tuple(AUDIT_COLUMNS),
+    description="The current version of each article, with audience flags.",
 )
 DIM_CUSTOMER = TableSpec(
     "silver.dim_customer",
-    {**CUSTOMERS.columns, "age_band": "string", "is_active_customer": "boolean", "is_fn_flag_present": "boolean"},
+    {
+        **CUSTOMERS.bronze.columns,
+        "age_band": "string",
+        "is_active_customer": "boolean",
+        "is_fn_flag_present": "boolean",
+    },
     key=("customer_id",),
+    bucketed=True,
+    upkeep=tuple(AUDIT_COLUMNS),
+    description="The current version of each customer, with age band and flags.",
 )
 DIM_DATE = TableSpec(
     "silver.dim_date",
@@ -160,6 +188,7 @@ DIM_DATE = TableSpec(
         "week_of_year": "int",
     },
     key=("date_day",),
+    description="Every day that a loaded batch spans.",
 )
 SALES_FACT = TableSpec(
     "silver.fact_sales_line",
@@ -173,6 +202,7 @@ SALES_FACT = TableSpec(
     },
     unit="batch_id",
     month_of="sale_date",
+    description="One row per piece sold.",
 )
 
 PAIR = ("customer_id", "article_id")
@@ -190,6 +220,9 @@ PAIR_TOTALS = TableSpec(
         "priced_cnt": "bigint",
     },
     key=PAIR,
+    bucketed=True,
+    upkeep=("priced_cnt",),
+    description="What each customer has bought of each article, over all time.",
 )
 
 DAILY_CHANNEL = TableSpec(
@@ -204,6 +237,7 @@ DAILY_CHANNEL = TableSpec(
     },
     key=("sale_date", "sales_channel_id"),
     month_of="sale_date",
+    description="Sales per day and channel.",
 )
 MONTHLY_CATEGORY = TableSpec(
     "mart.sales_monthly_category",
@@ -217,6 +251,7 @@ MONTHLY_CATEGORY = TableSpec(
     },
     key=("sale_month", "category"),
     month_of="sale_month",
+    description="Sales of known articles per month and category.",
 )
 SEGMENT_MONTHLY = TableSpec(
     "mart.customer_segment_monthly",
@@ -231,6 +266,7 @@ SEGMENT_MONTHLY = TableSpec(
     },
     key=("sale_month", "customer_segment"),
     month_of="sale_month",
+    description="Sales to known customers per month and club status.",
 )
 REPEAT_CATEGORY = TableSpec(
     "mart.repeat_purchase_category",
@@ -242,6 +278,7 @@ REPEAT_CATEGORY = TableSpec(
         "repeat_revenue": AMOUNT,
     },
     key=("category",),
+    description="Articles that one customer bought more than once, per category.",
 )
 RFM_MONTHLY = TableSpec(
     "mart.customer_rfm_monthly",
@@ -255,4 +292,35 @@ RFM_MONTHLY = TableSpec(
     },
     key=("customer_id", "snapshot_month"),
     month_of="snapshot_month",
+    description="Each customer's trailing 365 days at every month end.",
 )
+
+SILVER_TABLES = (DIM_ARTICLE, DIM_CUSTOMER, DIM_DATE, SALES_FACT, PAIR_TOTALS)
+MART_TABLES = (DAILY_CHANNEL, MONTHLY_CATEGORY, SEGMENT_MONTHLY, REPEAT_CATEGORY, RFM_MONTHLY)
+ALL_TABLES = (*(source.bronze for source in SOURCES), *SILVER_TABLES, *MART_TABLES)
+
+# The business term for each mart column. A name means the same in every table that has it.
+GLOSSARY = {
+    "sale_date": "The day of sale.",
+    "sale_month": "The month of sale, as its first day.",
+    "snapshot_month": "The month end.",
+    "sales_channel_id": "The sales channel.",
+    "category": "The product group.",
+    "customer_id": "The customer.",
+    "customer_segment": "The club status.",
+    "revenue": "The revenue.",
+    "items_sold": "The pieces sold.",
+    "purchase_lines_cnt": "The purchase lines.",
+    "buyers_cnt": "The buyers.",
+    "active_sku_cnt": "The different articles sold.",
+    "avg_item_price": "The average price.",
+    "revenue_per_buyer": "The revenue per buyer.",
+    "repeat_pairs_cnt": "The repeat purchases.",
+    "repeat_customers_cnt": "The repeat buyers.",
+    "avg_purchase_cnt": "The repeat frequency.",
+    "repeat_revenue": "The repeat revenue.",
+    "recency_days": "The days since the last purchase.",
+    "frequency_365d": "The yearly purchases.",
+    "monetary_365d": "The yearly spend.",
+    "rfm_segment": "The RFM segment.",
+}

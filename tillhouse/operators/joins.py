@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-BROADCAST_LIMIT_BYTES = 64 << 20
+from tillhouse.operators.sizing import is_broadcast_by_spark
+
+# The session setting for the most bytes, uncompressed, that a measured join side may have and still be broadcast.
+BROADCAST_LIMIT = "spark.tillhouse.broadcastLimitBytes"
+_DEFAULT_LIMIT = 64 << 20
 
 
 def size_in_memory(rows: DataFrame) -> int:
@@ -19,14 +23,16 @@ def size_in_memory(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(text) + 8 * (len(rows.columns) + 1))).first()[0] or 0
 
 
-def lookup_side(rows: DataFrame, limit_bytes: int | None = None) -> DataFrame:
-    """``rows`` made ready to be the smaller side of a join: broadcast if measured to fit, else shuffled.
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """``rows`` made ready to be the smaller side of a join: broadcast if its size allows, else shuffled.
 
     Adaptive execution splits the other side's hot keys only if both sides come straight from the join's own
     shuffle. The rebalance keeps Spark from reusing a partitioning that ``rows`` may already have.
     """
-    limit = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
-    return F.broadcast(rows) if size_in_memory(rows) <= limit else rows.hint("rebalance")
+    if is_broadcast_by_spark(rows):
+        return rows
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
+    return F.broadcast(rows) if limit > 0 and size_in_memory(rows) <= limit else rows.hint("rebalance")
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

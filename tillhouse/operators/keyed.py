@@ -19,9 +19,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     An aggregate rather than a window: each task reduces a key to one row before the shuffle.
     """
-    ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_latest"))
-    return latest.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in rows.columns))
+    latest = rows.groupBy(*keys).agg(F.max(_version(rows.columns, keys, order)).alias("_latest"))
+    return _unpack_latest(latest, rows.columns, keys)
+
+
+def keep_latest(stored: DataFrame, arriving: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` over two frames that each hold a key once, and never null.
+
+    As a join, it needs no shuffle of a side that is bucketed by the keys.
+    """
+    version = _version(stored.columns, keys, order)
+    both = stored.select(*keys, version.alias("_old")).join(
+        arriving.select(*keys, version.alias("_new")), list(keys), "full"
+    )
+    return _unpack_latest(both.withColumn("_latest", F.greatest("_old", "_new")), stored.columns, keys)
 
 
 def replace_by_key(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,5 +58,14 @@ def changed_rows(stored: DataFrame, refreshed: DataFrame, keys: Sequence[str]) -
     )
 
 
+def _version(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> Column:
+    ranked = [f"`{name}`" for name in dict.fromkeys([*order, *columns]) if name not in keys]
+    return F.expr(f"struct({', '.join(ranked)})")
+
+
+def _unpack_latest(latest: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    return latest.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in columns))
+
+
 def _same_key(keys: Sequence[str]) -> list[Column]:
     return [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import latest_per_key
+from tillhouse.operators.sizing import spread
 from tillhouse.session import ship_with_tasks
 from tillhouse.sources.scratch import materialize
 
@@ -22,7 +23,8 @@ ship_with_tasks(__name__)
 BROADCAST_ENTRIES = 100_000
 _QUERIES_PER_BLOCK = 100_000
 _SCORES_AT_ONCE = 1 << 20
-_ROUNDING_SLACK = 1e-9
+
+Index = dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def is_usable(dimensions: int) -> Column:
@@ -57,7 +59,7 @@ def nearest_entries(
             for batch in batches:
                 yield from _search(batch, key, shared.value, quotas, min_score)
 
-        return queries.mapInArrow(search, schema)
+        return spread(queries).mapInArrow(search, schema)
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = list(_search(block, key, _index(shard), quotas, min_score))
@@ -65,7 +67,7 @@ def nearest_entries(
 
     block_cnt = max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
     blocks = queries.select("*", _one_of(block_cnt, key).alias("block"), _each_of(shard_cnt).alias("shard"))
-    shards = entries.select("*", _each_of(block_cnt).alias("block"), _one_of(shard_cnt, "entry_id").alias("shard"))
+    shards = entries.select("*", _each_of(block_cnt).alias("block"), _one_of(shard_cnt, "embedding").alias("shard"))
     winners = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard")).applyInArrow(search_shard, schema)
     best_first = Window.partitionBy(key, "kind").orderBy(F.desc("score"), "entry_id")
     quota = F.coalesce(*(F.when(F.col("kind") == kind, size) for kind, size in quotas.items()))
@@ -120,40 +122,40 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _index(entries: pa.Table) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Each kind's entry ids, ascending, with their unit vectors."""
+def _index(entries: pa.Table) -> Index:
+    """Each kind's entry ids, ascending, its distinct unit vectors, and which of these each entry has.
+
+    A matrix product may score equal vectors differently in the last bit. Scored once, they tie exactly.
+    """
     entries = entries.sort_by("entry_id")
     kinds = {kind: entries.filter(pc.equal(entries["kind"], kind)) for kind in pc.unique(entries["kind"]).to_pylist()}
-    return {kind: (rows["entry_id"].to_numpy(), _unit_vectors(rows["embedding"])) for kind, rows in kinds.items()}
+    return {
+        kind: (rows["entry_id"].to_numpy(), *np.unique(_unit_vectors(rows["embedding"]), axis=0, return_inverse=True))
+        for kind, rows in kinds.items()
+    }
 
 
 def _search(
-    queries: pa.Table | pa.RecordBatch, key: str, index: dict, quotas: Mapping[str, int], min_score: float
+    queries: pa.Table | pa.RecordBatch, key: str, index: Index, quotas: Mapping[str, int], min_score: float
 ) -> Iterator[pa.RecordBatch]:
-    for kind, (entry_ids, entries) in index.items():
-        step = max(1, _SCORES_AT_ONCE // len(entries))
+    for kind, (entry_ids, vectors, vector_of_entry) in index.items():
+        step = max(1, _SCORES_AT_ONCE // len(entry_ids))
         for start in range(0, len(queries), step):
             chunk = queries.slice(start, step)
-            rows, columns, places, scores = _top(_unit_vectors(chunk["embedding"]), entries, quotas[kind], min_score)
-            found = [chunk[key].take(rows), pa.repeat(kind, len(rows)), places, entry_ids[columns], scores]
-            yield from pa.table(found, names=[key, "kind", "place", "entry_id", "score"]).to_batches()
+            scores = (_unit_vectors(chunk["embedding"]) @ vectors.T).take(vector_of_entry.ravel(), axis=1)
+            rows, columns, places = _top(scores, quotas[kind], min_score)
+            found = {"place": places, "entry_id": entry_ids[columns], "score": scores[rows, columns]}
+            yield from pa.table({key: chunk[key].take(rows), "kind": pa.repeat(kind, len(rows)), **found}).to_batches()
 
 
-def _top(queries: np.ndarray, entries: np.ndarray, k: int, min_score: float) -> tuple[np.ndarray, ...]:
-    """Row, column, place and score of every query's ``k`` best entries.
-
-    A matrix product may score equal vectors differently in the last bit, so it only picks the contenders.
-    These are scored again pair by pair, which makes equal vectors tie exactly.
-    """
-    rough = queries @ entries.T
-    kth_best = np.partition(rough, -min(k, len(entries)), axis=1)[:, -min(k, len(entries))]
-    rows, columns = np.nonzero(rough >= np.maximum(kth_best, min_score)[:, None] - _ROUNDING_SLACK)
-    scores = np.einsum("ij,ij->i", queries[rows], entries[columns])
-    ranking = np.lexsort((-scores, rows))
-    columns, scores = columns[ranking], scores[ranking]
+def _top(scores: np.ndarray, k: int, min_score: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and place of every row's ``k`` best scores. The lower column wins a tie."""
+    kth = -min(k, scores.shape[1])
+    rows, columns = np.nonzero(scores >= np.maximum(np.partition(scores, kth, axis=1)[:, [kth]], min_score))
+    columns = columns[np.lexsort((-scores[rows, columns], rows))]
     places = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
-    kept = (places <= k) & (scores >= min_score)
-    return rows[kept], columns[kept], places[kept], scores[kept]
+    kept = places <= k
+    return rows[kept], columns[kept], places[kept]
 
 
 def _hyperplanes(count: int, dimensions: int, min_score: float, recall: float, bucket_size: int) -> np.ndarray:

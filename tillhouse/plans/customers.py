@@ -11,7 +11,7 @@ from tillhouse.functions.money import total
 from tillhouse.model import CUSTOMERS, PAIR, VERSION_ORDER
 from tillhouse.operators.keyed import latest_per_key, stack
 from tillhouse.operators.ordered import with_previous
-from tillhouse.plans.marts import line_totals, with_sale_month
+from tillhouse.plans.marts import line_totals
 from tillhouse.plans.silver import versions
 
 STATUS = "club_member_status"
@@ -44,7 +44,7 @@ def revenue_as_known(sales: DataFrame, history: DataFrame, segments: DataFrame)
 
     This as-of join puts a customer's versions and summed sales on one timeline, where each sale looks back.
     """
-    sales = with_sale_month(sales.dropna(subset="customer_id"))
+    sales = sales.dropna(subset="customer_id")
     known = latest_per_key(versions(history, CUSTOMERS, STATUS), ["customer_id", "ingest_ts"], VERSION_ORDER)
     timeline = stack(
         [
@@ -66,7 +66,7 @@ def revenue_as_known(sales: DataFrame, history: DataFrame, segments: DataFrame)
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """For the customers who first bought in each month: how many buy in each later month, and for how much."""
-    buyer_months = line_totals(with_sale_month(sales.dropna(subset="customer_id")), "customer_id", "sale_month")
+    buyer_months = line_totals(sales.dropna(subset="customer_id"), "customer_id", "sale_month")
     # Every member buys in the cohort's first month, so no later month has more buyers.
     cohort_size = F.max("buyers_cnt").over(Window.partitionBy("cohort_month"))
     return (

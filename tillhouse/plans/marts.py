@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.attributes import STANDARD_RFM, RfmRules
-from tillhouse.functions.dates import month_start
+from tillhouse.functions.dates import last_day_of
 from tillhouse.functions.money import quotient, total
 from tillhouse.model import (
     AMOUNT,
@@ -23,7 +23,8 @@ from tillhouse.model import (
     TableSpec,
 )
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.trailing import month_ends, trailing_totals
+from tillhouse.operators.trailing import trailing_totals
+from tillhouse.plans.silver import sale_months, sales_between
 from tillhouse.plans.star import Star
 
 
@@ -34,11 +35,6 @@ def line_totals(sales: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def with_sale_month(sales: DataFrame) -> DataFrame:
-    """Add ``sale_month``, the first day of the sale's month."""
-    return sales.withColumn("sale_month", month_start("sale_date"))
-
-
 def buyer_days(sales: DataFrame) -> DataFrame:
     """What each customer bought per day and channel."""
     return line_totals(sales, "sale_date", "sales_channel_id", "customer_id")
@@ -59,6 +55,16 @@ def daily_channel(sales: DataFrame) -> DataFrame:
     return daily_channel_of_buyers(buyer_days(sales))
 
 
+def daily_channel_revenue(sales: DataFrame) -> DataFrame:
+    """``daily_channel`` without the buyers, so that no customer is read or shuffled."""
+    return line_totals(sales, *DAILY_CHANNEL.key).select(
+        *DAILY_CHANNEL.key,
+        "revenue",
+        F.col("line_cnt").alias("items_sold"),
+        quotient(F.col("revenue"), F.col("priced_cnt")).alias("avg_item_price"),
+    )
+
+
 def monthly_category(sales: DataFrame, categories: DataFrame) -> DataFrame:
     """Revenue, pieces, buyers and articles per month and category. Sales of unknown articles drop out.
 
@@ -68,7 +74,7 @@ def monthly_category(sales: DataFrame, categories: DataFrame) -> DataFrame:
     key = list(MONTHLY_CATEGORY.key)
     is_article_row = F.col("article_id").isNotNull()
     return (
-        lookup(with_sale_month(sales), categories, "article_id")
+        lookup(sales, categories, "article_id")
         .groupingSets([[*key, "article_id"], [*key, "customer_id"]], *key, "article_id", "customer_id")
         .agg(total("price").alias("revenue"), F.count("*").alias("line_cnt"))
         .groupBy(*key)
@@ -83,13 +89,14 @@ def monthly_category(sales: DataFrame, categories: DataFrame) -> DataFrame:
 
 def monthly_category_revenue(sales: DataFrame, categories: DataFrame) -> DataFrame:
     """Only the revenue of ``monthly_category``. With no buyers to count, sales shrink to article months first."""
-    article_months = line_totals(with_sale_month(sales), "sale_month", "article_id")
-    return article_months.join(categories, "article_id").groupBy(*MONTHLY_CATEGORY.key).agg(total("revenue").alias("revenue"))
+    article_months = line_totals(sales, "sale_month", "article_id")
+    categorised = article_months.join(categories, "article_id")
+    return categorised.groupBy(*MONTHLY_CATEGORY.key).agg(total("revenue").alias("revenue"))
 
 
 def segment_monthly(sales: DataFrame, segments: DataFrame) -> DataFrame:
     """Revenue, buyers, lines and averages per month and current club status. Unknown customers drop out."""
-    buyer_months = line_totals(with_sale_month(sales), "sale_month", "customer_id")
+    buyer_months = line_totals(sales, "sale_month", "customer_id")
     return (
         buyer_months.join(segments, "customer_id")
         .groupBy(*SEGMENT_MONTHLY.key)
@@ -119,14 +126,18 @@ def repeat_category(totals: DataFrame, categories: DataFrame) -> DataFrame:
 
 def rfm_snapshots(sales: DataFrame) -> list[date]:
     """The days on which customers are scored: the end of every month with a sale."""
-    return month_ends(sales, "sale_date")
+    return [last_day_of(month) for month in sale_months(sales)]
 
 
 def rfm_monthly(
     sales: DataFrame, snapshots: Collection[date] | None = None, rules: RfmRules = STANDARD_RFM
 ) -> DataFrame:
     """Each customer's recency, frequency, spend and segment at all snapshots, or at the given ones."""
-    snapshots = rfm_snapshots(sales) if snapshots is None else snapshots
+    if snapshots is None:
+        snapshots = rfm_snapshots(sales)
+    elif snapshots:
+        sales = sales_between(sales, F.date_sub(F.lit(min(snapshots)), rules.window_days - 1), max(snapshots))
+    segment = rules.segment(F.col("recency_days"), F.col("frequency_365d"), F.col("monetary_365d"))
     return (
         trailing_totals(sales, "customer_id", "sale_date", "price", snapshots, rules.window_days)
         .select(
@@ -136,7 +147,7 @@ def rfm_monthly(
             F.col("event_cnt").alias("frequency_365d"),
             F.col("amount").alias("monetary_365d"),
         )
-        .withColumn("rfm_segment", rules.segment(F.col("recency_days"), F.col("frequency_365d"), F.col("monetary_365d")))
+        .withColumn("rfm_segment", segment)
     )
 
 

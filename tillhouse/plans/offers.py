@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import SOURCES, Source, ddl
 from tillhouse.operators.ordered import largest_group, with_previous
+from tillhouse.operators.sizing import spread
 from tillhouse.sources.csv_files import DIALECT
 
 FILE_NAMES = [source.file_name for source in SOURCES]
@@ -28,7 +29,8 @@ def with_checksums(offers: DataFrame) -> DataFrame:
 def with_object_path(offers: DataFrame) -> DataFrame:
     """The required files with their ``object_path`` below the storage root."""
     folder = _per_source(lambda source: F.lit(source.folder))
-    path = F.format_string("raw/%d/%s/load_date=%s/%s", "feed_id", folder, F.col("load_date").cast("string"), "file_name")
+    dated = F.concat(F.lit("load_date="), F.col("load_date").cast("string"))
+    path = F.concat_ws("/", F.lit("raw"), F.col("feed_id").cast("string"), folder, dated, "file_name")
     return required_files(offers).withColumn("object_path", path)
 
 
@@ -72,7 +74,7 @@ def csv_records(offers: DataFrame) -> DataFrame:
     The first line is the header, whatever it says. Blank lines are skipped.
     """
     lines = (
-        required_files(offers)
+        spread(required_files(offers))
         .select("upload_id", "file_name", F.posexplode(F.split("content", r"\r\n|\r|\n")).alias("line_no", "line"))
         .where((F.col("line_no") > 0) & (F.trim("line") != ""))
     )
@@ -86,7 +88,7 @@ def csv_records(offers: DataFrame) -> DataFrame:
 
 def header_verdicts(offers: DataFrame) -> DataFrame:
     """How each required file's header compares with the declared columns, which are bound by position."""
-    header = F.regexp_extract("content", r"\A﻿?([^\r\n]*)", 1)
+    header = F.regexp_extract("content", r"\A\uFEFF?([^\r\n]*)", 1)
     cells = F.when(header == "", F.array()).otherwise(F.split(F.replace(header, F.lit('"')), ","))
     named = required_files(offers).withColumns(
         {

@@ -7,10 +7,11 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.model import SOURCES, Source
 from tillhouse.operators.keyed import stack
-from tillhouse.plans.marts import line_totals, with_sale_month
+from tillhouse.plans.marts import line_totals
 from tillhouse.plans.star import BronzeStore, Star
 
 SALES_GRAIN = ("sale_date", "customer_id", "article_id", "sales_channel_id")
@@ -50,8 +51,12 @@ def repeated_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def repeated_dimension_keys(history: DataFrame, source: Source) -> DataFrame:
-    """The keys that one batch delivered more than once, and whether the copies disagree."""
+def repeated_dimension_keys(store: BronzeStore) -> DataFrame:
+    """The articles and customers that one batch delivered more than once, and whether the copies disagree."""
+    return stack(_repeated_versions(store.bronze(source), source) for source in SOURCES if source.key)
+
+
+def _repeated_versions(history: DataFrame, source: Source) -> DataFrame:
     return (
         history.where(F.col(source.key).isNotNull())
         .groupBy("batch_id", *source.columns)
@@ -63,7 +68,9 @@ def repeated_dimension_keys(history: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def null_counts(rows: DataFrame, columns: Collection[str], required: Collection[str], per: Sequence[str] = ()) -> DataFrame:
+def null_counts(
+    rows: DataFrame, columns: Collection[str], required: Collection[str], per: Sequence[str] = ()
+) -> DataFrame:
     """The nulls of each column, in one pass. A null in a ``required`` column is a violation."""
     nulls = [F.expr(f"count(*) - count(`{name}`) AS `{name}`") for name in columns]
     return (
@@ -75,6 +82,19 @@ def null_counts(rows: DataFrame, columns: Collection[str], required: Collection[
     )
 
 
+def bronze_null_counts(store: BronzeStore) -> DataFrame:
+    """``null_counts`` of every data column, per bronze table and batch."""
+    return stack(
+        null_counts(
+            store.bronze(source).withColumn("table_name", F.lit(f"bronze_{source.name}")),
+            source.columns,
+            required=BRONZE_KEY_COLUMNS,
+            per=["table_name", "batch_id"],
+        )
+        for source in SOURCES
+    )
+
+
 def _match(totals: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
     return totals.join(dimension.select(key, F.lit(True).alias("is_known")), key, "left")
 
@@ -146,15 +166,14 @@ def double_loaded(sales: DataFrame) -> DataFrame:
 
 def revenue_reconciliation(star: Star, channel: DataFrame, category: DataFrame, segment: DataFrame) -> DataFrame:
     """Monthly revenue of the fact against three marts, with the gaps that unmatched keys explain."""
-    sales = with_sale_month(star.sales)
-    by_article = _match(line_totals(sales, "sale_month", "article_id"), "article_id", star.categories)
-    by_customer = _match(line_totals(sales, "sale_month", "customer_id"), "customer_id", star.segments)
+    by_article = _match(line_totals(star.sales, "sale_month", "article_id"), "article_id", star.categories)
+    by_customer = _match(line_totals(star.sales, "sale_month", "customer_id"), "customer_id", star.segments)
     revenue = F.col("revenue")
     amounts = stack(
         [
             by_article.select("sale_month", revenue.alias("fact"), _unmatched("revenue").alias("no_article")),
             by_customer.select("sale_month", _unmatched("revenue").alias("no_customer")),
-            with_sale_month(channel).select("sale_month", revenue.alias("channel")),
+            channel.select(month_start("sale_date").alias("sale_month"), revenue.alias("channel")),
             category.select("sale_month", revenue.alias("category")),
             segment.select("sale_month", revenue.alias("segment")),
         ]

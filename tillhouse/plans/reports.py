@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.attributes import RFM_SEGMENTS
 from tillhouse.functions.dates import month_start, periods_of
-from tillhouse.functions.money import quotient, ratio, total
+from tillhouse.functions.money import ratio, total
 from tillhouse.model import AMOUNT
 from tillhouse.operators.trends import at_previous_period, in_previous_month, rank_by, share_of, top
-from tillhouse.plans.marts import line_totals, with_sale_month
-from tillhouse.plans.silver import newest_sale_date
+from tillhouse.plans.silver import newest_sale_date, sales_between
 
 
-def recent_channel_revenue(sales: DataFrame, days: int) -> DataFrame:
-    """Revenue and pieces per channel over the last ``days`` days. The bounds are literals, so the scan skips the rest."""
-    end = F.lit(newest_sale_date(sales)).cast("date")
+def recent_channel_revenue(daily: DataFrame, days: int = 60) -> DataFrame:
+    """Revenue and pieces per channel over the last ``days`` days. Literal bounds let the scan skip the rest."""
+    end = F.lit(newest_sale_date(daily)).cast("date")
     start = F.date_sub(end, days - 1)
     return (
-        sales.where(F.col("sale_date").between(start, end))
+        daily.where(F.col("sale_date").between(start, end))
         .groupBy("sales_channel_id", start.alias("period_start"), end.alias("period_end"))
-        .agg(total("price").alias("revenue"), F.count("*").alias("items_sold"))
+        .agg(total("revenue").alias("revenue"), F.sum("items_sold").alias("items_sold"))
     )
 
 
@@ -29,17 +28,16 @@ def last_month_channel_buyers(sales: DataFrame) -> DataFrame:
     """The channels ranked by last month's buyers. These come from the fact: daily counts cannot be added."""
     month = F.add_months(month_start(F.lit(newest_sale_date(sales)).cast("date")), -1)
     return (
-        sales.where(F.col("sale_date").between(month, F.last_day(month)))
-        .groupBy("sales_channel_id", month.alias("sale_month"))
+        sales_between(sales, month, F.last_day(month))
+        .groupBy("sales_channel_id", "sale_month")
         .agg(F.count_distinct("customer_id").alias("buyers_cnt"))
         .withColumn("buyers_rank", rank_by("buyers_cnt"))
     )
 
 
-def channel_price_trend(sales: DataFrame) -> DataFrame:
+def channel_price_trend(daily: DataFrame) -> DataFrame:
     """Each day's average price against that of the channel's previous sales day."""
     channel = ["sales_channel_id"]
-    daily = line_totals(sales, "sale_date", *channel).withColumn("avg_item_price", quotient("revenue", "priced_cnt"))
     return daily.select(
         "sale_date",
         *channel,
@@ -49,10 +47,10 @@ def channel_price_trend(sales: DataFrame) -> DataFrame:
     ).withColumn("price_change", (F.col("avg_item_price") - F.col("previous_price")).cast(AMOUNT))
 
 
-def top_categories(monthly: DataFrame, month_of_year: int, k: int) -> DataFrame:
+def top_categories(monthly: DataFrame, month_of_year: int, k: int = 5) -> DataFrame:
     """The ``k`` categories with most revenue in this month of each year."""
-    chosen = monthly.where(F.month("sale_month") == month_of_year)
-    return top(chosen, "revenue", k, per=["sale_month"], ties="category").select("sale_month", "place", "category", "revenue")
+    best = top(monthly.where(F.month("sale_month") == month_of_year), "revenue", k, per=["sale_month"], ties="category")
+    return best.select("sale_month", "place", "category", "revenue")
 
 
 def category_growth(monthly: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ def category_growth(monthly: DataFrame) -> DataFrame:
 
 def category_assortment(sales: DataFrame, categories: DataFrame) -> DataFrame:
     """The distinct articles that each category sold per month, per year and over all time."""
-    article_months = with_sale_month(sales).select("article_id", "sale_month").distinct()
+    article_months = sales.select("article_id", "sale_month").distinct()
     return (
         article_months.join(categories, "article_id")
         .select("category", "article_id", periods_of("sale_month", "month", "year", "all"))
@@ -80,7 +78,8 @@ def category_assortment(sales: DataFrame, categories: DataFrame) -> DataFrame:
 def repeat_ranks(repeats: DataFrame) -> DataFrame:
     """The categories ranked by repeat pairs, repeat revenue and repeat frequency."""
     ranked = {"pairs_rank": "repeat_pairs_cnt", "revenue_rank": "repeat_revenue", "frequency_rank": "avg_purchase_cnt"}
-    return repeats.select("category", *ranked.values(), *(rank_by(measure).alias(name) for name, measure in ranked.items()))
+    ranks = [rank_by(measure).alias(name) for name, measure in ranked.items()]
+    return repeats.select("category", *ranked.values(), *ranks)
 
 
 def segment_ranks(monthly: DataFrame) -> DataFrame:

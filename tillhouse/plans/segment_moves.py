@@ -23,10 +23,10 @@ def transitions(rfm: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     return later.select(snapshot_month, "from_segment", "to_segment", "customer_cnt")
 
 
-def projection(rfm: DataFrame, snapshots: Sequence[date], steps: int) -> DataFrame:
+def projection(rfm: DataFrame, snapshots: Sequence[date], steps: int = 12) -> DataFrame:
     """The expected number of today's customers in each state, month by month, as a Markov chain.
 
-    Spark counts the moves; only their table of five by five states comes to the driver.
+    Spark counts the moves; only their table of five by five states is collected.
     """
     at_newest = F.when(F.col("snapshot_no") == len(snapshots), F.col("customer_cnt")).otherwise(0)
     observed = _moves(rfm, snapshots).groupBy("from_segment", "to_segment").agg(F.sum("customer_cnt"), F.sum(at_newest))

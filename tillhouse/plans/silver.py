@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.attributes import article_attributes, customer_attributes
-from tillhouse.functions.dates import calendar_parts, month_start
+from tillhouse.functions.dates import calendar_parts, last_day_of, month_start, on_days
 from tillhouse.model import ARTICLES, AUDIT_COLUMNS, CUSTOMERS, VERSION_ORDER, Source
 from tillhouse.operators.keyed import latest_per_key
 
@@ -31,29 +31,50 @@ def current_rows(history: DataFrame, source: Source, up_to: str | None = None) -
 
 def article_dimension(history: DataFrame) -> DataFrame:
     """One current row per article, with audience flags."""
-    return current_rows(history, ARTICLES).drop(*AUDIT_COLUMNS).withColumns(article_attributes())
+    return current_rows(history, ARTICLES).withColumns(article_attributes())
 
 
 def customer_dimension(history: DataFrame) -> DataFrame:
     """One current row per customer, with age band and flags."""
-    return current_rows(history, CUSTOMERS).drop(*AUDIT_COLUMNS).withColumns(customer_attributes())
+    return current_rows(history, CUSTOMERS).withColumns(customer_attributes())
 
 
-def calendar(transactions: DataFrame) -> DataFrame:
-    """Every day from a batch's first sale to its last. Days between batches are left out."""
+def batch_days(transactions: DataFrame) -> DataFrame:
+    """Each ``batch_id`` with every ``date_day`` from its first sale to its last."""
     return (
         transactions.groupBy("batch_id")
         .agg(F.min("t_dat").alias("first_day"), F.datediff(F.max("t_dat"), F.min("t_dat")).alias("span"))
-        .select("first_day", F.explode(F.sequence(F.lit(0), "span")).alias("offset"))
-        .select(F.date_add("first_day", "offset").alias("date_day"))
-        .distinct()
-        .withColumns(calendar_parts("date_day"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "span")))
+        .select("batch_id", F.date_add("first_day", "offset").alias("date_day"))
     )
 
 
+def calendar(transactions: DataFrame) -> DataFrame:
+    """The days that the batches span, with their calendar parts. Days between batches are left out."""
+    return batch_days(transactions).select("date_day").distinct().withColumns(calendar_parts("date_day"))
+
+
 def sales_lines(transactions: DataFrame) -> DataFrame:
-    """The dated purchase lines. Identical rows are separate pieces and all stay."""
-    return transactions.where(F.col("t_dat").isNotNull()).withColumnRenamed("t_dat", "sale_date")
+    """The dated purchase lines, with their ``sale_month``. Identical rows are separate pieces and all stay."""
+    dated = transactions.where(F.col("t_dat").isNotNull()).withColumnRenamed("t_dat", "sale_date")
+    return dated.withColumn("sale_month", month_start("sale_date"))
+
+
+def sales_between(sales: DataFrame, first: Column | date, last: Column | date) -> DataFrame:
+    """The sales from one day through another. The month's bounds skip partitions, and the day's skip row groups."""
+    first, last = F.lit(first), F.lit(last)
+    return sales.where(F.col("sale_date").between(first, last) & F.col("sale_month").between(month_start(first), last))
+
+
+def sales_in_months(sales: DataFrame, months: Collection[date]) -> DataFrame:
+    """The sales of the months that start on these dates."""
+    chosen = sales.where(on_days("sale_month", months))
+    return chosen.where(F.col("sale_date").between(min(months), last_day_of(max(months)))) if months else chosen
+
+
+def sale_months(sales: DataFrame) -> list[date]:
+    """The first day of every month with a sale, ascending. The calendar bounds the list."""
+    return sorted(row.sale_month for row in sales.select("sale_month").distinct().collect())
 
 
 def newest_sale_date(sales: DataFrame) -> date | None:

@@ -11,47 +11,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keyed import stack
+from tillhouse.operators.sizing import spread
 from tillhouse.plans.retrieval import retrieve_context
+from tillhouse.plans.semantic import model_per_table
+from tillhouse.sources.scratch import materialize
 
+# How many of a question's most similar entries of each kind vote for a mart.
 VOTERS = {"table": 1, "column": 5, "sql_pair": 5}
 
 _DAY = r"\b[0-9]{4}-[0-9]{2}-[0-9]{2}\b"
-_CUSTOMER_ID = r"\b[0-9a-f]{32}\b"
+_CUSTOMER_ID = r"\b[0-9a-fA-F]{32}\b"
 
 
 def draft_sql(questions: DataFrame, entries: DataFrame, models: DataFrame) -> DataFrame:
-    """One row per question: the request understood from it, the ``corrections`` made, and its ``sql_text``."""
-    text = F.lower(F.coalesce("question", F.lit("")))
-    days = F.array_compact(F.transform(F.regexp_extract_all(text, F.lit(_DAY), 0), lambda day: day.try_cast("date")))
-    readings = (
-        questions.select(
-            "question_id",
-            _words(text).alias("words"),
-            days.alias("days"),
-            F.regexp_substr(text, F.lit(_CUSTOMER_ID)).alias("named_customer"),
-            _vocabulary(models).alias("models"),
-        )
-        .withColumn("models", F.transform("models", _with_named_measures))
-        .drop("words")
-        .join(_votes(questions, entries, models), "question_id", "left")
-    )
-
-    # Of the marts that know a named measure, the context's favourite wins; failing that, the one that knows most.
-    ranked = F.transform(
-        F.filter("models", lambda model: F.size(model["measures"]) > 0),
-        lambda model: F.struct(F.try_element_at("votes", model["mart"]), F.size(model["measures"]), model.alias("model")),
+    """One row per question: the request understood from it, the ``corrections`` made, and its ``sql_text``.
+
+    The corrections are ``other_mart`` if another mart knows more of the named columns than the context's favourite,
+    ``dates_swapped`` for a reversed range, and ``filter_dropped`` for a filter on a column that the mart lacks.
+    """
+    marts = materialize(model_per_table(models).withColumnRenamed("table_reference", "mart"))
+    date_columns = F.filter("model_columns", lambda column: column["data_type"] == "date")
+    layouts = marts.select("mart", "grain", F.get(date_columns, 0)["column_name"].alias("date_column"))
+    days = F.transform(F.regexp_extract_all("question", F.lit(_DAY), 0), lambda day: day.try_cast("date"))
+    filters = questions.select(
+        "question_id",
+        F.array_compact(days).alias("days"),
+        F.lower(F.regexp_substr("question", F.lit(_CUSTOMER_ID))).alias("named_customer"),
     )
-    favourite = F.array_max(F.arrays_zip(F.map_values("votes").alias("vote"), F.map_keys("votes").alias("mart")))["mart"]
-    chosen = readings.withColumn("model", F.array_max(ranked)["model"]).select("*", "model.*")
+    choices = _choose_mart(_mentions(questions, marts), _votes(questions, entries, marts))
+    drafts = lookup(filters.join(choices, "question_id", "left"), layouts, "mart", "left")
 
     has_date, has_customer = F.col("date_column").isNotNull(), F.array_contains("grain", "customer_id")
     has_idle_filter = (~has_date & (F.size("days") > 0)) | (~has_customer & F.col("named_customer").isNotNull())
     corrections = F.array(
-        F.when(favourite != F.col("mart"), "other_mart"),
+        F.when(F.col("favourite") != F.col("mart"), "other_mart"),
         F.when(has_date & (F.get("days", 0) > F.get("days", 1)), "dates_swapped"),
         F.when(F.col("mart").isNotNull() & has_idle_filter, "filter_dropped"),
     )
-    requests = chosen.select(
+    requests = drafts.select(
         "question_id",
         F.col("mart").alias("target_mart"),
         F.concat("grain", "measures").alias("expected_columns"),
@@ -64,49 +62,50 @@ def draft_sql(questions: DataFrame, entries: DataFrame, models: DataFrame) -> Da
     return requests.withColumn("sql_text", _statement()).drop("date_column")
 
 
-def _words(text: Column) -> Column:
-    """Lower-case words with one space around each, so that containing a phrase means containing its whole words."""
-    return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
-
-
-def _vocabulary(models: DataFrame) -> Column:
-    """All models as one array value, each measure with the phrases that name it."""
+def _words(text: Column | str) -> Column:
+    """The text's words in lower case, one space apart."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
-    def phrases(column: Column) -> Column:
-        described = F.regexp_replace(_words(column["description"]), r"\A the ", " ")
-        found = F.array_remove(F.array_compact(F.array(_words(column["column_name"]), described)), " ")
-        return F.struct(column["column_name"].alias("name"), found.alias("phrases"))
 
-    measures = F.filter("model_columns", lambda column: ~F.array_contains("grain", column["column_name"]))
-    dates = F.filter("model_columns", lambda column: column["data_type"] == "date")
-    model = F.struct(
-        F.col("table_reference").alias("mart"),
-        "grain",
-        F.get(dates, 0)["column_name"].alias("date_column"),
-        F.transform(measures, phrases).alias("measures"),
+def _mentions(questions: DataFrame, marts: DataFrame) -> DataFrame:
+    """The mart columns that each question names, by column name or description. The longest phrase wins its words."""
+    phrases = F.array(_words("column_name"), F.regexp_replace(_words("description"), r"\Athe ", ""))
+    vocabulary = (
+        marts.select("mart", "grain", F.inline("model_columns"))
+        .withColumn("phrase", F.explode(phrases))
+        .where(F.col("phrase") != "")
+        .select("phrase", "mart", "column_name", F.array_contains("grain", F.col("column_name")).alias("in_grain"))
     )
-    return models.agg(F.collect_list(model)).scalar()
+    known = sorted({row.phrase for row in vocabulary.collect()}, key=lambda phrase: (-len(phrase), phrase))
+    found = F.regexp_extract_all(_words("question"), F.lit(rf"(?<![^ ])(?:{'|'.join(known)})(?![^ ])"), 0)
+    texts = spread(questions.select("question_id", "question"))
+    return lookup(texts.select("question_id", F.explode(F.array_distinct(found)).alias("phrase")), vocabulary, "phrase")
 
 
-def _with_named_measures(model: Column) -> Column:
-    def is_named(measure: Column) -> Column:
-        return F.exists(measure["phrases"], lambda phrase: F.col("words").contains(phrase))
-
-    return model.withField("measures", F.filter(model["measures"], is_named)["name"])
-
-
-def _votes(questions: DataFrame, entries: DataFrame, models: DataFrame) -> DataFrame:
-    """Per question, a map from mart to the summed similarity of the retrieved entries that name its table."""
-    tables = models.select(F.col("table_reference").alias("mart"), F.lower(F.substring_index("table_reference", ".", -1)).alias("word"))
+def _votes(questions: DataFrame, entries: DataFrame, marts: DataFrame) -> DataFrame:
+    """The ``score`` of each entry retrieved for a question, beside the ``mart`` whose table that entry names."""
+    tables = marts.select("mart", F.lower(F.substring_index("mart", ".", -1)).alias("word"))
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("content"), F.lit(r"\w+"), 0)))
     subjects = entries.select("entry_id", words.alias("word")).join(tables, "word").drop("word")
-    return (
-        lookup(retrieve_context(questions, entries, VOTERS), subjects, "entry_id")
+    retrieved = retrieve_context(questions, entries, VOTERS)
+    return lookup(retrieved, subjects, "entry_id").select("question_id", "mart", "score")
+
+
+def _choose_mart(mentions: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per question: the context's ``favourite``, and the ``mart`` with most of the named columns, then most votes."""
+    candidates = (
+        stack([mentions, votes])
         .groupBy("question_id", "mart")
-        .agg(F.sum("score").alias("vote"))
-        .groupBy("question_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("mart", "vote"))).alias("votes"))
+        .agg(
+            F.size(F.collect_set("column_name")).alias("named_cnt"),
+            F.sort_array(F.collect_set(F.when(~F.col("in_grain"), F.col("column_name")))).alias("measures"),
+            F.sum("score").alias("vote"),
+        )
     )
+    favourite = F.max(F.when(F.col("vote").isNotNull(), F.struct("vote", "mart")))["mart"]
+    best = F.max(F.when(F.size("measures") > 0, F.struct("named_cnt", "vote", "mart", "measures")))
+    choices = candidates.groupBy("question_id").agg(favourite.alias("favourite"), best.alias("best"))
+    return choices.select("question_id", "favourite", "best.mart", "best.measures")
 
 
 def _statement() -> Column:

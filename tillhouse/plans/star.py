@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -22,18 +23,27 @@ from tillhouse.model import (
 )
 from tillhouse.plans import silver
 from tillhouse.plans.totals import pair_totals
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.tables import MONTH_PARTITION
+from tillhouse.sources.warehouse import Warehouse
 
 
 class BronzeStore(Protocol):
-    """Anything that holds bronze rows: a warehouse or a dataset folder."""
+    """Anything that holds bronze rows: a warehouse or a dataset folder.
+
+    ``is_partitioned`` tells whether each file of purchase lines holds a single batch and month.
+    """
+
+    is_partitioned: bool
 
     def bronze(self, source: Source, batch_ids: Collection[str] | None = None) -> DataFrame:
         """The rows of a source, from all batches or from the given ones."""
 
 
 class Star(Protocol):
-    """The five silver tables, and the two narrow lookups that most marts need."""
+    """The five silver tables, and the two narrow lookups that most marts need.
+
+    ``sales`` is the fact with one more column, ``sale_month``. A filter on it skips whole partitions.
+    """
 
     sales: DataFrame
     articles: DataFrame
@@ -53,36 +63,36 @@ def _segments(customers: DataFrame) -> DataFrame:
 
 
 class StoredStar:
-    """The silver tables of a warehouse, as they are at each access."""
+    """The silver tables of a warehouse. Files are listed once, on first use, so take a new star after a load."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
 
-    @property
+    @cached_property
     def sales(self) -> DataFrame:
-        return self._warehouse.table(SALES_FACT).read()
+        return self._warehouse.table(SALES_FACT).scan().withColumnRenamed(MONTH_PARTITION, "sale_month")
 
-    @property
+    @cached_property
     def articles(self) -> DataFrame:
         return self._warehouse.table(DIM_ARTICLE).read()
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return self._warehouse.table(DIM_CUSTOMER).read()
 
-    @property
+    @cached_property
     def calendar(self) -> DataFrame:
         return self._warehouse.table(DIM_DATE).read()
 
-    @property
+    @cached_property
     def totals(self) -> DataFrame:
         return self._warehouse.table(PAIR_TOTALS).read()
 
-    @property
+    @cached_property
     def categories(self) -> DataFrame:
         return _categories(self.articles)
 
-    @property
+    @cached_property
     def segments(self) -> DataFrame:
         return _segments(self.customers)
 
@@ -93,44 +103,43 @@ class DerivedStar:
     def __init__(self, store: BronzeStore) -> None:
         self._store = store
 
-    @property
+    @cached_property
     def sales(self) -> DataFrame:
         return silver.sales_lines(self._store.bronze(TRANSACTIONS))
 
-    @property
+    @cached_property
     def articles(self) -> DataFrame:
-        return silver.article_dimension(self._store.bronze(ARTICLES))
+        return DIM_ARTICLE.for_readers(silver.article_dimension(self._store.bronze(ARTICLES)))
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
-        return silver.customer_dimension(self._store.bronze(CUSTOMERS))
+        return DIM_CUSTOMER.for_readers(silver.customer_dimension(self._store.bronze(CUSTOMERS)))
 
-    @property
+    @cached_property
     def calendar(self) -> DataFrame:
         return silver.calendar(self._store.bronze(TRANSACTIONS))
 
-    @property
+    @cached_property
     def totals(self) -> DataFrame:
-        return pair_totals(self.sales)
+        return PAIR_TOTALS.for_readers(pair_totals(self.sales))
 
-    @property
+    @cached_property
     def categories(self) -> DataFrame:
         return _categories(silver.current_rows(self._store.bronze(ARTICLES), ARTICLES, up_to="product_group_name"))
 
-    @property
+    @cached_property
     def segments(self) -> DataFrame:
         return _segments(silver.current_rows(self._store.bronze(CUSTOMERS), CUSTOMERS, up_to="club_member_status"))
 
 
-class BatchSelection:
-    """A bronze store seen with only some of its batches, or with all but some."""
+class WithoutBatches:
+    """A bronze store as it was before some of its batches came."""
 
-    def __init__(self, store: BronzeStore, batch_ids: Collection[str], *, keep: bool) -> None:
+    def __init__(self, store: BronzeStore, batch_ids: Collection[str]) -> None:
+        self.is_partitioned = store.is_partitioned
         self._store = store
-        self._batch_ids = list(batch_ids)
-        self._keep = keep
+        self._hidden = list(batch_ids)
 
     def bronze(self, source: Source, batch_ids: Collection[str] | None = None) -> DataFrame:
-        """The selected batches' rows of a source."""
-        is_named = F.col("batch_id").isin(self._batch_ids)
-        return self._store.bronze(source, batch_ids).where(is_named if self._keep else ~is_named)
+        """The other batches' rows of a source."""
+        return self._store.bronze(source, batch_ids).where(~F.col("batch_id").isin(self._hidden))

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import quotient, total
 from tillhouse.model import AMOUNT, PAIR, PAIR_TOTALS
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.bronze import batch_ids_of
 
 
 def _with_average(totals: DataFrame) -> DataFrame:
-    return PAIR_TOTALS.conform(totals.withColumn("avg_price", quotient("total_revenue", "priced_cnt")))
+    """Most pairs have a single price, which spares them the costly decimal division."""
+    revenue, priced_cnt = F.col("total_revenue"), F.col("priced_cnt")
+    average = F.when(priced_cnt == 1, revenue).otherwise(quotient(revenue, priced_cnt))
+    return PAIR_TOTALS.conform(totals.withColumn("avg_price", average))
 
 
 def pair_totals(sales: DataFrame) -> DataFrame:
@@ -29,35 +33,39 @@ def pair_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def merge_totals(stored: DataFrame, new_sales: DataFrame) -> DataFrame:
-    """``stored`` with sales added that it does not yet count. No earlier sale is read."""
+def merge_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The totals of two disjoint sets of sales as one: matched pairs are combined, and the others taken over."""
+
+    def sides(name: str) -> tuple[Column, Column]:
+        return F.col(f"stored.{name}"), F.col(f"added.{name}")
+
+    def summed(name: str) -> Column:
+        old, new = sides(name)
+        return F.coalesce(old + new, old, new).alias(name)
+
+    both = stored.alias("stored").join(added.alias("added"), list(PAIR), "full")
     return _with_average(
-        stored.unionByName(pair_totals(new_sales))
-        .groupBy(*PAIR)
-        .agg(
-            F.min("first_purchase_date").alias("first_purchase_date"),
-            F.max("last_purchase_date").alias("last_purchase_date"),
-            F.sum("purchase_cnt").alias("purchase_cnt"),
-            total("total_revenue").alias("total_revenue"),
-            F.sum("priced_cnt").alias("priced_cnt"),
+        both.select(
+            *PAIR,
+            F.least(*sides("first_purchase_date")).alias("first_purchase_date"),
+            F.greatest(*sides("last_purchase_date")).alias("last_purchase_date"),
+            *map(summed, ["purchase_cnt", "total_revenue", "priced_cnt"]),
         )
     )
 
 
-def rebuild_totals(stored: DataFrame, sales: DataFrame, touched: DataFrame) -> DataFrame:
-    """``stored`` with the ``touched`` pairs recomputed from all ``sales``. A pair left without sales goes.
+def totals_of_pairs(sales: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The totals of just these pairs, from all ``sales``. A pair without sales gets no row.
 
     The semi-join is written above the aggregate on purpose. Spark moves it below when the pairs are few enough
     to broadcast; otherwise a busy pair's lines are summed in place before any shuffle.
     """
-    pairs = touched.select(*PAIR)
-    recomputed = pair_totals(sales).join(pairs, list(PAIR), "left_semi")
-    return stored.join(pairs, list(PAIR), "left_anti").unionByName(recomputed)
+    return lookup(pair_totals(sales), pairs.select(*PAIR), PAIR, "left_semi")
 
 
-def published_totals(stored: DataFrame) -> DataFrame:
-    """The totals without the column that only their upkeep needs."""
-    return stored.drop("priced_cnt")
+def without_pairs(totals: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The totals of all other pairs."""
+    return totals.join(pairs.select(*PAIR), list(PAIR), "left_anti")
 
 
 def customer_balance(stored: DataFrame, sales: DataFrame) -> DataFrame:

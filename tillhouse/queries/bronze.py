@@ -14,7 +14,7 @@ from tillhouse.plans.bronze import accepted_rows, batch_ids_of, invalid_values,
 from tillhouse.queries.inputs import deliveries_as_files
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 # The default load time of these queries. It is fixed so that their results can be repeated.
 LOAD_TIME = datetime(2021, 3, 1, 6)

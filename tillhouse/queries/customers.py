@@ -14,7 +14,7 @@ from tillhouse.plans.marts import rfm_monthly, rfm_snapshots
 from tillhouse.plans.segment_moves import projection, transitions
 from tillhouse.queries.inputs import star_of
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 
 def customer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 from tillhouse.jobs.marts import rebuild_marts
 from tillhouse.model import SOURCES, TRANSACTIONS, Source
 from tillhouse.plans.silver import newest_batch
-from tillhouse.plans.star import BatchSelection, DerivedStar
+from tillhouse.plans.star import DerivedStar, WithoutBatches
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import RawArea
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import Table, Warehouse
+from tillhouse.sources.tables import Table
+from tillhouse.sources.warehouse import Warehouse
 
 
 def star_of(spark: SparkSession, data_dir: str) -> DerivedStar:
@@ -34,8 +35,8 @@ def deliveries_as_files(dataset: Dataset) -> RawArea:
     return raw
 
 
-def split_off_newest(dataset: Dataset, source: Source = TRANSACTIONS) -> tuple[BatchSelection, list[str]]:
+def split_off_newest(dataset: Dataset, source: Source = TRANSACTIONS) -> tuple[WithoutBatches, list[str]]:
     """The dataset before its newest batch of ``source`` came, and that batch's id in a list, empty without rows."""
     batch_id = newest_batch(dataset.bronze(source))
     newest = [] if batch_id is None else [batch_id]
-    return BatchSelection(dataset, newest, keep=False), newest
+    return WithoutBatches(dataset, newest), newest

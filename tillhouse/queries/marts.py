@@ -1,60 +1,27 @@
-"""Queries that build marts as stored tables: one at a time, all together, incrementally, and from end to end."""
+"""Queries that build marts as stored tables: one at a time, all together, and incrementally."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
-from tillhouse.jobs.bronze import dated_deliveries, import_bronze, utc_now
-from tillhouse.jobs.lakehouse import load_all_layers
-from tillhouse.jobs.marts import (
-    control_totals,
-    load_report,
-    rebuild_mart,
-    rebuild_marts,
-    refresh_category_mart,
-    refresh_rfm_mart,
-)
+from tillhouse.jobs.marts import load_report, rebuild_mart, rebuild_marts, revise_and_compare
 from tillhouse.jobs.silver import backfill
-from tillhouse.model import AMOUNT, TableSpec
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.marts import CATEGORY_MART, CHANNEL_MART, REPEAT_MART, RFM_MART, SEGMENT_MART, Mart, line_totals
-from tillhouse.plans.quality import batch_completeness
-from tillhouse.plans.star import DerivedStar, Star
-from tillhouse.queries.inputs import deliveries_as_files, split_off_newest, star_of
+from tillhouse.model import TRANSACTIONS
+from tillhouse.operators.keyed import changed_rows
+from tillhouse.plans.custom_marts import LOAD_DELAY_MART, WEEKDAY_AUDIENCE_MART
+from tillhouse.plans.marts import CATEGORY_MART, CHANNEL_MART, REPEAT_MART, RFM_MART, SEGMENT_MART, Mart
+from tillhouse.plans.revisions import category_revision, rfm_revision
+from tillhouse.plans.silver import sale_months, sales_lines
+from tillhouse.plans.star import DerivedStar
+from tillhouse.queries.inputs import split_off_newest, star_of
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.tables import Warehouse
-
-WEEKDAY_AUDIENCE = TableSpec(
-    "mart.sales_weekday_audience",
-    {
-        "date_year": "int",
-        "date_day_of_week": "int",
-        "age_band": "string",
-        "is_kids": "boolean",
-        "revenue": AMOUNT,
-        "items_sold": "bigint",
-        "buyers_cnt": "bigint",
-    },
-    key=("date_year", "date_day_of_week", "age_band", "is_kids"),
-)
-
-
-def weekday_audience(star: Star) -> DataFrame:
-    """Sales by year, weekday, age band and children's range: a model for marts of one's own."""
-    days = star.calendar.select(F.col("date_day").alias("sale_date"), "date_year", "date_day_of_week")
-    sales = lookup(lookup(star.sales, days, "sale_date"), star.articles.select("article_id", "is_kids"), "article_id")
-    return (
-        line_totals(sales, "date_year", "date_day_of_week", "is_kids", "customer_id")
-        .join(star.customers.select("customer_id", "age_band"), "customer_id")
-        .groupBy(*WEEKDAY_AUDIENCE.key)
-        .agg(total("revenue").alias("revenue"), F.sum("line_cnt").alias("items_sold"), F.count("*").alias("buyers_cnt"))
-    )
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.warehouse import Warehouse
 
 
 def _built(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
@@ -87,17 +54,27 @@ def mart_customer_rfm_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_registered_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user's own mart, ``weekday_audience``, stored in the same way as the standard ones."""
-    return _built(spark, data_dir, Mart(WEEKDAY_AUDIENCE, weekday_audience))
+    """A user's own mart given as a function: sales by year, weekday, age band and children's range."""
+    return _built(spark, data_dir, WEEKDAY_AUDIENCE_MART)
+
+
+def mart_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's own mart given as Spark SQL text: how long after the sale each batch's lines were loaded."""
+    return _built(spark, data_dir, LOAD_DELAY_MART)
 
 
 def mart_category_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored category mart that the newest batch inserts, updates or deletes."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     earlier, newest = split_off_newest(dataset)
-    before = DerivedStar(earlier)
-    rebuild_mart(warehouse, CATEGORY_MART, before)
-    changes = refresh_category_mart(warehouse, DerivedStar(dataset), newest, before.categories)
+    before, after = DerivedStar(earlier), DerivedStar(dataset)
+    recategorised = changed_rows(before.categories, after.categories, ["article_id"]).select("article_id")
+    revision, _ = run_together(
+        spark,
+        lambda: category_revision(after, _months_of(dataset, newest), materialize(recategorised)),
+        partial(rebuild_mart, warehouse, CATEGORY_MART, before),
+    )
+    changes = revise_and_compare(warehouse, revision)
     return changes.select("sale_month", "category", "new.*", F.col("old.revenue").alias("old_revenue"), "change_type")
 
 
@@ -105,8 +82,12 @@ def mart_rfm_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored RFM mart that the newest batch adds or revises."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     earlier, newest = split_off_newest(dataset)
-    rebuild_mart(warehouse, RFM_MART, DerivedStar(earlier))
-    changes = refresh_rfm_mart(warehouse, DerivedStar(dataset).sales, newest)
+    revision, _ = run_together(
+        spark,
+        lambda: rfm_revision(DerivedStar(dataset), _months_of(dataset, newest)),
+        partial(rebuild_mart, warehouse, RFM_MART, DerivedStar(earlier)),
+    )
+    changes = revise_and_compare(warehouse, revision)
     return changes.select("customer_id", "snapshot_month", "new.*", F.col("old.rfm_segment").alias("old_segment"))
 
 
@@ -118,16 +99,5 @@ def load_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(warehouse)
 
 
-def lakehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the waiting deliveries from CSV files to rebuilt marts, and return the marts' control totals."""
-    dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    raw, (last_ingest,), *_ = run_together(
-        spark,
-        partial(deliveries_as_files, dataset),
-        batch_completeness(dataset).agg(F.max("ingest_ts")).first,
-        partial(import_bronze, warehouse, dataset),
-        partial(backfill, warehouse, dataset),
-    )
-    ingest_ts = max(utc_now(), last_ingest + timedelta(seconds=1)) if last_ingest else utc_now()
-    load_all_layers(warehouse, raw, dated_deliveries(raw.load_dates(), ingest_ts))
-    return control_totals(warehouse)
+def _months_of(dataset: Dataset, batch_ids: list[str]) -> list[date]:
+    return sale_months(sales_lines(dataset.bronze(TRANSACTIONS, batch_ids)))

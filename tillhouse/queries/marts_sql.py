@@ -90,6 +90,12 @@ FROM ({SALES}) JOIN ({ARTICLE_DIMENSION}) USING (article_id) JOIN ({CUSTOMER_DIM
 GROUP BY ALL
 """
 
+LOAD_DELAY = f"""
+SELECT {SALE_MONTH} AS sale_month, batch_id, {REVENUE} AS revenue, count(*) AS items_sold,
+    min(ingest_ts::DATE - sale_date)::INT AS min_delay_days, max(ingest_ts::DATE - sale_date)::INT AS max_delay_days
+FROM ({SALES}) GROUP BY ALL
+"""
+
 _EARLIER_SALES = f"{SALES} AND batch_id <> {NEWEST_BATCH}"
 _EARLIER_ARTICLES = current_rows(ARTICLES, f"(FROM bronze_articles WHERE batch_id <> {NEWEST_BATCH})")
 

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.jobs.marts import rebuild_marts
-from tillhouse.model import SOURCES
-from tillhouse.operators.keyed import stack
+from tillhouse.jobs.reports import marts_published
 from tillhouse.plans import quality
 from tillhouse.plans.marts import CATEGORY_MART, CHANNEL_MART, SEGMENT_MART
-from tillhouse.plans.semantic import publication_report
-from tillhouse.queries.inputs import published_marts, star_of
+from tillhouse.queries.inputs import star_of
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 
 def check_batch_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +25,12 @@ def check_sales_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles and customers that one batch delivered more than once, as harmless copies or in conflict."""
-    dataset = Dataset(spark, data_dir)
-    return stack(quality.repeated_dimension_keys(dataset.bronze(source), source) for source in SOURCES if source.key)
+    return quality.repeated_dimension_keys(Dataset(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every data column of every bronze batch. In a key column they are a violation."""
-    dataset = Dataset(spark, data_dir)
-    return stack(
-        quality.null_counts(
-            dataset.bronze(source).withColumn("table_name", F.lit(f"bronze_{source.name}")),
-            source.columns,
-            required=quality.BRONZE_KEY_COLUMNS,
-            per=["table_name", "batch_id"],
-        )
-        for source in SOURCES
-    )
+    return quality.bronze_null_counts(Dataset(spark, data_dir))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +45,9 @@ def check_double_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_marts_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each described mart exists as a stored table, has the described columns and keeps its grain."""
-    stored = {mart.spec.name: mart.read_as_stored() for mart in published_marts(spark, data_dir) if mart.exists()}
-    return publication_report(Dataset(spark, data_dir).table("semantic_models"), stored)
+    warehouse = Warehouse.temporary(spark)
+    rebuild_marts(warehouse, star=star_of(spark, data_dir))
+    return marts_published(warehouse, Dataset(spark, data_dir).table("semantic_models"))
 
 
 def reconcile_mart_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import reports
-from tillhouse.plans.marts import REPEAT_MART, RFM_MART, SEGMENT_MART, monthly_category_revenue
+from tillhouse.plans.marts import REPEAT_MART, RFM_MART, SEGMENT_MART, daily_channel_revenue, monthly_category_revenue
 from tillhouse.queries.inputs import star_of
 
 
 def bi_channel_revenue_last_60_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by channel over the last 60 days of data."""
-    return reports.recent_channel_revenue(star_of(spark, data_dir).sales, days=60)
+    return reports.recent_channel_revenue(daily_channel_revenue(star_of(spark, data_dir).sales), days=60)
 
 
 def bi_channel_buyers_last_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def bi_channel_buyers_last_month(spark: SparkSession, data_dir: str) -> DataFram
 
 def bi_channel_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each channel's average piece price moves from one sales day to the next."""
-    return reports.channel_price_trend(star_of(spark, data_dir).sales)
+    return reports.channel_price_trend(daily_channel_revenue(star_of(spark, data_dir).sales))
 
 
 def bi_top_categories_september(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,39 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import parse_months
 from tillhouse.jobs.ledger import Ledger
-from tillhouse.jobs.silver import extend_calendar, load_backlog, load_fact, upsert_dimension
-from tillhouse.model import ARTICLES, CUSTOMERS, DIM_ARTICLE, DIM_CUSTOMER, PAIR_TOTALS, SALES_FACT, TRANSACTIONS
+from tillhouse.jobs.silver import extend_calendar, load_backlog, load_fact, upsert_articles, upsert_customers
+from tillhouse.model import ARTICLES, CUSTOMERS, PAIR_TOTALS, SALES_FACT, TRANSACTIONS
 from tillhouse.plans.bronze import batch_ids_of
-from tillhouse.plans.silver import month_plan, newest_batch, newest_sale_date, sales_lines
+from tillhouse.plans.silver import month_plan, newest_sale_date, sales_lines
 from tillhouse.plans.star import DerivedStar
-from tillhouse.plans.totals import customer_balance, merge_totals, published_totals, refresh_plan
+from tillhouse.plans.totals import customer_balance, merge_totals, pair_totals, refresh_plan
 from tillhouse.queries.bronze import bronze_type_transactions
 from tillhouse.queries.inputs import split_off_newest, star_of
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 
-def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_silver(spark: SparkSession, data_dir: str, passes: int = 2) -> DataFrame:
     """Load every bronze batch into an empty silver layer, oldest first, and report its size after each."""
-    return load_backlog(Warehouse.temporary(spark), Dataset(spark, data_dir))
+    return load_backlog(Warehouse.temporary(spark), Dataset(spark, data_dir), passes)
 
 
 def silver_dim_article(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored article dimension after the newest batch's keys are upserted."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     earlier, newest = split_off_newest(dataset, ARTICLES)
-    warehouse.table(DIM_ARTICLE).replace(DerivedStar(earlier).articles)
-    return upsert_dimension(warehouse, dataset, ARTICLES, newest).read()
+    upsert_articles(warehouse, earlier.bronze(ARTICLES))
+    return upsert_articles(warehouse, dataset.bronze(ARTICLES, newest)).read()
 
 
 def silver_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer dimension after the newest batch's keys are upserted."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     earlier, newest = split_off_newest(dataset, CUSTOMERS)
-    warehouse.table(DIM_CUSTOMER).replace(DerivedStar(earlier).customers)
-    return upsert_dimension(warehouse, dataset, CUSTOMERS, newest).read()
+    upsert_customers(warehouse, earlier.bronze(CUSTOMERS))
+    return upsert_customers(warehouse, dataset.bronze(CUSTOMERS, newest)).read()
 
 
 def silver_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +81,9 @@ def stats_merge_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer-article totals after the newest batch is merged in, without reading earlier sales."""
     dataset, totals = Dataset(spark, data_dir), Warehouse.temporary(spark).table(PAIR_TOTALS)
     earlier, newest = split_off_newest(dataset)
-    totals.replace(DerivedStar(earlier).totals)
-    totals.replace(merge_totals(totals.read(), sales_lines(dataset.bronze(TRANSACTIONS, newest))))
-    return published_totals(totals.read())
+    totals.replace(pair_totals(DerivedStar(earlier).sales))
+    totals.merge(pair_totals(sales_lines(dataset.bronze(TRANSACTIONS, newest))), merge_totals)
+    return totals.read()
 
 
 def stats_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def stats_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(ledger.backfill, star_of(spark, data_dir).sales),
     )
     ledger.load(sales_lines(incoming), sorted(batch_ids_of(incoming) & ledger.fact.units()))
-    return published_totals(ledger.totals.read())
+    return ledger.totals.read()
 
 
 def stats_refresh_plan(spark: SparkSession, data_dir: str, prefix_length: int = 2) -> DataFrame:
@@ -125,7 +125,9 @@ def load_silver_skip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset, ledger = Dataset(spark, data_dir), Ledger(Warehouse.temporary(spark))
     earlier, newest = split_off_newest(dataset)
     sales = sales_lines(dataset.bronze(TRANSACTIONS, newest))
-    last_day, _ = run_together(spark, partial(newest_sale_date, sales), partial(ledger.backfill, DerivedStar(earlier).sales))
+    last_day, _ = run_together(
+        spark, partial(newest_sale_date, sales), partial(ledger.backfill, DerivedStar(earlier).sales)
+    )
     ledger.write_fact(sales, newest, months=[last_day.replace(day=1)] if last_day else [])
     left_behind = materialize(ledger.lagging_pairs())
     ledger.load(sales, newest)
@@ -136,5 +138,4 @@ def table_storage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, data files and bytes of the stored sales fact per month, and in total under a null month."""
     fact = Warehouse.temporary(spark).table(SALES_FACT)
     fact.replace(star_of(spark, data_dir).sales)
-    months = fact.storage_by_month().withColumnRenamed("month", "sale_month")
-    return months.unionByName(fact.storage_total().drop("table_name"), allowMissingColumns=True)
+    return fact.storage_by_month().withColumnRenamed("month", "sale_month")

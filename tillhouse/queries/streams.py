@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import CUSTOMERS, TRANSACTIONS
-from tillhouse.plans.totals import published_totals
+from tillhouse.functions.dates import month_start
+from tillhouse.model import CUSTOMERS, DIM_CUSTOMER, TRANSACTIONS
 from tillhouse.queries.inputs import star_of
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.bronze import TransactionIngest
 from tillhouse.streaming.marts import CategoryRevenueFeed, DailyChannelFeed
-from tillhouse.streaming.runs import replay, replay_as_files
-from tillhouse.streaming.silver import CustomerFeed, SalesFeed
+from tillhouse.streaming.runs import StreamJob, replay, replay_as_files
+from tillhouse.streaming.silver import CustomerFeed, LandedSalesFeed, SalesFeed
+
+
+def _replay_transactions(spark: SparkSession, data_dir: str, job: StreamJob, *unused: str) -> None:
+    """Each batch's months arrive on their own and in no order, so later chunks revise days that earlier ones wrote."""
+    transactions = Dataset(spark, data_dir).bronze(TRANSACTIONS).drop(*unused)
+    replay(transactions, job, together=["batch_id", month_start("t_dat")])
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,29 +29,36 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.report()
 
 
+def stream_files_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer-article totals of the waiting deliveries' valid lines, kept by one stream over their CSV files."""
+    feed = LandedSalesFeed(Warehouse.temporary(spark))
+    replay_as_files(Dataset(spark, data_dir).raw(TRANSACTIONS), TRANSACTIONS, feed.writer)
+    return feed.sales.ledger.totals.read()
+
+
 def stream_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer-article totals that a stream of purchase lines leaves."""
     feed = SalesFeed(Warehouse.temporary(spark))
-    replay(Dataset(spark, data_dir).bronze(TRANSACTIONS), feed.writer)
-    return published_totals(feed.ledger.totals.read())
+    _replay_transactions(spark, data_dir, feed.writer)
+    return feed.ledger.totals.read()
 
 
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension that a stream of customer records leaves, whatever their order."""
+    """The customer dimension, with its audit columns, that a stream of customer records leaves in any order."""
     feed = CustomerFeed(Warehouse.temporary(spark))
-    replay(Dataset(spark, data_dir).bronze(CUSTOMERS), feed.writer)
-    return feed.dimension.read()
+    replay(Dataset(spark, data_dir).bronze(CUSTOMERS), feed.writer, together=["batch_id", "customer_id"])
+    return DIM_CUSTOMER.conform(feed.dimension.scan())
 
 
 def stream_daily_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily channel mart that a stream of purchase lines leaves, late sales included."""
     feed = DailyChannelFeed(Warehouse.temporary(spark))
-    replay(Dataset(spark, data_dir).bronze(TRANSACTIONS).select("t_dat", "customer_id", "price", "sales_channel_id"), feed.writer)
+    _replay_transactions(spark, data_dir, feed.writer, "article_id", "ingest_ts", "source_file_name")
     return feed.mart.read()
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly category revenue that a stream of purchase lines leaves, matched with the article dimension."""
     feed = CategoryRevenueFeed(Warehouse.temporary(spark), materialize(star_of(spark, data_dir).categories))
-    replay(Dataset(spark, data_dir).bronze(TRANSACTIONS).select("t_dat", "article_id", "price"), feed.writer)
+    _replay_transactions(spark, data_dir, feed.writer, "customer_id", "ingest_ts", "source_file_name")
     return feed.table.read()

@@ -3,7 +3,7 @@
 from tillhouse.model import TRANSACTIONS
 from tillhouse.queries.bronze_sql import typed_value
 from tillhouse.queries.marts_sql import REVENUE, SALE_MONTH
-from tillhouse.queries.silver_sql import ARTICLE_DIMENSION, SALES
+from tillhouse.queries.silver_sql import ARTICLE_DIMENSION, SALES, sales_of, totals_of
 
 _IS_VALID = " AND ".join(
     f"(coalesce({name}, '') = '' OR {typed_value(TRANSACTIONS, name)} IS NOT NULL)" for name in TRANSACTIONS.columns
@@ -21,6 +21,13 @@ FROM (
 ) GROUP BY load_date
 """
 
+_VALID_LINES = f"""(
+SELECT {", ".join(f"{typed_value(TRANSACTIONS, name)} AS {name}" for name in TRANSACTIONS.columns)}
+FROM raw_transactions WHERE {_IS_VALID}
+)"""
+
+DELIVERED_PAIR_TOTALS = totals_of(sales_of(_VALID_LINES))
+
 CATEGORY_REVENUE = f"""
 SELECT {SALE_MONTH} AS sale_month, a.article_id IS NOT NULL AS is_known_article, product_group_name AS category,
     count(*) AS items_sold, {REVENUE} AS revenue

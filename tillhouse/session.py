@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+_CONCURRENT_STEPS = 16
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs are written for. Without ``master``, spark-submit decides."""
@@ -37,7 +39,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs, wait for all, and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 

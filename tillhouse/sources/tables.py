@@ -1,4 +1,4 @@
-"""Parquet tables in folders, changed only through Spark's own writers.
+"""Partitioned Parquet tables in folders, changed only through Spark's own writers.
 
 Every replacement is a dynamic partition overwrite: Spark writes the new files aside and swaps partitions
 in when the whole job has succeeded. A failed job therefore leaves the old rows, and a table can be
@@ -7,26 +7,28 @@ rewritten from its own content in one pass. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from io import BytesIO
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import month_start
-from tillhouse.model import Columns, Source, TableSpec, ddl
-from tillhouse.session import small_frame
+from tillhouse.model import Columns, TableSpec, ddl
+from tillhouse.operators.sizing import gathered_by
+from tillhouse.session import run_together, small_frame
 from tillhouse.sources.folders import Location
-from tillhouse.sources.scratch import scratch_folder
 
 MONTH_PARTITION = "part_month"
-# Only partitions can be swapped, so a table with neither unit nor month lives in one constant partition.
+# Only partitions can be swapped, so a table with neither unit nor month lives in a single one.
 SOLE_PARTITION = "part_all"
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -60,31 +62,40 @@ class Table:
         return self._schema_file.exists()
 
     def create(self) -> None:
-        """Create the table if it is missing. Parquet's summary file tells any reader the declared schema."""
-        if not self.exists():
-            summary = BytesIO()
-            pq.write_metadata(to_arrow_schema(StructType.fromDDL(ddl(self.spec.columns))), summary)
-            self._schema_file.write(summary.getvalue())
+        """Create the table if it is missing. Parquet's summary file tells any reader the declared schema.
+
+        A folder that already holds something else is refused, so a mistyped root cannot cost anyone their files.
+        """
+        if self.exists():
+            return
+        if self.location.names(limit=1):
+            raise FileExistsError(f"{self.location.path} is in use, but is not the table {self.spec.name}")
+        summary = BytesIO()
+        pq.write_metadata(to_arrow_schema(StructType.fromDDL(ddl(self.spec.columns))), summary)
+        self._schema_file.write(summary.getvalue())
+
+    def has_partitions(self) -> bool:
+        """Whether rows were ever written, judged from folder names alone."""
+        return bool(self.location.names(limit=1))
+
+    def units(self) -> set[str]:
+        """The units that were ever written, judged from folder names alone."""
+        return {_partition_value(name) for name in self.location.names() if name.startswith(f"{self.spec.unit}=")}
+
+    def months(self, units: Units = None) -> set[date]:
+        """The months in which these units ever had rows. An emptied partition keeps its folder, so it counts."""
+        values = {_partition_value(folder.path.rpartition("/")[2]) for folder in self._partitions(units, None)}
+        return {date.fromisoformat(value) for value in values if value}
 
     def read(self, units: Units = None, months: Months = None) -> DataFrame:
-        """The stored rows with the declared columns. A missing table reads as empty."""
-        rows = self.scan(units, months)
-        if self.spec.unit:
-            # A unit is never null, so a partition without a value stands for the empty text.
-            rows = rows.fillna({self.spec.unit: ""})
-        return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns))
+        """The stored rows, without partition and upkeep columns. A missing table reads as empty."""
+        return self.spec.for_readers(self.spec.conform(self.scan(units, months)))
 
     def scan(self, units: Units = None, months: Months = None) -> DataFrame:
-        """The files' rows with their partition columns. Only the chosen partitions' folders are listed."""
-        schema = ddl({**self.spec.columns, **self.partition_columns})
-        if units is None and months is None:
-            folders = [self.location] if self.location.exists() else []
-        else:
-            folders = self._partitions(units, months)
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*(folder.path for folder in folders))
+        """The stored rows with every column. Only the chosen partitions' folders are listed."""
+        rows = self._files(self._folders(units, months))
+        # A unit is never null, so a partition without a value stands for the empty text.
+        return rows.fillna({self.spec.unit: ""}) if self.spec.unit else rows
 
     def read_as_stored(self) -> DataFrame:
         """The rows with the columns that the files really have, whatever the declaration says."""
@@ -93,81 +104,82 @@ class Table:
             reader = reader.option("pathGlobFilter", "*.parquet")
         return reader.parquet(self.location.path).drop(MONTH_PARTITION, SOLE_PARTITION)
 
-    def has_partitions(self) -> bool:
-        """Whether rows were ever written, judged from folder names alone."""
-        return bool(self.location.names(limit=1))
-
-    def units(self) -> set[str]:
-        """The units that were ever written, judged from folder names alone."""
-        return {_partition_value(name) for name in self.location.names() if name.startswith(f"{self.spec.unit}=")}
-
     def append(self, rows: DataFrame) -> None:
         """Add rows, coerced to the declared types."""
         self._writer(rows).mode("append").parquet(self.location.path)
 
-    def replace(self, rows: DataFrame, units: Units = None, months: Months = None) -> None:
+    def replace(self, rows: DataFrame, units: Units = None, months: Months = None, *, gather: bool = True) -> None:
         """Make ``rows``, which must lie within the chosen units and months, all that these hold.
 
-        Other partitions' files are not touched.
+        Other partitions' files are not touched. Turn ``gather`` off to spare the shuffle if the rows come straight
+        from a table that is partitioned like this one.
         """
-        witnesses = [(folder, name) for folder in self._partitions(units, months) for name in folder.names(limit=1)]
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
-        # A chosen partition that still has its old file received no new rows, so it must now hold none.
-        for folder, name in witnesses:
-            if (folder / name).exists():
-                self._empty(folder)
+        writer = self._writer(rows, gather).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        with self._replacing(units, months):
+            writer.parquet(self.location.path)
 
     def clear(self, units: Units = None, months: Months = None) -> None:
         """Leave the chosen units and months without rows."""
-        for folder in self._partitions(units, months):
-            self._empty(folder)
+        self._empty(self._partitions(units, months))
 
-    def storage_by_month(self) -> DataFrame:
-        """``rows_from_files``, ``file_count`` and ``total_bytes`` per ``month``, which is null in an undated table.
+    def scan_files(self) -> DataFrame:
+        """Like ``scan``, with ``file_bytes``: the size of a data file at its first row, and null at its others."""
+        if not (folders := self._folders(None, None)):
+            return self.scan().withColumn("file_bytes", F.lit(None).cast("bigint"))
+        size = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
+        return self._files(folders).withColumn("file_bytes", size)
 
-        The table must exist. No data column is read: each file is counted at its first row.
-        """
-        starts_file = F.col("_metadata.row_index") == 0
-        month = F.col(MONTH_PARTITION) if self.spec.month_of else F.lit(None).cast("date")
-        return (
-            self.scan()
-            .groupBy(month.alias("month"))
-            .agg(
-                F.count("*").alias("rows_from_files"),
-                F.count_if(starts_file).alias("file_count"),
-                F.sum(F.when(starts_file, F.col("_metadata.file_size"))).alias("total_bytes"),
-            )
-        )
-
-    def storage_total(self) -> DataFrame:
-        """One row: ``table_name`` and the sums of ``storage_by_month``, zeros for an empty table."""
-        months = self.storage_by_month()
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in months.columns[1:]]
-        return months.agg(F.lit(self.spec.name).alias("table_name"), *sums)
+    def storage_by_month(self) -> DataFrame:
+        """The rows, files and bytes of a dated table per ``month``, and their sums under a null month."""
+        figures = [F.count("*").alias("rows_from_files"), *file_figures()]
+        files = self.scan_files()
+        months = files.groupBy(F.col(MONTH_PARTITION).alias("month")).agg(*figures)
+        return months.unionByName(files.agg(*figures), allowMissingColumns=True)
 
     @property
     def _schema_file(self) -> Location:
         return self.location / "_common_metadata"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _files(self, folders: Sequence[Location]) -> DataFrame:
+        schema = ddl({**self.spec.columns, **self.partition_columns})
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _writer(self, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
         self.create()
         rows = self.spec.conform(rows)
         if self.spec.month_of:
-            # Rebalancing gathers a month into few files, and splits a month too large for one task.
             rows = rows.withColumn(MONTH_PARTITION, month_start(self.spec.month_of))
-            rows = rows.hint("rebalance", *self.partition_columns)
+            rows = gathered_by(rows, list(self.partition_columns)) if gather else rows
         elif not self.spec.unit:
-            rows = rows.withColumn(SOLE_PARTITION, F.lit(0))
+            rows = rows.withColumn(SOLE_PARTITION, F.lit(1))
         return rows.write.partitionBy(*self.partition_columns)
 
-    def _empty(self, partition: Location) -> None:
-        no_rows = small_frame(self.spark, [], ddl(self.spec.columns)).drop(*self.partition_columns)
-        no_rows.write.mode("overwrite").parquet(partition.path)
+    @contextmanager
+    def _replacing(self, units: Units, months: Months) -> Iterator[None]:
+        """Complete a dynamic overwrite, which leaves a partition's old files if no new row falls into it."""
+        old_files = [(folder, name) for folder in self._partitions(units, months) for name in folder.names(limit=1)]
+        yield
+        self._empty([folder for folder, name in old_files if (folder / name).exists()])
+
+    def _empty(self, partitions: Sequence[Location]) -> None:
+        if partitions:
+            no_rows = small_frame(self.spark, [], ddl(self.spec.columns)).drop(*self.partition_columns)
+            writes = [partial(no_rows.write.parquet, folder.path, mode="overwrite") for folder in partitions]
+            run_together(self.spark, *writes)
+
+    def _folders(self, units: Units, months: Months) -> list[Location]:
+        """The fewest folders that hold just the chosen partitions."""
+        if units is None and months is None:
+            return [self.location] if self.location.exists() else []
+        return self._partitions(units, months, depth=1 if months is None else None)
 
-    def _partitions(self, units: Units, months: Months) -> list[Location]:
+    def _partitions(self, units: Units, months: Months, depth: int | None = None) -> list[Location]:
         chosen = {self.spec.unit: units, MONTH_PARTITION: None if months is None else set(map(str, months))}
         folders = [self.location]
-        for column in self.partition_columns:
+        for column in list(self.partition_columns)[:depth]:
             values = chosen.get(column)
             folders = [
                 folder / name
@@ -178,27 +190,11 @@ class Table:
         return folders
 
 
+def file_figures() -> list[Column]:
+    """Aggregates over ``Table.scan_files``: ``file_count`` and ``total_bytes``. They read no data column."""
+    return [F.count("file_bytes").alias("file_count"), F.zeroifnull(F.sum("file_bytes")).alias("total_bytes")]
+
+
 def _partition_value(folder_name: str) -> str:
     value = folder_name.partition("=")[2]
     return "" if value == _NO_VALUE else unquote(value)
-
-
-@dataclass(frozen=True)
-class Warehouse:
-    """A root folder that keeps table ``layer.name`` in ``layer/name``."""
-
-    spark: SparkSession
-    root: str
-
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
-
-    def table(self, spec: TableSpec) -> Table:
-        """The table of this declaration, whether or not it exists yet."""
-        return Table(spec, Location(self.spark, self.root) / spec.name.replace(".", "/"))
-
-    def bronze(self, source: Source, batch_ids: Units = None) -> DataFrame:
-        """The typed rows of a source, from all batches or from the given ones."""
-        return self.table(source.bronze).read(batch_ids)

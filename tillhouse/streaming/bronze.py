@@ -13,7 +13,7 @@ from tillhouse.model import TRANSACTIONS, TableSpec
 from tillhouse.operators.keyed import stack
 from tillhouse.plans.bronze import batch_of_load_date, has_invalid_value, typed_rows
 from tillhouse.session import run_together
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runs import CHUNK, by_chunk, chunk_writer
 
 REJECTED = TableSpec("bronze.rejected_transactions", {**TRANSACTIONS.text_columns, "batch_id": "string"})

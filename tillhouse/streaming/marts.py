@@ -10,10 +10,10 @@ from tillhouse.functions.dates import on_days
 from tillhouse.functions.money import total
 from tillhouse.model import AMOUNT, DAILY_CHANNEL, TableSpec
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.marts import buyer_days, daily_channel_of_buyers, with_sale_month
+from tillhouse.plans.marts import buyer_days, daily_channel_of_buyers
 from tillhouse.plans.silver import sales_lines
 from tillhouse.session import run_together
-from tillhouse.sources.tables import Warehouse
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runs import CHUNK, by_chunk, chunk_writer
 
 BUYER_DAYS = TableSpec(
@@ -77,7 +77,7 @@ class CategoryRevenueFeed:
         """The job over a stream of bronze transactions. Lines of unknown articles are kept apart, not dropped."""
         articles = self._categories.withColumn("is_known_article", F.lit(True))
         sums = (
-            lookup(with_sale_month(sales_lines(transactions)), articles, "article_id", "left")
+            lookup(sales_lines(transactions), articles, "article_id", "left")
             .fillna({"is_known_article": False})
             .groupBy(*CATEGORY_REVENUE.key)
             .agg(F.count("*").alias("items_sold"), total("price").alias("revenue"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -41,12 +41,15 @@ def drain(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay(rows: DataFrame, job: StreamJob, chunks: int = 3) -> None:
-    """Backfill through a streaming job: all rows land in ``chunks`` unordered parts, with a restart after each."""
+def replay(rows: DataFrame, job: StreamJob, together: Sequence[Column | str], chunks: int = 3) -> None:
+    """Backfill through a streaming job: all rows land in ``chunks`` unordered parts, with a restart after each.
+
+    Rows that agree in the ``together`` columns land in the same part.
+    """
     spark = rows.sparkSession
     waiting = Location(spark, scratch_folder(spark, "waiting"))
     inbox = Location(spark, scratch_folder(spark, "inbox"))
-    parts = rows.withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.lit(chunks)))
+    parts = rows.withColumn("part", F.pmod(F.xxhash64(*together), F.lit(chunks)))
     parts.write.mode("append").partitionBy("part").parquet(waiting.path)
     writer = job(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path))
     for name in waiting.names():

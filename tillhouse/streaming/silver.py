@@ -8,19 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.attributes import customer_attributes
 from tillhouse.jobs.ledger import Ledger
-from tillhouse.model import CUSTOMERS, DIM_CUSTOMER, PAIR_TOTALS, SALES_FACT
-from tillhouse.operators.keyed import stack
-from tillhouse.plans.silver import current_rows, sales_lines
-from tillhouse.sources.tables import Warehouse
+from tillhouse.jobs.silver import upsert_customers
+from tillhouse.model import DIM_CUSTOMER, PAIR_TOTALS, SALES_FACT
+from tillhouse.plans.silver import sales_lines
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.bronze import TransactionIngest
 from tillhouse.streaming.runs import CHUNK, by_chunk, chunk_writer
 
 STREAMED_TOTALS = replace(PAIR_TOTALS, name=f"{PAIR_TOTALS.name}_streamed")
-# The audit columns stay in this dimension: they decide whether a record that arrives later is also newer.
-STREAMED_CUSTOMERS = replace(
-    DIM_CUSTOMER, name=f"{DIM_CUSTOMER.name}_streamed", columns={**CUSTOMERS.bronze.columns, **DIM_CUSTOMER.columns}
-)
 
 
 class SalesFeed:
@@ -39,17 +35,30 @@ class SalesFeed:
         self.ledger.load(sales_lines(transactions).withColumn(CHUNK, F.lit(chunk)), [chunk])
 
 
+class LandedSalesFeed:
+    """Takes landed CSV files through bronze and the fact to the totals in one stream, under one checkpoint."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.ingest = TransactionIngest(warehouse)
+        self.sales = SalesFeed(warehouse)
+
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        """The job over a stream of text records, such as ``RawArea.read_stream`` gives."""
+        return chunk_writer(records, self.ingest.loaded, self.apply_chunk)
+
+    def apply_chunk(self, records: DataFrame, chunk_no: int) -> None:
+        """Type and store the chunk, then pass on what was stored, so that its text is not parsed again."""
+        self.ingest.apply_chunk(records, chunk_no)
+        self.sales.apply_chunk(self.ingest.loaded.read([str(chunk_no)]), chunk_no)
+
+
 class CustomerFeed:
-    """Upserts customer records, in whatever order they arrive, into ``dimension``."""
+    """Upserts customer records, in whatever order they arrive, into the warehouse's customer ``dimension``."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.dimension = warehouse.table(STREAMED_CUSTOMERS)
+        self.dimension = warehouse.table(DIM_CUSTOMER)
+        self._warehouse = warehouse
 
     def writer(self, customers: DataFrame) -> DataStreamWriter:
         """The job over a stream of bronze customers."""
-        return chunk_writer(customers, self.dimension, self.apply_chunk)
-
-    def apply_chunk(self, customers: DataFrame, chunk_no: int) -> None:
-        """Keep the newer of each key's stored and arriving rows. Doing so twice changes nothing."""
-        current = current_rows(stack([self.dimension.read(), customers]), CUSTOMERS)
-        self.dimension.replace(current.withColumns(customer_attributes()))
+        return chunk_writer(customers, self.dimension, lambda rows, _: upsert_customers(self._warehouse, rows))
