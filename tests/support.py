@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +13,8 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import Columns, ddl
+from tillhouse.model import TRANSACTIONS, Columns, ddl
+from tillhouse.plans.silver import sales_lines
 from tillhouse.session import small_frame
 from tillhouse.sources.dataset import TABLES, Dataset
 
@@ -71,6 +73,27 @@ def frame(spark: SparkSession, columns: Columns, rows: Iterable[dict]) -> DataFr
     return small_frame(spark, [[typed(row.get(n), kind) for n, kind in columns.items()] for row in rows], ddl(columns))
 
 
+def stamp(batch_id: str = "b1", day: int = 1) -> dict:
+    """The audit columns of a batch that was loaded on this day of March 2021."""
+    return {"batch_id": batch_id, "ingest_ts": datetime(2021, 3, day), "source_file_name": "file.csv"}
+
+
+def line(day: date | str | None, customer: str | None = "c", article: int | None = 1, price=1, **more) -> dict:
+    """A bronze purchase line."""
+    sale = {"t_dat": day, "customer_id": customer, "article_id": article, "price": price, "sales_channel_id": 1}
+    return {**sale, **stamp(), **more}
+
+
+def transactions(spark: SparkSession, lines: Iterable[dict]) -> DataFrame:
+    """Purchase lines as bronze rows."""
+    return frame(spark, TRANSACTIONS.bronze.columns, lines)
+
+
+def sales(spark: SparkSession, lines: Iterable[dict]) -> DataFrame:
+    """Purchase lines as fact rows."""
+    return sales_lines(transactions(spark, lines))
+
+
 def write_dataset(spark: SparkSession, folder: Path, **tables: Iterable[dict]) -> Dataset:
     """A dataset folder with these rows; the tables not named are empty."""
     folder.mkdir(exist_ok=True)
@@ -92,6 +115,22 @@ def data_files(folder: Path | str) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def physical_plan(result: DataFrame) -> str:
     """The physical plan, in its final form if the result has been computed."""
-    return result._jdf.queryExecution().executedPlan().toString()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -1,9 +1,17 @@
 """Refusals: a job raises one of these before it has changed any table."""
 
 
-class LoadRefused(Exception):
-    """The input is unfit to load. ``status`` is the short reason that load reports show."""
+class Refused(Exception):
+    """The input is unfit, and the message says why."""
+
+
+class LoadRefused(Refused):
+    """A delivery or batch is unfit to load. ``status`` is the short reason that load reports show."""
 
     def __init__(self, status: str, message: str) -> None:
         super().__init__(message)
         self.status = status
+
+
+class QuestionRefused(Refused):
+    """A question asks for something that its mart does not hold."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import re
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +50,16 @@ def periods_of(day: Column | str, *kinds: str) -> Column:
     return F.inline(F.array(periods))
 
 
+def utc_now() -> datetime:
+    """The present time in UTC, without a zone, as ``ingest_ts`` holds it."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def ingest_time(moment: datetime) -> Column:
+    """The moment as an ``ingest_ts`` value, whatever the time zones of the session and the machine."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def last_day_of(day: date) -> date:
     """The end of the day's month."""
     return day.replace(day=calendar.monthrange(day.year, day.month)[1])

@@ -44,7 +44,8 @@ def parse_lenient(text: Column, data_type: str) -> Column:
     """A string, or an integer as spreadsheets export it: padded with white space or written as ``1.0``."""
     if data_type == "string":
         return empty_to_null(text)
-    return F.regexp_extract(text, rf"\A[ \t\r\n]*({_INTEGER})(?:\.0+)?[ \t\r\n]*\z", 1).try_cast(data_type)
+    is_number = text.rlike(rf"\A[ \t\r\n]*{_INTEGER}(?:\.0+)?[ \t\r\n]*\z")
+    return F.when(is_number, F.substring_index(text, ".", 1).try_cast(data_type))
 
 
 def is_invalid(text: Column, data_type: str) -> Column:

@@ -6,13 +6,14 @@ import logging
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import LoadRefused
+from tillhouse.functions.dates import utc_now
 from tillhouse.model import SOURCES, Source
 from tillhouse.operators.keyed import stack
 from tillhouse.plans.bronze import has_invalid_value, typed_rows
@@ -68,11 +69,6 @@ class BronzeLoad:
         return small_frame(spark, rows, schema)
 
 
-def utc_now() -> datetime:
-    """The present time in UTC, without a zone, as ``ingest_ts`` holds it."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def dated_deliveries(load_dates: Iterable[date], ingest_ts: datetime | None = None) -> list[Delivery]:
     """Deliveries named after their dates. Each is stamped a microsecond after the one before, so later ones win."""
     start = ingest_ts or utc_now()
@@ -154,4 +150,5 @@ def _stored_rows(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> Counte
     rows = stack(
         warehouse.bronze(source, batch_ids).select("batch_id", F.lit(source.name).alias("source")) for source in SOURCES
     )
-    return Counter({(batch, name): count for batch, name, count in rows.groupBy("batch_id", "source").count().collect()})
+    counts = rows.groupBy("batch_id", "source").count().collect()
+    return Counter({(batch_id, name): count for batch_id, name, count in counts})

@@ -3,79 +3,78 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import LoadRefused
 from tillhouse.model import TableSpec
 from tillhouse.operators.keyed import latest_per_key, replace_by_key
-from tillhouse.plans.offers import (
-    OFFER_ORDER,
-    landing_action,
-    required_files,
-    with_checksums,
-    with_object_path,
-    with_previous_checksum,
-)
-from tillhouse.sources.csv_files import RawArea
+from tillhouse.operators.sizing import spread
+from tillhouse.plans.offers import FILE_NAMES, OFFER_ORDER, landing_report, with_checksums, with_object_path
+from tillhouse.session import run_together
 from tillhouse.sources.file_copy import store_files, with_file_checksums
 from tillhouse.sources.folders import Location
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 CHECKSUMS = TableSpec(
-    "landing.checksums", {"object_path": "string", "content_md5": "string", "size_bytes": "bigint"}, key=("object_path",)
+    "landing.checksums",
+    {"object_path": "string", "content_md5": "string", "size_bytes": "bigint"},
+    key=("object_path",),
+    description="The checksum of every file in the raw area.",
 )
 
 
-def feed_area(spark: SparkSession, root: str, feed_id: int) -> RawArea:
-    """Where a feed's files land below ``root``."""
-    return RawArea(spark, f"{root}/raw/{feed_id}")
+def feed_root(root: str, feed_id: int) -> str:
+    """The raw area that a feed's files land in below ``root``."""
+    return f"{root}/raw/{feed_id}"
 
 
 def land_offers(offers: DataFrame, root: str) -> DataFrame:
     """Land a table of offers that carry their ``content``. Returns one row per offer of a required file."""
-    return _land(with_checksums(offers), root)
+    return _land(with_checksums(with_object_path(offers)), root)
 
 
 def land_folder(spark: SparkSession, folder: str, root: str, feed_id: int, load_date: date) -> DataFrame:
-    """Land the required files that lie in ``folder``, of any size. Returns one row per file."""
-    listing = spark.read.format("binaryFile").load(folder)
+    """Land the three required files, of any size, from a folder that executors can read. Returns a row for each.
+
+    Raises ``LoadRefused``, and lands nothing, if one of them is missing.
+    """
+    if missing := [name for name in FILE_NAMES if not (Location(spark, folder) / name).exists()]:
+        raise LoadRefused("missing_file", f"refused the delivery in {folder}: it lacks {', '.join(missing)}")
+    listing = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in FILE_NAMES])
     offers = listing.select(
         F.xxhash64("path").alias("upload_id"),
-        F.lit(feed_id).cast("long").alias("feed_id"),
+        F.lit(feed_id).alias("feed_id"),
         F.lit(load_date).alias("load_date"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("offered_at"),
         F.col("path").alias("source_address"),
         F.col("length").alias("size_bytes"),
     )
-    return _land(with_file_checksums(required_files(offers)), root)
+    return _land(with_file_checksums(with_object_path(offers)), root)
 
 
 def _land(offers: DataFrame, root: str) -> DataFrame:
     """Decide on checksums alone, then read content once more, for the files that must be written."""
-    spark = offers.sparkSession
-    checksums = Warehouse(spark, root).table(CHECKSUMS)
-    offers = with_object_path(offers)
-    stored = checksums.read().select("object_path", F.col("content_md5").alias("stored_md5"))
+    warehouse = Warehouse(offers.sparkSession, root)
+    stored = warehouse.table(CHECKSUMS).read().select("object_path", F.col("content_md5").alias("stored_md5"))
     described = materialize(offers.select(*OFFER_ORDER, *CHECKSUMS.columns).join(stored, "object_path", "left"))
     current = materialize(latest_per_key(described, CHECKSUMS.key, OFFER_ORDER))
     changed = current.where(~F.col("content_md5").eqNullSafe(F.col("stored_md5")))
+    report, _ = run_together(
+        warehouse.spark, partial(landing_report, described, current), partial(_store, warehouse, offers, changed)
+    )
+    return report
 
+
+def _store(warehouse: Warehouse, offers: DataFrame, changed: DataFrame) -> None:
+    checksums = warehouse.table(CHECKSUMS)
     if checksums.has_partitions() and not changed.dropna(subset="stored_md5").isEmpty():
         # Forget the old checksums first: a run that stops halfway must not vouch for a file that it overwrote.
         checksums.replace(checksums.read().join(changed, "object_path", "left_anti"))
-    store_files(offers.join(changed.select("upload_id"), "upload_id", "left_semi"), Location(spark, root).qualified())
+    files = offers.join(changed.select("upload_id"), "upload_id", "left_semi")
+    store_files(spread(files), Location(warehouse.spark, warehouse.root).qualified())
     checksums.replace(replace_by_key(checksums.read(), CHECKSUMS.conform(changed), CHECKSUMS.key))
-
-    return (
-        with_previous_checksum(described)
-        .join(current.select("upload_id", F.lit(True).alias("is_current")), "upload_id", "left")
-        .select(
-            "upload_id",
-            *CHECKSUMS.columns,
-            landing_action(F.coalesce("previous_md5", "stored_md5")).alias("action"),
-            F.col("is_current").isNotNull().alias("is_current"),
-        )
-    )

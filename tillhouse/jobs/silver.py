@@ -22,6 +22,7 @@ from tillhouse.model import (
     DIM_DATE,
     PAIR_TOTALS,
     SALES_FACT,
+    SILVER_TABLES,
     SOURCES,
     TRANSACTIONS,
     VERSION_ORDER,
@@ -57,9 +58,7 @@ def load_batch(
     unknown = _source_refusal(batch_id, [source.name for source in SOURCES])
     if refusal := screen_batches(store, [batch_id], months).get(batch_id, unknown):
         raise refusal
-    routing = apply_batches(warehouse, store, [batch_id], months or None, skip_totals)
-    _log_storage(warehouse)
-    return routing
+    return apply_batches(warehouse, store, [batch_id], months or None, skip_totals)
 
 
 def load_backlog(warehouse: Warehouse, store: BronzeStore | None = None, passes: int = 1) -> DataFrame:
@@ -77,7 +76,8 @@ def load_backlog(warehouse: Warehouse, store: BronzeStore | None = None, passes:
         per_pass = math.ceil(len(accepted) / passes)
         for first in range(0, len(accepted), per_pass):
             apply_batches(warehouse, store, accepted[first : first + per_pass])
-        _log_storage(warehouse)
+        for table in storage_report(warehouse, [SALES_FACT, PAIR_TOTALS]).collect():
+            log.info("%s holds %d rows in %d files of %d bytes", *table)
     turns = [
         (batch_id, load_no, refusal.status if refusal else "loaded")
         for load_no, (batch_id, refusal) in enumerate(backlog.items(), start=1)
@@ -171,7 +171,7 @@ def load_fact(warehouse: Warehouse, transactions: DataFrame, months: Collection[
     return accepted
 
 
-def storage_report(warehouse: Warehouse, specs: Sequence[TableSpec] = (SALES_FACT, PAIR_TOTALS)) -> DataFrame:
+def storage_report(warehouse: Warehouse, specs: Sequence[TableSpec] = SILVER_TABLES) -> DataFrame:
     """Each table's rows, data files and bytes, taken from its files. An empty or missing table has zeros."""
     files = stack(
         warehouse.table(spec).scan_files().select(F.lit(spec.name).alias("table_name"), "file_bytes") for spec in specs
@@ -181,11 +181,6 @@ def storage_report(warehouse: Warehouse, specs: Sequence[TableSpec] = (SALES_FAC
     return names.join(figures, "table_name", "left").fillna(0)
 
 
-def _log_storage(warehouse: Warehouse) -> None:
-    for table in storage_report(warehouse).collect():
-        log.info("%s holds %d rows in %d files of %d bytes", *table)
-
-
 def _upsert(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Table:
     table = warehouse.table(spec)
     table.merge(rows, partial(keep_latest, keys=spec.key, order=VERSION_ORDER))

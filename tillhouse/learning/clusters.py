@@ -14,13 +14,13 @@ from tillhouse.sources.scratch import materialize
 def customer_clusters(sales: DataFrame) -> DataFrame:
     """Each customer's newest RFM profile with a ``cluster_no``: k-means, started from the rule-based segments."""
     newest = rfm_monthly(sales.dropna(subset="customer_id"), rfm_snapshots(sales)[-1:])
-    profiles = materialize(newest.drop("snapshot_month"))
+    profiles = newest.drop("snapshot_month")
     features = {
         "_recency": F.col("recency_days").cast("double"),
         "_frequency": F.log1p("frequency_365d"),
         "_spend": F.log1p(F.greatest("monetary_365d", F.lit(0))),
     }
-    points = standardized(profiles.withColumns(features), list(features))
+    points = standardized(materialize(profiles.withColumns(features)), list(features))
     segment_no = (F.array_position(F.lit(list(RFM_SEGMENTS)), F.col("rfm_segment")) - 1).cast("int")
     cluster_no = refine_clusters(points, list(features), segment_no, k=len(RFM_SEGMENTS))
     return points.select(*profiles.columns, cluster_no.alias("cluster_no"))

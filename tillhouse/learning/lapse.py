@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.silver import newest_sale_date
+from tillhouse.plans.silver import newest_sale_date, sales_between
 from tillhouse.sources.scratch import materialize
 
 HISTORY_DAYS = 365
@@ -39,11 +39,11 @@ def _predict(sales: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
 
 
 def customer_outcomes(sales: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
-    """For each customer with a sale in the year up to ``cutoff``: that year's figures, and whether they then lapsed."""
-    in_reach = F.col("sale_date").between(F.date_sub(cutoff, HISTORY_DAYS - 1), F.date_add(cutoff, horizon_days))
+    """Each customer with a sale in the year up to ``cutoff``: that year's figures, and whether they then lapsed."""
     is_past = F.col("age") >= 0
     return (
-        sales.where(F.col("customer_id").isNotNull() & in_reach)
+        sales_between(sales, F.date_sub(cutoff, HISTORY_DAYS - 1), F.date_add(cutoff, horizon_days))
+        .dropna(subset="customer_id")
         .groupBy("customer_id", F.greatest(F.datediff(cutoff, "sale_date"), F.lit(-1)).alias("age"))
         .count()
         .groupBy("customer_id")
@@ -65,11 +65,12 @@ def fit_lapse_model(outcomes: DataFrame) -> Column:
     With only one kind of outcome, or none, there is nothing to separate, and it is the smoothed share of lapses.
     """
     features = [F.expr(feature) for feature in FEATURES]
-    examples = materialize(outcomes.select(F.col("has_lapsed").cast("double").alias("label"), F.array(features).alias("features")))
+    label = F.col("has_lapsed").cast("double").alias("label")
+    examples = materialize(outcomes.select(label, array_to_vector(F.array(features)).alias("features")))
     count, lapsed = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if lapsed in (0, count):
         return F.lit((lapsed + 1) / (count + 2))
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples)
     # Rounding keeps the order in which partitions were summed out of the predictions.
     terms = [feature * round(float(weight), 6) for feature, weight in zip(features, model.coefficients, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 6)))))

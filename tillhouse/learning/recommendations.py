@@ -48,20 +48,25 @@ def recommend(sales: DataFrame, cutoff: Column, k: int = 12, horizon_days: int =
             F.min(F.when(is_earlier, age - horizon_days)).alias("earlier_age"),
         )
     )
-    customers = totals.select("customer_id").distinct()
-    demand = materialize(_demand(totals, customers.count(), horizon_days))
-    best_sellers = demand.orderBy(F.desc("demand"), "article_id").limit(k)
-
+    demand = materialize(_demand(totals, totals.select("customer_id").distinct().count(), horizon_days))
     owned = (
         lookup(totals.select(*PAIR, *_habit_class("lines", "age")), demand, "article_id")
         .join(F.broadcast(_repeat_rates(totals, horizon_days)), list(_HABIT_CLASS), "left")
         .select(*PAIR, (F.col("demand") + F.zeroifnull("repeat_rate")).alias("affinity"))
     )
-    shelf = best_sellers.agg(F.collect_list(F.struct("article_id", F.col("demand").alias("affinity")))).scalar()
-    popular = customers.withColumn("shelf", shelf).select("customer_id", F.inline("shelf"))
-    candidates = _best(owned, k).drop("place").unionByName(popular).repartition("customer_id")
-    ranked = _best(candidates.groupBy(*PAIR).agg(F.max("affinity").alias("affinity")), k)
-    return ranked.select("customer_id", "place", "article_id", "affinity")
+    best_sellers = demand.withColumnRenamed("demand", "affinity").orderBy(F.desc("affinity"), "article_id").limit(k)
+
+    # Both lists hold at most k picks. The affinity is negated, so that picks sort best first, then by article.
+    picks = F.collect_list(F.struct((-F.col("affinity")).alias("negated"), "article_id"))
+    not_owned = F.filter("popular", lambda pick: ~F.array_contains("own.article_id", pick["article_id"]))
+    return (
+        _best(owned, k)
+        .groupBy("customer_id")
+        .agg(picks.alias("own"))
+        .withColumn("popular", best_sellers.agg(picks).scalar())
+        .select("customer_id", F.posexplode(F.slice(F.sort_array(F.concat("own", not_owned)), 1, k)))
+        .selectExpr("customer_id", "pos + 1 AS place", "col.article_id", "abs(col.negated) AS affinity")
+    )
 
 
 def _habit_class(lines: str, age: str) -> list[Column]:

@@ -1,7 +1,8 @@
 """Lloyd's k-means, started from a given grouping.
 
 MLlib's k-means starts from a random sample that depends on partitioning. Starting from a grouping makes the
-result repeatable, and never a worse fit than that grouping. Each pass is one aggregation with a few output rows.
+result repeatable, and never a worse fit than that grouping. The centres travel most of their way on a coarse
+histogram of the points. The exact passes, one aggregation each, then have little left to do.
 """
 
 from __future__ import annotations
@@ -15,6 +16,12 @@ from pyspark.sql import functions as F
 # Sums of doubles vary in their last digits with the order of adding. Rounding keeps that out of the result.
 _PLACES = 9
 
+# The histogram of standardized points: cells per unit, and per side of zero. Three features make at most 41^3.
+_CELLS_PER_UNIT = 6
+_CELLS_PER_SIDE = 20
+
+Centres = dict[int, np.ndarray]
+
 
 def standardized(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The features scaled to mean 0 and population variance 1. A constant feature becomes 0."""
@@ -29,30 +36,59 @@ def standardized(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def refine_clusters(
     points: DataFrame, features: Sequence[str], start: Column, k: int, tolerance: float = 0.01, max_passes: int = 100
 ) -> Column:
-    """A cluster number from 0 to ``k - 1`` for ``points``, improved from the numbering ``start``.
+    """A cluster number from 0 to ``k - 1`` for standardized ``points``, improved from the numbering ``start``.
 
     Stops when at most the share ``tolerance`` of the points lies nearer to another cluster's mean than to their own.
     """
     assignment = start
-    _, centres = _reassign(points, features, start, start)
-    for _ in range(max_passes if centres else 0):
-        all_in_use = not _seed_unused(points, features, centres, k)
-        proposal = F.array_min(_distances(features, centres))["cluster"]
+    centres = _coarse_centres(points, features, start, max_passes)
+    for pass_no in range(max_passes if centres else 0):
+        seeded = _with_unused_seeded(points, features, centres, k)
+        all_in_use = len(seeded) == len(centres)
+        proposal = _nearest(features, seeded)
         moved_share, centres = _reassign(points, features, assignment, proposal)
-        if all_in_use and moved_share <= tolerance and assignment is not start:
+        # The start itself is never returned: unlike a nearest centre, it may part equal points.
+        if pass_no and all_in_use and moved_share <= tolerance:
             break
         assignment = proposal
     return assignment
 
 
-def _distances(features: Sequence[str], centres: dict[int, np.ndarray]) -> Column:
-    def squared(centre: np.ndarray) -> str:
-        return " + ".join(f"pow(`{name}` - ({value:.{_PLACES}f}D), 2)" for name, value in zip(features, centre, strict=True))
+def _coarse_centres(points: DataFrame, features: Sequence[str], start: Column, passes: int) -> Centres:
+    """Where the centres settle if the points of one histogram cell and starting group always move together."""
+    cell = [
+        F.greatest(F.least(F.rint(F.col(name) * _CELLS_PER_UNIT), F.lit(_CELLS_PER_SIDE)), F.lit(-_CELLS_PER_SIDE))
+        for name in features
+    ]
+    histogram = points.groupBy(start.alias("cluster"), *cell).agg(F.count("*"), *map(F.avg, features)).collect()
+    if not histogram:
+        return {}
+    cells = np.round(sorted(histogram), _PLACES)
+    cluster, weights, means = cells[:, 0].astype(int), cells[:, len(features) + 1], cells[:, -len(features) :]
+    for _ in range(passes):
+        numbers = np.unique(cluster)
+        centres = np.array([np.average(means[cluster == n], axis=0, weights=weights[cluster == n]) for n in numbers])
+        cluster, before = numbers[np.square(means[:, None] - centres).sum(axis=2).argmin(axis=1)], cluster
+        if np.array_equal(cluster, before):
+            break
+    return dict(zip(numbers.tolist(), np.round(centres, _PLACES), strict=True))
+
+
+def _squared_distance(features: Sequence[str], centre: np.ndarray) -> str:
+    gaps = [f"(`{name}` - ({value:.{_PLACES}f}D))" for name, value in zip(features, centre, strict=True)]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+
+def _distances(features: Sequence[str], centres: Centres) -> Column:
+    return F.expr(f"array({', '.join(_squared_distance(features, centre) for centre in centres.values())})")
+
 
-    return F.array([F.expr(f"struct({squared(c)} AS distance, {number} AS cluster)") for number, c in centres.items()])
+def _nearest(features: Sequence[str], centres: Centres) -> Column:
+    distances = _distances(features, centres)
+    return F.element_at(F.lit(list(centres)), F.array_position(distances, F.array_min(distances)).cast("int"))
 
 
-def _reassign(points: DataFrame, features: Sequence[str], old: Column, new: Column) -> tuple[float, dict[int, np.ndarray]]:
+def _reassign(points: DataFrame, features: Sequence[str], old: Column, new: Column) -> tuple[float, Centres]:
     """The share of points that ``new`` assigns differently from ``old``, and the means of the new clusters."""
     clusters = (
         points.select(*features, old.alias("_old"), new.alias("_new"))
@@ -64,12 +100,11 @@ def _reassign(points: DataFrame, features: Sequence[str], old: Column, new: Colu
     return moved_share, {number: np.round(mean, _PLACES) for number, _, _, *mean in sorted(clusters)}
 
 
-def _seed_unused(points: DataFrame, features: Sequence[str], centres: dict[int, np.ndarray], k: int) -> bool:
-    """Centre each empty cluster on the point farthest from all centres. Tells whether any was seeded."""
-    before = len(centres)
+def _with_unused_seeded(points: DataFrame, features: Sequence[str], centres: Centres, k: int) -> Centres:
+    """The centres, with each empty cluster placed on the point farthest from all of them, if any is off them."""
+    centres = dict(centres)
     for number in sorted(set(range(k)) - set(centres)):
-        gap = F.array_min(_distances(features, centres))["distance"]
-        distance, *point = points.agg(F.max(F.struct(gap, *features))).first()[0]
+        distance, *point = points.agg(F.max(F.struct(F.array_min(_distances(features, centres)), *features))).first()[0]
         if round(distance, _PLACES):
             centres[number] = np.round(point, _PLACES)
-    return len(centres) > before
+    return centres

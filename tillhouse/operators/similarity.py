@@ -68,7 +68,8 @@ def nearest_entries(
     block_cnt = max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
     blocks = queries.select("*", _one_of(block_cnt, key).alias("block"), _each_of(shard_cnt).alias("shard"))
     shards = entries.select("*", _each_of(block_cnt).alias("block"), _one_of(shard_cnt, "embedding").alias("shard"))
-    winners = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard")).applyInArrow(search_shard, schema)
+    meetings = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard"))
+    winners = meetings.applyInArrow(search_shard, schema)
     best_first = Window.partitionBy(key, "kind").orderBy(F.desc("score"), "entry_id")
     quota = F.coalesce(*(F.when(F.col("kind") == kind, size) for kind, size in quotas.items()))
     return winners.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= quota)
@@ -105,7 +106,8 @@ def most_similar_earlier(
     planes = _hyperplanes(originals.count(), dimensions, min_score, recall, bucket_size)
     tiles = _tiles(originals.select(*order, "embedding"), key, planes, part_size=4 * bucket_size)
     key_type = dict(rows.dtypes)[key]
-    found = tiles.groupBy("_bucket", "_low", "_high").applyInArrow(compare, f"`{key}` {key_type}, earlier {key_type}, score double")
+    schema = f"`{key}` {key_type}, earlier {key_type}, score double"
+    found = tiles.groupBy("_bucket", "_low", "_high").applyInArrow(compare, schema)
     return latest_per_key(found, [key], ["score"]).unionByName(copies.select(key, "earlier", F.lit(1.0).alias("score")))
 
 
@@ -176,7 +178,8 @@ def _tiles(rows: DataFrame, key: str, planes: np.ndarray, part_size: int) -> Dat
 
     @F.arrow_udf("array<bigint>")
     def buckets(embeddings: pa.Array) -> pa.Array:
-        sides = (_unit_vectors(embeddings) @ planes.reshape(-1, dimensions).T > 0).reshape(len(embeddings), hashings, bits)
+        projections = _unit_vectors(embeddings) @ planes.reshape(-1, dimensions).T
+        sides = (projections > 0).reshape(len(embeddings), hashings, bits)
         codes = sides @ (1 << np.arange(bits)) + (np.arange(hashings) << bits)
         return pa.ListArray.from_arrays(np.arange(len(embeddings) + 1, dtype=np.int32) * hashings, codes.ravel())
 

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import ingest_time
 from tillhouse.functions.parsing import is_invalid, parse_lenient, parse_strict
 from tillhouse.model import TRANSACTIONS, Source
 from tillhouse.operators.keyed import stack
@@ -17,14 +18,18 @@ from tillhouse.operators.keyed import stack
 log = logging.getLogger(__name__)
 
 
-def typed_rows(records: DataFrame, source: Source, batch_id: Column, ingest_ts: Column) -> DataFrame:
-    """One bronze row per text record, with the audit columns. Unreadable values become null, so check first."""
+def typed_rows(records: DataFrame, source: Source, batch_id: Column, ingest_ts: Column, *more: Column) -> DataFrame:
+    """One bronze row per text record, with the audit columns and any ``more``.
+
+    Unreadable values become null, so a strict source must be checked with ``has_invalid_value``.
+    """
     parse = parse_strict if source.strict else parse_lenient
     return records.select(
         *(parse(F.col(name), data_type).alias(name) for name, data_type in source.columns.items()),
         ingest_ts.alias("ingest_ts"),
         F.lit(source.file_name).alias("source_file_name"),
         batch_id.alias("batch_id"),
+        *more,
     )
 
 
@@ -64,7 +69,7 @@ def accepted_rows(records: DataFrame, source: Source, ingest_ts: datetime) -> Da
         for load_date, count in sorted(refused.items()):
             log.warning("refused %s of %s: %d records hold invalid values", source.file_name, load_date, count)
         records = records.where(~F.col("load_date").isin(list(refused)))
-    return typed_rows(records, source, batch_of_load_date(), F.lit(ingest_ts.isoformat()).cast("timestamp_ntz"))
+    return typed_rows(records, source, batch_of_load_date(), ingest_time(ingest_ts))
 
 
 def batch_ids_of(rows: DataFrame) -> set[str]:

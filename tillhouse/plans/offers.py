@@ -34,16 +34,22 @@ def with_object_path(offers: DataFrame) -> DataFrame:
     return required_files(offers).withColumn("object_path", path)
 
 
-def with_previous_checksum(offers: DataFrame) -> DataFrame:
-    """Add ``previous_md5``, the checksum of the offer before on the same ``object_path``."""
-    path = ["object_path"]
-    return with_previous(offers, path, OFFER_ORDER, "content_md5", "previous_md5", largest_group(offers, path))
-
+def landing_report(offers: DataFrame, current: DataFrame) -> DataFrame:
+    """Each offer's ``action``, new, unchanged or changed, and whether it is among the ``current`` ones.
 
-def landing_action(previous_md5: Column) -> Column:
-    """Whether an offer is new, unchanged or changed, given the checksum that its path had before."""
-    return (
-        F.when(previous_md5.isNull(), "new").when(previous_md5 == F.col("content_md5"), "unchanged").otherwise("changed")
+    An offer is compared with the one before it on its path, and a path's first with its ``stored_md5``.
+    """
+    path = ["object_path"]
+    compared = with_previous(offers, path, OFFER_ORDER, "content_md5", "previous_md5", largest_group(offers, path))
+    before = F.coalesce("previous_md5", "stored_md5")
+    action = F.when(before.isNull(), "new").when(before == F.col("content_md5"), "unchanged").otherwise("changed")
+    return compared.join(current.select("upload_id", F.lit(True).alias("is_current")), "upload_id", "left").select(
+        "upload_id",
+        "object_path",
+        "content_md5",
+        "size_bytes",
+        action.alias("action"),
+        F.col("is_current").isNotNull().alias("is_current"),
     )
 
 
@@ -78,10 +84,7 @@ def csv_records(offers: DataFrame) -> DataFrame:
         .select("upload_id", "file_name", F.posexplode(F.split("content", r"\r\n|\r|\n")).alias("line_no", "line"))
         .where((F.col("line_no") > 0) & (F.trim("line") != ""))
     )
-    records = {
-        source.name: F.when(F.col("file_name") == source.file_name, F.from_csv("line", ddl(source.text_columns), DIALECT))
-        for source in SOURCES
-    }
+    records = {source.name: _if_of(source, F.from_csv("line", ddl(source.text_columns), DIALECT)) for source in SOURCES}
     fields = _per_source(lambda source: F.array(f"{source.name}.*"))
     return lines.withColumns(records).select("upload_id", "file_name", fields.alias("fields"))
 
@@ -114,5 +117,9 @@ def header_verdicts(offers: DataFrame) -> DataFrame:
     )
 
 
+def _if_of(source: Source, value: Column) -> Column:
+    return F.when(F.col("file_name") == source.file_name, value)
+
+
 def _per_source(value: Callable[[Source], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("file_name") == source.file_name, value(source)) for source in SOURCES))
+    return F.coalesce(*(_if_of(source, value(source)) for source in SOURCES))

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.model import SOURCES, Source
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import stack
 from tillhouse.plans.marts import line_totals
 from tillhouse.plans.star import BronzeStore, Star
+from tillhouse.session import small_frame
+from tillhouse.sources.scratch import materialize
 
 SALES_GRAIN = ("sale_date", "customer_id", "article_id", "sales_channel_id")
 BRONZE_KEY_COLUMNS = ("t_dat", "customer_id", "article_id", "sales_channel_id")
@@ -39,15 +42,31 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_cnt")).where(F.col("row_cnt") > 1)
 
 
+def _suspects(rows: DataFrame, keys: Sequence[str], is_suspect: Column) -> DataFrame:
+    """The rows of the groups that the aggregate ``is_suspect`` holds for, and rarely a few more.
+
+    Most groups are innocent, so they are told apart by a hash, and eight bytes are shuffled instead of the keys.
+    A collision merges two groups; the condition must then still hold if it did for either.
+    """
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    suspects = hashed.groupBy("_group").agg(is_suspect.alias("is_suspect")).where("is_suspect").select("_group")
+    return lookup(hashed, materialize(suspects), "_group", "left_semi").drop("_group")
+
+
 def repeated_sales(sales: DataFrame) -> DataFrame:
     """The grain values held by several lines, and over how many batches and prices these spread."""
-    variants = sales.groupBy(*SALES_GRAIN, "batch_id", "price").count()
-    # Most grain values have one line. Dropping them first spares the distinct counts most of their input.
+    grain = list(SALES_GRAIN)
     return (
-        variants.withColumn("row_cnt", F.sum("count").over(Window.partitionBy(*SALES_GRAIN)))
+        _suspects(sales, grain, F.count("*") > 1)
+        .groupingSets([[*grain, "batch_id"], [*grain, "price"]], *grain, "batch_id", "price")
+        .count()
+        .groupBy(*grain)
+        .agg(
+            F.sum(F.when(F.col("batch_id").isNotNull(), F.col("count"))).alias("row_cnt"),
+            F.count("batch_id").alias("batch_cnt"),
+            F.count("price").alias("price_cnt"),
+        )
         .where(F.col("row_cnt") > 1)
-        .groupBy(*SALES_GRAIN, "row_cnt")
-        .agg(F.count_distinct("batch_id").alias("batch_cnt"), F.count_distinct("price").alias("price_cnt"))
     )
 
 
@@ -136,32 +155,29 @@ def double_loaded(sales: DataFrame) -> DataFrame:
     summed per signature, and only these few sums are spread over the batch pairs that the report lists.
     """
     line = [*SALES_GRAIN, "price"]
+    numbered = [(number, *batch) for number, batch in enumerate(sorted(sales.groupBy("batch_id").count().collect()))]
+    batches = small_frame(sales.sparkSession, numbered, "batch_no int, batch_id string, size bigint")
     signatures = (
-        sales.groupBy(*line, "batch_id")
+        _suspects(lookup(sales, batches, "batch_id"), line, F.min("batch_no") < F.max("batch_no"))
+        .groupBy(*line, "batch_id", "size")
         .agg(F.count("*").alias("copies"))
-        .withColumn("batch_cnt", F.count("*").over(Window.partitionBy(*line)))
-        .where(F.col("batch_cnt") > 1)
         .groupBy(*line)
-        .agg(F.sort_array(F.collect_list(F.struct("batch_id", "copies"))).alias("signature"))
+        .agg(F.sort_array(F.collect_list(F.struct("batch_id", "size", "copies"))).alias("signature"))
         .groupBy("signature")
         .agg(F.count("*").alias("line_cnt"), total("price").alias("revenue"))
     )
     times = F.least("a.copies", "b.copies")
-    shared = (
+    shared_lines = F.sum(times * F.col("line_cnt"))
+    return (
         signatures.select("*", F.posexplode("signature").alias("place", "a"))
         .withColumn("b", F.explode(F.slice("signature", F.col("place") + 2, F.size("signature"))))
         .groupBy(F.col("a.batch_id").alias("batch_a"), F.col("b.batch_id").alias("batch_b"))
         .agg(
-            F.sum(times * F.col("line_cnt")).alias("shared_lines"),
+            shared_lines.alias("shared_lines"),
             total_or_zero(times * F.col("revenue")).alias("shared_revenue"),
+            (shared_lines / F.min(F.least("a.size", "b.size"))).alias("overlap_share"),
         )
     )
-    sizes = sales.groupBy("batch_id").count()
-    return (
-        shared.join(sizes.toDF("batch_a", "size_a"), "batch_a")
-        .join(sizes.toDF("batch_b", "size_b"), "batch_b")
-        .select(*shared.columns, (F.col("shared_lines") / F.least("size_a", "size_b")).alias("overlap_share"))
-    )
 
 
 def revenue_reconciliation(star: Star, channel: DataFrame, category: DataFrame, segment: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import QuestionRefused
 from tillhouse.functions.dates import parse_day
 from tillhouse.model import DAILY_CHANNEL, MONTHLY_CATEGORY, REPEAT_CATEGORY, RFM_MONTHLY, SEGMENT_MONTHLY, TableSpec
 
@@ -28,11 +29,11 @@ class Question:
     customer_id: str | None = None
 
     def condition(self, spec: TableSpec) -> Column:
-        """The rows of this mart that the question is about. Raises ``ValueError`` if the mart cannot answer it."""
+        """The rows of this mart that the question is about. Raises ``QuestionRefused`` if it cannot answer."""
         if unknown := [name for name in self.measures if name not in spec.measures]:
-            raise ValueError(f"{self.question_id}: {spec.name} has no measure {', '.join(unknown)}")
+            raise QuestionRefused(f"{self.question_id}: {spec.name} has no measure {', '.join(unknown)}")
         if (self.day and not spec.month_of) or (self.customer_id is not None and "customer_id" not in spec.key):
-            raise ValueError(f"{self.question_id}: {spec.name} lacks a column that the question filters by")
+            raise QuestionRefused(f"{self.question_id}: {spec.name} lacks a column that the question filters by")
         condition = F.lit(True)
         if self.day:
             condition &= F.col(spec.month_of).between(parse_day(self.day), parse_day(self.through or self.day))

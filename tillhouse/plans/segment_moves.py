@@ -53,7 +53,9 @@ def _moves(rfm: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     source = F.when(F.lag(number).over(history) == number - 1, F.lag(segment).over(history)).otherwise(NEW)
     leaves = ~F.lead(number).over(history).eqNullSafe(number + 1) & (number < len(snapshots))
     arrival = F.struct(number, F.col("from_segment"), segment.alias("to_segment"))
-    departure = F.struct((number + 1).alias("snapshot_no"), segment.alias("from_segment"), F.lit(GONE).alias("to_segment"))
+    departure = F.struct(
+        (number + 1).alias("snapshot_no"), segment.alias("from_segment"), F.lit(GONE).alias("to_segment")
+    )
     return (
         rfm.dropna(subset="customer_id")
         .withColumn("snapshot_no", F.array_position(_dates(snapshots), F.col("snapshot_month")).cast("int"))

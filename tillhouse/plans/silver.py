@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.attributes import article_attributes, customer_attributes
@@ -96,7 +96,8 @@ def month_plan(transactions: DataFrame, requested: Collection[date]) -> DataFram
     another requested month.
     """
     held = F.struct("month_start", F.col("count").alias("line_cnt"))
-    asked = [F.struct(F.lit(month).alias("month_start"), F.lit(0).cast("long").alias("line_cnt")) for month in requested]
+    no_lines = F.lit(0).cast("long").alias("line_cnt")
+    asked = [F.struct(F.lit(month).alias("month_start"), no_lines) for month in requested]
     months = (
         transactions.groupBy("batch_id", month_start("t_dat").alias("month_start"))
         .count()

@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.bronze import Delivery, dated_deliveries, import_bronze, utc_now
+from tillhouse.functions.dates import utc_now
+from tillhouse.jobs.bronze import Delivery, dated_deliveries, import_bronze
 from tillhouse.jobs.lakehouse import inventory, load_all_layers, publish_tables
 from tillhouse.jobs.marts import control_totals, rebuild_marts
 from tillhouse.jobs.silver import backfill

@@ -102,7 +102,8 @@ _EARLIER_ARTICLES = current_rows(ARTICLES, f"(FROM bronze_articles WHERE batch_i
 CATEGORY_CHANGES = f"""
 SELECT coalesce(n.sale_month, o.sale_month) AS sale_month, coalesce(n.category, o.category) AS category,
     n.revenue, n.items_sold, n.buyers_cnt, n.active_sku_cnt, o.revenue AS old_revenue,
-    CASE WHEN o.sale_month IS NULL THEN 'insert' WHEN n.sale_month IS NULL THEN 'delete' ELSE 'update' END AS change_type
+    CASE WHEN o.sale_month IS NULL THEN 'insert' WHEN n.sale_month IS NULL THEN 'delete' ELSE 'update' END
+        AS change_type
 FROM ({MONTHLY_CATEGORY}) n FULL JOIN ({_monthly_category(_EARLIER_SALES, _EARLIER_ARTICLES)}) o
     ON n.sale_month = o.sale_month AND n.category IS NOT DISTINCT FROM o.category
 WHERE n IS DISTINCT FROM o

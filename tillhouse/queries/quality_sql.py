@@ -59,7 +59,8 @@ BROKEN_REFERENCES = " UNION ALL ".join(
 
 DOUBLE_LOADED = f"""
 WITH lines AS (
-    SELECT batch_id, price, json_array(sale_date, customer_id, article_id, price::VARCHAR, sales_channel_id)::VARCHAR AS line,
+    SELECT batch_id, price,
+        json_array(sale_date, customer_id, article_id, price::VARCHAR, sales_channel_id)::VARCHAR AS line,
         count(*) AS copies, sum(count(*)) OVER (PARTITION BY batch_id) AS batch_size
     FROM ({SALES}) GROUP BY 1, 2, 3
 )
@@ -110,8 +111,8 @@ figures AS (
 )
 SELECT model_name, table_reference, names IS NOT NULL AS is_published,
     if(is_published, coalesce(row_cnt, 0), NULL)::BIGINT AS row_count,
-    if(is_published, len(list_filter(model_columns, lambda c: list_contains(names, c.column_name) IS NOT true)), NULL)::INT
-        AS missing_columns,
+    if(is_published, len(list_filter(model_columns, lambda c: list_contains(names, c.column_name) IS NOT true)),
+        NULL)::INT AS missing_columns,
     if(len(grain) > 0 AND len(list_filter(grain, lambda name: list_contains(names, name))) = len(grain),
         coalesce(repeats, 0), NULL) AS repeated_keys,
     if(list_contains(names, 'rfm_segment'), coalesce(nulls, 0), NULL)::BIGINT AS null_segments

@@ -1,6 +1,6 @@
 """DuckDB statements of the exact results in ``question_service``."""
 
-_PLACES = [f"{outer}{key}" for outer in ("", "data.", "result.", "payload.") for key in ("sql", "query", "generated_sql")]
+_PLACES = [outer + key for outer in ("", "data.", "result.", "payload.") for key in ("sql", "query", "generated_sql")]
 
 # DuckDB reads the first of repeated keys. Patching an empty object with the body keeps the last instead.
 EXTRACTED_SQL = f"""
@@ -71,6 +71,6 @@ FROM (
 )
 """
 
-SCHEMA_CONTEXT = f"FROM ({_RANKED_ENTRIES}) WHERE (kind = 'table' AND place <= 10) OR (kind = 'column' AND place <= 100)"
+SCHEMA_CONTEXT = f"FROM ({_RANKED_ENTRIES}) WHERE place <= CASE kind WHEN 'table' THEN 10 WHEN 'column' THEN 100 END"
 
 EXAMPLE_CONTEXT = f"FROM ({_RANKED_ENTRIES}) WHERE kind IN ('sql_pair', 'instruction') AND place <= 10 AND score >= 0.7"

@@ -32,7 +32,8 @@ FROM expected LEFT JOIN offered USING (feed_id, load_date, file_name)
 
 CSV_RECORDS = rf"""
 WITH lines AS (
-    SELECT upload_id, file_name, len(declared) AS width, unnest(regexp_split_to_array(content, '\r\n|\r|\n')[2:]) AS line
+    SELECT upload_id, file_name, len(declared) AS width,
+        unnest(regexp_split_to_array(content, '\r\n|\r|\n')[2:]) AS line
     FROM source_files JOIN ({_DECLARED}) USING (file_name)
 )
 SELECT upload_id, file_name, list_resize(list_transform(

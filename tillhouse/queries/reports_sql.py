@@ -80,7 +80,8 @@ SEGMENT_SPEND_TREND = f"""
 WITH mart AS ({SEGMENT_MONTHLY})
 SELECT m.sale_month, m.customer_segment, m.revenue_per_buyer, p.revenue_per_buyer AS previous_value,
     (m.revenue_per_buyer - p.revenue_per_buyer)::DECIMAL(18, 4) AS value_change
-FROM mart m LEFT JOIN mart p ON p.sale_month + INTERVAL 1 MONTH = m.sale_month AND p.customer_segment = m.customer_segment
+FROM mart m LEFT JOIN mart p
+    ON p.sale_month + INTERVAL 1 MONTH = m.sale_month AND p.customer_segment = m.customer_segment
 """
 
 RFM_SEGMENT_TREND = f"""
@@ -97,6 +98,7 @@ FROM grid LEFT JOIN sizes USING (snapshot_month, rfm_segment)
 
 RFM_REVENUE_SHARE = f"""
 SELECT snapshot_month, rfm_segment, sum(monetary_365d)::DECIMAL(18, 4) AS monetary_total,
-    monetary_total::DOUBLE / nullif(sum(sum(monetary_365d)) OVER (PARTITION BY snapshot_month), 0)::DOUBLE AS revenue_share
+    monetary_total::DOUBLE / nullif(sum(sum(monetary_365d)) OVER (PARTITION BY snapshot_month), 0)::DOUBLE
+        AS revenue_share
 FROM ({RFM_MONTHLY}) GROUP BY snapshot_month, rfm_segment
 """

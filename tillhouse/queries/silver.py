@@ -72,7 +72,9 @@ def silver_fact_month_refresh(spark: SparkSession, data_dir: str, months: str =
     return fact.read()
 
 
-def silver_month_plan(spark: SparkSession, data_dir: str, months: str = "2020-11-01, 2020-10-01,2020-11-01") -> DataFrame:
+def silver_month_plan(
+    spark: SparkSession, data_dir: str, months: str = "2020-11-01, 2020-10-01,2020-11-01"
+) -> DataFrame:
     """What a load of these months would do with each month of each batch."""
     return month_plan(Dataset(spark, data_dir).bronze(TRANSACTIONS), parse_months(months))
 

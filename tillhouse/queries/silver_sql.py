@@ -13,7 +13,8 @@ def exact_quotient(amount: str, count: str, precision: int = 12) -> str:
 
 def newest_first(source: Source) -> str:
     """The ORDER BY list that puts a key's current version first."""
-    return ", ".join(f"{name} DESC NULLS LAST" for name in ("ingest_ts", "batch_id", "source_file_name", *source.columns))
+    names = ("ingest_ts", "batch_id", "source_file_name", *source.columns)
+    return ", ".join(f"{name} DESC NULLS LAST" for name in names)
 
 
 def current_rows(source: Source, history: str) -> str:
@@ -103,7 +104,8 @@ FROM decided
 """
 
 TOTALS_AFTER_REPLAY = totals_of(f"""
-WITH sales AS ({SALES}), replays AS (SELECT * FROM ({TYPED_TRANSACTIONS}) WHERE batch_id IN (SELECT batch_id FROM sales))
+WITH sales AS ({SALES}),
+replays AS (SELECT * FROM ({TYPED_TRANSACTIONS}) WHERE batch_id IN (SELECT batch_id FROM sales))
 SELECT * FROM sales WHERE batch_id NOT IN (SELECT batch_id FROM replays) UNION ALL {sales_of("replays")}
 """)
 
@@ -151,7 +153,9 @@ turns AS (
 ),
 loaded AS (SELECT batch_id, load_no AS loaded_at, days FROM turns WHERE status = 'loaded'),
 sales AS (SELECT customer_id, article_id, price, loaded_at FROM ({SALES}) JOIN loaded USING (batch_id)),
-articles AS (SELECT min(loaded_at) AS loaded_at, article_id FROM bronze_articles JOIN loaded USING (batch_id) GROUP BY 2),
+articles AS (
+    SELECT min(loaded_at) AS loaded_at, article_id FROM bronze_articles JOIN loaded USING (batch_id) GROUP BY 2
+),
 customers AS (
     SELECT min(loaded_at) AS loaded_at, customer_id FROM bronze_customers JOIN loaded USING (batch_id) GROUP BY 2
 ),

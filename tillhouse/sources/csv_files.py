@@ -57,14 +57,16 @@ class RawArea:
         options = {**self._read_options, "recursiveFileLookup": "true"}
         if files_per_chunk:
             options["maxFilesPerTrigger"] = str(files_per_chunk)
-        records = self.spark.readStream.schema(ddl(source.text_columns)).options(**options).csv(self.folder(source).path)
+        reader = self.spark.readStream.schema(ddl(source.text_columns)).options(**options)
+        records = reader.csv(self.folder(source).path)
         # Partition discovery would miss the date column if the stream started before the first delivery.
         return records.withColumn("load_date", _load_date_in(F.col("_metadata.file_path")))
 
     def export(self, source: Source, records: DataFrame) -> None:
         """Lay text records out as files with headers, by their ``load_date``. The source must have no files yet."""
         writer = records.selectExpr(*source.columns, "load_date").write.partitionBy("load_date")
-        writer.options(**DIALECT, header=True, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE).csv(self.folder(source).path)
+        writer.options(**DIALECT, header=True, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE)
+        writer.csv(self.folder(source).path)
 
     def files(self) -> DataFrame:
         """Every landed file's ``load_date``, ``file_name``, ``path`` and ``size_bytes``. No content is read."""

@@ -1,4 +1,4 @@
-"""Byte-exact file copies made by executors, which Spark's own writers cannot do: they choose names and add line ends."""
+"""Byte-exact file copies made by executors. Spark's own writers cannot do this: they pick names and add line ends."""
 
 from __future__ import annotations
 

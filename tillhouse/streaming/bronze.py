@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.dates import ingest_time, utc_now
 from tillhouse.functions.money import total
 from tillhouse.model import TRANSACTIONS, TableSpec
 from tillhouse.operators.keyed import stack
 from tillhouse.plans.bronze import batch_of_load_date, has_invalid_value, typed_rows
-from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runs import CHUNK, by_chunk, chunk_writer
 
@@ -31,15 +29,18 @@ class TransactionIngest:
         return chunk_writer(records, self.loaded, self.apply_chunk)
 
     def apply_chunk(self, records: DataFrame, chunk_no: int) -> None:
-        """Replace this chunk's rows in both tables."""
-        chunk, is_invalid = str(chunk_no), has_invalid_value(TRANSACTIONS)
-        valid = typed_rows(records.where(~is_invalid), TRANSACTIONS, batch_of_load_date(), F.localtimestamp())
-        invalid = records.where(is_invalid).withColumn("batch_id", batch_of_load_date())
-        run_together(
-            self.loaded.spark,
-            partial(self.loaded.replace, valid.withColumn(CHUNK, F.lit(chunk)), [chunk]),
-            partial(self.rejected.replace, invalid.withColumn(CHUNK, F.lit(chunk)), [chunk]),
-        )
+        """Replace this chunk's rows in both tables. Its text is parsed once for the two."""
+        chunk = str(chunk_no)
+        rejected = F.when(has_invalid_value(TRANSACTIONS), F.struct(*TRANSACTIONS.columns)).alias("rejected")
+        typed = typed_rows(records, TRANSACTIONS, batch_of_load_date(), ingest_time(utc_now()), rejected)
+        rows = typed.withColumn(CHUNK, F.lit(chunk)).persist()
+        valid = rows.where(F.col("rejected").isNull())
+        invalid = rows.where(F.col("rejected").isNotNull()).select("rejected.*", "batch_id", CHUNK)
+        try:
+            self.loaded.replace(valid, [chunk])
+            self.rejected.replace(invalid, [chunk])
+        finally:
+            rows.unpersist()
 
     def report(self) -> DataFrame:
         """What was written of each batch: rows loaded, rejected and undated, the span of days, and revenue."""

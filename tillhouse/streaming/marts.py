@@ -31,7 +31,13 @@ BUYER_DAYS = TableSpec(
 )
 CATEGORY_REVENUE = TableSpec(
     "mart.category_revenue_streamed",
-    {"sale_month": "date", "is_known_article": "boolean", "category": "string", "items_sold": "bigint", "revenue": AMOUNT},
+    {
+        "sale_month": "date",
+        "is_known_article": "boolean",
+        "category": "string",
+        "items_sold": "bigint",
+        "revenue": AMOUNT,
+    },
     key=("sale_month", "is_known_article", "category"),
 )
 
