@@ -1,10 +1,16 @@
-"""Which mart should answer a question: a logistic regression on its embedding and its words."""
+"""Which mart should answer a question.
+
+One classifier reads the embedding and another the words, and their opinions are averaged. Learned apart, each can
+decide alone when the other's input is missing.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +18,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.similarity import is_usable
 from tillhouse.operators.sizing import spread
 from tillhouse.plans.retrieval import DIMENSIONS
+from tillhouse.session import run_together
 
-_WORD_BUCKETS = 1024
+_WORD_BUCKETS = 4096
 
 
 def route_questions(history: DataFrame, questions: DataFrame, models: DataFrame) -> DataFrame:
@@ -32,25 +39,34 @@ def route_questions(history: DataFrame, questions: DataFrame, models: DataFrame)
         )
 
     label = F.array_position(F.lit(marts), F.col("target_mart")) - 1
-    examples = _with_features(history.where(F.col("target_mart").isin(marts))).select(label.alias("label"), "features")
-    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=10).fit(examples)
-    return model.transform(_with_features(questions)).select(
-        *questions.columns,
-        F.get(F.lit(marts), F.col("prediction").cast("int")).alias("predicted_mart"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    examples = _with_features(history.where(F.col("target_mart").isin(marts))).withColumn("label", label)
+    only_chances = {"predictionCol": "", "rawPredictionCol": ""}
+    classifiers = [
+        LogisticRegression(featuresCol="_unit", probabilityCol="_by_unit", regParam=0.01, maxIter=10, **only_chances),
+        NaiveBayes(featuresCol="_hashed", probabilityCol="_by_words", smoothing=0.05, **only_chances),
+    ]
+    fitted = run_together(history.sparkSession, *(partial(classifier.fit, examples) for classifier in classifiers))
+    opinions = [vector_to_array(F.col(model.getProbabilityCol())) for model in fitted]
+    return (
+        PipelineModel(fitted)
+        .transform(_with_features(questions))
+        .withColumn("_chances", F.zip_with(*opinions, lambda one, other: (one + other) / 2))
+        .select(
+            *questions.columns,
+            F.get(F.lit(marts), F.array_position("_chances", F.array_max("_chances")) - 1).alias("predicted_mart"),
+            F.array_max("_chances").alias("confidence"),
+        )
     )
 
 
 def _with_features(questions: DataFrame) -> DataFrame:
-    """The unit embedding, or zeros if it is unusable, followed by the hashed words of the whole text."""
+    """Add the ``_unit`` embedding, all zeros if it is unusable, and the ``_hashed`` words of the whole text."""
     numbers = F.when(is_usable(DIMENSIONS), F.col("embedding")).otherwise(F.array_repeat(F.lit(0.0), DIMENSIONS))
     words = F.regexp_extract_all(F.lower(F.coalesce("question", F.lit(""))), F.lit(r"(?U)\b\p{L}+\b"), 0)
     steps = PipelineModel(
         [
-            Normalizer(inputCol="_numbers", outputCol="_direction"),
-            VectorSizeHint(inputCol="_direction", size=DIMENSIONS, handleInvalid="optimistic"),
+            Normalizer(inputCol="_numbers", outputCol="_unit"),
             HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=_WORD_BUCKETS, binary=True),
-            VectorAssembler(inputCols=["_direction", "_hashed"], outputCol="features"),
         ]
     )
     return steps.transform(spread(questions).withColumns({"_numbers": array_to_vector(numbers), "_words": words}))

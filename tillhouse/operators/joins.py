@@ -23,18 +23,21 @@ def size_in_memory(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(text) + 8 * (len(rows.columns) + 1))).first()[0] or 0
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """``rows`` made ready to be the smaller side of a join: broadcast if its size allows, else shuffled.
-
-    Adaptive execution splits the other side's hot keys only if both sides come straight from the join's own
-    shuffle. The rebalance keeps Spark from reusing a partitioning that ``rows`` may already have.
-    """
+def for_broadcast(rows: DataFrame) -> DataFrame | None:
+    """``rows`` as a join side that Spark will broadcast, or None if its size does not allow that."""
     if is_broadcast_by_spark(rows):
         return rows
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
-    return F.broadcast(rows) if limit > 0 and size_in_memory(rows) <= limit else rows.hint("rebalance")
+    return F.broadcast(rows) if limit > 0 and size_in_memory(rows) <= limit else None
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows`` with the columns of their ``dimension`` row, however unevenly they spread over its keys."""
-    return rows.join(lookup_side(dimension), on if isinstance(on, str) else list(on), how)
+    """``rows`` with the columns of their ``dimension`` row, however unevenly they spread over its keys.
+
+    A dimension too large to broadcast is shuffled, and adaptive execution splits the hot keys of ``rows``. It does
+    so only if both sides come straight from the join's own shuffle, hence the rebalance: it keeps Spark from reusing
+    a partitioning that the dimension may already have.
+    """
+    small = for_broadcast(dimension)
+    side = dimension.hint("rebalance") if small is None else small
+    return rows.join(side, on if isinstance(on, str) else list(on), how)

@@ -12,7 +12,7 @@ MIN_TASK_BYTES = 128 << 10
 MAX_TASK_BYTES = 64 << 20
 
 # Up to this size no group can overload a task, and opening files one after another takes longer than filling them.
-_SMALL_WRITE_BYTES = 16 << 20
+SMALL_WRITE_BYTES = 16 << 20
 _SMALL_WRITE_TASKS = 32
 
 # What Spark reports for a source whose size it does not know.
@@ -52,7 +52,7 @@ def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Rebalancing, unlike repartitioning, splits a partition that is too large for one task.
     """
-    if input_bytes(rows) <= _SMALL_WRITE_BYTES:
+    if input_bytes(rows) <= SMALL_WRITE_BYTES:
         return rows.repartition(min(_cores(rows), _SMALL_WRITE_TASKS), *columns)
     return rows.hint("rebalance", *columns)
 

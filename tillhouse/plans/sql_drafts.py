@@ -21,6 +21,9 @@ from tillhouse.sources.scratch import materialize
 VOTERS = {"table": 1, "column": 5, "sql_pair": 5}
 
 _DAY = r"\b[0-9]{4}-[0-9]{2}-[0-9]{2}\b"
+# A lone date means that day, unless one of these words leaves the range open on one side.
+_OPEN_END = rf"(?i)\b(?:from|since)\W+{_DAY}"
+_OPEN_START = rf"(?i)\b(?:to|until|through)\W+{_DAY}"
 _CUSTOMER_ID = r"\b[0-9a-fA-F]{32}\b"
 
 
@@ -37,6 +40,8 @@ def draft_sql(questions: DataFrame, entries: DataFrame, models: DataFrame) -> Da
     filters = questions.select(
         "question_id",
         F.array_compact(days).alias("days"),
+        F.col("question").rlike(_OPEN_START).alias("says_until"),
+        F.col("question").rlike(_OPEN_END).alias("says_since"),
         F.lower(F.regexp_substr("question", F.lit(_CUSTOMER_ID))).alias("named_customer"),
     )
     choices = _choose_mart(_mentions(questions, marts), _votes(questions, entries, marts))
@@ -44,6 +49,7 @@ def draft_sql(questions: DataFrame, entries: DataFrame, models: DataFrame) -> Da
 
     has_date, has_customer = F.col("date_column").isNotNull(), F.array_contains("grain", "customer_id")
     has_idle_filter = (~has_date & (F.size("days") > 0)) | (~has_customer & F.col("named_customer").isNotNull())
+    is_range = F.size("days") > 1
     corrections = F.array(
         F.when(F.col("favourite") != F.col("mart"), "other_mart"),
         F.when(has_date & (F.get("days", 0) > F.get("days", 1)), "dates_swapped"),
@@ -53,8 +59,8 @@ def draft_sql(questions: DataFrame, entries: DataFrame, models: DataFrame) -> Da
         "question_id",
         F.col("mart").alias("target_mart"),
         F.concat("grain", "measures").alias("expected_columns"),
-        F.when(has_date, F.array_min("days")).alias("date_from"),
-        F.when(has_date, F.array_max("days")).alias("date_to"),
+        F.when(has_date & (is_range | ~F.col("says_until")), F.array_min("days")).alias("date_from"),
+        F.when(has_date & (is_range | ~F.col("says_since")), F.array_max("days")).alias("date_to"),
         F.when(has_customer, F.col("named_customer")).alias("customer_id"),
         F.array_compact(corrections).alias("corrections"),
         "date_column",

@@ -1,0 +1,81 @@
+"""Recognising SQL that amounts to a structured request, so that many statements can run as one join.
+
+That is ``SELECT columns FROM mart``, optionally ``WHERE`` comparisons of the mart's date and customer with literals,
+joined by ``AND``. The text is never handed to ``spark.sql``: it is untrusted, and would take a job per statement.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.model import TableSpec
+from tillhouse.operators.joins import lookup
+from tillhouse.session import small_frame
+
+_STATEMENT = r'(?is)\A\s*select\s++([\w\s",*]+?)\s++from\s++([\w".]++)(?:\s++where\s++([^;]++))?[\s;]*\z'
+_BETWEEN = r"""(?i)("?\b\w++"?)\s+between\s+((?:date\s*)?'[^']*')\s+and\s+"""
+_COMPARISON = r"""(?i)\A\s*"?(\w+)"?\s*(<=|>=|=|<|>)\s*(?:date\s*)?'([^']*)'\s*\z"""
+_NAME_LIST = r"\A(?:\w++|\*)(?:,(?:\w++|\*))*+\z"
+
+
+def with_requests(statements: DataFrame, marts: Sequence[TableSpec]) -> DataFrame:
+    """Add to each ``sql_text`` its ``selected`` columns and the ``request`` that it makes, or else its ``fault``.
+
+    The faults are ``no_table``, ``unknown_table``, ``unknown_column``, and ``unsupported`` for SQL of another form.
+    """
+    layouts = small_frame(
+        statements.sparkSession,
+        [(mart.name, list(mart.columns), mart.month_of) for mart in marts],
+        "target_mart string, mart_columns array<string>, date_column string",
+    )
+    clauses = lookup(statements.withColumns(_clauses()), layouts, "target_mart", "left")
+
+    used = F.concat("selected", F.col("tests.name"))
+    on_date = F.filter("tests", lambda test: (test["name"] == F.col("date_column")) & test["day"].isNotNull())
+    on_customer = F.filter("tests", lambda test: (test["name"] == "customer_id") & (test["operator"] == "="))
+    fault = (
+        F.when(~F.col("sql_text").rlike(r"(?i)\bfrom\b"), "no_table")
+        .when(~F.array_join(used, ",").rlike(_NAME_LIST), "unsupported")
+        .when(F.col("mart_columns").isNull(), "unknown_table")
+        .when(F.size(F.array_except(F.array_remove(used, "*"), "mart_columns")) > 0, "unknown_column")
+        .when((F.size(on_date) + F.size(on_customer) < F.size("tests")) | (F.size(on_customer) > 1), "unsupported")
+    )
+    request = F.struct(
+        "target_mart",
+        F.array_max(F.transform(on_date, lambda test: _bound(test, ">", 1))).alias("date_from"),
+        F.array_min(F.transform(on_date, lambda test: _bound(test, "<", -1))).alias("date_to"),
+        F.get(on_customer, 0)["value"].alias("customer_id"),
+    )
+    return clauses.withColumn("fault", fault).select(
+        *statements.columns, "selected", "fault", F.when(F.col("fault").isNull(), request).alias("request")
+    )
+
+
+def _clauses() -> dict[str, Column]:
+    select_list, table, where = (F.regexp_extract("sql_text", _STATEMENT, group) for group in (1, 2, 3))
+    conditions = F.split(F.regexp_replace(where, _BETWEEN, "$1 >= $2 AND $1 <= "), r"(?i)\s++and\s+")
+    return {
+        "selected": F.split(F.trim(F.regexp_replace(F.lower(select_list), r'[\s"]+', " ")), " ?, ?"),
+        # A bare table name is looked up in the mart layer, and a catalog name is ignored.
+        "target_mart": F.substring_index(F.concat(F.lit("mart."), F.lower(F.translate(table, '"', ""))), ".", -2),
+        "tests": F.transform(F.array_remove(conditions, ""), _comparison),
+    }
+
+
+def _comparison(text: Column) -> Column:
+    name, operator, value = (F.regexp_extract(text, _COMPARISON, group) for group in (1, 2, 3))
+    return F.struct(
+        F.lower(name).alias("name"),
+        operator.alias("operator"),
+        value.alias("value"),
+        F.when(value.contains("-"), value.try_cast("date")).alias("day"),
+    )
+
+
+def _bound(test: Column, strict_operator: str, step: int) -> Column:
+    """The inclusive bound that a date comparison sets on one side, if it sets one there."""
+    is_inclusive = test["operator"].isin("=", f"{strict_operator}=")
+    return F.when(is_inclusive, test["day"]).when(test["operator"] == strict_operator, F.date_add(test["day"], step))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import quotient, total
 from tillhouse.model import AMOUNT, PAIR, PAIR_TOTALS
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import for_broadcast
 from tillhouse.plans.bronze import batch_ids_of
 
 
@@ -57,10 +57,14 @@ def merge_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
 def totals_of_pairs(sales: DataFrame, pairs: DataFrame) -> DataFrame:
     """The totals of just these pairs, from all ``sales``. A pair without sales gets no row.
 
-    The semi-join is written above the aggregate on purpose. Spark moves it below when the pairs are few enough
-    to broadcast; otherwise a busy pair's lines are summed in place before any shuffle.
+    Few pairs filter the sales where they lie. With many, the sales are summed first, so that the join shuffles one
+    row for a pair however busy it is.
     """
-    return lookup(pair_totals(sales), pairs.select(*PAIR), PAIR, "left_semi")
+    keys = pairs.select(*PAIR)
+    few = for_broadcast(keys)
+    if few is None:
+        return pair_totals(sales).join(keys, list(PAIR), "left_semi")
+    return pair_totals(sales.join(few, list(PAIR), "left_semi"))
 
 
 def without_pairs(totals: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -14,8 +14,14 @@ from tillhouse.model import SOURCES, Source, ddl
 from tillhouse.session import small_frame
 from tillhouse.sources.folders import Location
 
-# RFC 4180: a quote inside a quoted field is doubled, and backslashes and outer spaces are data.
-DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# RFC 4180: a quote inside a quoted field is doubled. Backslashes, NULs and outer spaces are data.
+DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _DATED = "load_date="
 # A file whose fields may span lines is read by one task, so exported files are kept to this many records.
