@@ -27,6 +27,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")

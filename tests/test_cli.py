@@ -66,6 +66,28 @@ def test_streaming_takes_each_file_once(run, landed):
         assert as_text(report, "batch_id", "loaded_rows") == ["20210301 6", "20210302 3"]
 
 
+def test_marts_are_held_against_models_in_yaml_files(run, shop, tmp_path):
+    pytest.importorskip("yaml")
+    (tmp_path / "repeat.yaml").write_text(
+        """
+        name: repeats
+        tableReference: mart.repeat_purchase_category
+        grain: One row is a category.
+        columns:
+          - {name: category, type: varchar}
+          - {name: margin}
+        """
+    )
+    run("load-marts")
+    findings = run("check-models", "--models", str(tmp_path / "repeat.yaml"))
+    assert as_text(findings) == ["repeats mart.repeat_purchase_category True 2 1 0 None"]
+
+
+def test_a_dataset_query_runs_by_name(spark, datasets, capsys):
+    assert main(["query", "quality.check_batch_complete", "--dataset", datasets["odd"]], spark) == 0
+    assert "[customers, transactions]" in capsys.readouterr().out
+
+
 def test_a_refusal_is_logged_and_fails_the_command(spark, warehouse, caplog):
     assert main(["load-silver", "--root", warehouse.root, "--batch-id", "nothing"], spark) == 1
     assert "refused batch 'nothing'" in caplog.text

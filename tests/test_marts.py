@@ -94,6 +94,12 @@ def test_checks_notice_marts_that_are_missing_or_stale(shop):
     assert balance == ["2019-02-01 True", "2020-01-01 False", "2020-02-01 False"]
 
 
+def test_a_key_that_is_stored_twice_is_reported(shop):
+    table = rebuild_mart(shop, REPEAT_MART)
+    table.append(table.read().where("category = 'Upper'"))
+    assert CHECKS["table-keys"](shop).collect() == [(REPEAT_CATEGORY.name, '{"category":"Upper"}', 2)]
+
+
 def test_every_named_report_and_check_runs_on_a_stored_warehouse(spark, shop):
     load_batch(shop, "b2")
     rebuild_marts(shop)
@@ -105,6 +111,7 @@ def test_every_named_report_and_check_runs_on_a_stored_warehouse(spark, shop):
         "dimension-keys",
         "double-loaded",
         "lagging-totals",
+        "table-keys",
     }
     assert found["recent-channel-revenue"] == [
         "1 2020-01-01 2020-02-29 105.0508 4",

@@ -82,6 +82,6 @@ def test_task_counts_follow_the_size_of_the_input(spark):
     def of_bytes(size):
         return spark.range(0, size // 8, numPartitions=1)
 
-    sizes = [8, 3 * MIN_TASK_BYTES, MAX_TASK_BYTES, 1000 * MAX_TASK_BYTES]
+    sizes = [8, 3 * MIN_TASK_BYTES, 12 * MIN_TASK_BYTES, 1000 * MAX_TASK_BYTES]
     assert [task_count(of_bytes(size)) for size in sizes] == [1, 3, 8, 1000]
     assert [spread(of_bytes(size)).rdd.getNumPartitions() for size in sizes] == [1, 3, 8, 1]

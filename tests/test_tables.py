@@ -135,6 +135,16 @@ def test_a_merge_shuffles_only_the_changes(spark, warehouse, monkeypatch):
     assert not [entry.name for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
+def test_an_emptied_table_has_no_files_and_can_be_merged_into_again(spark, warehouse):
+    table = warehouse.table(KEYED)
+    table.replace(versions(spark, 1, 2, 1))
+    table.replace(versions(spark, 1, 0, 2))
+    assert table.read_as_stored().isEmpty()
+    files = data_files(table.location.path)
+    table.merge(versions(spark, 2, 3, 3), newest_wins)
+    assert not files and as_text(table.read()) == ["2 3", "3 3"]
+
+
 def test_a_growing_table_gets_more_buckets_and_survives_a_stop_while_it_does(spark, warehouse, monkeypatch):
     table = warehouse.table(KEYED)
     table.merge(versions(spark, 1, 10, 1), newest_wins)

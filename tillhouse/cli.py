@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -15,11 +16,12 @@ from tillhouse.jobs import bronze, lakehouse, marts, silver
 from tillhouse.jobs.evaluation import evaluate
 from tillhouse.jobs.ledger import Ledger
 from tillhouse.jobs.raw import feed_root, land_folder
-from tillhouse.jobs.reports import CHECKS, REPORTS
+from tillhouse.jobs.reports import CHECKS, REPORTS, marts_published
 from tillhouse.model import MART_TABLES, TRANSACTIONS
 from tillhouse.plans.questions import CONTROL_QUESTIONS, Question, answer_questions
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import RawArea
+from tillhouse.sources.model_files import read_models
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runs import drain
 from tillhouse.streaming.silver import LandedSalesFeed
@@ -102,6 +104,11 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
     return CHECKS[args.name](Warehouse(spark, args.root))
 
 
+def check_models(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Hold the stored marts against semantic models in YAML files."""
+    return marts_published(Warehouse(spark, args.root), read_models(spark, args.models))
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a standing report."""
     return REPORTS[args.name](Warehouse(spark, args.root))
@@ -133,6 +140,18 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
     return evaluate(spark, args.questions, args.responses, args.responses_format)
 
 
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one of the ready-made queries over a dataset folder."""
+    return args.name(spark, args.dataset)
+
+
+def _dataset_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"tillhouse.queries.{name}")
+    except (ImportError, AttributeError) as problem:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from problem
+
+
 def _raw_area(spark: SparkSession, args: Namespace) -> RawArea:
     return RawArea(spark, args.raw_root or feed_root(args.root, args.feed_id), args.multiline)
 
@@ -191,6 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--files-per-chunk", type=int, help="commit after this many files (default: all that are waiting)")
 
     add(check, warehouse)("name", choices=CHECKS)
+    add(check_models, warehouse)("--models", required=True, help="a YAML file or a folder of them")
     add(report, warehouse)("name", choices=REPORTS)
 
     option = add(ask, warehouse)
@@ -207,6 +227,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--questions", required=True, help="a JSON array file of questions, or a folder of such files")
     option("--responses", required=True, help="the table of responses")
     option("--responses-format", default="parquet", help="its Spark format (default: parquet)")
+
+    option = add(query)
+    option("name", type=_dataset_query, help="its module and function, as in customers.customer_cohort_retention")
+    option("--dataset", required=True, help="the folder of Parquet tables")
     return parser
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import calendar
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -18,8 +18,16 @@ def month_start(day: Column | str) -> Column:
 
 def on_days(day: str, days: Collection[date]) -> Column:
     """Whether the day is one of these. Unlike ``isin``, a long list does not cost a JVM call per value."""
-    literals = ", ".join(f"DATE '{value.isoformat()}'" for value in days)
-    return F.expr(f"`{day}` IN ({literals})") if days else F.lit(False)
+    return F.expr(f"`{day}` IN ({_date_literals(days)})") if days else F.lit(False)
+
+
+def date_array(days: Sequence[date]) -> Column:
+    """The days as one array value."""
+    return F.expr(f"array({_date_literals(days)})").cast("array<date>")
+
+
+def _date_literals(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)
 
 
 def month_number(day: Column | str) -> Column:

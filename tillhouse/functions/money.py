@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,16 @@ def total_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(AMOUNT)
 
 
+def to_units(amount: Column) -> Column:
+    """The amount in ten-thousandths. Every amount fits a bigint, and these add much faster than wide decimals."""
+    return (amount * 10_000).cast("bigint")
+
+
+def from_units(units: Column) -> Column:
+    """The amount of so many ten-thousandths."""
+    return (units.cast("decimal(18,0)") * Decimal("0.0001")).cast(AMOUNT)
+
+
 def quotient(amount: Column, count: Column, data_type: str = PRICE) -> Column:
     """``amount / count`` to four places, null for a zero count.
 

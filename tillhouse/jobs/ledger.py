@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import PAIR, PAIR_TOTALS, SALES_FACT, TableSpec
+from tillhouse.operators.keyed import stack
 from tillhouse.plans.silver import sales_in_months
 from tillhouse.plans.totals import lagging_totals, merge_totals, pair_totals, totals_of_pairs, without_pairs
 from tillhouse.session import run_together
@@ -81,7 +82,11 @@ class Ledger:
         if routing.replayed:
             touched = self.pending.read(routing.replayed)
             changes = without_pairs(added, touched).unionByName(totals_of_pairs(self.fact.read(), touched))
-            self.totals.merge(changes, lambda stored, rows: merge_totals(without_pairs(stored, touched), rows))
+            self.totals.merge(
+                changes,
+                lambda stored, rows: merge_totals(without_pairs(stored, touched), rows),
+                sized_like=stack([added, touched]),
+            )
             self.pending.clear(routing.replayed)
         elif routing.new:
             self.totals.merge(added, merge_totals)

@@ -6,12 +6,14 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.jobs.ledger import Ledger
 from tillhouse.learning.clusters import customer_clusters
 from tillhouse.learning.lapse import lapse_forecast
 from tillhouse.learning.recommendations import current_recommendations
 from tillhouse.model import (
+    ALL_TABLES,
     CUSTOMERS,
     DAILY_CHANNEL,
     MART_TABLES,
@@ -21,6 +23,7 @@ from tillhouse.model import (
     SEGMENT_MONTHLY,
     TableSpec,
 )
+from tillhouse.operators.keyed import stack
 from tillhouse.plans import customers, estimates, quality, reports, segment_moves
 from tillhouse.plans.marts import rfm_snapshots
 from tillhouse.plans.semantic import declared_models, publication_report
@@ -37,6 +40,17 @@ def marts_published(warehouse: Warehouse, models: DataFrame | None = None) -> Da
     return publication_report(declared_models(warehouse.spark) if models is None else models, stored)
 
 
+def broken_keys(warehouse: Warehouse) -> DataFrame:
+    """The values, as JSON, of any table's declared key that more than one of its rows holds."""
+    return stack(
+        quality.repeated_keys(warehouse.table(spec).read(), spec.key).select(
+            F.lit(spec.name).alias("table_name"), F.to_json(F.struct(*spec.key)).alias("key"), "row_cnt"
+        )
+        for spec in ALL_TABLES
+        if spec.key
+    )
+
+
 def mart_revenue(warehouse: Warehouse) -> DataFrame:
     """Reconcile the fact's monthly revenue with that of the three stored sales marts."""
     marts = [warehouse.table(spec).read() for spec in (DAILY_CHANNEL, MONTHLY_CATEGORY, SEGMENT_MONTHLY)]
@@ -93,6 +107,7 @@ CHECKS: dict[str, Report] = {
     "double-loaded": _on_star(quality.double_loaded, "sales"),
     "references": lambda warehouse: quality.broken_references(StoredStar(warehouse)),
     "lagging-totals": lambda warehouse: Ledger(warehouse).lagging_pairs(),
+    "table-keys": broken_keys,
     "marts-published": marts_published,
     "mart-revenue": mart_revenue,
 }

@@ -8,18 +8,22 @@ exact top list, and the work grows with the totals rather than with customers ti
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model import PAIR
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import newest_sale_date
+from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 
 # Pairs are classed by the logarithms of their lines and of their age, so there are at most a few hundred classes.
 _HABIT_CLASS = ("depth", "staleness")
 # A class's repeat rate starts from this many imagined pairs that were not repeated, which tames the rare classes.
 _PRIOR_PAIRS = 5
+_WEIGHT_BITS = 24
 
 
 def current_recommendations(sales: DataFrame, k: int = 12, horizon_days: int = 28) -> DataFrame:
@@ -35,9 +39,39 @@ def holdout_recommendations(sales: DataFrame, k: int = 12, horizon_days: int = 2
 
 def recommend(sales: DataFrame, cutoff: Column, k: int = 12, horizon_days: int = 28) -> DataFrame:
     """The ``k`` best articles, by ``place`` and ``affinity``, for every customer with a purchase by ``cutoff``."""
+    totals = materialize(_totals_by(cutoff, sales, horizon_days))
+    customers, interest, repeat_rates = run_together(
+        sales.sparkSession,
+        partial(materialize, totals.select("customer_id").distinct()),
+        partial(materialize, _interest(totals, horizon_days)),
+        partial(materialize, _repeat_rates(totals, horizon_days)),
+    )
+    demand = interest.select("article_id", (F.col("buyers") / max(customers.count(), 1)).alias("affinity"))
+    best_sellers = demand.orderBy(F.desc("affinity"), "article_id").limit(k)
+    habits = totals.select(*PAIR, *_habit_class("lines", "age"))
+    contenders = (
+        lookup(lookup(habits, demand, "article_id"), repeat_rates, _HABIT_CLASS, "left")
+        .select(*PAIR, (F.col("affinity") + F.zeroifnull("repeat_rate")).alias("affinity"))
+        .where(F.col("affinity") >= best_sellers.agg(F.min("affinity")).scalar())
+    )
+
+    # Both lists hold at most k picks. The affinity is negated, so that picks sort best first, then by article.
+    picks = F.collect_list(F.struct((-F.col("affinity")).alias("negated"), "article_id"))
+    own = _best(contenders, k).groupBy("customer_id").agg(picks.alias("own"))
+    not_owned = F.filter("popular", lambda pick: ~F.array_contains("own.article_id", pick["article_id"]))
+    return (
+        customers.join(own, "customer_id", "left")
+        .withColumns({"own": F.coalesce("own", F.array()), "popular": best_sellers.agg(picks).scalar()})
+        .select("customer_id", F.posexplode(F.slice(F.sort_array(F.concat("own", not_owned)), 1, k)))
+        .selectExpr("customer_id", "pos + 1 AS place", "col.article_id", "abs(col.negated) AS affinity")
+    )
+
+
+def _totals_by(cutoff: Column, sales: DataFrame, horizon_days: int) -> DataFrame:
+    """Each pair's lines and the age of the last in days, as of the cutoff and as of one horizon earlier."""
     age = F.datediff(cutoff, "sale_date")
     is_earlier = age >= horizon_days
-    totals = materialize(
+    return (
         sales.dropna(subset=PAIR)
         .where(F.col("sale_date") <= cutoff)
         .groupBy(*PAIR)
@@ -48,25 +82,6 @@ def recommend(sales: DataFrame, cutoff: Column, k: int = 12, horizon_days: int =
             F.min(F.when(is_earlier, age - horizon_days)).alias("earlier_age"),
         )
     )
-    demand = materialize(_demand(totals, totals.select("customer_id").distinct().count(), horizon_days))
-    owned = (
-        lookup(totals.select(*PAIR, *_habit_class("lines", "age")), demand, "article_id")
-        .join(F.broadcast(_repeat_rates(totals, horizon_days)), list(_HABIT_CLASS), "left")
-        .select(*PAIR, (F.col("demand") + F.zeroifnull("repeat_rate")).alias("affinity"))
-    )
-    best_sellers = demand.withColumnRenamed("demand", "affinity").orderBy(F.desc("affinity"), "article_id").limit(k)
-
-    # Both lists hold at most k picks. The affinity is negated, so that picks sort best first, then by article.
-    picks = F.collect_list(F.struct((-F.col("affinity")).alias("negated"), "article_id"))
-    not_owned = F.filter("popular", lambda pick: ~F.array_contains("own.article_id", pick["article_id"]))
-    return (
-        _best(owned, k)
-        .groupBy("customer_id")
-        .agg(picks.alias("own"))
-        .withColumn("popular", best_sellers.agg(picks).scalar())
-        .select("customer_id", F.posexplode(F.slice(F.sort_array(F.concat("own", not_owned)), 1, k)))
-        .selectExpr("customer_id", "pos + 1 AS place", "col.article_id", "abs(col.negated) AS affinity")
-    )
 
 
 def _habit_class(lines: str, age: str) -> list[Column]:
@@ -82,10 +97,14 @@ def _repeat_rates(totals: DataFrame, horizon_days: int) -> DataFrame:
     )
 
 
-def _demand(totals: DataFrame, customer_cnt: int, horizon_days: int) -> DataFrame:
-    """The share of customers who buy each article in a horizon, each earlier horizon weighing half the next."""
-    weight = F.pow(0.5, F.floor(F.col("age") / horizon_days) + 1).cast("decimal(18,17)")
-    return totals.groupBy("article_id").agg((F.sum(weight).cast("double") / max(customer_cnt, 1)).alias("demand"))
+def _interest(totals: DataFrame, horizon_days: int) -> DataFrame:
+    """Each article's ``buyers`` per horizon, an earlier horizon weighing half the next.
+
+    The weights are added as integers, so that equal articles tie however the rows are partitioned.
+    """
+    halvings = F.least(F.floor(F.col("age") / horizon_days) + 1, F.lit(_WEIGHT_BITS)).cast("int")
+    weight = F.call_function("shiftright", F.lit(1 << _WEIGHT_BITS), halvings)
+    return totals.groupBy("article_id").agg((F.sum(weight) / (1 << _WEIGHT_BITS)).alias("buyers"))
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:

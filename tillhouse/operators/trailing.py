@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_end_of_number, month_number
-from tillhouse.functions.money import total
+from tillhouse.functions.money import from_units, to_units, total
 
 
 def trailing_totals(
@@ -25,7 +25,7 @@ def trailing_totals(
         key,
         month_number(day).alias("_first"),
         (month_number(F.date_add(day, window_days)) - 1).alias("_last"),
-    ).agg(F.max(day).alias("last_day"), F.count("*").alias("event_cnt"), total(amount).alias("amount"))
+    ).agg(F.max(day).alias("last_day"), F.count("*").alias("event_cnt"), to_units(total(amount)).alias("units"))
     return (
         runs.where(F.col("_first") <= F.col("_last"))
         .repartition(key)
@@ -35,7 +35,7 @@ def trailing_totals(
         .agg(
             F.max("last_day").alias("last_day"),
             F.sum("event_cnt").alias("event_cnt"),
-            total("amount").alias("amount"),
+            from_units(F.sum("units")).alias("amount"),
         )
         .select(key, month_end_of_number(F.col("_month")).alias("snapshot"), "last_day", "event_cnt", "amount")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import operator
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -33,14 +34,14 @@ def typed_rows(records: DataFrame, source: Source, batch_id: Column, ingest_ts:
     )
 
 
-def _invalid_by_column(source: Source) -> dict[str, Column]:
+def _invalid_by_column(source: Source, field: Callable[[str], Column] = F.col) -> dict[str, Column]:
     checked = {name: kind for name, kind in source.columns.items() if source.strict and kind != "string"}
-    return {name: is_invalid(F.col(name), kind) for name, kind in checked.items()}
+    return {name: is_invalid(field(name), kind) for name, kind in checked.items()}
 
 
-def has_invalid_value(source: Source) -> Column:
-    """Whether a text record holds a value that fails the load. Never true for a lenient source."""
-    return reduce(operator.or_, _invalid_by_column(source).values(), F.lit(False))
+def has_invalid_value(source: Source, field: Callable[[str], Column] = F.col) -> Column:
+    """Whether a text record, whose values ``field`` finds by name, fails the load. A lenient source's never does."""
+    return reduce(operator.or_, _invalid_by_column(source, field).values(), F.lit(False))
 
 
 def invalid_values(records: DataFrame, source: Source) -> DataFrame:

@@ -87,18 +87,18 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 def repeat_intervals(sales: DataFrame, categories: DataFrame) -> DataFrame:
     """The days between a customer's successive purchases of an article, summarised per category.
 
-    A pair has at most one row per day. The exact median is read off a histogram of whole days.
+    The calendar bounds a pair's set of days. The exact median is read off a histogram of whole days.
     """
-    days = sales.dropna(subset=PAIR).select(*PAIR, "sale_date").distinct()
-    day_order = Window.partitionBy(*PAIR).orderBy("sale_date")
-    gaps = days.select(
-        "article_id",
-        F.datediff("sale_date", F.lag("sale_date").over(day_order)).alias("gap"),
-        F.row_number().over(day_order).alias("day_no"),
-    ).dropna(subset="gap")
+    pairs = sales.dropna(subset=PAIR).groupBy("article_id", "customer_id")
+    gaps = (
+        pairs.agg(F.sort_array(F.collect_set("sale_date")).alias("days"))
+        .where(F.size("days") > 1)
+        .withColumn("gap_no", F.explode(F.sequence(F.lit(1), F.size("days") - 1)))
+        .withColumn("gap", F.datediff(F.get("days", "gap_no"), F.get("days", F.col("gap_no") - 1)))
+    )
     histogram = (
         gaps.groupBy("article_id", "gap")
-        .agg(F.count("*").alias("gaps"), F.count_if(F.col("day_no") == 2).alias("pairs"))
+        .agg(F.count("*").alias("gaps"), F.count_if(F.col("gap_no") == 1).alias("pairs"))
         .join(categories, "article_id")
         .groupBy("category", "gap")
         .agg(F.sum("gaps").alias("gaps"), F.sum("pairs").alias("pairs"))

@@ -23,6 +23,7 @@ from tillhouse.model import (
     TableSpec,
 )
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keyed import stack
 from tillhouse.operators.trailing import trailing_totals
 from tillhouse.plans.silver import sale_months, sales_between
 from tillhouse.plans.star import Star
@@ -68,32 +69,30 @@ def daily_channel_revenue(sales: DataFrame) -> DataFrame:
 def monthly_category(sales: DataFrame, categories: DataFrame) -> DataFrame:
     """Revenue, pieces, buyers and articles per month and category. Sales of unknown articles drop out.
 
-    Two grouping sets, by article and by buyer, give both distinct counts from two copies of a line, where two
-    ``count(distinct)`` beside a sum would make three.
+    Only the buyers need every line to meet its article. Counted apart, they spare the three copies of each line
+    that two distinct counts beside a sum would make.
     """
-    key = list(MONTHLY_CATEGORY.key)
-    is_article_row = F.col("article_id").isNotNull()
+    key, measures = MONTHLY_CATEGORY.key, MONTHLY_CATEGORY.measures
+    lines = lookup(sales, categories, "article_id")
+    buyers = lines.groupBy(*key).agg(F.count_distinct("customer_id").alias("buyers_cnt"))
+    halves = stack([monthly_category_revenue(sales, categories), buyers])
+    return halves.groupBy(*key).agg(*(F.max(name).alias(name) for name in measures))
+
+
+def monthly_category_revenue(sales: DataFrame, categories: DataFrame) -> DataFrame:
+    """``monthly_category`` without the buyers, so that sales shrink to article months before they are joined."""
     return (
-        lookup(sales, categories, "article_id")
-        .groupingSets([[*key, "article_id"], [*key, "customer_id"]], *key, "article_id", "customer_id")
-        .agg(total("price").alias("revenue"), F.count("*").alias("line_cnt"))
-        .groupBy(*key)
+        line_totals(sales, "sale_month", "article_id")
+        .join(categories, "article_id")
+        .groupBy(*MONTHLY_CATEGORY.key)
         .agg(
-            total(F.when(is_article_row, F.col("revenue"))).alias("revenue"),
-            F.sum(F.when(is_article_row, F.col("line_cnt"))).alias("items_sold"),
-            F.count("customer_id").alias("buyers_cnt"),
-            F.count("article_id").alias("active_sku_cnt"),
+            total("revenue").alias("revenue"),
+            F.sum("line_cnt").alias("items_sold"),
+            F.count("*").alias("active_sku_cnt"),
         )
     )
 
 
-def monthly_category_revenue(sales: DataFrame, categories: DataFrame) -> DataFrame:
-    """Only the revenue of ``monthly_category``. With no buyers to count, sales shrink to article months first."""
-    article_months = line_totals(sales, "sale_month", "article_id")
-    categorised = article_months.join(categories, "article_id")
-    return categorised.groupBy(*MONTHLY_CATEGORY.key).agg(total("revenue").alias("revenue"))
-
-
 def segment_monthly(sales: DataFrame, segments: DataFrame) -> DataFrame:
     """Revenue, buyers, lines and averages per month and current club status. Unknown customers drop out."""
     buyer_months = line_totals(sales, "sale_month", "customer_id")

@@ -28,7 +28,7 @@ def with_checksums(offers: DataFrame) -> DataFrame:
 
 def with_object_path(offers: DataFrame) -> DataFrame:
     """The required files with their ``object_path`` below the storage root."""
-    folder = _per_source(lambda source: F.lit(source.folder))
+    folder = per_source(lambda source: F.lit(source.folder))
     dated = F.concat(F.lit("load_date="), F.col("load_date").cast("string"))
     path = F.concat_ws("/", F.lit("raw"), F.col("feed_id").cast("string"), folder, dated, "file_name")
     return required_files(offers).withColumn("object_path", path)
@@ -80,13 +80,13 @@ def csv_records(offers: DataFrame) -> DataFrame:
     The first line is the header, whatever it says. Blank lines are skipped.
     """
     lines = (
-        spread(required_files(offers))
+        required_files(offers)
         .select("upload_id", "file_name", F.posexplode(F.split("content", r"\r\n|\r|\n")).alias("line_no", "line"))
         .where((F.col("line_no") > 0) & (F.trim("line") != ""))
     )
     records = {source.name: _if_of(source, F.from_csv("line", ddl(source.text_columns), DIALECT)) for source in SOURCES}
-    fields = _per_source(lambda source: F.array(f"{source.name}.*"))
-    return lines.withColumns(records).select("upload_id", "file_name", fields.alias("fields"))
+    fields = per_source(lambda source: F.array(f"{source.name}.*"))
+    return spread(lines).withColumns(records).select("upload_id", "file_name", fields.alias("fields"))
 
 
 def header_verdicts(offers: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def header_verdicts(offers: DataFrame) -> DataFrame:
     named = required_files(offers).withColumns(
         {
             "names": F.transform(cells, lambda cell: F.lower(F.trim(cell))),
-            "declared": _per_source(lambda source: F.split(F.lit(",".join(source.columns)), ",")),
+            "declared": per_source(lambda source: F.split(F.lit(",".join(source.columns)), ",")),
         }
     )
     names, declared = F.col("names"), F.col("declared")
@@ -121,5 +121,6 @@ def _if_of(source: Source, value: Column) -> Column:
     return F.when(F.col("file_name") == source.file_name, value)
 
 
-def _per_source(value: Callable[[Source], Column]) -> Column:
+def per_source(value: Callable[[Source], Column]) -> Column:
+    """The ``value`` of whichever source the row's ``file_name`` stands for."""
     return F.coalesce(*(_if_of(source, value(source)) for source in SOURCES))

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.attributes import RFM_SEGMENTS
+from tillhouse.functions.dates import date_array
 from tillhouse.session import small_frame
 
 NEW, GONE = "New", "Gone"
@@ -18,7 +19,7 @@ STATES = (*RFM_SEGMENTS, GONE)
 
 def transitions(rfm: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """The customers who made each move since the snapshot before. ``snapshots`` lists those of ``rfm``, ascending."""
-    snapshot_month = F.element_at(_dates(snapshots), F.col("snapshot_no")).alias("snapshot_month")
+    snapshot_month = F.element_at(date_array(snapshots), F.col("snapshot_no")).alias("snapshot_month")
     later = _moves(rfm, snapshots).where(F.col("snapshot_no") > 1)
     return later.select(snapshot_month, "from_segment", "to_segment", "customer_cnt")
 
@@ -58,7 +59,7 @@ def _moves(rfm: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     )
     return (
         rfm.dropna(subset="customer_id")
-        .withColumn("snapshot_no", F.array_position(_dates(snapshots), F.col("snapshot_month")).cast("int"))
+        .withColumn("snapshot_no", F.array_position(date_array(snapshots), F.col("snapshot_month")).cast("int"))
         .select(number, segment, source.alias("from_segment"), leaves.alias("leaves"))
         .groupBy(number, segment, "from_segment", "leaves")
         .count()
@@ -66,7 +67,3 @@ def _moves(rfm: DataFrame, snapshots: Sequence[date]) -> DataFrame:
         .groupBy("snapshot_no", "from_segment", "to_segment")
         .agg(F.sum("count").alias("customer_cnt"))
     )
-
-
-def _dates(days: Sequence[date]) -> Column:
-    return F.array([F.lit(day.isoformat()) for day in days]).cast("array<date>")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tillhouse.functions.money import quotient, total
 from tillhouse.model import AMOUNT, PAIR, PAIR_TOTALS
 from tillhouse.operators.joins import for_broadcast
 from tillhouse.plans.bronze import batch_ids_of
+from tillhouse.session import run_together
+from tillhouse.sources.scratch import materialize
 
 
 def _with_average(totals: DataFrame) -> DataFrame:
@@ -114,9 +118,12 @@ def customer_prefix(length: int) -> Column:
 
 def refresh_plan(incoming: DataFrame, sales: DataFrame, prefix_length: int = 2) -> DataFrame:
     """Per incoming batch and customer-id prefix: merge or rebuild, and how many lines and pairs that concerns."""
-    incoming_pairs = incoming.dropna(subset=PAIR).groupBy("batch_id", *PAIR).agg(F.count("*").alias("line_cnt"))
-    stored_pairs = sales.select(*PAIR).distinct().withColumn("is_stored", F.lit(True))
-    route = F.when(F.col("batch_id").isin(list(batch_ids_of(sales))), "rebuild").otherwise("merge")
+    counted = incoming.dropna(subset=PAIR).groupBy("batch_id", *PAIR).agg(F.count("*").alias("line_cnt"))
+    incoming_pairs, stored_batches = run_together(
+        sales.sparkSession, partial(materialize, counted), partial(batch_ids_of, sales)
+    )
+    stored_pairs = totals_of_pairs(sales, incoming_pairs).select(*PAIR, F.lit(True).alias("is_stored"))
+    route = F.when(F.col("batch_id").isin(list(stored_batches)), "rebuild").otherwise("merge")
     return (
         incoming_pairs.join(stored_pairs, list(PAIR), "left")
         .groupBy("batch_id", customer_prefix(prefix_length).alias("prefix_value"))

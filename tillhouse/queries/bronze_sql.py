@@ -19,6 +19,12 @@ def typed_value(source: Source, name: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{_FORMS[kind]}') THEN try_cast({text} AS {kind}) END"
 
 
+def is_valid_record(source: Source) -> str:
+    """Whether every value of a delivered record is empty or readable. In a lenient source all count as such."""
+    readable = [f"(coalesce({name}, '') = '' OR {typed_value(source, name)} IS NOT NULL)" for name in source.columns]
+    return " AND ".join(readable) if source.strict else "true"
+
+
 INVALID_VALUES = " UNION ALL ".join(
     f"""SELECT '{source.name}' AS source, load_date, '{name}' AS column_name, {name} AS raw_value, count(*) AS row_cnt
     FROM raw_{source.name} WHERE {name} <> '' AND {typed_value(source, name)} IS NULL GROUP BY load_date, {name}"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.raw import land_offers
 from tillhouse.plans.offers import csv_records, file_manifest, header_verdicts
+from tillhouse.plans.readiness import delivery_readiness
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.scratch import scratch_folder
 
@@ -28,3 +29,8 @@ def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each offered file's header, since a wrong one would load into the wrong columns unnoticed."""
     return header_verdicts(Dataset(spark, data_dir).table("source_files"))
+
+
+def raw_delivery_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feeds' deliveries are fit to load, and which lack a file, have a wrong header or hold invalid values."""
+    return delivery_readiness(Dataset(spark, data_dir).table("source_files"))

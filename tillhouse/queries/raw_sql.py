@@ -1,6 +1,7 @@
 """DuckDB statements of the results in ``raw``."""
 
-from tillhouse.model import SOURCES
+from tillhouse.model import SOURCES, Source
+from tillhouse.queries.bronze_sql import is_valid_record
 
 _DECLARED = " UNION ALL ".join(
     f"SELECT '{source.file_name}' AS file_name, {list(source.columns)} AS declared" for source in SOURCES
@@ -57,3 +58,28 @@ SELECT upload_id, file_name, len(names)::INT AS name_cnt,
          WHEN names[:len(declared)] = declared THEN 'extra' ELSE 'reordered' END AS verdict
 FROM headers
 """
+
+
+def _record_counts(source: Source) -> str:
+    fields = ", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(source.columns, start=1))
+    return f"""
+SELECT upload_id, count(*) AS n, count(*) FILTER (NOT ({is_valid_record(source)})) AS invalid
+FROM (SELECT upload_id, {fields} FROM records WHERE file_name = '{source.file_name}') GROUP BY upload_id
+"""
+
+
+DELIVERY_READINESS = f"""
+WITH records AS ({CSV_RECORDS}),
+landed AS (
+    SELECT upload_id, verdict, n, invalid
+    FROM ({LANDED_OFFERS}) JOIN ({HEADER_VERDICTS}) USING (upload_id)
+    LEFT JOIN ({" UNION ALL ".join(map(_record_counts, SOURCES))}) USING (upload_id)
+    WHERE is_current
+)
+SELECT feed_id, load_date, 3 - count(n) AS missing_files,
+    count(*) FILTER (verdict IN ('empty', 'missing', 'reordered')) AS wrong_headers,
+    coalesce(sum(n), 0)::BIGINT AS records, coalesce(sum(invalid), 0)::BIGINT AS invalid_records,
+    CASE WHEN missing_files > 0 THEN 'missing_file' WHEN wrong_headers > 0 THEN 'wrong_header'
+         WHEN invalid_records > 0 THEN 'invalid_value' ELSE 'ready' END AS status
+FROM source_files LEFT JOIN landed USING (upload_id) GROUP BY feed_id, load_date
+"""

@@ -83,8 +83,12 @@ def stats_merge_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer-article totals after the newest batch is merged in, without reading earlier sales."""
     dataset, totals = Dataset(spark, data_dir), Warehouse.temporary(spark).table(PAIR_TOTALS)
     earlier, newest = split_off_newest(dataset)
-    totals.replace(pair_totals(DerivedStar(earlier).sales))
-    totals.merge(pair_totals(sales_lines(dataset.bronze(TRANSACTIONS, newest))), merge_totals)
+    added, _ = run_together(
+        spark,
+        partial(materialize, pair_totals(sales_lines(dataset.bronze(TRANSACTIONS, newest)))),
+        partial(totals.replace, pair_totals(DerivedStar(earlier).sales)),
+    )
+    totals.merge(added, merge_totals)
     return totals.read()
 
 

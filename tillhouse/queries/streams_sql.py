@@ -1,13 +1,11 @@
 """DuckDB statements of those results in ``streams`` that no batch query shares."""
 
 from tillhouse.model import TRANSACTIONS
-from tillhouse.queries.bronze_sql import typed_value
+from tillhouse.queries.bronze_sql import is_valid_record, typed_value
 from tillhouse.queries.marts_sql import REVENUE, SALE_MONTH
 from tillhouse.queries.silver_sql import ARTICLE_DIMENSION, SALES, sales_of, totals_of
 
-_IS_VALID = " AND ".join(
-    f"(coalesce({name}, '') = '' OR {typed_value(TRANSACTIONS, name)} IS NOT NULL)" for name in TRANSACTIONS.columns
-)
+_IS_VALID = is_valid_record(TRANSACTIONS)
 
 INGEST_REPORT = f"""
 SELECT strftime(load_date, '%Y%m%d') AS batch_id, count(*) FILTER (is_valid) AS loaded_rows,

@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import ddl
-from tillhouse.operators.sizing import task_count
+from tillhouse.operators.sizing import input_bytes, task_count
 from tillhouse.sources.catalog import sql_text
 from tillhouse.sources.folders import Location
 from tillhouse.sources.tables import SOLE_PARTITION, Months, Table, Units
 
 # Spark's default limit on the buckets of a table.
 _MAX_BUCKETS = 100_000
+# The most compressed input that one task holds in a hash table, which cannot spill.
+_HASHED_BYTES = 4 << 20
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class BucketedTable(Table):
@@ -39,13 +43,20 @@ class BucketedTable(Table):
         buckets = self._buckets_for(rows)
         self._write(rows.repartition(buckets, *self.spec.key), buckets)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store ``combine(stored rows, changes)``, which should be a join of the two on the key."""
-        stored = self._scan_buckets()
-        buckets = self._buckets_for(stored, changes)
+    def merge(self, changes: DataFrame, combine: Combine, sized_like: DataFrame | None = None) -> None:
+        """Store ``combine(stored rows, changes)``, which should be a join of the two on the key.
+
+        If the changes are sifted from a much larger input, give rows that bound their size as ``sized_like``.
+        """
+        stored, bound = self._scan_buckets(), changes if sized_like is None else sized_like
+        buckets = self._buckets_for(stored, bound)
         if buckets != self.bucket_count():
             stored = stored.repartition(buckets, *self.spec.key)
-        self._write(combine(stored, changes.repartition(buckets, *self.spec.key)), buckets)
+        changes = changes.repartition(buckets, *self.spec.key)
+        if input_bytes(bound) <= buckets * _HASHED_BYTES:
+            # A bucket's changes fit in memory, so its stored rows need not be sorted either.
+            changes = changes.hint("shuffle_hash")
+        self._write(combine(stored, changes), buckets)
 
     def _buckets_for(self, *inputs: DataFrame) -> int:
         """Changing the count costs one shuffle of the table, so that waits until twice as many are needed."""

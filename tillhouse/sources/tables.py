@@ -100,7 +100,7 @@ class Table:
     def read_as_stored(self) -> DataFrame:
         """The rows with the columns that the files really have, whatever the declaration says."""
         reader = self.spark.read
-        if self.has_partitions():
+        if any(folder.names(limit=1) for folder in self._partitions(None, None)):
             reader = reader.option("pathGlobFilter", "*.parquet")
         return reader.parquet(self.location.path).drop(MONTH_PARTITION, SOLE_PARTITION)
 
@@ -165,9 +165,10 @@ class Table:
         self._empty([folder for folder, name in old_files if (folder / name).exists()])
 
     def _empty(self, partitions: Sequence[Location]) -> None:
+        """Overwrite the partitions with no rows. Partitioned, such a write makes no file, not even an empty one."""
         if partitions:
-            no_rows = small_frame(self.spark, [], ddl(self.spec.columns)).drop(*self.partition_columns)
-            writes = [partial(no_rows.write.parquet, folder.path, mode="overwrite") for folder in partitions]
+            nothing = small_frame(self.spark, [], "level int, value int")
+            writes = [partial(nothing.write.parquet, folder.path, "overwrite", "level") for folder in partitions]
             run_together(self.spark, *writes)
 
     def _folders(self, units: Units, months: Months) -> list[Location]:
