@@ -77,7 +77,7 @@ def _bronze(random: Random, source: Source) -> list[dict]:
         return {**data, "batch_id": batch_id, "ingest_ts": _moment(random), "source_file_name": random.choice("ab")}
 
     rows = [row(random.choice(BATCH_IDS)) for _ in range(700 if source is TRANSACTIONS else 60)]
-    rows += [row(f"only {source.name}"), {**row("  undated"), "t_dat": None}]
+    rows += [row(f"only {source.name}"), {**row("  undated"), "t_dat": None}, {**row("placeholder"), "t_dat": date.min}]
     return rows + [{**copy, "batch_id": random.choice(BATCH_IDS)} for copy in random.choices(rows[:20], k=30)]
 
 

@@ -84,6 +84,12 @@ def test_a_folder_lands_where_the_bronze_load_looks(spark, warehouse, tmp_path):
     assert as_text(area.files(), "load_date", "file_name", "size_bytes") == sizes
 
 
+def test_files_land_behind_a_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./lake", tmp_path.as_uri())
+    land_offers(offers(spark, (1, "a")), "viewfs://shop/lake/main")
+    assert (tmp_path / "main" / ARTICLES_PATH.format(1)).read_text() == "a"
+
+
 def test_a_folder_that_lacks_a_file_lands_nothing(spark, tmp_path):
     write_files({"articles": FIRST["articles"]}, str(tmp_path / "inbox"))
     with pytest.raises(LoadRefused, match="customers.csv, transactions_train.csv"):

@@ -68,6 +68,6 @@ def test_buckets_keep_nearly_all_pairs_that_barely_reach_the_threshold(spark):
 def test_a_crowd_of_copies_and_near_copies_loses_no_match(spark):
     random = np.random.default_rng(0)
     centre = random.standard_normal(64)
-    crowd = [np.tile(centre, (500, 1)), centre + 0.02 * random.standard_normal((500, 64))]
+    crowd = [np.outer(random.choice([1, 1, 0.3, 7], 500), centre), centre + 0.02 * random.standard_normal((500, 64))]
     vectors = random.permutation(np.vstack([*crowd, random.standard_normal((500, 64))]))
     assert_finds_earlier_matches(search(spark, vectors, bucket_size=32), range(1500), vectors, share=1)

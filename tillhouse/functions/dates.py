@@ -11,6 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_value(day: date | None) -> Column:
+    """The day as a literal. Unlike ``lit``, this copes with None and with placeholders such as 0001-01-01."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

@@ -42,9 +42,10 @@ def land_folder(spark: SparkSession, folder: str, root: str, feed_id: int, load_
 
     Raises ``LoadRefused``, and lands nothing, if one of them is missing.
     """
-    if missing := [name for name in FILE_NAMES if not (Location(spark, folder) / name).exists()]:
+    inbox = Location(spark, folder)
+    if missing := [name for name in FILE_NAMES if not (inbox / name).exists()]:
         raise LoadRefused("missing_file", f"refused the delivery in {folder}: it lacks {', '.join(missing)}")
-    listing = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in FILE_NAMES])
+    listing = spark.read.format("binaryFile").load([(inbox / name).physical() for name in FILE_NAMES])
     offers = listing.select(
         F.xxhash64("path").alias("upload_id"),
         F.lit(feed_id).alias("feed_id"),
@@ -72,9 +73,10 @@ def _land(offers: DataFrame, root: str) -> DataFrame:
 
 def _store(warehouse: Warehouse, offers: DataFrame, changed: DataFrame) -> None:
     checksums = warehouse.table(CHECKSUMS)
+    checksums.create()
     if checksums.has_partitions() and not changed.dropna(subset="stored_md5").isEmpty():
         # Forget the old checksums first: a run that stops halfway must not vouch for a file that it overwrote.
         checksums.replace(checksums.read().join(changed, "object_path", "left_anti"))
     files = offers.join(changed.select("upload_id"), "upload_id", "left_semi")
-    store_files(spread(files), Location(warehouse.spark, warehouse.root).qualified())
+    store_files(spread(files), Location(warehouse.spark, warehouse.root).physical())
     checksums.replace(replace_by_key(checksums.read(), CHECKSUMS.conform(changed), CHECKSUMS.key))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_value
 from tillhouse.plans.silver import newest_sale_date, sales_between
 from tillhouse.sources.scratch import materialize
 
@@ -22,12 +23,12 @@ FEATURES = (
 
 def lapse_forecast(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Each recent customer's chance of buying nothing in the ``horizon_days`` after the newest sale."""
-    return _predict(sales, F.lit(newest_sale_date(sales)).cast("date"), horizon_days).drop("has_lapsed")
+    return _predict(sales, date_value(newest_sale_date(sales)), horizon_days).drop("has_lapsed")
 
 
 def lapse_backtest(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     """The forecast that would have been made ``horizon_days`` before the newest sale, beside what then happened."""
-    return _predict(sales, F.date_sub(F.lit(newest_sale_date(sales)).cast("date"), horizon_days), horizon_days)
+    return _predict(sales, F.date_sub(date_value(newest_sale_date(sales)), horizon_days), horizon_days)
 
 
 def _predict(sales: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:

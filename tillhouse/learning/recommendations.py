@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_value
 from tillhouse.model import PAIR
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import newest_sale_date
@@ -28,12 +29,12 @@ _WEIGHT_BITS = 24
 
 def current_recommendations(sales: DataFrame, k: int = 12, horizon_days: int = 28) -> DataFrame:
     """Recommendations for the ``horizon_days`` after the newest sale."""
-    return recommend(sales, F.lit(newest_sale_date(sales)).cast("date"), k, horizon_days)
+    return recommend(sales, date_value(newest_sale_date(sales)), k, horizon_days)
 
 
 def holdout_recommendations(sales: DataFrame, k: int = 12, horizon_days: int = 28) -> DataFrame:
     """Recommendations as of ``horizon_days`` before the newest sale, so that the later sales can test them."""
-    cutoff = F.date_sub(F.lit(newest_sale_date(sales)).cast("date"), horizon_days)
+    cutoff = F.date_sub(date_value(newest_sale_date(sales)), horizon_days)
     return recommend(sales, cutoff, k, horizon_days)
 
 

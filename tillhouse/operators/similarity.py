@@ -86,12 +86,11 @@ def most_similar_earlier(
 ) -> DataFrame:
     """For each row, the most similar row before it in ``order``, if one reaches ``min_score``.
 
-    Returns ``key``, ``earlier`` and the true ``score``. Copies of one vector all match its first row without
-    being compared. Distinct vectors meet in random-hyperplane buckets of about ``bucket_size``, under enough
-    independent hashings that a pair at ``min_score`` meets with probability ``recall``, a closer one more surely.
+    Returns ``key``, ``earlier`` and the ``score``. Copies of one direction all match its first row without being
+    compared. Distinct ones meet in random-hyperplane buckets of about ``bucket_size``, under enough independent
+    hashings that a pair at ``min_score`` meets with probability ``recall``, and a closer one more surely.
     """
-    fingerprint = F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"))
-    rows = rows.select(*order, "embedding", fingerprint.alias("_vector"))
+    rows = rows.select(*order, "embedding", _direction_fingerprint().alias("_vector"))
     originals = materialize(
         rows.groupBy("_vector")
         .agg(F.min(F.struct(*order, "embedding")).alias("first"), (F.count("*") > 1).alias("_is_copied"))
@@ -160,6 +159,17 @@ def _top(scores: np.ndarray, k: int, min_score: float) -> tuple[np.ndarray, np.n
     return rows[kept], columns[kept], places[kept]
 
 
+def _direction_fingerprint() -> Column:
+    """Equal for vectors that differ only in length or in rounding, so that their cosine is 1 to eight places."""
+
+    @F.arrow_udf("binary")
+    def rounded_directions(embeddings: pa.Array) -> pa.Array:
+        steps = np.rint(_unit_vectors(embeddings) * 1e5).astype(np.int32)
+        return pa.array([direction.tobytes() for direction in steps], pa.binary())
+
+    return F.md5(rounded_directions("embedding"))
+
+
 def _hyperplanes(count: int, dimensions: int, min_score: float, recall: float, bucket_size: int) -> np.ndarray:
     """Seeded normals, shaped hashings by bits by dimensions. One plane parts two vectors with chance angle / pi."""
     bits = max(0, math.ceil(math.log2(max(count, 1) / bucket_size)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.attributes import STANDARD_RFM, RfmRules
-from tillhouse.functions.dates import last_day_of
+from tillhouse.functions.dates import date_value, last_day_of
 from tillhouse.functions.money import quotient, total
 from tillhouse.model import (
     AMOUNT,
@@ -135,7 +135,8 @@ def rfm_monthly(
     if snapshots is None:
         snapshots = rfm_snapshots(sales)
     elif snapshots:
-        sales = sales_between(sales, F.date_sub(F.lit(min(snapshots)), rules.window_days - 1), max(snapshots))
+        earliest = F.date_sub(date_value(min(snapshots)), rules.window_days - 1)
+        sales = sales_between(sales, earliest, date_value(max(snapshots)))
     segment = rules.segment(F.col("recency_days"), F.col("frequency_365d"), F.col("monetary_365d"))
     return (
         trailing_totals(sales, "customer_id", "sale_date", "price", snapshots, rules.window_days)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.attributes import RFM_SEGMENTS
-from tillhouse.functions.dates import month_start, periods_of
+from tillhouse.functions.dates import date_value, month_start, periods_of
 from tillhouse.functions.money import ratio, total
 from tillhouse.model import AMOUNT
 from tillhouse.operators.trends import at_previous_period, in_previous_month, rank_by, share_of, top
@@ -15,7 +15,7 @@ from tillhouse.plans.silver import newest_sale_date, sales_between
 
 def recent_channel_revenue(daily: DataFrame, days: int = 60) -> DataFrame:
     """Revenue and pieces per channel over the last ``days`` days. Literal bounds let the scan skip the rest."""
-    end = F.lit(newest_sale_date(daily)).cast("date")
+    end = date_value(newest_sale_date(daily))
     start = F.date_sub(end, days - 1)
     return (
         daily.where(F.col("sale_date").between(start, end))
@@ -26,7 +26,7 @@ def recent_channel_revenue(daily: DataFrame, days: int = 60) -> DataFrame:
 
 def last_month_channel_buyers(sales: DataFrame) -> DataFrame:
     """The channels ranked by last month's buyers. These come from the fact: daily counts cannot be added."""
-    month = F.add_months(month_start(F.lit(newest_sale_date(sales)).cast("date")), -1)
+    month = F.add_months(month_start(date_value(newest_sale_date(sales))), -1)
     return (
         sales_between(sales, month, F.last_day(month))
         .groupBy("sales_channel_id", "sale_month")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.attributes import article_attributes, customer_attributes
-from tillhouse.functions.dates import calendar_parts, last_day_of, month_start, on_days
+from tillhouse.functions.dates import calendar_parts, date_value, last_day_of, month_start, on_days
 from tillhouse.model import ARTICLES, AUDIT_COLUMNS, CUSTOMERS, VERSION_ORDER, Source
 from tillhouse.operators.keyed import latest_per_key
 
@@ -60,16 +60,15 @@ def sales_lines(transactions: DataFrame) -> DataFrame:
     return dated.withColumn("sale_month", month_start("sale_date"))
 
 
-def sales_between(sales: DataFrame, first: Column | date, last: Column | date) -> DataFrame:
+def sales_between(sales: DataFrame, first: Column, last: Column) -> DataFrame:
     """The sales from one day through another. The month's bounds skip partitions, and the day's skip row groups."""
-    first, last = F.lit(first), F.lit(last)
     return sales.where(F.col("sale_date").between(first, last) & F.col("sale_month").between(month_start(first), last))
 
 
 def sales_in_months(sales: DataFrame, months: Collection[date]) -> DataFrame:
     """The sales of the months that start on these dates."""
     chosen = sales.where(on_days("sale_month", months))
-    return chosen.where(F.col("sale_date").between(min(months), last_day_of(max(months)))) if months else chosen
+    return sales_between(chosen, date_value(min(months)), date_value(last_day_of(max(months)))) if months else chosen
 
 
 def sale_months(sales: DataFrame) -> list[date]:
@@ -97,7 +96,7 @@ def month_plan(transactions: DataFrame, requested: Collection[date]) -> DataFram
     """
     held = F.struct("month_start", F.col("count").alias("line_cnt"))
     no_lines = F.lit(0).cast("long").alias("line_cnt")
-    asked = [F.struct(F.lit(month).alias("month_start"), no_lines) for month in requested]
+    asked = [F.struct(date_value(month).alias("month_start"), no_lines) for month in requested]
     months = (
         transactions.groupBy("batch_id", month_start("t_dat").alias("month_start"))
         .count()
@@ -109,7 +108,7 @@ def month_plan(transactions: DataFrame, requested: Collection[date]) -> DataFram
     )
     batch = Window.partitionBy("batch_id")
     is_absent = F.col("line_cnt") == 0
-    is_requested = F.col("month_start").isin(list(requested)) if requested else F.lit(True)
+    is_requested = on_days("month_start", requested) if requested else F.lit(True)
     decision = (
         F.when(is_absent, "absent")
         .when(~is_requested, "skip")

@@ -18,6 +18,11 @@ SALE_MONTH = "date_trunc('month', sale_date)::DATE"
 REVENUE = "sum(price)::DECIMAL(18, 4)"
 _BUYERS = "count(DISTINCT customer_id)"
 _MEAN_PRICE = exact_quotient("sum(price)", "count(price)")
+# The standard thresholds of the RFM segments. The first rule that holds wins.
+_RFM_SEGMENT = """
+    CASE WHEN recency_days <= 30 AND frequency_365d >= 5 AND monetary_365d >= 200 THEN 'Champions'
+         WHEN recency_days <= 60 AND frequency_365d >= 3 THEN 'Loyal'
+         WHEN recency_days BETWEEN 61 AND 180 THEN 'At Risk' ELSE 'Lost' END"""
 
 
 def _daily_channel(sales: str) -> str:
@@ -56,10 +61,7 @@ FROM ({totals_of(sales)}) JOIN ({articles}) USING (article_id) WHERE purchase_cn
 
 def _rfm_monthly(sales: str) -> str:
     return f"""
-SELECT *, CASE WHEN recency_days > 180 THEN 'Lost' WHEN recency_days > 60 THEN 'At Risk'
-    WHEN frequency_365d < 3 THEN 'Lost'
-    WHEN recency_days <= 30 AND frequency_365d >= 5 AND monetary_365d >= 200 THEN 'Champions'
-    ELSE 'Loyal' END AS rfm_segment
+SELECT *, {_RFM_SEGMENT} AS rfm_segment
 FROM (
     SELECT customer_id, snapshot_month, min(snapshot_month - sale_date)::INT AS recency_days,
         count(*) AS frequency_365d, {REVENUE} AS monetary_365d

@@ -56,11 +56,14 @@ FROM (
 )
 """
 
+# Each age band by the lowest age above it.
+_AGE_BAND = """
+    CASE WHEN age IS NULL THEN 'unknown' WHEN age < 18 THEN 'under_18' WHEN age < 25 THEN '18_24'
+         WHEN age < 35 THEN '25_34' WHEN age < 45 THEN '35_44' WHEN age < 55 THEN '45_54' WHEN age < 65 THEN '55_64'
+         ELSE '65_plus' END"""
+
 AUDITED_CUSTOMER_DIMENSION = f"""
-SELECT *,
-    CASE WHEN age >= 65 THEN '65_plus'
-         WHEN age >= 25 THEN concat((age - 5) // 10 * 10 + 5, '_', (age - 5) // 10 * 10 + 14)
-         WHEN age >= 18 THEN '18_24' WHEN age < 18 THEN 'under_18' ELSE 'unknown' END AS age_band,
+SELECT *, {_AGE_BAND} AS age_band,
     active IS NOT DISTINCT FROM 1 AS is_active_customer, fn IS NOT NULL AS is_fn_flag_present
 FROM ({current_rows(CUSTOMERS, "bronze_customers")})
 """

@@ -30,6 +30,10 @@ class Location:
         """The absolute address with its scheme, which means the same on every executor."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def physical(self) -> str:
+        """The address of an existing file or folder behind any mount table, for clients other than Hadoop's."""
+        return self._file_system.resolvePath(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this address."""
         return self._file_system.exists(self._path)
