@@ -43,7 +43,7 @@ def test_layer_by_layer(run, landed):
     run("recount-totals")
     report = run("load-marts", "--after-batches", "second")
     assert dict(report.select("mart_name", "row_count").collect()) == {name: len(rows) for name, rows in MARTS.items()}
-    assert as_text(run("sql", "SELECT * EXCEPT (part_all) FROM silver.fact_customer_article_stats")) == TOTALS
+    assert as_text(run("sql", "SELECT * FROM silver.fact_customer_article_stats")) == TOTALS
 
 
 def test_all_at_once(run, landed):

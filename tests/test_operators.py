@@ -10,8 +10,8 @@ import pytest
 from tests.support import as_text, assert_same_rows, settings
 from tillhouse.functions.dates import last_day_of
 from tillhouse.operators.keyed import changed_rows, keep_latest, latest_per_key, replace_by_key
-from tillhouse.operators.ordered import ROWS_PER_WINDOW, with_previous
-from tillhouse.operators.sizing import MAX_TASK_BYTES, MIN_TASK_BYTES, spread, task_count
+from tillhouse.operators.ordered import with_previous
+from tillhouse.operators.sizing import MIN_TASK_BYTES, spread, task_bytes, task_count
 from tillhouse.operators.trailing import trailing_totals
 from tillhouse.plans.quality import repeated_keys
 from tillhouse.session import small_frame
@@ -47,7 +47,7 @@ def test_upsert_and_difference_match_null_keys(spark):
     assert as_text(repeated_keys(stored.union(fresh), ["k"])) == ["None 2", "emptied 2", "same 2"]
 
 
-@pytest.mark.parametrize("group_size", [ROWS_PER_WINDOW, ROWS_PER_WINDOW + 1], ids=["one window", "ranges"])
+@pytest.mark.parametrize("group_size", [500, 10**9], ids=["one window", "ranges"])
 @pytest.mark.parametrize("share_with_value", [0.02, 1])
 def test_looking_back_finds_the_last_earlier_value(spark, group_size, share_with_value):
     random = Random(0)
@@ -82,6 +82,6 @@ def test_task_counts_follow_the_size_of_the_input(spark):
     def of_bytes(size):
         return spark.range(0, size // 8, numPartitions=1)
 
-    sizes = [8, 3 * MIN_TASK_BYTES, 12 * MIN_TASK_BYTES, 1000 * MAX_TASK_BYTES]
+    sizes = [8, 3 * MIN_TASK_BYTES, 12 * MIN_TASK_BYTES, 1000 * task_bytes(spark)]
     assert [task_count(of_bytes(size)) for size in sizes] == [1, 3, 8, 1000]
     assert [spread(of_bytes(size)).rdd.getNumPartitions() for size in sizes] == [1, 3, 8, 1]

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, data_files, physical_plan, settings
 from tests.test_queries import STATEMENTS
 from tillhouse.model import TableSpec
-from tillhouse.operators import ordered, sizing
 from tillhouse.operators.joins import BROADCAST_LIMIT, lookup
 from tillhouse.plans.marts import daily_channel, monthly_category, rfm_monthly
 from tillhouse.plans.revisions import channel_revision
@@ -21,10 +20,11 @@ from tillhouse.plans.totals import totals_of_pairs
 from tillhouse.queries import customers, lakehouse, marts, quality, raw, semantic, silver, streams
 from tillhouse.session import run_together
 
+TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 NO_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_BROADCASTS = {**NO_ESTIMATES, BROADCAST_LIMIT: "0"}
 TINY_TASKS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    TASK_SIZE: "16k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.shuffle.partitions": "32",
@@ -58,10 +58,9 @@ def test_a_hot_article_is_split_over_tasks_when_the_dimension_is_too_large_to_br
         assert "skew=true" in physical_plan(mart)
 
 
-def test_a_hot_month_is_written_by_several_tasks(spark, warehouse, skewed_sales, monkeypatch):
-    monkeypatch.setattr(sizing, "SMALL_WRITE_BYTES", 0)
+def test_a_hot_month_is_written_by_several_tasks(spark, warehouse, skewed_sales):
     table = warehouse.table(TableSpec("silver.lines", dict(skewed_sales.dtypes), month_of="sale_date"))
-    with settings(spark, {**TINY_TASKS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}):
+    with settings(spark, {**TINY_TASKS, TASK_SIZE: "400k"}):
         table.replace(skewed_sales)
     assert len(data_files(f"{table.location.path}/part_month=2020-01-01")) > 1
     assert table.read().count() == 90_000
@@ -92,10 +91,7 @@ def test_the_filters_of_questions_reach_the_scan(spark, datasets):
         assert pushed in physical_plan(query(spark, datasets["sample"])).partition("PushedFilters")[2]
 
 
-def test_results_are_the_same_when_no_table_or_group_counts_as_small(spark, datasets, monkeypatch):
-    monkeypatch.setattr(sizing, "SMALL_WRITE_BYTES", 0)
-    monkeypatch.setattr(sizing, "MAX_TASK_BYTES", 20_000)
-    monkeypatch.setattr(ordered, "ROWS_PER_WINDOW", 0)
+def test_results_are_the_same_when_no_table_or_group_counts_as_small(spark, datasets):
     queries = [
         raw.load_raw,
         silver.load_silver_restart,
@@ -111,5 +107,5 @@ def test_results_are_the_same_when_no_table_or_group_counts_as_small(spark, data
     def compare(query) -> None:
         assert_matches_sql(query(spark, datasets["odd"]), datasets["odd"], STATEMENTS[query])
 
-    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {**NO_BROADCASTS, **TINY_TASKS, TASK_SIZE: "1k", "spark.sql.shuffle.partitions": "8"}):
         run_together(spark, *(partial(compare, query) for query in queries))

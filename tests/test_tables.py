@@ -185,6 +185,14 @@ def test_a_published_table_answers_sql_and_follows_later_loads(spark, log):
     assert log.read().count() == 3
 
 
+def test_a_published_bucketed_table_shows_only_its_columns_and_follows_its_growth(spark, warehouse):
+    table = warehouse.table(KEYED)
+    for rows in (0, 10, 100_000):
+        table.replace(versions(spark, 1, rows, 1))
+        published = spark.table(publish(table, prefix="grows_"))
+        assert (published.columns, published.count()) == (list(KEYED.columns), rows)
+
+
 def test_a_name_that_stands_for_another_table_is_not_taken_over(spark, log, tmp_path):
     name = publish(log, prefix="taken_")
     with pytest.raises(ValueError, match="another table"):

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import task_bytes
 from tillhouse.sources.scratch import materialize
 
-ROWS_PER_WINDOW = 1_000_000
+_BYTES_PER_ROW = 128
 
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
@@ -25,7 +26,7 @@ def with_previous(
     ``group_size`` is an upper bound on the rows of one key. If a key may be too large for one task, the rows
     are cut into ranges of even size, and each range inherits the last value of the ranges before it.
     """
-    if group_size <= ROWS_PER_WINDOW:
+    if group_size * _BYTES_PER_ROW <= task_bytes(rows.sparkSession):
         return rows.withColumn(name, _last_before(value, keys, order))
 
     # Range bounds come from a sample, so the ranges are stored before they are used twice.

@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-# A task is worth starting for this much compressed input, and should not get much more than that.
+# A task is worth starting for this much compressed input.
 MIN_TASK_BYTES = 128 << 10
-MAX_TASK_BYTES = 64 << 20
 
-# Up to this size no group can overload a task, and opening files one after another takes longer than filling them.
-SMALL_WRITE_BYTES = 16 << 20
+# Rows take a few times their compressed size in a shuffle.
+_SHUFFLE_GROWTH = 4
+# A small write gets a task for every small file's worth of input, up to this many.
+_SMALL_FILE_BYTES = 8 << 10
 _SMALL_WRITE_TASKS = 32
-
 # What Spark reports for a source whose size it does not know.
 _UNKNOWN_SIZE = 2**63 - 1
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How much data the session wants a task to handle."""
+    return _byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+
+
 def input_bytes(rows: DataFrame) -> float:
     """The stored size of everything that ``rows`` is computed from. Infinite if Spark cannot tell."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -28,9 +34,8 @@ def input_bytes(rows: DataFrame) -> float:
 
 def is_broadcast_by_spark(rows: DataFrame) -> bool:
     """Whether Spark's own size check already admits ``rows`` as the broadcast side of a join."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return plan.stats().sizeInBytes() <= threshold
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m")
 
 
 def task_count(*inputs: DataFrame) -> int:
@@ -38,24 +43,31 @@ def task_count(*inputs: DataFrame) -> int:
     spark, size = inputs[0].sparkSession, sum(map(input_bytes, inputs))
     if size == math.inf:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(_cores(inputs[0]), size // MIN_TASK_BYTES), math.ceil(size / MAX_TASK_BYTES))
+    return max(1, min(_cores(spark), size // MIN_TASK_BYTES), math.ceil(size / task_bytes(spark)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out to the cores before costly work on each, unless their files already make enough tasks."""
     tasks = task_count(rows)
-    return rows.repartition(tasks) if 1 < tasks <= _cores(rows) else rows
+    return rows.repartition(tasks) if 1 < tasks <= _cores(rows.sparkSession) else rows
 
 
 def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``rows`` arranged for a write that is partitioned by ``columns``, so that each partition gets few files.
 
-    Rebalancing, unlike repartitioning, splits a partition that is too large for one task.
+    Rebalancing splits a partition that is too large for one task. If all rows together fit a task, it would also
+    leave that task to open every file in turn, so such a write keeps several tasks instead.
     """
-    if input_bytes(rows) <= SMALL_WRITE_BYTES:
-        return rows.repartition(min(_cores(rows), _SMALL_WRITE_TASKS), *columns)
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size * _SHUFFLE_GROWTH <= task_bytes(spark):
+        return rows.repartition(min(_cores(spark), _SMALL_WRITE_TASKS, 1 + size // _SMALL_FILE_BYTES), *columns)
     return rows.hint("rebalance", *columns)
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def _byte_setting(spark: SparkSession, name: str, default: str) -> int:
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", spark.conf.get(name, default).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

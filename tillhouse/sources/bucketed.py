@@ -32,7 +32,7 @@ class BucketedTable(Table):
 
     def bucket_count(self) -> int:
         """The number of buckets of the stored rows, 0 before the first are written."""
-        return max((int(name.removeprefix(f"{SOLE_PARTITION}=")) for name in self.location.names()), default=0)
+        return self._sole_partition()
 
     def append(self, rows: DataFrame) -> None:
         """Not offered, since it could store a key twice."""

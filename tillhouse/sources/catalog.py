@@ -22,22 +22,26 @@ def publish(table: Table, prefix: str = "") -> str:
     The entry is external: the files stay where they are and belong to the warehouse. Publish again after a load,
     so that the catalog learns of new partitions. A name that stands for another folder is refused.
     """
-    spark, name, address = table.spark, f"{prefix}{table.spec.name}", table.location.qualified()
     table.create()
+    spark, name, origin = table.spark, f"{prefix}{table.spec.name}", table.location.qualified()
+    folder, partitions = table.outward_layout()
     columns = ", ".join(
         f"`{column}` {data_type}" + (f" COMMENT {sql_text(GLOSSARY[column])}" if column in GLOSSARY else "")
-        for column, data_type in {**table.spec.columns, **table.partition_columns}.items()
+        for column, data_type in {**table.spec.columns, **partitions}.items()
         if column not in table.spec.upkeep
     )
+    partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet
-        PARTITIONED BY ({", ".join(table.partition_columns)}) LOCATION {sql_text(address)}
-        COMMENT {sql_text(table.spec.description)} TBLPROPERTIES (published_from = {sql_text(address)})"""
+        f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} LOCATION {sql_text(origin)}
+        COMMENT {sql_text(table.spec.description)} TBLPROPERTIES (published_from = {sql_text(origin)})"""
     )
-    if spark.sql(f"SHOW TBLPROPERTIES {name} ('published_from')").first().value != address:
+    if spark.sql(f"SHOW TBLPROPERTIES {name} ('published_from')").first().value != origin:
         raise ValueError(f"{name} already names another table; choose a prefix")
-    spark.catalog.recoverPartitions(name)
+    if partitions:
+        spark.catalog.recoverPartitions(name)
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder.qualified())}")
     return name
 
 

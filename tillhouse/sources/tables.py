@@ -87,6 +87,13 @@ class Table:
         values = {_partition_value(folder.path.rpartition("/")[2]) for folder in self._partitions(units, None)}
         return {date.fromisoformat(value) for value in values if value}
 
+    def outward_layout(self) -> tuple[Location, Columns]:
+        """The folder and partition columns to tell other readers of. A sole partition is none of their concern."""
+        if SOLE_PARTITION not in self.partition_columns:
+            return self.location, self.partition_columns
+        number = self._sole_partition()
+        return self.location / f"{SOLE_PARTITION}={number}" if number else self.location, {}
+
     def read(self, units: Units = None, months: Months = None) -> DataFrame:
         """The stored rows, without partition and upkeep columns. A missing table reads as empty."""
         return self.spec.for_readers(self.spec.conform(self.scan(units, months)))
@@ -140,6 +147,10 @@ class Table:
     def _schema_file(self) -> Location:
         return self.location / "_common_metadata"
 
+    def _sole_partition(self) -> int:
+        """The number in the name of the sole partition, 0 if none was written. Of several, the highest counts."""
+        return max((int(_partition_value(name)) for name in self.location.names()), default=0)
+
     def _files(self, folders: Sequence[Location]) -> DataFrame:
         schema = ddl({**self.spec.columns, **self.partition_columns})
         if not folders:

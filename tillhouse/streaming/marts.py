@@ -14,7 +14,7 @@ from tillhouse.plans.marts import buyer_days, daily_channel_of_buyers
 from tillhouse.plans.silver import sales_lines
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runs import CHUNK, by_chunk, chunk_writer
+from tillhouse.streaming.runs import CHUNK, by_chunk, chunk_writer, streamed
 
 BUYER_DAYS = TableSpec(
     "silver.buyer_days",
@@ -30,7 +30,7 @@ BUYER_DAYS = TableSpec(
     month_of="sale_date",
 )
 CATEGORY_REVENUE = TableSpec(
-    "mart.category_revenue_streamed",
+    "mart.category_revenue",
     {
         "sale_month": "date",
         "is_known_article": "boolean",
@@ -50,7 +50,7 @@ class DailyChannelFeed:
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.mart = warehouse.table(DAILY_CHANNEL)
+        self.mart = warehouse.table(streamed(DAILY_CHANNEL))
         self._buyers = warehouse.table(by_chunk(BUYER_DAYS))
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
@@ -76,7 +76,7 @@ class CategoryRevenueFeed:
     """Keeps monthly revenue per category in ``table``, with a streaming aggregate whose state is just those sums."""
 
     def __init__(self, warehouse: Warehouse, categories: DataFrame) -> None:
-        self.table = warehouse.table(CATEGORY_REVENUE)
+        self.table = warehouse.table(streamed(CATEGORY_REVENUE))
         self._categories = categories
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,14 @@ CHUNK = "chunk_id"
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
+def streamed(spec: TableSpec) -> TableSpec:
+    """A table of its own for a stream, whose figures know only of the streamed rows."""
+    return replace(spec, name=f"{spec.name}_streamed")
+
+
 def by_chunk(spec: TableSpec) -> TableSpec:
-    """The streamed counterpart of a table. Its unit is the chunk, so a redelivered chunk replaces itself."""
-    return TableSpec(f"{spec.name}_streamed", {**spec.columns, CHUNK: "string"}, unit=CHUNK, month_of=spec.month_of)
+    """A ``streamed`` table whose unit is the chunk, so that a redelivered chunk replaces itself."""
+    return replace(streamed(spec), columns={**spec.columns, CHUNK: "string"}, key=(), unit=CHUNK)
 
 
 def chunk_writer(stream: DataFrame, target: Table, apply_chunk: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,16 +12,14 @@ from tillhouse.model import DIM_CUSTOMER, PAIR_TOTALS, SALES_FACT
 from tillhouse.plans.silver import sales_lines
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.bronze import TransactionIngest
-from tillhouse.streaming.runs import CHUNK, by_chunk, chunk_writer
-
-STREAMED_TOTALS = replace(PAIR_TOTALS, name=f"{PAIR_TOTALS.name}_streamed")
+from tillhouse.streaming.runs import CHUNK, by_chunk, chunk_writer, streamed
 
 
 class SalesFeed:
     """Adds each chunk of purchase lines to the fact and folds it into the customer-article totals."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.ledger = Ledger(warehouse, by_chunk(SALES_FACT), STREAMED_TOTALS)
+        self.ledger = Ledger(warehouse, by_chunk(SALES_FACT), streamed(PAIR_TOTALS))
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
         """The job over a stream of bronze transactions."""
