@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, data_files, physical_plan, setting
 from tests.test_queries import STATEMENTS
 from tillhouse.model import TableSpec
 from tillhouse.operators.joins import BROADCAST_LIMIT, lookup
+from tillhouse.operators.sizing import gathered_by
 from tillhouse.plans.marts import daily_channel, monthly_category, rfm_monthly
 from tillhouse.plans.revisions import channel_revision
 from tillhouse.plans.star import StoredStar
@@ -66,6 +67,13 @@ def test_a_hot_month_is_written_by_several_tasks(spark, warehouse, skewed_sales)
     assert table.read().count() == 90_000
 
 
+def test_a_copy_is_shuffled_for_writing_only_if_its_rows_are_out_of_order(spark):
+    rows = spark.range(0, 80_000, numPartitions=8).selectExpr("id DIV 1000 AS in_order", "id % 80 AS scattered")
+    with settings(spark, TINY_TASKS):
+        assert "Exchange" not in physical_plan(gathered_by(rows, ["in_order"], is_copy=True))
+        assert "REBALANCE" in physical_plan(gathered_by(rows, ["scattered"], is_copy=True))
+
+
 def test_rfm_sums_before_its_first_shuffle_and_fans_out_after_its_last(skewed_sales):
     steps = re.findall(r"Generate|Exchange|partial_count|Join", physical_plan(rfm_monthly(skewed_sales)))
     assert steps == ["Generate", "Exchange", "Exchange", "partial_count"]

@@ -109,8 +109,11 @@ def load_deliveries(warehouse: Warehouse, raw: RawArea, deliveries: Sequence[Del
 
 def import_bronze(warehouse: Warehouse, store: BronzeStore, sources: Sequence[Source] = SOURCES) -> None:
     """Start a warehouse from bronze history that is kept elsewhere."""
-    copies = [partial(warehouse.table(source.bronze).replace, store.bronze(source)) for source in sources]
-    run_together(warehouse.spark, *copies)
+
+    def copy(source: Source) -> None:
+        warehouse.table(source.bronze).replace(store.bronze(source), is_copy=True)
+
+    run_together(warehouse.spark, *(partial(copy, source) for source in sources))
 
 
 def _inspect(raw: RawArea, deliveries: Sequence[Delivery]) -> tuple[Counter, Counter]:

@@ -42,23 +42,21 @@ class Ledger:
         columns = {name: fact.columns[name] for name in (*PAIR, fact.unit)}
         self.pending = warehouse.table(TableSpec(f"{totals.name}_pending", columns, unit=fact.unit))
 
-    def backfill(self, sales: DataFrame, *, gather: bool = True) -> None:
+    def backfill(self, sales: DataFrame) -> None:
         """Make ``sales`` the whole content of both tables."""
         run_together(
             self.fact.spark,
-            partial(self.fact.replace, sales, gather=gather),
+            partial(self.fact.replace, sales, is_copy=True),
             partial(self.totals.replace, pair_totals(sales)),
         )
 
-    def load(self, sales: DataFrame, units: Sequence[str], months: Months = None, *, gather: bool = True) -> Routing:
+    def load(self, sales: DataFrame, units: Sequence[str], months: Months = None) -> Routing:
         """Write the fact, then bring the totals up to date."""
-        routing = self.write_fact(sales, units, months, gather=gather)
+        routing = self.write_fact(sales, units, months)
         self.update_totals(routing)
         return routing
 
-    def write_fact(
-        self, sales: DataFrame, units: Sequence[str], months: Months = None, *, gather: bool = True
-    ) -> Routing:
+    def write_fact(self, sales: DataFrame, units: Sequence[str], months: Months = None) -> Routing:
         """Replace these units' stored lines, in all or the chosen months, by their lines in ``sales``."""
         lines = sales.where(F.col(self._unit).isin(list(units)))
         if months is not None:
@@ -70,7 +68,7 @@ class Ledger:
             old, new = self.fact.read(replayed), lines.where(F.col(self._unit).isin(replayed))
             touched = self.pending.spec.conform(old).unionByName(self.pending.spec.conform(new))
             self.pending.append(touched.dropna().distinct())
-        self.fact.replace(lines, units, months, gather=gather)
+        self.fact.replace(lines, units, months, is_copy=True)
         return Routing([unit for unit in units if unit not in stored], replayed)
 
     def update_totals(self, routing: Routing) -> None:

@@ -113,7 +113,7 @@ def apply_batches(
     transactions = store.bronze(TRANSACTIONS, batch_ids)
     routing, *_ = run_together(
         warehouse.spark,
-        partial(load_sales, sales_lines(transactions), batch_ids, months, gather=not store.is_partitioned),
+        partial(load_sales, sales_lines(transactions), batch_ids, months),
         partial(upsert_articles, warehouse, store.bronze(ARTICLES, batch_ids)),
         partial(upsert_customers, warehouse, store.bronze(CUSTOMERS, batch_ids)),
         partial(extend_calendar, warehouse, transactions),
@@ -128,7 +128,7 @@ def backfill(warehouse: Warehouse, store: BronzeStore | None = None) -> None:
     star = DerivedStar(store)
     run_together(
         warehouse.spark,
-        lambda: Ledger(warehouse).backfill(star.sales, gather=not store.is_partitioned),
+        lambda: Ledger(warehouse).backfill(star.sales),
         lambda: warehouse.table(DIM_ARTICLE).replace(article_dimension(store.bronze(ARTICLES))),
         lambda: warehouse.table(DIM_CUSTOMER).replace(customer_dimension(store.bronze(CUSTOMERS))),
         lambda: warehouse.table(DIM_DATE).replace(star.calendar),

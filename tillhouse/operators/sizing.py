@@ -6,7 +6,8 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 # A task is worth starting for this much compressed input.
 MIN_TASK_BYTES = 128 << 10
@@ -52,18 +53,31 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if 1 < tasks <= _cores(rows.sparkSession) else rows
 
 
-def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def gathered_by(rows: DataFrame, columns: Sequence[str], is_copy: bool = False) -> DataFrame:
     """``rows`` arranged for a write that is partitioned by ``columns``, so that each partition gets few files.
 
     Rebalancing splits a partition that is too large for one task. If all rows together fit a task, it would also
-    leave that task to open every file in turn, so such a write keeps several tasks instead.
+    leave that task to open every file in turn, so such a write keeps several tasks instead. Rows that are a mere
+    copy of stored ones are cheap to look at first, and are not shuffled if they lie in good order already.
     """
     spark, size = rows.sparkSession, input_bytes(rows)
+    several_tasks = min(_cores(spark), _SMALL_WRITE_TASKS)
     if size * _SHUFFLE_GROWTH <= task_bytes(spark):
-        return rows.repartition(min(_cores(spark), _SMALL_WRITE_TASKS, 1 + size // _SMALL_FILE_BYTES), *columns)
+        return rows.repartition(min(several_tasks, 1 + size // _SMALL_FILE_BYTES), *columns)
+    if is_copy:
+        files, tasks, partitions = _unshuffled_write(rows, columns)
+        # Perfectly sorted rows would make one file per task and one more per partition.
+        if files <= 2 * (tasks + partitions) and 2 * tasks >= several_tasks:
+            return rows
     return rows.hint("rebalance", *columns)
 
 
+def _unshuffled_write(rows: DataFrame, columns: Sequence[str]) -> Row:
+    """How many files, tasks and partitions writing the rows as they lie would involve."""
+    files = rows.select(F.spark_partition_id().alias("_task"), *columns).distinct()
+    return files.agg(F.count("*"), F.count_distinct("_task"), F.count_distinct(F.struct(*columns))).first()
+
+
 def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 

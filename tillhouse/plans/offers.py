@@ -79,9 +79,11 @@ def csv_records(offers: DataFrame) -> DataFrame:
 
     The first line is the header, whatever it says. Blank lines are skipped.
     """
+    # Splitting at one character needs no pattern matching. A CRLF leaves a blank line, which does no harm.
+    all_lines = F.split(F.replace("content", F.lit("\r"), F.lit("\n")), "\n")
     lines = (
         required_files(offers)
-        .select("upload_id", "file_name", F.posexplode(F.split("content", r"\r\n|\r|\n")).alias("line_no", "line"))
+        .select("upload_id", "file_name", F.posexplode(all_lines).alias("line_no", "line"))
         .where((F.col("line_no") > 0) & (F.trim("line") != ""))
     )
     records = {source.name: _if_of(source, F.from_csv("line", ddl(source.text_columns), DIALECT)) for source in SOURCES}

@@ -66,7 +66,7 @@ def silver_fact_month_refresh(spark: SparkSession, data_dir: str, months: str =
     incoming, _ = run_together(
         spark,
         partial(bronze_type_transactions, spark, data_dir),
-        partial(fact.replace, star_of(spark, data_dir).sales),
+        partial(fact.replace, star_of(spark, data_dir).sales, is_copy=True),
     )
     load_fact(warehouse, incoming, parse_months(months))
     return fact.read()
@@ -143,5 +143,5 @@ def load_silver_skip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_storage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, data files and bytes of the stored sales fact per month, and in total under a null month."""
     fact = Warehouse.temporary(spark).table(SALES_FACT)
-    fact.replace(star_of(spark, data_dir).sales)
+    fact.replace(star_of(spark, data_dir).sales, is_copy=True)
     return fact.storage_by_month().withColumnRenamed("month", "sale_month")

@@ -38,7 +38,7 @@ class BucketedTable(Table):
         """Not offered, since it could store a key twice."""
         raise TypeError(f"{self.spec.name} holds one row per key: merge rows into it")
 
-    def replace(self, rows: DataFrame, units: Units = None, months: Months = None, *, gather: bool = True) -> None:
+    def replace(self, rows: DataFrame, units: Units = None, months: Months = None, *, is_copy: bool = False) -> None:
         """Make ``rows`` the whole content."""
         buckets = self._buckets_for(rows)
         self._write(rows.repartition(buckets, *self.spec.key), buckets)

@@ -62,8 +62,6 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    is_partitioned = False
-
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"

@@ -115,13 +115,13 @@ class Table:
         """Add rows, coerced to the declared types."""
         self._writer(rows).mode("append").parquet(self.location.path)
 
-    def replace(self, rows: DataFrame, units: Units = None, months: Months = None, *, gather: bool = True) -> None:
+    def replace(self, rows: DataFrame, units: Units = None, months: Months = None, *, is_copy: bool = False) -> None:
         """Make ``rows``, which must lie within the chosen units and months, all that these hold.
 
-        Other partitions' files are not touched. Turn ``gather`` off to spare the shuffle if the rows come straight
-        from a table that is partitioned like this one.
+        Other partitions' files are not touched. Say ``is_copy`` if the rows are stored ones, merely filtered or
+        converted: they may then be written without a shuffle.
         """
-        writer = self._writer(rows, gather).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, is_copy).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         with self._replacing(units, months):
             writer.parquet(self.location.path)
 
@@ -158,12 +158,12 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _writer(self, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, is_copy: bool = False) -> DataFrameWriter:
         self.create()
         rows = self.spec.conform(rows)
         if self.spec.month_of:
             rows = rows.withColumn(MONTH_PARTITION, month_start(self.spec.month_of))
-            rows = gathered_by(rows, list(self.partition_columns)) if gather else rows
+            rows = gathered_by(rows, list(self.partition_columns), is_copy)
         elif not self.spec.unit:
             rows = rows.withColumn(SOLE_PARTITION, F.lit(1))
         return rows.write.partitionBy(*self.partition_columns)

@@ -20,8 +20,6 @@ class Warehouse:
     spark: SparkSession
     root: str
 
-    is_partitioned = True
-
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared scratch space."""
