@@ -13,7 +13,7 @@ from tillhouse.operators.keyed import changed_rows, keep_latest, latest_per_key,
 from tillhouse.operators.ordered import with_previous
 from tillhouse.operators.sizing import MIN_TASK_BYTES, spread, task_bytes, task_count
 from tillhouse.operators.trailing import trailing_totals
-from tillhouse.plans.quality import repeated_keys
+from tillhouse.plans.duplicates import repeated_keys
 from tillhouse.session import small_frame
 
 KEYS = ["hot"] * 6 + [None, "a", "b", "c"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from itertools import permutations
+from random import Random
 
 import pytest
 
@@ -23,6 +24,7 @@ from tillhouse.jobs.silver import (
 from tillhouse.model import CUSTOMERS, SILVER_TABLES
 from tillhouse.plans.silver import month_plan
 from tillhouse.plans.star import StoredStar
+from tillhouse.plans.totals import pair_totals
 from tillhouse.sources.bucketed import BucketedTable
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.tables import Table
@@ -137,6 +139,32 @@ def test_a_correction_stopped_at_any_write_still_loses_its_withdrawn_pairs(shop,
     assert Ledger(shop).pending.read().isEmpty()
 
 
+def test_the_totals_follow_the_fact_through_any_run_of_corrections_parts_and_skips(spark, warehouse):
+    random, ledger, stored, behind = Random(0), Ledger(warehouse), [], set()
+
+    def random_line(batch_id: str) -> dict:
+        choices = [(JANUARY, FEBRUARY, None), ("a", "b", None), (1, 2, 3), (1, 2, None)]
+        return line(*map(random.choice, choices), **stamp(batch_id))
+
+    for _ in range(12):
+        batches, months = random.sample("xyz", random.randint(1, 2)), random.choice([None, None, [JANUARY]])
+        lines = [random_line(batch_id) for batch_id in batches for _ in range(random.randrange(6))]
+        replaced = months or [JANUARY, FEBRUARY]
+        stored = [old for old in stored if old["batch_id"] not in batches or old["t_dat"] not in replaced]
+        stored += [new for new in lines if new["t_dat"] in replaced]
+        if random.random() < 0.3:
+            ledger.write_fact(sales(spark, lines), batches, months)
+            behind.update(batches)
+        else:
+            ledger.load(sales(spark, lines), batches, months)
+            behind.difference_update(batches)
+        if not behind:
+            assert as_text(ledger.totals.read()) == as_text(pair_totals(sales(spark, stored)).drop("priced_cnt"))
+    ledger.load(sales(spark, stored), sorted(behind))
+    assert as_text(ledger.totals.read()) == as_text(pair_totals(sales(spark, stored)).drop("priced_cnt"))
+    assert as_text(ledger.fact.read()) == as_text(sales(spark, stored).drop("sale_month"))
+
+
 def test_merged_averages_skip_lines_without_a_price(spark, warehouse):
     prices = {"b1": [10, None, None], "b2": [None, 3, None]}
     lines = [line(JANUARY, "c", n, price, **stamp(batch)) for batch in prices for n, price in enumerate(prices[batch])]

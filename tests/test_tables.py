@@ -16,7 +16,7 @@ from tillhouse.operators import sizing
 from tillhouse.operators.keyed import keep_latest
 from tillhouse.sources.catalog import catalog_entries, publish
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, file_figures
 from tillhouse.sources.warehouse import Warehouse
 
 LOG = TableSpec(
@@ -57,12 +57,15 @@ def test_a_missing_or_new_table_is_empty_with_the_declared_schema(warehouse, spe
     assert table.read().dtypes == table.read_as_stored().dtypes == list(spec.columns.items())
 
 
-def test_a_folder_that_holds_something_else_is_never_written(spark, warehouse):
-    folder = Path(warehouse.table(PLAIN).location.path)
+@pytest.mark.parametrize("spec", [PLAIN, KEYED], ids=lambda spec: spec.name)
+def test_a_folder_that_holds_something_else_is_never_written(spark, warehouse, spec):
+    table, rows = warehouse.table(spec), versions(spark, 1, 1, 1)
+    folder = Path(table.location.path) / "part_all=1"
     folder.mkdir(parents=True)
     (folder / "thesis.txt").write_text("the only copy")
-    with pytest.raises(FileExistsError):
-        warehouse.table(PLAIN).replace(versions(spark, 1, 1, 1))
+    for write in (partial(table.replace, rows), partial(table.append, rows), table.clear):
+        with pytest.raises(FileExistsError):
+            write()
     assert list(data_files(folder)) == ["thesis.txt"]
 
 
@@ -141,7 +144,8 @@ def test_an_emptied_table_has_no_files_and_can_be_merged_into_again(spark, wareh
     table.replace(versions(spark, 1, 0, 2))
     assert table.read_as_stored().isEmpty()
     files = data_files(table.location.path)
-    table.merge(versions(spark, 2, 3, 3), newest_wins)
+    table.merge(versions(spark, 2, 2, 3), newest_wins)
+    table.append(versions(spark, 3, 3, 3))
     assert not files and as_text(table.read()) == ["2 3", "3 3"]
 
 
@@ -170,6 +174,15 @@ def test_storage_figures_are_those_of_the_files(spark, warehouse):
     assert set(table.storage_by_month().collect()) == expected
 
 
+def test_a_file_that_several_tasks_read_is_counted_once(spark, warehouse):
+    table = warehouse.table(PLAIN)
+    with settings(spark, {"parquet.block.size": "8192", "spark.sql.files.maxPartitionBytes": "8192"}):
+        table.replace(versions(spark, 1, 20_000, 1).coalesce(1))
+        assert table.read().groupBy(F.spark_partition_id()).count().count() > 1
+        (size,) = (file.stat().st_size for file in Path(table.location.path).rglob("*.parquet"))
+        assert table.scan_files().agg(F.count("*"), *file_figures()).first() == (20_000, 1, size)
+
+
 def test_a_published_table_answers_sql_and_follows_later_loads(spark, log):
     name = publish(log, prefix="follows_")
     assert spark.sql(f"SELECT sum(n) FROM {name} WHERE batch_id = '1'").first()[0] == 6

@@ -24,9 +24,10 @@ from tillhouse.model import (
     TableSpec,
 )
 from tillhouse.operators.keyed import stack
-from tillhouse.plans import customers, estimates, quality, reports, segment_moves
+from tillhouse.plans import customers, duplicates, estimates, quality, reports, segment_moves
 from tillhouse.plans.marts import rfm_snapshots
-from tillhouse.plans.semantic import declared_models, publication_report
+from tillhouse.plans.publication import publication_report
+from tillhouse.plans.semantic import declared_models
 from tillhouse.plans.star import StoredStar
 from tillhouse.sources.warehouse import Warehouse
 
@@ -43,7 +44,7 @@ def marts_published(warehouse: Warehouse, models: DataFrame | None = None) -> Da
 def broken_keys(warehouse: Warehouse) -> DataFrame:
     """The values, as JSON, of any table's declared key that more than one of its rows holds."""
     return stack(
-        quality.repeated_keys(warehouse.table(spec).read(), spec.key).select(
+        duplicates.repeated_keys(warehouse.table(spec).read(), spec.key).select(
             F.lit(spec.name).alias("table_name"), F.to_json(F.struct(*spec.key)).alias("key"), "row_cnt"
         )
         for spec in ALL_TABLES
@@ -102,9 +103,9 @@ REPORTS: dict[str, Report] = {
 CHECKS: dict[str, Report] = {
     "batches-complete": quality.batch_completeness,
     "nulls": quality.bronze_null_counts,
-    "dimension-keys": quality.repeated_dimension_keys,
-    "sales-grain": _on_star(quality.repeated_sales, "sales"),
-    "double-loaded": _on_star(quality.double_loaded, "sales"),
+    "dimension-keys": duplicates.repeated_dimension_keys,
+    "sales-grain": _on_star(duplicates.repeated_sales, "sales"),
+    "double-loaded": _on_star(duplicates.double_loaded, "sales"),
     "references": lambda warehouse: quality.broken_references(StoredStar(warehouse)),
     "lagging-totals": lambda warehouse: Ledger(warehouse).lagging_pairs(),
     "table-keys": broken_keys,

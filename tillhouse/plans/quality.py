@@ -1,4 +1,4 @@
-"""Data-quality checks. Each returns counts or offending keys and changes nothing."""
+"""Checks for what is missing: sources, values, dimension rows and revenue. They report, and change nothing."""
 
 from __future__ import annotations
 
@@ -8,16 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import total, total_or_zero
-from tillhouse.model import SOURCES, Source
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.money import total_or_zero
+from tillhouse.model import SOURCES
 from tillhouse.operators.keyed import stack
 from tillhouse.plans.marts import line_totals
 from tillhouse.plans.star import BronzeStore, Star
-from tillhouse.session import small_frame
-from tillhouse.sources.scratch import materialize
 
-SALES_GRAIN = ("sale_date", "customer_id", "article_id", "sales_channel_id")
 BRONZE_KEY_COLUMNS = ("t_dat", "customer_id", "article_id", "sales_channel_id")
 ROW_COUNT_COLUMNS = {"articles": "article_rows", "customers": "customer_rows", "transactions": "transaction_rows"}
 
@@ -37,56 +33,6 @@ def batch_completeness(store: BronzeStore, batch_ids: Collection[str] | None = N
     )
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The values of ``keys`` that more than one row holds, with their ``row_cnt``. Nulls equal nulls."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_cnt")).where(F.col("row_cnt") > 1)
-
-
-def _suspects(rows: DataFrame, keys: Sequence[str], is_suspect: Column) -> DataFrame:
-    """The rows of the groups that the aggregate ``is_suspect`` holds for, and rarely a few more.
-
-    Most groups are innocent, so they are told apart by a hash, and eight bytes are shuffled instead of the keys.
-    A collision merges two groups; the condition must then still hold if it did for either.
-    """
-    hashed = rows.withColumn("_group", F.xxhash64(*keys))
-    suspects = hashed.groupBy("_group").agg(is_suspect.alias("is_suspect")).where("is_suspect").select("_group")
-    return lookup(hashed, materialize(suspects), "_group", "left_semi").drop("_group")
-
-
-def repeated_sales(sales: DataFrame) -> DataFrame:
-    """The grain values held by several lines, and over how many batches and prices these spread."""
-    grain = list(SALES_GRAIN)
-    return (
-        _suspects(sales, grain, F.count("*") > 1)
-        .groupingSets([[*grain, "batch_id"], [*grain, "price"]], *grain, "batch_id", "price")
-        .count()
-        .groupBy(*grain)
-        .agg(
-            F.sum(F.when(F.col("batch_id").isNotNull(), F.col("count"))).alias("row_cnt"),
-            F.count("batch_id").alias("batch_cnt"),
-            F.count("price").alias("price_cnt"),
-        )
-        .where(F.col("row_cnt") > 1)
-    )
-
-
-def repeated_dimension_keys(store: BronzeStore) -> DataFrame:
-    """The articles and customers that one batch delivered more than once, and whether the copies disagree."""
-    return stack(_repeated_versions(store.bronze(source), source) for source in SOURCES if source.key)
-
-
-def _repeated_versions(history: DataFrame, source: Source) -> DataFrame:
-    return (
-        history.where(F.col(source.key).isNotNull())
-        .groupBy("batch_id", *source.columns)
-        .count()
-        .groupBy(F.lit(source.name).alias("source"), "batch_id", F.col(source.key).cast("string").alias("key_value"))
-        .agg(F.sum("count").alias("row_cnt"), F.count("*").alias("variant_cnt"))
-        .where(F.col("row_cnt") > 1)
-        .withColumn("is_conflict", F.col("variant_cnt") > 1)
-    )
-
-
 def null_counts(
     rows: DataFrame, columns: Collection[str], required: Collection[str], per: Sequence[str] = ()
 ) -> DataFrame:
@@ -148,38 +94,6 @@ def broken_references(star: Star) -> DataFrame:
     return stack(orphan_counts(star.sales, key, dimension) for key, dimension in dimensions.items())
 
 
-def double_loaded(sales: DataFrame) -> DataFrame:
-    """The batches that hold the same purchase lines, two at a time, and how much revenue that doubles.
-
-    Lines are never paired. Each gets a signature, its number of copies in each batch that holds it; lines are
-    summed per signature, and only these few sums are spread over the batch pairs that the report lists.
-    """
-    line = [*SALES_GRAIN, "price"]
-    numbered = [(number, *batch) for number, batch in enumerate(sorted(sales.groupBy("batch_id").count().collect()))]
-    batches = small_frame(sales.sparkSession, numbered, "batch_no int, batch_id string, size bigint")
-    signatures = (
-        _suspects(lookup(sales, batches, "batch_id"), line, F.min("batch_no") < F.max("batch_no"))
-        .groupBy(*line, "batch_id", "size")
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*line)
-        .agg(F.sort_array(F.collect_list(F.struct("batch_id", "size", "copies"))).alias("signature"))
-        .groupBy("signature")
-        .agg(F.count("*").alias("line_cnt"), total("price").alias("revenue"))
-    )
-    times = F.least("a.copies", "b.copies")
-    shared_lines = F.sum(times * F.col("line_cnt"))
-    return (
-        signatures.select("*", F.posexplode("signature").alias("place", "a"))
-        .withColumn("b", F.explode(F.slice("signature", F.col("place") + 2, F.size("signature"))))
-        .groupBy(F.col("a.batch_id").alias("batch_a"), F.col("b.batch_id").alias("batch_b"))
-        .agg(
-            shared_lines.alias("shared_lines"),
-            total_or_zero(times * F.col("revenue")).alias("shared_revenue"),
-            (shared_lines / F.min(F.least("a.size", "b.size"))).alias("overlap_share"),
-        )
-    )
-
-
 def revenue_reconciliation(star: Star, channel: DataFrame, category: DataFrame, segment: DataFrame) -> DataFrame:
     """Monthly revenue of the fact against three marts, with the gaps that unmatched keys explain."""
     by_article = _match(line_totals(star.sales, "sale_month", "article_id"), "article_id", star.categories)

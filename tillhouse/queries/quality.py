@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.marts import rebuild_marts
 from tillhouse.jobs.reports import marts_published
-from tillhouse.plans import quality
+from tillhouse.plans import duplicates, quality
 from tillhouse.plans.marts import CATEGORY_MART, CHANNEL_MART, SEGMENT_MART
 from tillhouse.queries.inputs import star_of
 from tillhouse.sources.dataset import Dataset
@@ -20,12 +20,12 @@ def check_batch_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sales_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of day, customer, article and channel that more than one purchase line holds."""
-    return quality.repeated_sales(star_of(spark, data_dir).sales)
+    return duplicates.repeated_sales(star_of(spark, data_dir).sales)
 
 
 def check_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles and customers that one batch delivered more than once, as harmless copies or in conflict."""
-    return quality.repeated_dimension_keys(Dataset(spark, data_dir))
+    return duplicates.repeated_dimension_keys(Dataset(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_double_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that hold the same purchase lines, and the revenue that is thus counted twice."""
-    return quality.double_loaded(star_of(spark, data_dir).sales)
+    return duplicates.double_loaded(star_of(spark, data_dir).sales)
 
 
 def check_marts_published(spark: SparkSession, data_dir: str) -> DataFrame:

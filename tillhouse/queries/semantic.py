@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.answers import answers
 from tillhouse.plans.marts import CATEGORY_MART, CHANNEL_MART, REPEAT_MART, RFM_MART, SEGMENT_MART, Mart
 from tillhouse.plans.questions import CONTROL_QUESTIONS, answer_questions
-from tillhouse.plans.semantic import answers, column_catalog, with_verdicts
+from tillhouse.plans.semantic import column_catalog, with_verdicts
 from tillhouse.queries.inputs import published_marts, star_of
 from tillhouse.sources.dataset import Dataset
 

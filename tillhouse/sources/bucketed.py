@@ -35,11 +35,11 @@ class BucketedTable(Table):
         return self._sole_partition()
 
     def append(self, rows: DataFrame) -> None:
-        """Not offered, since it could store a key twice."""
-        raise TypeError(f"{self.spec.name} holds one row per key: merge rows into it")
+        """Add rows whose keys are new."""
+        self.merge(self.spec.conform(rows), lambda stored, new: stored.unionByName(new))
 
     def replace(self, rows: DataFrame, units: Units = None, months: Months = None, *, is_copy: bool = False) -> None:
-        """Make ``rows`` the whole content."""
+        """Make ``rows`` the whole content. The table has neither units nor months to narrow that to."""
         buckets = self._buckets_for(rows)
         self._write(rows.repartition(buckets, *self.spec.key), buckets)
 

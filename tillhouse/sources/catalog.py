@@ -31,9 +31,10 @@ def publish(table: Table, prefix: str = "") -> str:
         if column not in table.spec.upkeep
     )
     partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+    location = f"LOCATION {sql_text(folder.qualified())}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} LOCATION {sql_text(origin)}
+        f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} {location}
         COMMENT {sql_text(table.spec.description)} TBLPROPERTIES (published_from = {sql_text(origin)})"""
     )
     if spark.sql(f"SHOW TBLPROPERTIES {name} ('published_from')").first().value != origin:
@@ -41,7 +42,7 @@ def publish(table: Table, prefix: str = "") -> str:
     if partitions:
         spark.catalog.recoverPartitions(name)
     else:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder.qualified())}")
+        spark.sql(f"ALTER TABLE {name} SET {location}")
     return name
 
 

@@ -127,6 +127,7 @@ class Table:
 
     def clear(self, units: Units = None, months: Months = None) -> None:
         """Leave the chosen units and months without rows."""
+        self.create()
         self._empty(self._partitions(units, months))
 
     def scan_files(self) -> DataFrame:
