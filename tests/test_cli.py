@@ -93,6 +93,12 @@ def test_a_refusal_is_logged_and_fails_the_command(spark, warehouse, caplog):
     assert "refused batch 'nothing'" in caplog.text
 
 
+def test_an_audit_fails_only_on_a_violation(spark, shop):
+    audit = ["audit", "--root", shop.root, "--checks", "batches-complete", "sales-grain"]
+    assert main(audit, spark) == 0
+    assert main([*audit, "marts-published"], spark) == 1
+
+
 def test_scoring_shows_an_outcome_for_every_question(spark, tmp_path, capsys):
     questions, responses = tmp_path / "questions.json", tmp_path / "responses.json"
     questions.write_text(json.dumps([{"id": name, "target_mart": "mart.a"} for name in ("q1", "q2")], indent=2))

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tests.shop import FIRST, MARTS, SECOND, SECOND_WITHOUT_FEBRUARY, deliver, to_bronze
 from tests.support import as_text, data_files, line, run_sql, sales
 from tillhouse.jobs.bronze import dated_deliveries
+from tillhouse.jobs.checks import CHECKS
 from tillhouse.jobs.lakehouse import load_all_layers
 from tillhouse.jobs.marts import rebuild_mart, rebuild_marts, revise_marts
-from tillhouse.jobs.reports import CHECKS, REPORTS
+from tillhouse.jobs.reports import REPORTS, ask_mart
 from tillhouse.jobs.silver import load_batch
 from tillhouse.model import ALL_TABLES, DAILY_CHANNEL, MART_TABLES, REPEAT_CATEGORY, SALES_FACT, TableSpec
 from tillhouse.plans.marts import CHANNEL_MART, REPEAT_MART, STANDARD_MARTS, Mart, daily_channel, sql_query
+from tillhouse.plans.questions import Question
 from tillhouse.plans.star import StoredStar
 from tillhouse.queries import lakehouse, marts, marts_sql, silver, silver_sql
 from tillhouse.session import run_together
@@ -85,25 +87,35 @@ def test_revenue_may_outgrow_the_type_of_a_price(spark):
     assert (day.revenue, day.avg_item_price) == (Decimal("299999999.9997"), Decimal("99999999.9999"))
 
 
+def test_a_question_reads_only_its_months(shop):
+    rebuild_mart(shop, CHANNEL_MART)
+    for question, days in [
+        (Question("one day", ["revenue"], "2020-01-31"), ["2020-01-31"]),
+        (Question("so far", ["revenue"], through="2019-12-31"), ["2019-02-01"]),
+    ]:
+        answer = ask_mart(shop, DAILY_CHANNEL, [question])
+        assert as_text(answer, "sale_date") == days and len(answer.inputFiles()) == 1
+
+
 def test_checks_notice_marts_that_are_missing_or_stale(shop):
     rebuild_marts(shop, STANDARD_MARTS[:3])
     load_batch(shop, "b2")
-    missing = CHECKS["marts-published"](shop).where("NOT is_published")
+    missing = CHECKS["marts-published"].findings(shop).where("NOT is_published")
     assert as_text(missing, "table_reference") == ["mart.customer_rfm_monthly", "mart.repeat_purchase_category"]
-    balance = as_text(CHECKS["mart-revenue"](shop), "sale_month", "is_balanced")
+    balance = as_text(CHECKS["mart-revenue"].findings(shop), "sale_month", "is_balanced")
     assert balance == ["2019-02-01 True", "2020-01-01 False", "2020-02-01 False"]
 
 
 def test_a_key_that_is_stored_twice_is_reported(shop):
     table = rebuild_mart(shop, REPEAT_MART)
     table.append(table.read().where("category = 'Upper'"))
-    assert CHECKS["table-keys"](shop).collect() == [(REPEAT_CATEGORY.name, '{"category":"Upper"}', 2)]
+    assert CHECKS["table-keys"].findings(shop).collect() == [(REPEAT_CATEGORY.name, '{"category":"Upper"}', 2)]
 
 
 def test_every_named_report_and_check_runs_on_a_stored_warehouse(spark, shop):
     load_batch(shop, "b2")
     rebuild_marts(shop)
-    named = {**REPORTS, **CHECKS}
+    named = {**REPORTS, **{name: check.findings for name, check in CHECKS.items()}}
     results = run_together(spark, *(lambda report=report: as_text(report(shop)) for report in named.values()))
     found = dict(zip(named, results, strict=True))
     assert {name for name, rows in found.items() if not rows} == {

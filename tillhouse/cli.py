@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import Refused
 from tillhouse.functions.dates import parse_day, parse_months, utc_now
-from tillhouse.jobs import bronze, lakehouse, marts, silver
+from tillhouse.jobs import bronze, checks, lakehouse, marts, silver
 from tillhouse.jobs.evaluation import evaluate
 from tillhouse.jobs.ledger import Ledger
 from tillhouse.jobs.raw import feed_root, land_folder
-from tillhouse.jobs.reports import CHECKS, REPORTS, marts_published
+from tillhouse.jobs.reports import REPORTS, ask_mart
 from tillhouse.model import MART_TABLES, TRANSACTIONS
-from tillhouse.plans.questions import CONTROL_QUESTIONS, Question, answer_questions
+from tillhouse.plans.questions import CONTROL_QUESTIONS, Question
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import RawArea
 from tillhouse.sources.model_files import read_models
@@ -100,13 +100,18 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a data-quality check."""
-    return CHECKS[args.name](Warehouse(spark, args.root))
+    """Show the findings of one data-quality check."""
+    return checks.CHECKS[args.name].findings(Warehouse(spark, args.root))
+
+
+def audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the violations of all or some checks, and fail if there is any."""
+    return checks.audit(Warehouse(spark, args.root), args.checks)
 
 
 def check_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """Hold the stored marts against semantic models in YAML files."""
-    return marts_published(Warehouse(spark, args.root), read_models(spark, args.models))
+    return checks.marts_published(Warehouse(spark, args.root), read_models(spark, args.models))
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -119,7 +124,7 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     spec = _MARTS[args.mart]
     own = [Question("asked", args.measures, args.day, args.through, args.customer_id)]
     questions = own if args.measures else CONTROL_QUESTIONS[spec.name]
-    return answer_questions(Warehouse(spark, args.root).table(spec).read(), spec, questions)
+    return ask_mart(Warehouse(spark, args.root), spec, questions)
 
 
 def tables(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -145,6 +150,10 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return args.name(spark, args.dataset)
 
 
+# The commands that report rather than raise, each with the condition under which a result row means failure.
+_FAILURES = {audit: "violations > 0", load_all: "status <> 'loaded'"}
+
+
 def _dataset_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     try:
         return pkgutil.resolve_name(f"tillhouse.queries.{name}")
@@ -152,6 +161,10 @@ def _dataset_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise argparse.ArgumentTypeError(f"there is no query {name}") from problem
 
 
+def _day_text(text: str) -> str:
+    return parse_day(text).isoformat()
+
+
 def _raw_area(spark: SparkSession, args: Namespace) -> RawArea:
     return RawArea(spark, args.raw_root or feed_root(args.root, args.feed_id), args.multiline)
 
@@ -209,15 +222,18 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(stream, warehouse, feed, raw)
     option("--files-per-chunk", type=int, help="commit after this many files (default: all that are waiting)")
 
-    add(check, warehouse)("name", choices=CHECKS)
+    option = add(audit, warehouse)
+    option("--checks", nargs="+", choices=checks.CHECKS, default=list(checks.CHECKS), help="which ones (default: all)")
+
+    add(check, warehouse)("name", choices=checks.CHECKS)
     add(check_models, warehouse)("--models", required=True, help="a YAML file or a folder of them")
     add(report, warehouse)("name", choices=REPORTS)
 
     option = add(ask, warehouse)
     option("mart", choices=_MARTS)
     option("--measures", nargs="+", help="the mart columns to return (default: answer the control questions)")
-    option("--day", help="the mart's date, yyyy-MM-dd")
-    option("--through", help="the last date of a range that starts at --day")
+    option("--day", type=_day_text, help="the mart's date, yyyy-MM-dd")
+    option("--through", type=_day_text, help="the last date of a range that starts at --day")
     option("--customer-id", help="only this customer")
 
     add(tables, warehouse, catalog)
@@ -235,7 +251,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if its input was refused, in which case nothing has changed."""
+    """Run one command. The exit status is 1 if its input was refused or an audit found a violation."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
@@ -248,4 +264,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
-    return 0
+    failure = _FAILURES.get(args.run)
+    return 1 if failure and not result.where(failure).isEmpty() else 0

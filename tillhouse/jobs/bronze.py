@@ -142,9 +142,10 @@ def _refusal(delivery: Delivery, raw_rows: Counter, invalid_rows: Counter) -> Lo
 
 def _replace(warehouse: Warehouse, raw: RawArea, source: Source, deliveries: Sequence[Delivery]) -> None:
     schema = "load_date date, batch_id string, ingest_ts timestamp_ntz"
-    stamps = small_frame(warehouse.spark, map(astuple, deliveries), schema)
-    records = raw.read(source, [delivery.load_date for delivery in deliveries]).join(F.broadcast(stamps), "load_date")
-    rows = typed_rows(records, source, F.col("batch_id"), F.col("ingest_ts"))
+    one_per_delivery = small_frame(warehouse.spark, map(astuple, deliveries), schema)
+    records = raw.read(source, [delivery.load_date for delivery in deliveries])
+    stamped = records.join(F.broadcast(one_per_delivery), "load_date")
+    rows = typed_rows(stamped, source, F.col("batch_id"), F.col("ingest_ts"))
     warehouse.table(source.bronze).replace(rows, units=[delivery.batch_id for delivery in deliveries])
 
 

@@ -1,61 +1,39 @@
-"""The standing reports and the data-quality checks of a warehouse, by name. None of them changes a table."""
+"""Questions to a warehouse's marts, and its standing reports by name. None of them changes a table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.jobs.ledger import Ledger
 from tillhouse.learning.clusters import customer_clusters
 from tillhouse.learning.lapse import lapse_forecast
 from tillhouse.learning.recommendations import current_recommendations
 from tillhouse.model import (
-    ALL_TABLES,
     CUSTOMERS,
     DAILY_CHANNEL,
-    MART_TABLES,
     MONTHLY_CATEGORY,
     REPEAT_CATEGORY,
     RFM_MONTHLY,
     SEGMENT_MONTHLY,
     TableSpec,
 )
-from tillhouse.operators.keyed import stack
-from tillhouse.plans import customers, duplicates, estimates, quality, reports, segment_moves
+from tillhouse.plans import customers, estimates, reports, segment_moves
 from tillhouse.plans.marts import rfm_snapshots
-from tillhouse.plans.publication import publication_report
-from tillhouse.plans.semantic import declared_models
+from tillhouse.plans.questions import Question, answer_questions
 from tillhouse.plans.star import StoredStar
 from tillhouse.sources.warehouse import Warehouse
 
 Report = Callable[[Warehouse], DataFrame]
 
 
-def marts_published(warehouse: Warehouse, models: DataFrame | None = None) -> DataFrame:
-    """Hold the stored marts against semantic models, by default their own declarations."""
-    tables = [warehouse.table(spec) for spec in MART_TABLES]
-    stored = {table.spec.name: table.read_as_stored() for table in tables if table.exists()}
-    return publication_report(declared_models(warehouse.spark) if models is None else models, stored)
-
-
-def broken_keys(warehouse: Warehouse) -> DataFrame:
-    """The values, as JSON, of any table's declared key that more than one of its rows holds."""
-    return stack(
-        duplicates.repeated_keys(warehouse.table(spec).read(), spec.key).select(
-            F.lit(spec.name).alias("table_name"), F.to_json(F.struct(*spec.key)).alias("key"), "row_cnt"
-        )
-        for spec in ALL_TABLES
-        if spec.key
-    )
-
-
-def mart_revenue(warehouse: Warehouse) -> DataFrame:
-    """Reconcile the fact's monthly revenue with that of the three stored sales marts."""
-    marts = [warehouse.table(spec).read() for spec in (DAILY_CHANNEL, MONTHLY_CATEGORY, SEGMENT_MONTHLY)]
-    return quality.revenue_reconciliation(StoredStar(warehouse), *marts)
+def ask_mart(warehouse: Warehouse, spec: TableSpec, questions: Sequence[Question]) -> DataFrame:
+    """Answer the questions from a stored mart, reading only the months that they are about."""
+    table, months = warehouse.table(spec), None
+    if spec.month_of:
+        months = [month for month in table.months() if any(question.reaches(month) for question in questions)]
+    return answer_questions(table.read(months=months), spec, questions)
 
 
 def _on_mart(spec: TableSpec, plan: Callable[[DataFrame], DataFrame]) -> Report:
@@ -99,16 +77,3 @@ REPORTS: dict[str, Report] = {
     "lapse-forecast": _on_star(lapse_forecast, "sales"),
     "recommendations": _on_star(current_recommendations, "sales"),
 }
-
-CHECKS: dict[str, Report] = {
-    "batches-complete": quality.batch_completeness,
-    "nulls": quality.bronze_null_counts,
-    "dimension-keys": duplicates.repeated_dimension_keys,
-    "sales-grain": _on_star(duplicates.repeated_sales, "sales"),
-    "double-loaded": _on_star(duplicates.double_loaded, "sales"),
-    "references": lambda warehouse: quality.broken_references(StoredStar(warehouse)),
-    "lagging-totals": lambda warehouse: Ledger(warehouse).lagging_pairs(),
-    "table-keys": broken_keys,
-    "marts-published": marts_published,
-    "mart-revenue": mart_revenue,
-}

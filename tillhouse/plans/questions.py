@@ -5,13 +5,14 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import QuestionRefused
-from tillhouse.functions.dates import parse_day
+from tillhouse.functions.dates import date_value, parse_day
 from tillhouse.model import DAILY_CHANNEL, MONTHLY_CATEGORY, REPEAT_CATEGORY, RFM_MONTHLY, SEGMENT_MONTHLY, TableSpec
 
 # The account that sales without a known buyer are booked to.
@@ -20,7 +21,10 @@ WALK_IN = "0" * 32
 
 @dataclass(frozen=True)
 class Question:
-    """Some ``measures`` on one ``day``, or from that day ``through`` a later one, for everyone or one customer."""
+    """Some ``measures`` on one ``day``, or from it ``through`` a later one, for everyone or for one customer.
+
+    Days are written ``yyyy-MM-dd``. Without a ``day``, the question starts with the mart's first.
+    """
 
     question_id: str
     measures: Sequence[str]
@@ -28,15 +32,27 @@ class Question:
     through: str | None = None
     customer_id: str | None = None
 
+    @property
+    def span(self) -> tuple[date, date]:
+        """The first and the last day asked about."""
+        last = self.through or self.day
+        return parse_day(self.day) if self.day else date.min, parse_day(last) if last else date.max
+
+    def reaches(self, month: date) -> bool:
+        """Whether any day of the month that starts on this date is asked about."""
+        first, last = self.span
+        return first.replace(day=1) <= month <= last
+
     def condition(self, spec: TableSpec) -> Column:
         """The rows of this mart that the question is about. Raises ``QuestionRefused`` if it cannot answer."""
+        is_dated = self.day or self.through
         if unknown := [name for name in self.measures if name not in spec.measures]:
             raise QuestionRefused(f"{self.question_id}: {spec.name} has no measure {', '.join(unknown)}")
-        if (self.day and not spec.month_of) or (self.customer_id is not None and "customer_id" not in spec.key):
+        if (is_dated and not spec.month_of) or (self.customer_id is not None and "customer_id" not in spec.key):
             raise QuestionRefused(f"{self.question_id}: {spec.name} lacks a column that the question filters by")
         condition = F.lit(True)
-        if self.day:
-            condition &= F.col(spec.month_of).between(parse_day(self.day), parse_day(self.through or self.day))
+        if is_dated:
+            condition &= F.col(spec.month_of).between(*map(date_value, self.span))
         if self.customer_id is not None:
             condition &= F.col("customer_id") == self.customer_id
         return condition

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
 from tillhouse.jobs.bronze import Delivery, dated_deliveries, import_bronze
+from tillhouse.jobs.checks import audit
 from tillhouse.jobs.lakehouse import inventory, load_all_layers, publish_tables
 from tillhouse.jobs.marts import control_totals, rebuild_marts
 from tillhouse.jobs.silver import backfill
@@ -51,6 +52,13 @@ def lakehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
             spark.sql(f"DROP DATABASE IF EXISTS {prefix}{layer} CASCADE")
 
 
+def lakehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers, run every data-quality check on the stored tables, and count each check's violations."""
+    warehouse = _restore(Dataset(spark, data_dir))
+    rebuild_marts(warehouse)
+    return audit(warehouse)
+
+
 def _restore(dataset: Dataset) -> Warehouse:
     """A new warehouse whose bronze and silver layers hold all of the dataset's batches."""
     warehouse = Warehouse.temporary(dataset.spark)

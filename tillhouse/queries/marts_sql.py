@@ -1,8 +1,7 @@
 """DuckDB statements of the results in ``marts``."""
 
 from tillhouse import model
-from tillhouse.model import ARTICLES, CUSTOMERS
-from tillhouse.queries.bronze_sql import BRONZE_LOAD_REPORT, TYPED_ARTICLES, TYPED_CUSTOMERS, TYPED_TRANSACTIONS
+from tillhouse.model import ARTICLES
 from tillhouse.queries.silver_sql import (
     ARTICLE_DIMENSION,
     CUSTOMER_DIMENSION,
@@ -10,7 +9,6 @@ from tillhouse.queries.silver_sql import (
     SALES,
     current_rows,
     exact_quotient,
-    sales_of,
     totals_of,
 )
 
@@ -25,7 +23,8 @@ _RFM_SEGMENT = """
          WHEN recency_days BETWEEN 61 AND 180 THEN 'At Risk' ELSE 'Lost' END"""
 
 
-def _daily_channel(sales: str) -> str:
+def daily_channel_of(sales: str) -> str:
+    """The daily channel mart of the statement ``sales``."""
     return f"""
 SELECT sale_date, sales_channel_id, {REVENUE} AS revenue, count(*) AS items_sold, {_BUYERS} AS buyers_cnt,
     {_MEAN_PRICE} AS avg_item_price
@@ -33,7 +32,8 @@ FROM ({sales}) GROUP BY ALL
 """
 
 
-def _monthly_category(sales: str, articles: str) -> str:
+def monthly_category_of(sales: str, articles: str) -> str:
+    """The category mart of the statements ``sales`` and ``articles``."""
     return f"""
 SELECT {SALE_MONTH} AS sale_month, product_group_name AS category, {REVENUE} AS revenue, count(*) AS items_sold,
     {_BUYERS} AS buyers_cnt, count(DISTINCT article_id) AS active_sku_cnt
@@ -41,7 +41,8 @@ FROM ({sales}) JOIN ({articles}) USING (article_id) GROUP BY ALL
 """
 
 
-def _segment_monthly(sales: str, customers: str) -> str:
+def segment_monthly_of(sales: str, customers: str) -> str:
+    """The segment mart of the statements ``sales`` and ``customers``."""
     return f"""
 SELECT {SALE_MONTH} AS sale_month, coalesce(club_member_status, 'unknown') AS customer_segment, {REVENUE} AS revenue,
     {_BUYERS} AS buyers_cnt, count(*) AS purchase_lines_cnt,
@@ -50,7 +51,8 @@ FROM ({sales}) JOIN ({customers}) USING (customer_id) GROUP BY ALL
 """
 
 
-def _repeat_category(sales: str, articles: str) -> str:
+def repeat_category_of(sales: str, articles: str) -> str:
+    """The repeat purchase mart of the statements ``sales`` and ``articles``."""
     return f"""
 SELECT product_group_name AS category, count(*) AS repeat_pairs_cnt, {_BUYERS} AS repeat_customers_cnt,
     {exact_quotient("sum(purchase_cnt)", "count(*)")} AS avg_purchase_cnt,
@@ -59,7 +61,8 @@ FROM ({totals_of(sales)}) JOIN ({articles}) USING (article_id) WHERE purchase_cn
 """
 
 
-def _rfm_monthly(sales: str) -> str:
+def rfm_monthly_of(sales: str) -> str:
+    """The RFM mart of the statement ``sales``, by comparing every sale with every month end."""
     return f"""
 SELECT *, {_RFM_SEGMENT} AS rfm_segment
 FROM (
@@ -72,11 +75,11 @@ FROM (
 """
 
 
-DAILY_CHANNEL = _daily_channel(SALES)
-MONTHLY_CATEGORY = _monthly_category(SALES, ARTICLE_DIMENSION)
-SEGMENT_MONTHLY = _segment_monthly(SALES, CUSTOMER_DIMENSION)
-REPEAT_CATEGORY = _repeat_category(SALES, ARTICLE_DIMENSION)
-RFM_MONTHLY = _rfm_monthly(SALES)
+DAILY_CHANNEL = daily_channel_of(SALES)
+MONTHLY_CATEGORY = monthly_category_of(SALES, ARTICLE_DIMENSION)
+SEGMENT_MONTHLY = segment_monthly_of(SALES, CUSTOMER_DIMENSION)
+REPEAT_CATEGORY = repeat_category_of(SALES, ARTICLE_DIMENSION)
+RFM_MONTHLY = rfm_monthly_of(SALES)
 MART_STATEMENTS = (
     (model.DAILY_CHANNEL, DAILY_CHANNEL),
     (model.MONTHLY_CATEGORY, MONTHLY_CATEGORY),
@@ -106,48 +109,14 @@ SELECT coalesce(n.sale_month, o.sale_month) AS sale_month, coalesce(n.category,
     n.revenue, n.items_sold, n.buyers_cnt, n.active_sku_cnt, o.revenue AS old_revenue,
     CASE WHEN o.sale_month IS NULL THEN 'insert' WHEN n.sale_month IS NULL THEN 'delete' ELSE 'update' END
         AS change_type
-FROM ({MONTHLY_CATEGORY}) n FULL JOIN ({_monthly_category(_EARLIER_SALES, _EARLIER_ARTICLES)}) o
+FROM ({MONTHLY_CATEGORY}) n FULL JOIN ({monthly_category_of(_EARLIER_SALES, _EARLIER_ARTICLES)}) o
     ON n.sale_month = o.sale_month AND n.category IS NOT DISTINCT FROM o.category
 WHERE n IS DISTINCT FROM o
 """
 
 RFM_CHANGES = f"""
 SELECT n.*, o.rfm_segment AS old_segment
-FROM ({RFM_MONTHLY}) n LEFT JOIN ({_rfm_monthly(_EARLIER_SALES)}) o
+FROM ({RFM_MONTHLY}) n LEFT JOIN ({rfm_monthly_of(_EARLIER_SALES)}) o
     ON n.snapshot_month = o.snapshot_month AND n.customer_id IS NOT DISTINCT FROM o.customer_id
 WHERE n IS DISTINCT FROM o
 """
-
-END_TO_END_TOTALS = f"""
-WITH loaded AS (SELECT DISTINCT batch_id FROM ({BRONZE_LOAD_REPORT}) WHERE status = 'loaded'),
-transactions AS (
-    FROM bronze_transactions ANTI JOIN loaded USING (batch_id)
-    UNION ALL FROM ({TYPED_TRANSACTIONS}) SEMI JOIN loaded USING (batch_id)
-),
-article_history AS (
-    FROM bronze_articles UNION ALL
-    SELECT * REPLACE (TIMESTAMP 'infinity' AS ingest_ts) FROM ({TYPED_ARTICLES}) SEMI JOIN loaded USING (batch_id)
-),
-customer_history AS (
-    FROM bronze_customers UNION ALL
-    SELECT * REPLACE (TIMESTAMP 'infinity' AS ingest_ts) FROM ({TYPED_CUSTOMERS}) SEMI JOIN loaded USING (batch_id)
-),
-sales AS ({sales_of("transactions")}),
-articles AS ({current_rows(ARTICLES, "article_history")}),
-customers AS ({current_rows(CUSTOMERS, "customer_history")}),
-marts (mart_name, day, label, money, pieces) AS (
-    SELECT 'mart.sales_daily_channel', sale_date, sales_channel_id::VARCHAR, revenue, items_sold
-    FROM ({_daily_channel("FROM sales")})
-    UNION ALL SELECT 'mart.sales_monthly_category', sale_month, category, revenue, items_sold
-    FROM ({_monthly_category("FROM sales", "FROM articles")})
-    UNION ALL SELECT 'mart.customer_segment_monthly', sale_month, customer_segment, revenue, purchase_lines_cnt
-    FROM ({_segment_monthly("FROM sales", "FROM customers")})
-    UNION ALL SELECT 'mart.repeat_purchase_category', NULL, category, repeat_revenue, repeat_pairs_cnt
-    FROM ({_repeat_category("FROM sales", "FROM articles")})
-    UNION ALL SELECT 'mart.customer_rfm_monthly', snapshot_month, rfm_segment, monetary_365d, frequency_365d
-    FROM ({_rfm_monthly("FROM sales")})
-)
-SELECT mart_name, date_trunc('month', day)::DATE AS period, label, count(*) AS row_count,
-    coalesce(sum(money), 0)::DECIMAL(18, 4) AS money_total, sum(pieces)::BIGINT AS count_total
-FROM marts GROUP BY ALL
-"""

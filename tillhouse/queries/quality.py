@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.checks import marts_published
 from tillhouse.jobs.marts import rebuild_marts
-from tillhouse.jobs.reports import marts_published
 from tillhouse.plans import duplicates, quality
 from tillhouse.plans.marts import CATEGORY_MART, CHANNEL_MART, SEGMENT_MART
 from tillhouse.queries.inputs import star_of
