@@ -68,7 +68,7 @@ SEGMENT_PROJECTION = f"""
 WITH RECURSIVE newest AS (FROM ({RFM_MONTHLY}) QUALIFY snapshot_month = max(snapshot_month) OVER ()),
 states AS (SELECT unnest(['Champions', 'Loyal', 'At Risk', 'Lost', 'Gone']) AS state),
 moves AS (SELECT from_segment, to_segment, sum(customer_cnt) AS n FROM ({SEGMENT_TRANSITIONS}) GROUP BY ALL),
-chances AS (
+chances AS MATERIALIZED (
     SELECT a.state AS source, b.state AS target,
         coalesce(coalesce(n, 0) / sum(n) OVER (PARTITION BY a.state), (a.state = b.state)::DOUBLE) AS chance
     FROM states a JOIN states b ON true LEFT JOIN moves ON from_segment = a.state AND to_segment = b.state
