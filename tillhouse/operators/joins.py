@@ -31,13 +31,20 @@ def for_broadcast(rows: DataFrame) -> DataFrame | None:
     return F.broadcast(rows) if limit > 0 and size_in_memory(rows) <= limit else None
 
 
+def skew_safe(side: DataFrame) -> DataFrame:
+    """An aggregate as a join side that lets adaptive execution split the hot keys of the other side.
+
+    Spark splits them only if both sides come straight from the join's own shuffle. The rebalance keeps it from reusing
+    the partitioning that ``side`` already has.
+    """
+    return side.hint("rebalance")
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``rows`` with the columns of their ``dimension`` row, however unevenly they spread over its keys.
 
-    A dimension too large to broadcast is shuffled, and adaptive execution splits the hot keys of ``rows``. It does
-    so only if both sides come straight from the join's own shuffle, hence the rebalance: it keeps Spark from reusing
-    a partitioning that the dimension may already have.
+    A dimension too large to broadcast is shuffled, and adaptive execution splits the hot keys of ``rows``.
     """
     small = for_broadcast(dimension)
-    side = dimension.hint("rebalance") if small is None else small
+    side = skew_safe(dimension) if small is None else small
     return rows.join(side, on if isinstance(on, str) else list(on), how)

@@ -20,10 +20,11 @@ ship_with_tasks(__name__)
 _BLOCK_BYTES = 8 << 20
 
 
-class _FileSystems(dict):
+class FileSystems(dict):
     """One client per scheme and host, opened on first use."""
 
     def locate(self, address: str) -> tuple[pyarrow.fs.FileSystem, str]:
+        """The client for an address with a scheme, and the path that it knows the file by."""
         if address.startswith("file:"):
             return pyarrow.fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
         scheme, _, rest = address.partition("://")
@@ -39,7 +40,7 @@ def with_file_checksums(files: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def checksums(addresses: pa.Array) -> pa.Array:
-        file_systems, digests = _FileSystems(), []
+        file_systems, digests = FileSystems(), []
         for address in addresses.to_pylist():
             file_system, path = file_systems.locate(address)
             with file_system.open_input_file(path) as stream:
@@ -56,7 +57,7 @@ def store_files(files: DataFrame, root: str) -> None:
     """
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_systems = _FileSystems()
+        file_systems = FileSystems()
         for batch in batches:
             for file in batch.to_pylist():
                 file_system, path = file_systems.locate(f"{root}/{file['object_path']}")
@@ -73,7 +74,7 @@ def store_files(files: DataFrame, root: str) -> None:
     stored.write.format("noop").mode("append").save()
 
 
-def _open(file: dict, file_systems: _FileSystems) -> pa.NativeFile:
+def _open(file: dict, file_systems: FileSystems) -> pa.NativeFile:
     if "content" in file:
         return pa.BufferReader(file["content"])
     file_system, path = file_systems.locate(file["source_address"])
