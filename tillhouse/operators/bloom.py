@@ -18,17 +18,26 @@ def maybe_among(rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int
 
     The keys are folded into a blocked Bloom filter. It is broadcast as at most ``words`` rows of two numbers, so more
     keys make it less selective but never larger. Follow it with an exact join. Both sides must use the same types.
+    As in a join, null matches nothing.
     """
-    key_word, key_bits = _place(keys, on, words)
-    filled = keys.groupBy(key_word.alias("word")).agg(F.bit_or(key_bits).alias("bits"))
-    word, bits = _place(rows, on, words)
-    is_set = (filled["word"] == word) & (filled["bits"].bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(filled), is_set, "left_semi")
+    return _probed(rows, keys, on, words, "left_semi")
 
 
-def _place(rows: DataFrame, on: Sequence[str], words: int) -> tuple[Column, Column]:
+def surely_not_among(rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """Exactly the rows that ``maybe_among`` leaves out."""
+    return _probed(rows, keys, on, words, "left_anti")
+
+
+def _probed(rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int, how: str) -> DataFrame:
+    word, bits = _place(on, words)
+    filled = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    is_set = [filled["word"] == word, filled["bits"].bitwiseAND(bits) == bits]
+    return rows.join(F.broadcast(filled), [*is_set, *(F.col(name).isNotNull() for name in on)], how)
+
+
+def _place(on: Sequence[str], words: int) -> tuple[Column, Column]:
     """The word of the filter that a row's key falls into, and the bits that it sets there."""
-    digest = F.xxhash64(*(rows[name] for name in on))
+    digest = F.xxhash64(*on)
     positions = (F.shiftright(digest, 6 * draw).bitwiseAND(63).cast("int") for draw in range(_BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions)
     return F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
