@@ -8,6 +8,9 @@ takes effect, whatever the size of its bucket, yet the pairs of a bucket are nev
 3. In buckets that still hold several classes, a document is cleared if too little of it occurs in other classes. That
    settles crowds that only share boilerplate, also in linear work.
 4. What is left is compared in tiles of bounded size, which report only the links that join two classes.
+
+Only texts that share a bucket are ever shuffled. The lists that select them grow with the corpus, so their joins are
+told to merge rather than broadcast.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from tillhouse.llm.batches import slices, valid_text
 from tillhouse.llm.columns import unused_name
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.shingles import Bag, band_buckets, probability_jaccard, reaches, shingle_bags, spanning_links
-from tillhouse.operators.bloom import maybe_among
+from tillhouse.operators.bloom import maybe_among, surely_not_among
 from tillhouse.operators.joins import skew_safe
 from tillhouse.session import ship_with_tasks
 from tillhouse.sources.scratch import materialize
@@ -52,7 +55,7 @@ class Likeness:
 
 
 def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row per ``doc_id``: ``class_id``, the smallest id that a chain of links reaches, and whether it is ``kept``.
+    """One row per ``doc_id``: ``class_id``, the smallest id that its links reach, ``kept``, and the id's ``n_rows``.
 
     Case and the kind of blanks do not matter. A text shorter than a shingle matches only equal texts, and all null,
     empty and blank texts form one class. Rows that share an id count as one document, in the lowest class that any of
@@ -63,7 +66,8 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     originals = materialize(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     members = materialize(_followers(sketches.join(originals, ["digest", "doc_id"], "left_semi")))
     involved = materialize(members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct())
-    suspects = materialize(maybe_among(texts, involved, ["doc_id"]).join(involved, "doc_id", "left_semi"))
+    likely = maybe_among(texts, involved, ["doc_id"])
+    suspects = materialize(likely.join(involved.hint("merge"), "doc_id", "left_semi"))
 
     led = connected_components(_links_to_leaders(members, suspects, likeness))
     classes = sketches.join(originals.withColumnRenamed("doc_id", "class_id"), "digest").select("doc_id", "class_id")
@@ -71,20 +75,25 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
     unsettled = materialize(_in_divided_buckets(_merged(members.withColumn("class_id", F.col("doc_id")), led)))
     if not unsettled.isEmpty():
-        open_texts = materialize(suspects.join(unsettled.select("doc_id", "class_id").distinct(), "doc_id"))
+        open_texts = materialize(suspects.hint("merge").join(unsettled.drop("bucket").distinct(), "doc_id"))
         contenders = materialize(_mostly_shared(open_texts, likeness))
         classes = _merged(classes, connected_components(_links_in_tiles(unsettled, contenders, likeness)))
-    lowest = classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
-    return lowest.withColumn("kept", F.col("class_id") == F.col("doc_id"))
+    lowest = F.min("class_id")
+    return classes.groupBy("doc_id").agg(
+        lowest.alias("class_id"), (lowest == F.col("doc_id")).alias("kept"), F.count("*").alias("n_rows")
+    )
 
 
 def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``docs`` with one row, unchanged, of every class: that of the smallest id. Rows with a null id all stay."""
-    kept = find_near_copies(docs, likeness).where("kept").select("doc_id")
-    copy = unused_name(docs, "copy")
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    single = docs.join(materialize(kept), "doc_id", "left_semi").withColumn(copy, number).where(F.col(copy) == 1)
-    return docs.where(F.col("doc_id").isNull()).unionByName(single.drop(copy))
+    losing = find_near_copies(docs, likeness).where(~F.col("kept") | (F.col("n_rows") > 1))
+    key, places = unused_name(docs, "key"), unused_name(docs, "places")
+    losers = materialize(losing.select(F.col("doc_id").alias(key), F.col("kept").cast("int").alias(places)))
+    keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
+    copy_number = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("text")))
+    doubtful = maybe_among(keyed, losers, [key]).join(losers.hint("merge"), key, "left")
+    staying = doubtful.withColumn(places, F.coalesce(copy_number <= F.col(places), F.lit(True))).where(F.col(places))
+    return surely_not_among(keyed, losers, [key]).unionByName(staying.drop(places)).drop(key)
 
 
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -121,7 +130,7 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, likeness: Likeness)
 
     pairs = members.select(F.col("leader").alias("first"), F.col("doc_id").alias("second")).distinct()
     for side in ("first", "second"):
-        pairs = pairs.join(texts.toDF(side, f"{side}_text"), side)
+        pairs = pairs.join(texts.toDF(side, f"{side}_text").hint("merge"), side)
     return pairs.mapInArrow(verify, "first long, second long")
 
 
@@ -192,7 +201,7 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         return pa.table({"first": first, "second": second})
 
     corners = {"block": F.least("block", "partner"), "partner": F.greatest("block", "partner")}
-    tiles = placed.withColumns(corners).join(texts, "doc_id").groupBy("bucket", "block", "partner")
+    tiles = placed.withColumns(corners).join(texts.hint("merge"), "doc_id").groupBy("bucket", "block", "partner")
     return tiles.applyInArrow(link, "first long, second long")
 
 
