@@ -33,9 +33,6 @@ WORD_CLASSES = {
 }
 CLASS_OF = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
 
-# A cue that ends in this mark stands for all words that begin with its letters.
-STEM_MARK, STEM_LETTERS = "*", 5
-
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)*|["“”„«»]""")
 _LINE = re.compile(r"[^\n]+")
 _CLAUSE = re.compile(r"[^.!?;\s][^.!?;]*")
@@ -71,10 +68,6 @@ class Grammar:
     def _triggers(self) -> frozenset[str]:
         return frozenset([*self.cues, *WORD_CLASSES["insult"].split(), *WORD_CLASSES["harm"].split()])
 
-    @cached_property
-    def _stems(self) -> dict[str, float]:
-        return {cue[:-1]: weight for cue, weight in self.cues.items() if cue.endswith(STEM_MARK)}
-
     def clauses(self, text: str) -> Iterator[Clause]:
         """Every clause that the grammar accepts. A quotation may run over several clauses, up to its line's end."""
         for line in _LINE.finditer(text):
@@ -87,14 +80,12 @@ class Grammar:
                     quotes += sum(CLASS_OF.get(word) == "quote" for word in words)
 
     def _may_attack(self, words: list[str]) -> bool:
-        has_stem = self._stems and any(word[:STEM_LETTERS] in self._stems for word in words)
-        return bool(has_stem) or not self._triggers.isdisjoint(words)
+        return not self._triggers.isdisjoint(words)
 
     def _classify(self, word: str) -> tuple[str, float]:
         if word in CLASS_OF:
             return CLASS_OF[word], 1.0
-        weight = max(self.cues.get(word, 0.0), self._stems.get(word[:STEM_LETTERS], 0.0))
-        return ("insult", weight) if weight else ("other", 1.0)
+        return ("insult", self.cues[word]) if word in self.cues else ("other", 1.0)
 
     def _heaviest_reading(self, words: list[str]) -> tuple[float, tuple[str, ...]] | None:
         """Viterbi search: for each state, keep only the heaviest path that reaches it, and that path's attack."""

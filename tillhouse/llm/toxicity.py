@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import heapq
 import math
+import statistics
+from collections.abc import Iterable
 from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.abuse_grammar import STEM_LETTERS, STEM_MARK, Grammar, tokens
+from tillhouse.llm.abuse_grammar import WORD_CLASSES, Grammar, tokens
 from tillhouse.llm.batches import per_text
 from tillhouse.llm.columns import unused_name, whole_text, with_fields
-from tillhouse.session import ship_with_tasks, small_frame
+from tillhouse.session import ship_with_tasks
 from tillhouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -29,9 +31,8 @@ _DECIDING_CLAUSES = 3
 # What is assumed before seeing labels: how many of a corpus's words are insults, and how often their texts are toxic.
 _EXPECTED_CUES, _CUE_PRECISION = 50, 0.95
 _VOTES_PER_DOCUMENT = 5
-_LEAST_WEIGHT, _SURE_WEIGHT = 0.05, 0.9
-# The default weight of an untargeted insult counts as much as this many labelled documents.
-_PRIOR_DOCUMENTS = 2
+_LEAST_WEIGHT = 0.05
+_UNTARGETED_WEIGHTS = [step / 20 for step in range(1, 20)]
 
 _CLAUSE = pa.struct({"start": pa.int64(), "end": pa.int64(), "reading": pa.string(), "weight": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "clauses": pa.list_(_CLAUSE)})
@@ -55,9 +56,8 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     """Learn the corpus's own insults, in any language, and the weight of an insult that names no target.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The ``sample_rows`` labelled ids with the lowest hashes are used,
-    which also bounds what is broadcast and collected. Whole words are learned first. Words too rare to judge are then
-    pooled by their stems. Null labels are ignored, equal texts count once, and toxic wins where labels disagree.
-    Without examples of both classes, the result is the default grammar.
+    which also bounds what is broadcast and collected. Null labels are ignored, equal texts count once, and toxic wins
+    where their labels disagree. Without examples of both classes, the result is the default grammar.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).select("doc_id", F.col("toxic").cast("int"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows))
@@ -69,17 +69,17 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     distinct_words = per_text(lambda: _distinct_words, pa.list_(pa.string()))
     worded = materialize(sample.select(F.xxhash64("text").alias("document"), "toxic", distinct_words.alias("cues")))
-    words = worded.select("document", "toxic", F.explode("cues").alias("cue"))
-    word_cues = _learn_cues(words, base_rate)
-    grammar = Grammar(_learn_cues(_with_stems(words, word_cues), base_rate) | word_cues)
+    # A toxic document that has one of the grammar's own insults says nothing against its other words.
+    is_explained = (F.col("toxic") == 1) & F.arrays_overlap("cues", F.lit(WORD_CLASSES["insult"].split()))
+    words = worded.where(~is_explained).select("document", "toxic", F.explode("cues").alias("cue"))
+    grammar = Grammar(_learn_cues(words, base_rate))
     return replace(grammar, untargeted_insult=_untargeted_weight(sample, grammar))
 
 
 def _verdict(grammar: Grammar) -> Column:
     def judge(text: str) -> tuple:
         clauses = list(grammar.clauses(text))
-        deciding = heapq.nlargest(_DECIDING_CLAUSES, (clause.weight for clause in clauses))
-        return 1.0 - math.prod(1.0 - weight for weight in deciding), clauses
+        return _score(clause.weight for clause in clauses), clauses
 
     def judge_all(texts: pa.Array) -> pa.Array:
         return pa.array([judge(text) for text in texts.to_pylist()], _VERDICT)
@@ -87,6 +87,10 @@ def _verdict(grammar: Grammar) -> Column:
     return per_text(lambda: judge_all, _VERDICT)
 
 
+def _score(weights: Iterable[float]) -> float:
+    return 1.0 - math.prod(1.0 - weight for weight in heapq.nlargest(_DECIDING_CLAUSES, weights))
+
+
 def _distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array([list(dict.fromkeys(tokens(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
 
@@ -109,19 +113,23 @@ def _learn_cues(occurrences: DataFrame, base_rate: float) -> dict[str, float]:
     return dict(ranked.where(F.col("rank") <= _VOTES_PER_DOCUMENT).select("cue", "weight").distinct().collect())
 
 
-def _with_stems(words: DataFrame, cues: dict[str, float]) -> DataFrame:
-    """The occurrences of sure insults as they are, and of the stems of all other words that are long enough."""
-    sure_cues = [(cue, cue) for cue, weight in cues.items() if weight >= _SURE_WEIGHT]
-    sure = F.broadcast(small_frame(words.sparkSession, sure_cues, "cue string, whole string"))
-    stem = F.when(F.length("cue") >= STEM_LETTERS, F.concat(F.substring("cue", 1, STEM_LETTERS), F.lit(STEM_MARK)))
-    stemmed = words.join(sure, "cue", "left").select("document", "toxic", F.coalesce("whole", stem).alias("cue"))
-    return stemmed.dropna().distinct()
+def _untargeted_weight(sample: DataFrame, grammar: Grammar) -> float:
+    """The middle one of the weights for an insult without a target that misjudge the fewest documents."""
+
+    def heaviest(is_untargeted: bool) -> Column:
+        chosen = F.filter("clauses", lambda clause: (clause["reading"] == "insult+untargeted") == is_untargeted)
+        return F.slice(F.sort_array(chosen["weight"], asc=False), 1, _DECIDING_CLAUSES)
 
+    scored = score_toxicity(sample, grammar).select("toxic", heaviest(True).alias("untargeted"), heaviest(False))
+    documents = scored.where(F.size("untargeted") > 0).collect()
 
-def _untargeted_weight(sample: DataFrame, grammar: Grammar) -> float:
-    """The toxic share of the documents whose only convincing clauses are insults without a target."""
-    scored = score_toxicity(sample, grammar)
-    convincing = F.filter("clauses", lambda clause: clause["weight"] >= _SURE_WEIGHT * grammar.untargeted_insult)
-    telling = scored.where(F.array_distinct(convincing["reading"]) == F.array(F.lit("insult+untargeted")))
-    toxic, total = telling.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    return (toxic + _PRIOR_DOCUMENTS * grammar.untargeted_insult) / (total + _PRIOR_DOCUMENTS)
+    def mistakes(weight: float) -> int:
+        change = weight / grammar.untargeted_insult
+        return sum(
+            (_score([*(change * own for own in untargeted), *others]) >= THRESHOLD) != toxic
+            for toxic, untargeted, others in documents
+        )
+
+    counts = {weight: mistakes(weight) for weight in _UNTARGETED_WEIGHTS}
+    best = [weight for weight, count in counts.items() if count == min(counts.values())]
+    return statistics.median_low(best) if documents else grammar.untargeted_insult
