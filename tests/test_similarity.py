@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_matches_sql, run_sql
-from tillhouse.operators.similarity import is_usable, most_similar_earlier, nearest_entries
+from tillhouse.operators.similarity import is_usable, most_similar_earlier, nearest_entries, with_cells
 from tillhouse.plans.retrieval import EXAMPLE_MIN_SCORE, EXAMPLE_QUOTAS, SCHEMA_QUOTAS
 from tillhouse.queries.question_service import past_question_match
 from tillhouse.queries.question_service_sql import EXAMPLE_CONTEXT, SCHEMA_CONTEXT, with_usable_embedding
@@ -29,7 +30,7 @@ def assert_finds_earlier_matches(found, keys, vectors, share) -> None:
 
 def search(spark, vectors, **options):
     rows = small_frame(spark, enumerate(vectors.tolist()), "id int, embedding array<double>")
-    return most_similar_earlier(rows, "id", ["id"], 64, 0.9, **options).collect()
+    return most_similar_earlier(rows, "id", ["id"], 0.9, **options).collect()
 
 
 def test_only_a_whole_finite_nonzero_embedding_is_usable(spark):
@@ -51,18 +52,41 @@ def test_an_index_too_large_to_broadcast_gives_the_same_entries(spark, datasets,
     assert_matches_sql(found, datasets["odd"], sql)
 
 
-def test_few_questions_all_get_their_best_earlier_match(spark, data_dir):
+def assert_questions_find_their_matches(spark, data_dir: str, share: float) -> None:
     usable = f"SELECT question_id, vector FROM ({with_usable_embedding('bi_questions')}) ORDER BY asked_at, question_id"
     questions = dict(run_sql(data_dir, usable).fetchall())
     vectors = np.array(list(questions.values())).reshape(-1, 64)
-    assert_finds_earlier_matches(past_question_match(spark, data_dir).collect(), questions, vectors, share=1)
+    assert_finds_earlier_matches(past_question_match(spark, data_dir).collect(), questions, vectors, share)
+
+
+def test_few_questions_all_get_their_best_earlier_match(spark, data_dir):
+    assert_questions_find_their_matches(spark, data_dir, share=1)
+
+
+def test_nineteen_in_twenty_of_many_questions_get_their_best_earlier_match(spark, data_root):
+    assert_questions_find_their_matches(spark, str(data_root / "sf0.1"), share=0.95)
+
+
+def test_ten_times_the_rows_in_the_same_clusters_take_about_ten_times_the_comparisons(spark):
+    def comparisons(count: int) -> int:
+        random = np.random.default_rng(0)
+        topics = random.standard_normal((20, 64))
+        vectors = topics[random.integers(20, size=count)] + 0.7 * random.standard_normal((count, 64))
+        vectors[1::5] = vectors[::5] + 0.15 * random.standard_normal((count // 5, 64))
+        rows = spark.createDataFrame(pa.table({"id": np.arange(count), "embedding": list(vectors)})).repartition(8)
+        placed = with_cells(rows, "id", ["id"], min_score=0.9, recall=0.98, cell_size=256).sort("id")
+        cells = np.stack(placed.select("_cells").toArrow()["_cells"].to_numpy())
+        assert (cells[1::5] == cells[::5, :1]).any(axis=1).mean() >= 0.95
+        return np.bincount(cells[:, 0], minlength=cells.max() + 1)[cells].sum()
+
+    assert comparisons(50_000) < 14 * comparisons(5000)
 
 
-def test_buckets_keep_nearly_all_pairs_that_barely_reach_the_threshold(spark):
+def test_cells_keep_nearly_all_pairs_that_barely_reach_the_threshold(spark):
     random = np.random.default_rng(0)
     originals = random.standard_normal((1500, 64))
     vectors = np.vstack([originals, originals + 0.45 * random.standard_normal(originals.shape)])
-    assert_finds_earlier_matches(search(spark, vectors, bucket_size=64), range(3000), vectors, share=0.98)
+    assert_finds_earlier_matches(search(spark, vectors, recall=0.995, cell_size=64), range(3000), vectors, share=0.98)
 
 
 def test_a_crowd_of_copies_and_near_copies_loses_no_match(spark):
@@ -70,4 +94,4 @@ def test_a_crowd_of_copies_and_near_copies_loses_no_match(spark):
     centre = random.standard_normal(64)
     crowd = [np.outer(random.choice([1, 1, 0.3, 7], 500), centre), centre + 0.02 * random.standard_normal((500, 64))]
     vectors = random.permutation(np.vstack([*crowd, random.standard_normal((500, 64))]))
-    assert_finds_earlier_matches(search(spark, vectors, bucket_size=32), range(1500), vectors, share=1)
+    assert_finds_earlier_matches(search(spark, vectors, recall=1, cell_size=32), range(1500), vectors, share=1)

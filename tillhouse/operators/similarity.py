@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.cells import Grid
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import latest_per_key
 from tillhouse.operators.sizing import spread
@@ -24,6 +25,10 @@ BROADCAST_ENTRIES = 100_000
 _QUERIES_PER_BLOCK = 100_000
 _SCORES_AT_ONCE = 1 << 20
 
+# About this many rows shape the cells, and this many of them are tried against all rows to see how far to search.
+GRID_SAMPLE_ROWS, TRIAL_ROWS = 65_536, 2048
+_LEAST_CELLS_SEARCHED = 8
+
 Index = dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -79,16 +84,16 @@ def most_similar_earlier(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    dimensions: int,
     min_score: float,
-    recall: float = 0.995,
-    bucket_size: int = 1024,
+    recall: float = 0.98,
+    cell_size: int = 128,
 ) -> DataFrame:
     """For each row, the most similar row before it in ``order``, if one reaches ``min_score``.
 
     Returns ``key``, ``earlier`` and the ``score``. Copies of one direction all match its first row without being
-    compared. Distinct ones meet in random-hyperplane buckets of about ``bucket_size``, under enough independent
-    hashings that a pair at ``min_score`` meets with probability ``recall``, and a closer one more surely.
+    compared. Distinct ones lie in cells of about ``cell_size`` rows, and each searches its few nearest cells in full,
+    so the work grows with the number of rows. How many cells is measured: a bounded number of rows are compared with
+    all others, and the share ``recall`` of their best matches must lie within reach.
     """
     rows = rows.select(*order, "embedding", _direction_fingerprint().alias("_vector"))
     originals = materialize(
@@ -100,16 +105,47 @@ def most_similar_earlier(
     copies = lookup(rows.select(key, "_vector"), copied, "_vector").where(F.col(key) != F.col("earlier"))
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _best_earlier(tile.sort_by([(name, "ascending") for name in order]), key, min_score)
+        askers, members = tile.filter(pc.invert(tile["_is_member"])), tile.filter(tile["_is_member"])
+        return _best_earlier(askers, members, key, order, min_score).select([key, "earlier", "score"])
 
-    planes = _hyperplanes(originals.count(), dimensions, min_score, recall, bucket_size)
-    tiles = _tiles(originals.select(*order, "embedding"), key, planes, part_size=4 * bucket_size)
+    distinct = originals.select(*order, "embedding")
+    tiles = _tiles(with_cells(distinct, key, order, min_score, recall, cell_size), key, part_size=32 * cell_size)
     key_type = dict(rows.dtypes)[key]
     schema = f"`{key}` {key_type}, earlier {key_type}, score double"
-    found = tiles.groupBy("_bucket", "_low", "_high").applyInArrow(compare, schema)
+    found = tiles.groupBy("_cell", "_askers", "_members").applyInArrow(compare, schema)
     return latest_per_key(found, [key], ["score"]).unionByName(copies.select(key, "earlier", F.lit(1.0).alias("score")))
 
 
+def with_cells(
+    rows: DataFrame, key: str, order: Sequence[str], min_score: float, recall: float, cell_size: int
+) -> DataFrame:
+    """Add ``_cells``, those that a row must search for ``most_similar_earlier``. It lies in the first."""
+    count = rows.count()
+    if not count:
+        return rows.withColumn("_cells", F.array().cast("array<bigint>"))
+    sample = rows.where(_one_of(math.ceil(count / GRID_SAMPLE_ROWS), key) == 0).toArrow().sort_by(key)
+    shuffled = np.random.default_rng(0).permutation(len(sample))
+    share = _LEAST_CELLS_SEARCHED * cell_size / count
+    grid = Grid.fit(_unit_vectors(sample["embedding"])[shuffled], _LEAST_CELLS_SEARCHED, share)
+    trial = sample.take(shuffled[:TRIAL_ROWS])
+
+    def try_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := _best_earlier(trial, pa.Table.from_batches([batch]), key, order, min_score):
+                reach = grid.cells_to_reach(_unit_vectors(found["embedding"]), _unit_vectors(found["target"]))
+                yield from found.select([key, "score"]).append_column("reach", [reach]).to_batches()
+
+    tried = rows.mapInArrow(try_all, f"`{key}` {dict(rows.dtypes)[key]}, score double, reach bigint")
+    reaches = [row.reach for row in latest_per_key(tried, [key], ["score"]).collect()]
+    searched = max(_LEAST_CELLS_SEARCHED, int(np.quantile(reaches or [0], recall, method="higher")))
+
+    @F.arrow_udf("array<bigint>")
+    def cells(embeddings: pa.Array) -> pa.Array:
+        return pa.array(list(grid.nearest_cells(_unit_vectors(embeddings), searched)))
+
+    return materialize(rows.withColumn("_cells", cells("embedding")))
+
+
 def _one_of(count: Column | int, key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
 
@@ -170,50 +206,41 @@ def _direction_fingerprint() -> Column:
     return F.md5(rounded_directions("embedding"))
 
 
-def _hyperplanes(count: int, dimensions: int, min_score: float, recall: float, bucket_size: int) -> np.ndarray:
-    """Seeded normals, shaped hashings by bits by dimensions. One plane parts two vectors with chance angle / pi."""
-    bits = max(0, math.ceil(math.log2(max(count, 1) / bucket_size)))
-    parted = 1 - (1 - math.acos(min_score) / math.pi) ** bits
-    hashings = math.ceil(math.log(1 - recall) / math.log(parted)) if parted else 1
-    return np.random.default_rng(0).standard_normal((hashings, bits, dimensions))
+def _tiles(rows: DataFrame, key: str, part_size: int) -> DataFrame:
+    """Each row once per tile ``_cell, _askers, _members`` in which it searches, and once per tile that holds it.
 
-
-def _tiles(rows: DataFrame, key: str, planes: np.ndarray, part_size: int) -> DataFrame:
-    """Each row once per tile ``_bucket, _low, _high`` that it is compared in.
-
-    A bucket is normally one tile. A crowded one is cut into parts and has a tile for every two of them, so no
-    task grows with the bucket and no candidate is lost.
+    A cell is normally one tile. If it has too many members, or too many rows search it, these are cut into parts that
+    all meet, so no task grows with the cell and no candidate is lost.
     """
-    hashings, bits, dimensions = planes.shape
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(embeddings: pa.Array) -> pa.Array:
-        projections = _unit_vectors(embeddings) @ planes.reshape(-1, dimensions).T
-        sides = (projections > 0).reshape(len(embeddings), hashings, bits)
-        codes = sides @ (1 << np.arange(bits)) + (np.arange(hashings) << bits)
-        return pa.ListArray.from_arrays(np.arange(len(embeddings) + 1, dtype=np.int32) * hashings, codes.ravel())
-
-    members = rows.withColumn("_bucket", buckets("embedding")).withColumn("_bucket", F.explode_outer("_bucket"))
-    part_cnt = F.ceil(F.count("*") / part_size).cast("int").alias("_parts")
-    crowded = materialize(members.groupBy("_bucket").agg(part_cnt).where(F.col("_parts") > 1))
-    parts = F.coalesce("_parts", F.lit(1))
-    return (
-        lookup(members, crowded, "_bucket", "left")
-        .select(*members.columns, _one_of(parts, key).alias("_own"), _each_of(parts).alias("_other"))
-        .select(*members.columns, F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"))
+    visits = rows.select("*", F.posexplode("_cells").alias("_place", "_cell"))
+    is_home = F.col("_place") == 0
+    parts = visits.groupBy("_cell").agg(
+        F.ceil(F.count("*") / part_size).cast("int").alias("_asker_parts"),
+        F.ceil(F.count_if(is_home) / part_size).cast("int").alias("_member_parts"),
     )
-
-
-def _best_earlier(ordered: pa.Table, key: str, min_score: float) -> pa.Table:
-    """Each row's best match among the rows above it, found in single precision and scored in double."""
-    exact = _unit_vectors(ordered["embedding"])
-    fast = exact.astype(np.float32)
-    best = np.zeros(len(fast), dtype=np.int64)
-    step = 256
-    for start in range(0, len(fast), step):
-        scores = fast[start : start + step] @ fast[: start + step].T
-        scores[:, start:][np.triu_indices(len(scores))] = -np.inf
-        best[start : start + step] = scores.argmax(axis=1)
-    score = np.einsum("ij,ij->i", exact, exact[best])
-    rows = np.flatnonzero(score[1:] >= min_score) + 1
-    return pa.table({key: ordered[key].take(rows), "earlier": ordered[key].take(best[rows]), "score": score[rows]})
+    visits = lookup(visits, materialize(parts.where(F.col("_member_parts") > 0)), "_cell")
+    own, asking, held = [*rows.drop("_cells").columns, "_cell"], F.col("_asker_parts"), F.col("_member_parts")
+    askers = visits.select(*own, _one_of(asking, key).alias("_askers"), _each_of(held).alias("_members"))
+    homes = visits.where(is_home)
+    members = homes.select(*own, _each_of(asking).alias("_askers"), _one_of(held, key).alias("_members"))
+    return askers.withColumn("_is_member", F.lit(False)).unionByName(members.withColumn("_is_member", F.lit(True)))
+
+
+def _best_earlier(askers: pa.Table, members: pa.Table, key: str, order: Sequence[str], min_score: float) -> pa.Table:
+    """The askers that have a match among the members before them, each with its best: ``earlier`` and ``target``."""
+    ascending = [(name, "ascending") for name in order]
+    members = members.sort_by(ascending)
+    # The sort is stable, so an asker comes before its own copy among the members.
+    merged = pc.sort_indices(pa.concat_tables([askers.select(order), members.select(order)]), ascending).to_numpy()
+    earlier_cnt = np.cumsum(merged >= len(askers))[np.argsort(merged)[: len(askers)]]
+
+    best, score = np.zeros(len(askers), np.int64), np.full(len(askers), -np.inf)
+    if len(askers) and len(members):
+        asking, held = _unit_vectors(askers["embedding"]), _unit_vectors(members["embedding"])
+        for rows in np.array_split(np.arange(len(asking)), 1 + len(asking) * len(held) // _SCORES_AT_ONCE):
+            scores = np.where(np.arange(len(held)) < earlier_cnt[rows, None], asking[rows] @ held.T, -np.inf)
+            best[rows], score[rows] = scores.argmax(axis=1), scores.max(axis=1)
+    matched = np.flatnonzero(score >= min_score)
+    own, matches = askers.take(matched), members.take(best[matched])
+    found = {"earlier": matches[key], "target": matches["embedding"], "score": score[matched]}
+    return pa.table({key: own[key], "embedding": own["embedding"], **found})

@@ -35,5 +35,5 @@ def match_past_questions(
 ) -> DataFrame:
     """For each question, the most similar one asked earlier, if it is close enough for its answer to be reused."""
     usable = questions.where(is_usable(dimensions))
-    matches = most_similar_earlier(usable, "question_id", ["asked_at", "question_id"], dimensions, min_score)
+    matches = most_similar_earlier(usable, "question_id", ["asked_at", "question_id"], min_score)
     return matches.withColumnRenamed("earlier", "past_question_id")
