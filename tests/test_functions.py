@@ -154,3 +154,11 @@ def test_a_body_that_is_not_standard_json_has_no_sql(apply):
     # Made-up response bodies, deliberately broken.
     bodies = [None, "", " ", "<html>", '{"sql": "a"', "{'sql': 'a'}", '{"sql": "a"} x', '{"sql": "a",}', "NaN", '"\n"']
     assert apply(extract_sql(F.col("value")), bodies) == dict.fromkeys(bodies, (False, None, None))
+
+
+def test_json_is_judged_at_any_depth(apply):
+    # Made-up response bodies, nested far deeper than a parser can recurse.
+    deep = '[{"a]": ' * 50_000 + "1" + "}]" * 50_000
+    bodies = [f'{{"x": {value}, "data": {{"sql": "a"}}}}' for value in (deep, deep[:-1], deep.replace("1", "1,"))]
+    found = apply(extract_sql(F.col("value")), bodies)
+    assert [found[body] for body in bodies] == [(True, "a", "data.sql"), (False, None, None), (False, None, None)]
