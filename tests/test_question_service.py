@@ -3,35 +3,59 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from collections import Counter
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import as_text, frame
 from tillhouse.errors import QuestionRefused
+from tillhouse.jobs.evaluation import judge_by_execution
 from tillhouse.jobs.marts import rebuild_marts
+from tillhouse.jobs.silver import load_batch
 from tillhouse.model import DAILY_CHANNEL, REPEAT_CATEGORY
-from tillhouse.plans.evaluation import answered_questions
-from tillhouse.plans.execution_match import execution_cases, execution_matches
+from tillhouse.plans.execution_match import expected_statements
 from tillhouse.plans.questions import Question
 from tillhouse.plans.semantic import declared_models
 from tillhouse.plans.sql_drafts import draft_sql
 from tillhouse.queries.inputs import published_marts
-from tillhouse.queries.question_service import eval_execution_match, generate_sql_for_questions
-from tillhouse.sources.dataset import CONTEXT_COLUMNS, QUESTION_COLUMNS, RESPONSE_COLUMNS, Dataset
+from tillhouse.queries.question_service import (
+    eval_execution_match,
+    eval_statement_match,
+    evaluation_run,
+    generate_sql_for_questions,
+)
+from tillhouse.sources.dataset import CONTEXT_COLUMNS, QUESTION_COLUMNS, STATEMENT_COLUMNS, Dataset
 from tillhouse.sources.question_files import read_questions, write_questions
 
+ACCOUNT = "0" * 32
+
+
+def drafts_of(spark, texts) -> dict:
+    """The draft for each text, when the context speaks for the category mart."""
+    about_categories = [1.0] + [0.0] * 63
+    entry = {"entry_id": 1, "kind": "table", "content": "sales_monthly_category", "embedding": about_categories}
+    rows = [{"question_id": str(text), "question": text, "embedding": about_categories} for text in texts]
+    questions, entries = frame(spark, QUESTION_COLUMNS, rows), frame(spark, CONTEXT_COLUMNS, [entry])
+    drafts = {row.question_id: row for row in draft_sql(questions, entries, declared_models(spark)).collect()}
+    return {text: drafts[str(text)] for text in texts}
+
+
+def in_duckdb(marts):
+    """A function from SQL over the marts to its rows as DuckDB finds them, or None if it fails there."""
+    database = duckdb.connect()
+    database.execute("ATTACH ':memory:' AS lake; CREATE SCHEMA lake.mart; USE lake.mart")
+    for mart in marts:
+        database.register("stored", mart.read().toArrow())
+        database.execute(f"CREATE TABLE {mart.spec.name} AS FROM stored")
+
+    def rows(sql: str) -> Counter | None:
+        try:
+            return Counter(tuple(sorted(map(str, row))) for row in database.execute(sql).fetchall())
+        except duckdb.Error:
+            return None
 
-def as_responses(drafts):
-    return drafts.select(
-        F.xxhash64("question_id").alias("response_id"),
-        F.lit(1).alias("run_no"),
-        "question_id",
-        F.lit(datetime(2021, 3, 1)).alias("responded_at"),
-        F.to_json(F.struct(F.col("sql_text").alias("sql"))).alias("body"),
-    )
+    return rows
 
 
 def test_questions_survive_the_trip_through_json_array_files(spark, datasets, tmp_path):
@@ -56,8 +80,6 @@ def test_a_question_that_its_mart_cannot_answer_is_refused(question, spec):
 
 
 def test_drafts_follow_the_context_and_are_corrected_against_the_models(spark):
-    about_categories, account = [1.0] + [0.0] * 63, "0" * 32
-    entry = {"entry_id": 1, "kind": "table", "content": "sales_monthly_category", "embedding": about_categories}
     expected = {
         "Revenue, please": ("SELECT sale_month, category, revenue FROM mart.sales_monthly_category", []),
         "Revenue since 2020-01-01": (
@@ -70,29 +92,59 @@ def test_drafts_follow_the_context_and_are_corrected_against_the_models(spark):
             " WHERE sale_month <= DATE '2020-01-01'",
             ["other_mart"],
         ),
-        "items_sold by sales channel from 2020-01-07 back to 2020-01-01'; DROP TABLE x": (
+        "items_sold by sales channel from 2020-01-07 back to 2020-01-01';": (
             "SELECT sale_date, sales_channel_id, items_sold FROM mart.sales_daily_channel"
             " WHERE sale_date >= DATE '2020-01-01' AND sale_date <= DATE '2020-01-07'",
             ["other_mart", "dates_swapped"],
         ),
-        f"repeat revenue of {account} on 2020-01-01": (
-            "SELECT category, repeat_revenue FROM mart.repeat_purchase_category",
-            ["other_mart", "filter_dropped"],
-        ),
-        f"yearly spend of {account} on 2020-02-30": (
-            "SELECT customer_id, snapshot_month, monetary_365d FROM mart.customer_rfm_monthly"
-            f" WHERE customer_id = '{account}'",
-            ["other_mart"],
+        f"yearly spend of {ACCOUNT} on 2020-02-10": (
+            "SELECT customer_id, snapshot_month, monetary_365d FROM mart.customer_rfm_monthly WHERE snapshot_month >="
+            f" DATE '2020-02-10' AND snapshot_month <= DATE '2020-02-29' AND customer_id = '{ACCOUNT}'",
+            ["other_mart", "whole_month"],
         ),
-        "How are things?": (None, []),
-        None: (None, []),
     }
-    rows = [{"question_id": str(text), "question": text, "embedding": about_categories} for text in expected]
-    questions, entries = frame(spark, QUESTION_COLUMNS, rows), frame(spark, CONTEXT_COLUMNS, [entry])
-    drafts = draft_sql(questions, entries, declared_models(spark)).collect()
-    assert {row.question_id: (row.sql_text, row.corrections) for row in drafts} == {
-        str(text): draft for text, draft in expected.items()
+    assert {text: (row.sql_text, row.corrections) for text, row in drafts_of(spark, expected).items()} == expected
+
+
+def test_drafts_return_the_rows_worked_out_by_hand(spark, shop):
+    expected = {
+        "revenue by sales channel before 2020-01-15": [10],
+        "revenue by sales channel after 2020-02-10": [30],
+        "revenue over the last 30 days": [5, 30, 40],
+        "revenue of sales channel 2 in January 2020": [30, 40],
+        "revenue of sales channel 2 on 2020-01-15": [],
+        "revenue by sales channel between 2020-01-20 and 2020-02-10": [5, 30, 40],
+        "top two product group by revenue in January 2020": [70, 100],
+        "revenue by category on 2020-02-15": [30],
+        "revenue by category after 2020-01-01": [30],
+        "revenue by category before 2020-01-20": [10],
+        "revenue by category in 2019": [10],
+    }
+    load_batch(shop, "b2")
+    marts = {mart.spec.name: mart for mart in rebuild_marts(shop)}
+
+    def revenues(draft) -> list:
+        rows = spark.sql(draft.sql_text.replace(draft.target_mart, "{mart}"), mart=marts[draft.target_mart].read())
+        return sorted(row.revenue for row in rows.collect())
+
+    assert {text: row.refusal or revenues(row) for text, row in drafts_of(spark, expected).items()} == expected
+
+
+def test_what_is_not_understood_is_refused_and_says_why(spark):
+    expected = {
+        None: "it names no known measure",
+        "How are things?": "it names no known measure",
+        "revenue for Footwear except returns": "not understood: footwear except returns",
+        "revenue > 5'; DROP TABLE x": "not understood: > 5 drop table x",
+        "revenue on 2020-02-30": "its conditions are unclear",
+        "revenue on 2020-01-01 and 2020-03-01": "its conditions are unclear",
+        "revenue by category and sales channel": "no mart has all the columns that it names",
+        f"repeat revenue of {ACCOUNT} on 2020-01-01": "the mart cannot filter so",
+        "revenue by category over the last 60 days": "the mart has whole months only",
+        "top 5 category by revenue in 2020": "a ranking needs a single day or month",
     }
+    refusals = {text: (row.sql_text, row.refusal) for text, row in drafts_of(spark, expected).items()}
+    assert refusals == {text: (None, refusal) for text, refusal in expected.items()}
 
 
 def test_every_question_gets_one_draft(spark, data_dir):
@@ -103,54 +155,62 @@ def test_every_question_gets_one_draft(spark, data_dir):
 def test_nine_in_ten_drafts_return_the_rows_that_their_question_expects(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     questions, models = map(Dataset(spark, data_dir).table, ["bi_questions", "semantic_models"])
-    cases = execution_cases(questions, as_responses(generate_sql_for_questions(spark, data_dir)), models)
-    matches = execution_matches(cases, published_marts(spark, data_dir)).where("verdict = 'match'")
-    assert matches.count() >= 0.9 * questions.count()
+    drafts = generate_sql_for_questions(spark, data_dir).dropna(subset="sql_text")
+    cases = drafts.join(expected_statements(questions, models), "question_id").collect()
+    rows = in_duckdb(published_marts(spark, data_dir))
+    matches = sum(rows(case.sql_text) == rows(case.expected_sql) is not None for case in cases)
+    assert matches >= 0.9 * questions.count()
 
 
-def test_each_way_of_being_right_or_wrong_gets_its_verdict(spark, shop):
+def test_each_way_of_being_right_or_wrong_gets_its_verdict(spark, shop, tmp_path):
     mart = "FROM mart.sales_daily_channel"
+    day, both = f"{mart} WHERE sale_date = '2020-01-15'", "SELECT revenue, items_sold"
     expected = {
-        f"SELECT revenue {mart} WHERE sale_date BETWEEN DATE '2020-01-01' AND DATE '2020-01-20'": ("match", 1, 1),
-        "select *\nfrom \"SALES_DAILY_CHANNEL\" where sale_date = '2020-01-15';": ("match", 1, 1),
-        f"SELECT revenue {mart} WHERE sale_date > '2019-02-01' AND sale_date < '2020-01-31'": ("match", 1, 1),
-        f"SELECT revenue {mart}": ("wrong_rows", 3, 1),
-        f"SELECT revenue {mart} WHERE sale_date = '2020-01-31'": ("wrong_rows", 1, 0),
-        f"SELECT items_sold {mart} WHERE sale_date = '2020-01-15'": ("missing_columns", 1, 1),
-        "SELECT revenue FROM mart.sales_monthly_category": ("wrong_mart", 4, 0),
-        f"SELECT margin {mart}": ("unknown_column", None, None),
-        f"SELECT revenue {mart}_old": ("unknown_table", None, None),
-        "SELECT 0": ("no_table", None, None),
-        f"SELECT revenue AS takings {mart}": ("unsupported", None, None),
-        f"SELECT revenue {mart} WHERE sale_date = '2020-01-15' OR true": ("unsupported", None, None),
-        f"SELECT revenue {mart} WHERE revenue > '5'": ("unsupported", None, None),
-        f"DELETE {mart}": ("unsupported", None, None),
+        f"{both} {mart} m WHERE (m.sale_date = CAST('2020-01-15' AS DATE)) ORDER BY 1 LIMIT 9": ("match", 1),
+        'select items_sold n, "revenue" from "SALES_DAILY_CHANNEL" where items_sold = 3; -- done': ("match", 1),
+        f"/* 😀 */ WITH d AS ({both} {day}) SELECT sum(revenue), avg(items_sold) FROM d": ("match", 1),
+        f"{both} FROM lake.mart.sales_daily_channel WHERE revenue = (SELECT max(revenue) {mart})": ("match", 1),
+        f"SELECT * {day}": ("extra_columns", 1),
+        f"{both} {day} OR true": ("wrong_row_count", 3),
+        f"{both} {mart} WHERE sale_date = '2020-01-31'": ("wrong_values", 1),
+        f"SELECT round(revenue), items_sold {day}": ("wrong_values", 1),
+        f"SELECT revenue AS items_sold, items_sold AS revenue {day}": ("wrong_values", 1),
+        f"SELECT revenue {day}": ("missing_columns", 1),
+        f"SELECT margin {mart}": ("unknown_column", None),
+        f'SELECT "revenue {mart}': ("syntax_error", None),
+        f"{both} {day}; DROP TABLE sales_daily_channel": ("syntax_error", None),
+        "SELECT 1) UNION (SELECT 2": ("syntax_error", None),
+        f"{both} FROM no.such.catalog.mart.sales_daily_channel": ("unknown_table", None),
+        f"{both} FROM sales_daily": ("unknown_table", None),
+        f"SELECT * FROM parquet.`{shop.root}/silver/dim_date`": ("unknown_table", None),
+        f"DELETE {mart}": ("not_a_query", None),
+        f"INSERT OVERWRITE DIRECTORY '{tmp_path}/leak' USING csv {both} {mart}": ("not_a_query", None),
+        "SELECT java_method('java.lang.System', 'getenv')": ("invalid", None),
+        f"SELECT TRANSFORM(revenue) USING 'true' {mart}": ("invalid", None),
+        "SELECT CAST(category AS INT) FROM mart.sales_monthly_category": ("runtime_error", None),
+        None: ("no_sql", None),
     }
-    question = {"question_id": "q", "target_mart": DAILY_CHANNEL.name, "expected_columns": ["revenue"]}
+    question = {"question_id": "q", "target_mart": DAILY_CHANNEL.name, "expected_columns": ["revenue", "items_sold"]}
     questions = frame(spark, QUESTION_COLUMNS, [{**question, "date_from": "2020-01-01", "date_to": "2020-01-20"}])
-    runs = [{"run_no": n, "question_id": "q", "body": json.dumps({"sql": sql})} for n, sql in enumerate(expected)]
-    cases = execution_cases(questions, frame(spark, RESPONSE_COLUMNS, runs), declared_models(spark))
-    judged = execution_matches(cases, rebuild_marts(shop)).orderBy("run_no")
-    verdicts = judged.select("verdict", "generated_rows", "shared_rows").collect()
+    rows = [{"statement_id": number, "question_id": "q", "sql_text": sql} for number, sql in enumerate(expected)]
+    attempts = frame(spark, STATEMENT_COLUMNS, rows)
+    judged = judge_by_execution(attempts, questions, declared_models(spark), rebuild_marts(shop))
+    verdicts = judged.orderBy("statement_id").select("verdict", "generated_rows").collect()
     assert dict(zip(expected, verdicts, strict=True)) == expected
+    assert not (tmp_path / "leak").exists()
 
 
-def test_statements_run_together_return_what_they_return_one_by_one(spark, data_dir):
-    database = duckdb.connect()
-    # Some of the sample's statements name a catalog, and call it lake.
-    database.execute("ATTACH ':memory:' AS lake; CREATE SCHEMA lake.mart; USE lake.mart")
-    for mart in published_marts(spark, data_dir):
-        database.register("stored", mart.read().toArrow())
-        database.execute(f"CREATE TABLE {mart.spec.name} AS FROM stored")
+def test_statements_run_together_return_what_another_engine_returns_one_by_one(spark, datasets):
+    dataset, rows = Dataset(spark, datasets["sample"]), in_duckdb(published_marts(spark, datasets["sample"]))
+    expectations = expected_statements(dataset.table("bi_questions"), dataset.table("semantic_models"))
+    judged = eval_statement_match(spark, dataset.folder).join(expectations, "question_id")
+    cases = judged.join(dataset.table("bi_statements"), ["statement_id", "question_id"]).dropna().collect()
+    assert {"match", "wrong_row_count"} <= {case.verdict for case in cases}
+    for case in cases:
+        generated, expected = rows(case.sql_text), rows(case.expected_sql)
+        assert (case.generated_rows, case.expected_rows) == (generated.total(), expected.total()), case
 
-    def row_count(sql: str) -> int | None:
-        try:
-            return len(database.execute(sql).fetchall()) if "from" in sql.lower() else None
-        except duckdb.Error:
-            return None
 
-    statements = answered_questions(*map(Dataset(spark, data_dir).table, ["bi_questions", "bi_responses"])).collect()
-    judged = eval_execution_match(spark, data_dir).collect()
-    assert {row.response_id: row.generated_rows for row in judged} == {
-        row.response_id: row_count(row.sql_text) for row in statements
-    }
+def test_every_final_response_with_sql_gets_one_verdict(spark, data_dir):
+    with_sql = evaluation_run(spark, data_dir).dropna(subset="sql_text")
+    assert as_text(eval_execution_match(spark, data_dir), "response_id") == as_text(with_sql, "response_id")

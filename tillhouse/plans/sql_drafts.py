@@ -1,8 +1,8 @@
 """SQL for questions in plain words, from retrieved context and the semantic models. No language model is called.
 
-The retrieved entries vote for a mart, the models' column names and descriptions identify the measures, and dates
-and a customer id are taken from the text. The draft is then checked against its model and corrected in up to
-three ways. A question that names no known measure gets no SQL: it needs clarifying, not guessing.
+The models' column names and descriptions identify the measures, and ``conditions`` reads the filters. A draft is made
+for every mart that has one of the measures, and the retrieved entries vote among those that can answer in full. A
+question gets no SQL, but a stated refusal, unless every word of it is understood: it needs clarifying, not guessing.
 """
 
 from __future__ import annotations
@@ -10,82 +10,142 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_start
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import stack
 from tillhouse.operators.sizing import spread
+from tillhouse.plans.conditions import stated_conditions
 from tillhouse.plans.retrieval import retrieve_context
-from tillhouse.plans.semantic import model_per_table
+from tillhouse.plans.semantic import FILTERS, mart_layouts, model_per_table, request_sql
 from tillhouse.sources.scratch import materialize
 
 # How many of a question's most similar entries of each kind vote for a mart.
 VOTERS = {"table": 1, "column": 5, "sql_pair": 5}
 
-_DAY = r"\b[0-9]{4}-[0-9]{2}-[0-9]{2}\b"
-# A lone date means that day, unless one of these words leaves the range open on one side.
-_OPEN_END = rf"(?i)\b(?:from|since)\W+{_DAY}"
-_OPEN_START = rf"(?i)\b(?:to|until|through)\W+{_DAY}"
-_CUSTOMER_ID = r"\b[0-9a-fA-F]{32}\b"
+# English and Russian words that frame a question without restricting or changing its answer.
+FILLERS = """
+    a about across an and are at back by can could did display do does during each every for get give how i in is like
+    list look looked me need of on our per please pull show split the up us want was we were what would you
+    и нужна нужно по пожалуйста покажи разрез разрезе сводка
+""".split()
+_OCCASION = r"for the [^ ]+ (?:deck|meeting|report)"
+
+# The date columns that hold the first day of a month, and its last.
+_MONTH_START, _MONTH_END = "sale_month", "snapshot_month"
+_DRAFT = ("target_mart", "expected_columns", *FILTERS, "sql_text")
 
 
 def draft_sql(questions: DataFrame, entries: DataFrame, models: DataFrame) -> DataFrame:
-    """One row per question: the request understood from it, the ``corrections`` made, and its ``sql_text``.
+    """One row per question: the request understood from it, its ``sql_text`` and ``corrections``, or a ``refusal``.
 
-    The corrections are ``other_mart`` if another mart knows more of the named columns than the context's favourite,
-    ``dates_swapped`` for a reversed range, and ``filter_dropped`` for a filter on a column that the mart lacks.
+    The corrections are ``other_mart`` if another mart answers better than the context's favourite, ``dates_swapped``
+    for a reversed range, and ``whole_month`` if a day was widened to the month that the mart holds.
     """
     marts = materialize(model_per_table(models).withColumnRenamed("table_reference", "mart"))
-    date_columns = F.filter("model_columns", lambda column: column["data_type"] == "date")
-    layouts = marts.select("mart", "grain", F.get(date_columns, 0)["column_name"].alias("date_column"))
-    days = F.transform(F.regexp_extract_all("question", F.lit(_DAY), 0), lambda day: day.try_cast("date"))
-    filters = questions.select(
-        "question_id",
-        F.array_compact(days).alias("days"),
-        F.col("question").rlike(_OPEN_START).alias("says_until"),
-        F.col("question").rlike(_OPEN_END).alias("says_since"),
-        F.lower(F.regexp_substr("question", F.lit(_CUSTOMER_ID))).alias("named_customer"),
+    vocabulary = _vocabulary(marts)
+    conditions = stated_conditions(spread(questions.select("question_id", "question")))
+    readings = materialize(_with_phrases(conditions, vocabulary))
+    mentions = lookup(readings.select("question_id", F.explode("phrases").alias("phrase")), vocabulary, "phrase")
+    candidates = (
+        stack([mentions, _votes(questions, entries, marts)])
+        .groupBy("question_id", "mart")
+        .agg(
+            F.size(F.collect_set("phrase")).alias("named_cnt"),
+            F.sort_array(F.collect_set(F.when(~F.col("in_grain"), F.col("column_name")))).alias("measures"),
+            F.sum("score").alias("vote"),
+        )
     )
-    choices = _choose_mart(_mentions(questions, marts), _votes(questions, entries, marts))
-    drafts = lookup(filters.join(choices, "question_id", "left"), layouts, "mart", "left")
+    drafts = _drafts(lookup(readings.join(candidates, "question_id", "left"), mart_layouts(models), "mart", "left"))
 
-    has_date, has_customer = F.col("date_column").isNotNull(), F.array_contains("grain", "customer_id")
-    has_idle_filter = (~has_date & (F.size("days") > 0)) | (~has_customer & F.col("named_customer").isNotNull())
-    is_range = F.size("days") > 1
+    favourite = F.max(F.when(F.col("vote").isNotNull(), F.struct("vote", "mart")))["mart"]
+    merit = F.struct(F.col("refusal").isNull(), F.size("measures") > 0, "named_cnt", "vote", "mart")
+    best = F.max_by(F.struct(*_DRAFT, "is_reversed", "is_widened", "refusal"), merit)
+    chosen = drafts.groupBy("question_id").agg(favourite.alias("favourite"), best.alias("best")).select("*", "best.*")
+    is_answered = F.col("refusal").isNull()
     corrections = F.array(
-        F.when(F.col("favourite") != F.col("mart"), "other_mart"),
-        F.when(has_date & (F.get("days", 0) > F.get("days", 1)), "dates_swapped"),
-        F.when(F.col("mart").isNotNull() & has_idle_filter, "filter_dropped"),
+        F.when(is_answered & (F.col("favourite") != F.col("target_mart")), "other_mart"),
+        F.when(is_answered & F.col("is_reversed"), "dates_swapped"),
+        F.when(is_answered & F.col("is_widened"), "whole_month"),
+    )
+    request = (F.when(is_answered, F.col(name)).alias(name) for name in _DRAFT)
+    return chosen.select("question_id", *request, F.array_compact(corrections).alias("corrections"), "refusal")
+
+
+def _drafts(candidates: DataFrame) -> DataFrame:
+    """The question as SQL for each candidate mart. Only names from the models and parsed values enter the text."""
+    date_column, first, last = F.col("date_column"), F.col("first_day"), F.col("last_day")
+    by_start, by_end = date_column == _MONTH_START, date_column == _MONTH_END
+    date_from = F.when(by_start & ~F.col("is_after"), month_start(first)).otherwise(first)
+    date_to = (
+        F.when(by_start & F.col("is_before"), month_start(last + 1) - 1)
+        .when(by_end & (first == last), F.last_day(last))
+        .otherwise(last)
     )
-    requests = drafts.select(
-        "question_id",
-        F.col("mart").alias("target_mart"),
-        F.concat("grain", "measures").alias("expected_columns"),
-        F.when(has_date & (is_range | ~F.col("says_until")), F.array_min("days")).alias("date_from"),
-        F.when(has_date & (is_range | ~F.col("says_since")), F.array_max("days")).alias("date_to"),
-        F.when(has_customer, F.col("named_customer")).alias("customer_id"),
-        F.array_compact(corrections).alias("corrections"),
-        "date_column",
+    requests = candidates.withColumns(
+        {
+            "target_mart": F.col("mart"),
+            "expected_columns": F.concat("grain", "measures"),
+            "date_from": date_from,
+            "date_to": date_to,
+            "is_widened": (date_from < first) | (date_to > last),
+        }
+    )
+
+    count, unit = F.col("recent_count"), F.col("recent_unit")
+    length = F.when(unit == "week", 7 * count).otherwise(count), F.when(unit == "month", "MONTH").otherwise("DAY")
+    recent = F.format_string("%1$s > (SELECT max(%1$s) FROM %2$s) - INTERVAL '%3$d' %4$s", date_column, "mart", *length)
+    channel = F.concat(F.lit("sales_channel_id = "), F.col("sales_channel_id").cast("string"))
+    order = F.concat_ws(", ", F.concat(F.get("measures", 0), F.lit(" DESC NULLS LAST")), "grain")
+    ranking = F.concat(F.lit("ORDER BY "), order, F.lit(" LIMIT "), F.col("top_count").cast("string"))
+    statement = F.concat_ws(" ", request_sql(F.when(count.isNotNull(), recent), channel), ranking)
+    return requests.withColumns({"sql_text": statement, "refusal": _refusal(by_start | by_end)})
+
+
+def _refusal(is_monthly: Column) -> Column:
+    """Why a mart cannot answer the question as it was put, or null if it can."""
+    is_dated = F.coalesce("first_day", "last_day").isNotNull() | F.col("recent_count").isNotNull()
+    is_ranked, has_date = F.col("top_count").isNotNull(), F.col("date_column").isNotNull()
+    first, last = (F.when(is_monthly, month_start(day)).otherwise(F.col(day)) for day in ("date_from", "date_to"))
+
+    def lacks(column: str) -> Column:
+        return F.col(column).isNotNull() & ~F.array_contains("grain", column).eqNullSafe(True)
+
+    return (
+        F.when(~(F.size("measures") > 0).eqNullSafe(True), "it names no known measure")
+        .when(F.size("unknown") > 0, F.concat(F.lit("not understood: "), F.array_join("unknown", " ")))
+        .when(F.col("is_unclear"), "its conditions are unclear")
+        .when(F.col("named_cnt") < F.size("phrases"), "no mart has all the columns that it names")
+        .when((is_dated & ~has_date) | lacks("customer_id") | lacks("sales_channel_id"), "the mart cannot filter so")
+        .when(is_monthly & F.col("recent_unit").isin("day", "week"), "the mart has whole months only")
+        .when(is_ranked & (F.size("measures") > 1), "a ranking needs a single measure")
+        .when(is_ranked & has_date & ~(first == last).eqNullSafe(True), "a ranking needs a single day or month")
     )
-    return requests.withColumn("sql_text", _statement()).drop("date_column")
 
 
 def _words(text: Column | str) -> Column:
-    """The text's words in lower case, one space apart."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """The text's words in lower case, one space apart. A sign of comparison is a word."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}<>=]+", " "))
 
 
-def _mentions(questions: DataFrame, marts: DataFrame) -> DataFrame:
-    """The mart columns that each question names, by column name or description. The longest phrase wins its words."""
+def _vocabulary(marts: DataFrame) -> DataFrame:
+    """Each mart column under its name and under its description."""
     phrases = F.array(_words("column_name"), F.regexp_replace(_words("description"), r"\Athe ", ""))
-    vocabulary = (
+    return (
         marts.select("mart", "grain", F.inline("model_columns"))
         .withColumn("phrase", F.explode(phrases))
         .where(F.col("phrase") != "")
         .select("phrase", "mart", "column_name", F.array_contains("grain", F.col("column_name")).alias("in_grain"))
     )
+
+
+def _with_phrases(conditions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Split the ``rest`` of each question into known ``phrases``, the longest first, and ``unknown`` words."""
     known = sorted({row.phrase for row in vocabulary.collect()}, key=lambda phrase: (-len(phrase), phrase))
-    found = F.regexp_extract_all(_words("question"), F.lit(rf"(?<![^ ])(?:{'|'.join(known)})(?![^ ])"), 0)
-    texts = spread(questions.select("question_id", "question"))
-    return lookup(texts.select("question_id", F.explode(F.array_distinct(found)).alias("phrase")), vocabulary, "phrase")
+    phrase = rf"(?<![^ ])(?:{'|'.join(known)})(?![^ ])"
+    words = F.regexp_replace(_words("rest"), _OCCASION, "")
+    unknown = F.array_except(F.split(F.regexp_replace(words, phrase, ""), " "), F.lit(["", *FILLERS]))
+    phrases = F.array_distinct(F.regexp_extract_all(words, F.lit(phrase), 0))
+    return conditions.withColumns({"phrases": phrases, "unknown": unknown}).drop("rest")
 
 
 def _votes(questions: DataFrame, entries: DataFrame, marts: DataFrame) -> DataFrame:
@@ -95,36 +155,3 @@ def _votes(questions: DataFrame, entries: DataFrame, marts: DataFrame) -> DataFr
     subjects = entries.select("entry_id", words.alias("word")).join(tables, "word").drop("word")
     retrieved = retrieve_context(questions, entries, VOTERS)
     return lookup(retrieved, subjects, "entry_id").select("question_id", "mart", "score")
-
-
-def _choose_mart(mentions: DataFrame, votes: DataFrame) -> DataFrame:
-    """Per question: the context's ``favourite``, and the ``mart`` with most of the named columns, then most votes."""
-    candidates = (
-        stack([mentions, votes])
-        .groupBy("question_id", "mart")
-        .agg(
-            F.size(F.collect_set("column_name")).alias("named_cnt"),
-            F.sort_array(F.collect_set(F.when(~F.col("in_grain"), F.col("column_name")))).alias("measures"),
-            F.sum("score").alias("vote"),
-        )
-    )
-    favourite = F.max(F.when(F.col("vote").isNotNull(), F.struct("vote", "mart")))["mart"]
-    best = F.max(F.when(F.size("measures") > 0, F.struct("named_cnt", "vote", "mart", "measures")))
-    choices = candidates.groupBy("question_id").agg(favourite.alias("favourite"), best.alias("best"))
-    return choices.select("question_id", "favourite", "best.mart", "best.measures")
-
-
-def _statement() -> Column:
-    """The request as SQL. Only names from the models and values that matched a strict pattern enter the text."""
-
-    def comparison(column: Column, operator: str, value: str) -> Column:
-        return F.concat(column, F.lit(f" {operator} '"), F.col(value).cast("string"), F.lit("'"))
-
-    conditions = F.concat_ws(
-        " AND ",
-        comparison(F.col("date_column"), ">= DATE", "date_from"),
-        comparison(F.col("date_column"), "<= DATE", "date_to"),
-        comparison(F.lit("customer_id"), "=", "customer_id"),
-    )
-    where = F.when(conditions == "", "").otherwise(F.concat(F.lit(" WHERE "), conditions))
-    return F.concat(F.lit("SELECT "), F.array_join("expected_columns", ", "), F.lit(" FROM "), "target_mart", where)

@@ -27,6 +27,7 @@ RESPONSE_COLUMNS = {
     "responded_at": "timestamp_ntz",
     "body": "string",
 }
+STATEMENT_COLUMNS = {"statement_id": "bigint", "question_id": "string", "sql_text": "string"}
 OFFER_COLUMNS = {
     "upload_id": "bigint",
     "feed_id": "bigint",
@@ -50,6 +51,7 @@ TABLES = {
     "source_files": OFFER_COLUMNS,
     "bi_questions": QUESTION_COLUMNS,
     "bi_responses": RESPONSE_COLUMNS,
+    "bi_statements": STATEMENT_COLUMNS,
     "semantic_models": MODEL_COLUMNS,
     "context_entries": CONTEXT_COLUMNS,
 }
