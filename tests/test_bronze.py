@@ -99,3 +99,14 @@ def test_any_text_survives_the_trip_through_csv_files(spark, tmp_path):
     raw = RawArea(spark, str(tmp_path), multiline=True)
     raw.export(TRANSACTIONS, written)
     assert_same_rows(raw.read(TRANSACTIONS, [DAY]).collect(), written.collect())
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_ends_are_no_part_of_the_last_field(spark, tmp_path, multiline, line_end):
+    folder = tmp_path / CUSTOMERS.folder / f"load_date={DAY}"
+    folder.mkdir(parents=True)
+    lines = [",".join(CUSTOMERS.columns), "a,,,,,,0123", 'b,,,,,,"0456"', "c,,,,,,", ""]
+    (folder / CUSTOMERS.file_name).write_bytes(line_end.join(lines).encode())
+    records = RawArea(spark, str(tmp_path), multiline).read(CUSTOMERS, [DAY])
+    assert sorted(records.select("customer_id", "postal_code").collect()) == [("a", "0123"), ("b", "0456"), ("c", None)]

@@ -9,14 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import LoadRefused
-from tillhouse.model import TableSpec
-from tillhouse.operators.keyed import latest_per_key, replace_by_key
+from tillhouse.model import SOURCES, Source, TableSpec
+from tillhouse.operators.keyed import latest_per_key, replace_by_key, stack
 from tillhouse.operators.sizing import spread
-from tillhouse.plans.offers import FILE_NAMES, OFFER_ORDER, landing_report, with_checksums, with_object_path
+from tillhouse.plans.offers import (
+    FILE_NAMES,
+    OFFER_ORDER,
+    landing_report,
+    per_source,
+    required_files,
+    with_checksums,
+    with_object_path,
+)
 from tillhouse.session import run_together
+from tillhouse.sources.csv_files import RawArea
 from tillhouse.sources.file_copy import store_files, with_file_checksums
 from tillhouse.sources.folders import Location
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
 CHECKSUMS = TableSpec(
@@ -26,6 +35,8 @@ CHECKSUMS = TableSpec(
     description="The checksum of every file in the raw area.",
 )
 
+_INVISIBLE_RECORD = r"[\r\n] *+[\x00-\x20&&[^\r\n]]++(?![^\r\n])"
+
 
 def feed_root(root: str, feed_id: int) -> str:
     """The raw area that a feed's files land in below ``root``."""
@@ -58,6 +69,30 @@ def land_folder(spark: SparkSession, folder: str, root: str, feed_id: int, load_
     return _land(with_file_checksums(with_object_path(offers)), root)
 
 
+def read_offers(offers: DataFrame) -> DataFrame:
+    """Every record of every offered file: its ``upload_id`` and ``file_name``, and its ``fields`` as text.
+
+    The files are put into a raw area of their own, named after their upload, and read by the loads' own reader.
+    """
+    spark = offers.sparkSession
+    raw = RawArea(spark, scratch_folder(spark, "offers"))
+    folder = per_source(lambda source: F.lit(source.folder))
+    path = F.format_string("%s/load_date=%s/%d", folder, F.col("load_date").cast("string"), "upload_id")
+    # The reader passes over lines without a visible character, but the header and a lone tab must count as lines.
+    content = F.concat(F.lit("#"), F.regexp_replace("content", _INVISIBLE_RECORD, "$0,"))
+    files = required_files(offers).select(path.alias("object_path"), content.alias("content"))
+    store_files(spread(files), Location(spark, raw.root).physical())
+
+    def records(source: Source) -> DataFrame:
+        return raw.read(source, raw.load_dates()).select(
+            F.substring_index(F.input_file_name(), "/", -1).try_cast("bigint").alias("upload_id"),
+            F.lit(source.file_name).alias("file_name"),
+            F.array(*source.columns).alias("fields"),
+        )
+
+    return stack(map(records, SOURCES))
+
+
 def _land(offers: DataFrame, root: str) -> DataFrame:
     """Decide on checksums alone, then read content once more, for the files that must be written."""
     warehouse = Warehouse(offers.sparkSession, root)

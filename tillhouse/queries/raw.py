@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.raw import land_offers
-from tillhouse.plans.offers import csv_records, file_manifest, header_verdicts
+from tillhouse.jobs.raw import land_offers, read_offers
+from tillhouse.plans.offers import file_manifest, header_verdicts
 from tillhouse.plans.readiness import delivery_readiness
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.scratch import scratch_folder
@@ -23,7 +23,7 @@ def raw_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every offered file, as text fields bound by position."""
-    return csv_records(Dataset(spark, data_dir).table("source_files"))
+    return read_offers(Dataset(spark, data_dir).table("source_files"))
 
 
 def raw_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,20 +74,22 @@ class RawArea:
         writer.options(**DIALECT, header=True, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE)
         writer.csv(self.folder(source).path)
 
-    def files(self) -> DataFrame:
-        """Every landed file's ``load_date``, ``file_name``, ``path`` and ``size_bytes``. No content is read."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root)
+    def files(self, source: Source | None = None) -> DataFrame:
+        """The ``load_date``, ``file_name``, ``path``, ``size_bytes`` and ``landed_at`` of all or a source's files."""
+        folder = self.folder(source).path if source else self.root
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
         return listing.select(
             _load_date_in(F.col("path")).alias("load_date"),
             F.substring_index("path", "/", -1).alias("file_name"),
             "path",
             F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("landed_at"),
         )
 
     @property
     def _read_options(self) -> dict[str, str]:
-        options = {**DIALECT, "header": "true"}
-        return {**options, "multiLine": "true", "lineSep": "\n"} if self.multiline else options
+        """No line end is declared. Spark then takes LF, CRLF and CR, and in a multiline file that of its header."""
+        return {**DIALECT, "header": "true", "multiLine": str(self.multiline).lower()}
 
 
 def _load_date_in(path: Column) -> Column:
