@@ -6,6 +6,7 @@ import calendar
 import re
 from collections.abc import Collection, Iterable, Sequence
 from datetime import UTC, date, datetime
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +27,18 @@ def on_days(day: str, days: Collection[date]) -> Column:
     return F.expr(f"`{day}` IN ({_date_literals(days)})") if days else F.lit(False)
 
 
+def in_months(day: str, months: Collection[date]) -> Column:
+    """Whether the day lies in one of the months that start on these dates, as ranges that a scan can apply."""
+    numbered = enumerate(sorted(set(months)))
+    runs = (list(run) for _, run in groupby(numbered, lambda pair: pair[1].year * 12 + pair[1].month - pair[0]))
+    return within_spans(day, [(run[0][1], last_day_of(run[-1][1])) for run in runs])
+
+
+def within_spans(day: str, spans: Iterable[tuple[date, date]]) -> Column:
+    """Whether the day lies from the first through the last date of any span."""
+    return F.expr(" OR ".join(f"`{day}` BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in spans) or "false")
+
+
 def date_array(days: Sequence[date]) -> Column:
     """The days as one array value."""
     return F.expr(f"array({_date_literals(days)})").cast("array<date>")

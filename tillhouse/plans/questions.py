@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import QuestionRefused
-from tillhouse.functions.dates import date_value, parse_day
+from tillhouse.functions.dates import date_value, last_day_of, parse_day, within_spans
 from tillhouse.model import DAILY_CHANNEL, MONTHLY_CATEGORY, REPEAT_CATEGORY, RFM_MONTHLY, SEGMENT_MONTHLY, TableSpec
 
 # The account that sales without a known buyer are booked to.
@@ -58,6 +58,12 @@ class Question:
         return condition
 
 
+def sales_asked_about(sales: DataFrame, questions: Sequence[Question]) -> DataFrame:
+    """The sales of the whole months that the questions reach, which is all that a monthly mart needs to answer them."""
+    spans = sorted({(first.replace(day=1), last_day_of(last)) for first, last in (asked.span for asked in questions)})
+    return sales.where(within_spans("sale_date", spans))
+
+
 def answer_questions(mart: DataFrame, spec: TableSpec, questions: Sequence[Question]) -> DataFrame:
     """One row per question and matching mart row, in one pass. Measures that it does not ask for are null."""
     conditions = {question.question_id: question.condition(spec) for question in questions}

@@ -10,7 +10,7 @@ from tillhouse.functions.dates import date_value, month_start, periods_of
 from tillhouse.functions.money import ratio, total
 from tillhouse.model import AMOUNT
 from tillhouse.operators.trends import at_previous_period, in_previous_month, rank_by, share_of, top
-from tillhouse.plans.silver import newest_sale_date, sales_between
+from tillhouse.plans.silver import newest_sale_date, sale_months, sales_between, sales_in_months
 
 
 def recent_channel_revenue(daily: DataFrame, days: int = 60) -> DataFrame:
@@ -93,6 +93,14 @@ def segment_ranks(monthly: DataFrame) -> DataFrame:
     )
 
 
+def newest_known_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The sales of the newest month in which one of ``customers`` bought, and of the month with sales before it."""
+    months, known = sale_months(sales), customers.select("customer_id")
+    while months and sales_in_months(sales, months[-1:]).join(known, "customer_id", "left_semi").isEmpty():
+        months.pop()
+    return sales_in_months(sales, months[-2:])
+
+
 def last_month_segment_buyers(monthly: DataFrame) -> DataFrame:
     """Each customer segment's buyers in the month before the mart's newest."""
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.attributes import article_attributes, customer_attributes
-from tillhouse.functions.dates import calendar_parts, date_value, last_day_of, month_start, on_days
+from tillhouse.functions.dates import calendar_parts, date_value, in_months, month_start, on_days
 from tillhouse.model import ARTICLES, AUDIT_COLUMNS, CUSTOMERS, VERSION_ORDER, Source
 from tillhouse.operators.keyed import latest_per_key
 
@@ -66,9 +66,8 @@ def sales_between(sales: DataFrame, first: Column, last: Column) -> DataFrame:
 
 
 def sales_in_months(sales: DataFrame, months: Collection[date]) -> DataFrame:
-    """The sales of the months that start on these dates."""
-    chosen = sales.where(on_days("sale_month", months))
-    return sales_between(chosen, date_value(min(months)), date_value(last_day_of(max(months)))) if months else chosen
+    """The sales of the months that start on these dates. The month skips partitions, and the day skips row groups."""
+    return sales.where(on_days("sale_month", months) & in_months("sale_date", months))
 
 
 def sale_months(sales: DataFrame) -> list[date]:

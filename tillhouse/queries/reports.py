@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import reports
 from tillhouse.plans.marts import REPEAT_MART, RFM_MART, SEGMENT_MART, daily_channel_revenue, monthly_category_revenue
+from tillhouse.plans.silver import sale_months, sales_in_months
 from tillhouse.queries.inputs import star_of
 
 
@@ -27,7 +28,8 @@ def bi_channel_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def bi_top_categories_september(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five categories with most revenue in each September."""
     star = star_of(spark, data_dir)
-    return reports.top_categories(monthly_category_revenue(star.sales, star.categories), month_of_year=9, k=5)
+    septembers = sales_in_months(star.sales, [month for month in sale_months(star.sales) if month.month == 9])
+    return reports.top_categories(monthly_category_revenue(septembers, star.categories), month_of_year=9, k=5)
 
 
 def bi_category_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,9 @@ def bi_segment_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_segment_buyers_last_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers each customer segment had in the last finished month."""
-    return reports.last_month_segment_buyers(SEGMENT_MART.query(star_of(spark, data_dir)))
+    star = star_of(spark, data_dir)
+    star.sales = reports.newest_known_sales(star.sales, star.segments)
+    return reports.last_month_segment_buyers(SEGMENT_MART.query(star))
 
 
 def bi_segment_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.answers import answers
 from tillhouse.plans.marts import CATEGORY_MART, CHANNEL_MART, REPEAT_MART, RFM_MART, SEGMENT_MART, Mart
-from tillhouse.plans.questions import CONTROL_QUESTIONS, answer_questions
+from tillhouse.plans.questions import CONTROL_QUESTIONS, answer_questions, sales_asked_about
 from tillhouse.plans.semantic import column_catalog, with_verdicts
 from tillhouse.queries.inputs import published_marts, star_of
 from tillhouse.sources.dataset import Dataset
@@ -32,7 +32,10 @@ def semantic_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _control_answers(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
-    return answer_questions(mart.query(star_of(spark, data_dir)), mart.spec, CONTROL_QUESTIONS[mart.spec.name])
+    star, questions = star_of(spark, data_dir), CONTROL_QUESTIONS[mart.spec.name]
+    if mart.spec.month_of == "sale_month":
+        star.sales = sales_asked_about(star.sales, questions)
+    return answer_questions(mart.query(star), mart.spec, questions)
 
 
 def bi_daily_channel_questions(spark: SparkSession, data_dir: str) -> DataFrame:
