@@ -22,7 +22,9 @@ def run(spark, warehouse, tmp_path):
         assert main([*arguments, "--root", warehouse.root, "--output", output], spark) == 0
         return spark.read.parquet(output)
 
-    return command
+    yield command
+    for layer in ("bronze", "silver", "mart"):
+        spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
 
 
 @pytest.fixture
@@ -40,6 +42,7 @@ def test_layer_by_layer(run, landed):
     run("load-marts")
     run("load-silver", "--batch-id", "second", "--months", "2020-02-01, 2020-01-01", "--skip-totals")
     assert run("check", "lagging-totals").count() == 3
+    assert as_text(run("repair-totals"), "prefix_value", "updated_pairs") == ["aa 2", "ab 0", "zz 0"]
     run("recount-totals")
     report = run("load-marts", "--after-batches", "second")
     assert dict(report.select("mart_name", "row_count").collect()) == {name: len(rows) for name, rows in MARTS.items()}
@@ -58,6 +61,7 @@ def test_all_at_once(run, landed):
 def test_catching_up_and_rebuilding(run, shop):
     assert as_text(run("load-backlog"), "batch_id", "fact_rows", "pair_rows") == ["b1 5 3", "b2 8 4"]
     assert "silver.fact_sales_line 8" in as_text(run("rebuild-silver"), "table_name", "rows_from_files")
+    assert "silver.fact_sales_line 5" in as_text(run("withdraw", "--batch-ids", "b2"), "table_name", "rows_from_files")
 
 
 def test_streaming_takes_each_file_once(run, landed):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -10,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import FIRST, MARTS, SECOND, SECOND_WITHOUT_FEBRUARY, deliver, to_bronze
-from tests.support import as_text, data_files, line, run_sql, sales
+from tests.support import as_text, data_files, line, physical_plan, run_sql, sales
 from tillhouse.jobs.bronze import dated_deliveries
 from tillhouse.jobs.checks import CHECKS
-from tillhouse.jobs.lakehouse import load_all_layers
+from tillhouse.jobs.lakehouse import load_all_layers, withdraw_batches
 from tillhouse.jobs.marts import rebuild_mart, rebuild_marts, revise_marts
 from tillhouse.jobs.reports import REPORTS, ask_mart
 from tillhouse.jobs.silver import load_batch
@@ -158,5 +159,48 @@ def test_the_inventory_lists_all_tables_and_leaves_the_catalog_as_it_was(spark,
     assert {name: row.description for name, row in listed.items()} == {s.name: s.description for s in ALL_TABLES}
     assert listed[SALES_FACT.name].partition_columns == ["batch_id", "part_month"]
     for spec, sql in marts_sql.MART_STATEMENTS:
-        assert listed[spec.name].data_columns == [f"{name} {kind}" for name, kind in spec.columns.items()]
+        columns = [name for name in spec.columns if name not in listed[spec.name].partition_columns]
+        assert listed[spec.name].data_columns == [f"{name} {spec.columns[name]}" for name in columns]
+        assert len(columns) == len(spec.columns) - spec.monthly
         assert listed[spec.name].rows_from_files == len(run_sql(datasets["odd"], sql).fetchall())
+
+
+def test_dimension_rows_that_come_again_unchanged_revise_no_old_month(shop):
+    rebuild_marts(shop)
+    before = data_files(f"{shop.root}/mart")
+    to_bronze(shop, {**FIRST, "transactions": [("2020-06-01", "aa01", "1", "5", "1")]}, "b3", day=3)
+    load_batch(shop, "b3")
+    revise_marts(shop, ["b3"])
+    rewritten = before.keys() - data_files(f"{shop.root}/mart").keys()
+    assert all(name.startswith("repeat_purchase_category") for name in rewritten)
+
+
+def test_a_withdrawn_batch_leaves_no_trace_and_other_batches_keep_their_files(shop):
+    def contents() -> list[list[str]]:
+        return run_together(shop.spark, *(lambda spec=spec: as_text(shop.table(spec).read()) for spec in ALL_TABLES))
+
+    rebuild_marts(shop)
+    expected = [[row for row in table if not row.endswith(" b2")] for table in contents()]
+    untouched = {name: time for name, time in data_files(shop.root).items() if "batch_id=b1" in name}
+    load_batch(shop, "b2")
+    revise_marts(shop, ["b2"])
+    for _ in range(2):
+        withdraw_batches(shop, ["b2", "never loaded"])
+        assert contents() == expected
+    assert untouched.items() <= data_files(shop.root).items()
+
+
+def test_loads_keep_names_current_and_date_filters_skip_other_months(spark, shop):
+    named = replace(shop, catalog_prefix="current_")
+    for batch_id, lines in [("b1", 5), ("b2", 8)]:
+        load_batch(named, batch_id)
+        revise_marts(named, [batch_id])
+        assert spark.table("current_silver.fact_sales_line").count() == lines
+        assert spark.sql("SELECT sum(items_sold) FROM current_mart.sales_daily_channel").first()[0] == lines
+
+    february = spark.sql("SELECT * FROM current_mart.customer_rfm_monthly WHERE snapshot_month = DATE '2020-02-29'")
+    assert re.search(r"PartitionFilters: \[[^]]*snapshot_month[^]]*2020-02-29", physical_plan(february))
+    assert february.count() == 3
+    lines = spark.sql("SELECT * FROM current_silver.fact_sales_line WHERE sale_date >= DATE '2020-02-01'")
+    scan = lines._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert len(lines.collect()) == scan.metrics().apply("numOutputRows").value() == 2

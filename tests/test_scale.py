@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, data_files, physical_plan, settings
 from tests.test_queries import STATEMENTS
-from tillhouse.model import TableSpec
+from tillhouse.model import PAIR, TableSpec
+from tillhouse.operators.bloom import maybe_among, surely_not_among
 from tillhouse.operators.joins import BROADCAST_LIMIT, lookup
 from tillhouse.operators.sizing import gathered_by
 from tillhouse.plans.marts import daily_channel, monthly_category, rfm_monthly
 from tillhouse.plans.revisions import channel_revision
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.totals import totals_of_pairs
-from tillhouse.queries import customers, lakehouse, marts, quality, raw, semantic, silver, streams
+from tillhouse.queries import customers, lakehouse, marts, quality, raw, reports, semantic, silver, streams
 from tillhouse.session import run_together
+from tillhouse.sources.scratch import materialize
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 NO_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -79,9 +81,21 @@ def test_rfm_sums_before_its_first_shuffle_and_fans_out_after_its_last(skewed_sa
     assert steps == ["Generate", "Exchange", "Exchange", "partial_count"]
 
 
-def test_a_replay_of_few_pairs_filters_the_fact_before_summing_it(skewed_sales):
-    plan = physical_plan(totals_of_pairs(skewed_sales, skewed_sales.limit(5)))
-    assert plan.index("partial_count") < plan.index("LeftSemi")
+def test_a_replay_drops_untouched_pairs_before_its_first_shuffle_however_many_it_touches(spark, skewed_sales):
+    touched = materialize(skewed_sales.where("article_id % 10 = 1").select(*PAIR).distinct())
+    with settings(spark, NO_BROADCASTS):
+        totals = totals_of_pairs(skewed_sales, touched)
+        steps = re.findall(r"\bExchange|partial_count|\w+Join|Range", physical_plan(totals))
+        assert steps[:5] == ["SortMergeJoin", "Exchange", "partial_count", "BroadcastHashJoin", "Range"]
+        assert totals.agg(F.sum("purchase_cnt")).first()[0] == 6000
+
+
+@pytest.mark.parametrize(("words", "most"), [(1 << 20, 1001), (256, 2500), (1, 100_000)])
+def test_a_bloom_filter_loses_no_key_however_full_it_is(spark, words, most):
+    rows, keys = spark.range(100_001).selectExpr("nullif(id, 100000) AS id"), spark.range(0, 100_000, 100)
+    passed, stopped = (half(rows, keys, ["id"], words) for half in (maybe_among, surely_not_among))
+    assert passed.where("id % 100 = 0").count() == 1000
+    assert 100_001 - stopped.count() == passed.count() <= most
 
 
 def test_marts_read_only_the_columns_and_partitions_that_they_need(shop):
@@ -99,6 +113,21 @@ def test_the_filters_of_questions_reach_the_scan(spark, datasets):
         assert pushed in physical_plan(query(spark, datasets["sample"])).partition("PushedFilters")[2]
 
 
+@pytest.mark.parametrize(
+    ("query", "first", "last"),
+    [
+        (semantic.bi_monthly_category_questions, "2020-06-01", "2020-06-30"),
+        (semantic.bi_customer_segment_questions, "2019-12-01", "2020-02-29"),
+        (reports.bi_top_categories_september, "2019-09-01", "2019-09-30"),
+        (reports.bi_segment_buyers_last_month, "2020-12-01", "2021-01-31"),
+    ],
+)
+def test_questions_on_months_bound_the_days_of_every_scan(spark, datasets, query, first, last):
+    scans = re.findall(r"FileScan.*bronze_transactions.*", physical_plan(query(spark, datasets["sample"])))
+    assert scans and all(f"GreaterThanOrEqual(t_dat,{first})" in scan for scan in scans)
+    assert all(f"LessThanOrEqual(t_dat,{last})" in scan for scan in scans)
+
+
 def test_results_are_the_same_when_no_table_or_group_counts_as_small(spark, datasets):
     queries = [
         raw.load_raw,

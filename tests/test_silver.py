@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from itertools import permutations
 from random import Random
@@ -10,18 +11,11 @@ import pytest
 
 from tests.shop import SECOND, SECOND_WITHOUT_FEBRUARY, TOTALS, TOTALS_WITHOUT_FEBRUARY, to_bronze
 from tests.support import as_text, data_files, frame, line, sales, stamp, transactions
-from tillhouse.errors import LoadRefused
+from tillhouse.errors import LoadRefused, TableDamaged
+from tillhouse.jobs.dimensions import upsert_customers
 from tillhouse.jobs.ledger import Ledger, Routing
-from tillhouse.jobs.silver import (
-    backfill,
-    extend_calendar,
-    load_backlog,
-    load_batch,
-    load_fact,
-    storage_report,
-    upsert_customers,
-)
-from tillhouse.model import CUSTOMERS, SILVER_TABLES
+from tillhouse.jobs.silver import backfill, extend_calendar, load_backlog, load_batch, load_fact, storage_report
+from tillhouse.model import CUSTOMERS, DIM_CUSTOMER, SILVER_TABLES
 from tillhouse.plans.silver import month_plan
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.totals import pair_totals
@@ -29,6 +23,7 @@ from tillhouse.sources.bucketed import BucketedTable
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 JANUARY, FEBRUARY = date(2020, 1, 1), date(2020, 2, 1)
 
@@ -220,3 +215,39 @@ def test_rebuilding_silver_equals_loading_batch_by_batch(shop):
     loaded = content(shop)
     backfill(shop)
     assert content(shop) == loaded
+
+
+def test_a_dimension_that_a_killed_swap_emptied_is_refused_until_it_is_rebuilt(spark, stocked_shop, tmp_path):
+    def swapped_out(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if folder.endswith("dim_customer") and name.startswith("part_all=")]
+
+    damaged = Warehouse(spark, str(shutil.copytree(stocked_shop.root, tmp_path / "copy", ignore=swapped_out)))
+    before = data_files(damaged.root)
+    with pytest.raises(TableDamaged, match="dim_customer"):
+        load_batch(damaged, "b2")
+    assert data_files(damaged.root) == before
+    backfill(damaged)
+    assert as_text(damaged.table(DIM_CUSTOMER).read(), "customer_id") == ["aa01", "ab02"]
+
+
+@pytest.mark.parametrize(
+    ("step", "figure"),
+    [
+        ("silver.upsert_articles", "article_rows"),
+        ("silver.upsert_customers", "customer_rows"),
+        ("silver.extend_calendar", "date_rows"),
+        ("ledger.Ledger.update_totals", "pair_rows"),
+    ],
+)
+def test_the_load_report_shows_a_table_that_was_not_written(warehouse, stocked_shop, monkeypatch, step, figure):
+    monkeypatch.setattr(f"tillhouse.jobs.{step}", lambda *arguments: None)
+    last = load_backlog(warehouse, stocked_shop).where("load_no = 2").first()
+    assert [name for name, value in last.asDict().items() if value == 0] == [figure]
+
+
+def test_skipped_totals_are_repaired_once(shop):
+    load_batch(shop, "b2", skip_totals=True)
+    assert as_text(Ledger(shop).repair(1)) == ["a 0 0 2 3 7 210.0508", "z 1 0 0 1 1 5.0000"]
+    before = data_files(shop.root)
+    Ledger(shop).catch_up()
+    assert as_text(Ledger(shop).totals.read()) == TOTALS and data_files(shop.root) == before

@@ -6,11 +6,13 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.shop import FIRST, MARTS, SECOND, TOTALS, deliver
+from tests.shop import FIRST, MARTS, SECOND, SECOND_WITHOUT_FEBRUARY, TOTALS, TOTALS_WITHOUT_FEBRUARY, deliver
 from tests.support import as_text, data_files
 from tillhouse.model import CUSTOMERS, TRANSACTIONS
-from tillhouse.plans.star import DerivedStar
+from tillhouse.plans.marts import CHANNEL_MART
+from tillhouse.plans.star import DerivedStar, StoredStar
 from tillhouse.streaming import bronze, marts, runs, silver
 from tillhouse.streaming.runs import drain
 
@@ -56,8 +58,8 @@ def feed_newest_first(spark, stocked_shop, drain_through_a_crash, tmp_path):
 def test_purchase_lines_reach_the_fact_and_the_totals_once(warehouse, feed_newest_first):
     feed = silver.SalesFeed(warehouse)
     feed_newest_first(TRANSACTIONS, feed.writer)
-    assert feed.ledger.fact.read().count() == 8
-    assert as_text(feed.ledger.totals.read()) == TOTALS
+    assert feed.fact.read().count() == 8
+    assert as_text(feed.current_totals()) == TOTALS
 
 
 def test_an_older_customer_record_that_arrives_later_overwrites_nothing(warehouse, feed_newest_first):
@@ -97,13 +99,36 @@ def test_category_revenue_keeps_unknown_articles_apart(warehouse, stocked_shop,
 def test_landed_files_reach_the_totals_and_a_bad_line_is_kept_as_delivered(warehouse, drain_through_a_crash):
     # A made-up line with a date that does not exist.
     bad_line = ("2021-02-30", "aa01", "1", " 12,49", "web")
-    feed = silver.LandedSalesFeed(warehouse)
     for day, lines in [(1, FIRST["transactions"]), (2, [bad_line, *SECOND["transactions"]])]:
-        raw = deliver(warehouse, {"transactions": lines}, date(2021, 3, day))
-        drain_through_a_crash(feed.writer(raw.read_stream(TRANSACTIONS)))
-    assert feed.ingest.rejected.read().collect() == [(*bad_line, "20210302", "1")]
+        feed = silver.LandedSalesFeed(warehouse, deliver(warehouse, {"transactions": lines}, date(2021, 3, day)))
+        feed.note_arrivals()
+        drain_through_a_crash(feed.writer())
+    feed.catch_up()
+    assert feed.ingest.rejected.read().collect() == [(*bad_line, "20210302")]
     assert as_text(feed.ingest.report()) == [
         "20210301 6 0 1 2019-02-01 2020-01-31 249.0508",
         "20210302 3 1 0 2020-01-20 2020-02-29 65.0000",
     ]
-    assert as_text(feed.sales.ledger.totals.read()) == TOTALS
+    assert as_text(StoredStar(warehouse).totals) == TOTALS
+    assert as_text(CHANNEL_MART.query(StoredStar(warehouse))) == MARTS["mart.sales_daily_channel"]
+
+    deliver(warehouse, SECOND_WITHOUT_FEBRUARY, date(2021, 3, 2))
+    feed.note_arrivals()
+    drain_through_a_crash(feed.writer())
+    feed.catch_up()
+    assert as_text(StoredStar(warehouse).totals) == TOTALS_WITHOUT_FEBRUARY
+    assert feed.ingest.rejected.read().isEmpty()
+
+
+def test_a_chunk_of_one_row_rewrites_no_stored_file(spark, warehouse, stocked_shop):
+    sales, customers = silver.SalesFeed(warehouse), silver.CustomerFeed(warehouse)
+    for feed, source in [(sales, TRANSACTIONS), (customers, CUSTOMERS)]:
+        one = stocked_shop.bronze(source, ["b2"]).limit(1)
+        many = one.withColumn("customer_id", F.explode(F.sequence(F.lit(1), F.lit(3000))))
+        feed.apply_chunk(many.withColumn("customer_id", F.md5(F.col("customer_id").cast("string"))), 0)
+        before = data_files(warehouse.root)
+        feed.apply_chunk(one, 1)
+        assert before.items() < data_files(warehouse.root).items()
+    assert sales.current_totals().count() == customers.current_dimension().count() == 3001
+    customers.fold()
+    assert customers.dimension.read().count() == 3001

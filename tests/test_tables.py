@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -199,10 +200,10 @@ def test_a_published_table_answers_sql_and_follows_later_loads(spark, log):
 
 
 def test_a_published_bucketed_table_shows_only_its_columns_and_follows_its_growth(spark, warehouse):
-    table = warehouse.table(KEYED)
+    table = replace(warehouse.table(KEYED), after_write=partial(publish, prefix="grows_"))
     for rows in (0, 10, 100_000):
         table.replace(versions(spark, 1, rows, 1))
-        published = spark.table(publish(table, prefix="grows_"))
+        published = spark.table(f"grows_{KEYED.name}")
         assert (published.columns, published.count()) == (list(KEYED.columns), rows)
 
 

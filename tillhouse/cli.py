@@ -17,13 +17,12 @@ from tillhouse.jobs.evaluation import evaluate
 from tillhouse.jobs.ledger import Ledger
 from tillhouse.jobs.raw import feed_root, land_folder
 from tillhouse.jobs.reports import REPORTS, ask_mart
-from tillhouse.model import MART_TABLES, TRANSACTIONS
+from tillhouse.model import ALL_TABLES, MART_TABLES
 from tillhouse.plans.questions import CONTROL_QUESTIONS, Question
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import RawArea
 from tillhouse.sources.model_files import read_models
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runs import drain
 from tillhouse.streaming.silver import LandedSalesFeed
 
 log = logging.getLogger(__name__)
@@ -45,39 +44,51 @@ def raw_files(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def load_bronze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Type one delivery and store it as a batch, replacing any batch of that id."""
-    load = bronze.load_delivery(Warehouse(spark, args.root), _raw_area(spark, args), args.load_date, args.batch_id)
+    load = bronze.load_delivery(_warehouse(spark, args), _raw_area(spark, args), args.load_date, args.batch_id)
     return load.report(spark)
 
 
 def load_silver(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply one bronze batch to the dimensions, the calendar, the sales fact and the totals."""
-    warehouse = Warehouse(spark, args.root)
+    warehouse = _warehouse(spark, args)
     silver.load_batch(warehouse, args.batch_id, args.months, args.skip_totals)
     return silver.storage_report(warehouse)
 
 
 def load_backlog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply every acceptable bronze batch to silver."""
-    return silver.load_backlog(Warehouse(spark, args.root), passes=args.passes)
+    return silver.load_backlog(_warehouse(spark, args), passes=args.passes)
 
 
 def rebuild_silver(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild all of silver from every bronze batch, complete or not."""
-    warehouse = Warehouse(spark, args.root)
+    warehouse = _warehouse(spark, args)
     silver.backfill(warehouse)
     return silver.storage_report(warehouse)
 
 
 def recount_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recompute the customer-article totals from the sales fact."""
-    warehouse = Warehouse(spark, args.root)
+    warehouse = _warehouse(spark, args)
     Ledger(warehouse).recount(args.customer_prefix)
     return silver.storage_report(warehouse)
 
 
+def repair_totals(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Recompute just the totals that loads have skipped, and report the repairs by customer-id prefix."""
+    return Ledger(_warehouse(spark, args)).repair(args.prefix_length)
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take batches out of bronze, silver and the marts, as if they had never been loaded."""
+    warehouse = _warehouse(spark, args)
+    lakehouse.withdraw_batches(warehouse, args.batch_ids)
+    return silver.storage_report(warehouse, ALL_TABLES)
+
+
 def load_marts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the marts from silver, or revise them after some batches."""
-    warehouse = Warehouse(spark, args.root)
+    warehouse = _warehouse(spark, args)
     if args.after_batches:
         marts.revise_marts(warehouse, args.after_batches)
     else:
@@ -89,34 +100,34 @@ def load_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take deliveries through bronze, silver and the marts. Each becomes the batch named after its date."""
     raw = _raw_area(spark, args)
     deliveries = bronze.dated_deliveries(args.load_dates or raw.load_dates())
-    return lakehouse.load_all_layers(Warehouse(spark, args.root), raw, deliveries, args.incremental).report(spark)
+    return lakehouse.load_all_layers(_warehouse(spark, args), raw, deliveries, args.incremental).report(spark)
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Ingest the transaction files that have landed since the last call, and keep streamed totals."""
-    feed = LandedSalesFeed(Warehouse(spark, args.root))
-    drain(feed.writer(_raw_area(spark, args).read_stream(TRANSACTIONS, args.files_per_chunk)))
+    """Take the transaction files that have landed or changed since the last call to the fact and the totals."""
+    feed = LandedSalesFeed(_warehouse(spark, args), _raw_area(spark, args))
+    feed.catch_up(args.files_per_chunk)
     return feed.ingest.report()
 
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the findings of one data-quality check."""
-    return checks.CHECKS[args.name].findings(Warehouse(spark, args.root))
+    return checks.CHECKS[args.name].findings(_warehouse(spark, args))
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the violations of all or some checks, and fail if there is any."""
-    return checks.audit(Warehouse(spark, args.root), args.checks)
+    return checks.audit(_warehouse(spark, args), args.checks)
 
 
 def check_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """Hold the stored marts against semantic models in YAML files."""
-    return checks.marts_published(Warehouse(spark, args.root), read_models(spark, args.models))
+    return checks.marts_published(_warehouse(spark, args), read_models(spark, args.models))
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a standing report."""
-    return REPORTS[args.name](Warehouse(spark, args.root))
+    return REPORTS[args.name](_warehouse(spark, args))
 
 
 def ask(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -124,19 +135,19 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     spec = _MARTS[args.mart]
     own = [Question("asked", args.measures, args.day, args.through, args.customer_id)]
     questions = own if args.measures else CONTROL_QUESTIONS[spec.name]
-    return ask_mart(Warehouse(spark, args.root), spec, questions)
+    return ask_mart(_warehouse(spark, args), spec, questions)
 
 
 def tables(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the tables in Spark's catalog, and list their columns, rows, files and bytes."""
-    warehouse = Warehouse(spark, args.root)
+    warehouse = _warehouse(spark, args)
     lakehouse.publish_tables(warehouse, prefix=args.prefix)
     return lakehouse.inventory(warehouse, prefix=args.prefix)
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the published tables, such as mart.sales_daily_channel."""
-    lakehouse.publish_tables(Warehouse(spark, args.root), prefix=args.prefix)
+    lakehouse.publish_tables(_warehouse(spark, args), prefix=args.prefix)
     return spark.sql(args.statement)
 
 
@@ -165,20 +176,24 @@ def _day_text(text: str) -> str:
     return parse_day(text).isoformat()
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.root, args.prefix)
+
+
 def _raw_area(spark: SparkSession, args: Namespace) -> RawArea:
     return RawArea(spark, args.raw_root or feed_root(args.root, args.feed_id), args.multiline)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. The chosen command's function is the parsed ``run``."""
-    result, warehouse, feed, raw, catalog = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    result, warehouse, feed, raw = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     result.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=50, help="how many result rows to show (default: 50)")
     warehouse.add_argument("--root", required=True, help="the warehouse folder")
+    warehouse.add_argument("--prefix", default="", help="put this before the database names bronze, silver and mart")
     feed.add_argument("--feed-id", type=int, default=1, help="whose deliveries these are (default: 1)")
     raw.add_argument("--raw-root", help="the folder of the raw area (default: ROOT/raw/FEED_ID)")
     raw.add_argument("--multiline", action="store_true", help="allow line breaks in fields; files are then not split")
-    catalog.add_argument("--prefix", default="", help="put this before the database names bronze, silver and mart")
 
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail lakehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -212,6 +227,11 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(recount_totals, warehouse)
     option("--customer-prefix", default="", help="only for the customers whose id starts like this")
 
+    option = add(repair_totals, warehouse)
+    option("--prefix-length", type=int, default=2, help="report by this many characters of the id (default: 2)")
+
+    add(withdraw, warehouse)("--batch-ids", nargs="+", required=True, help="the batches to take out")
+
     option = add(load_marts, warehouse)
     option("--after-batches", nargs="+", help="rewrite only the months that these batches reach")
 
@@ -236,8 +256,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--through", type=_day_text, help="the last date of a range that starts at --day")
     option("--customer-id", help="only this customer")
 
-    add(tables, warehouse, catalog)
-    add(sql, warehouse, catalog)("statement")
+    add(tables, warehouse)
+    add(sql, warehouse)("statement")
 
     option = add(score)
     option("--questions", required=True, help="a JSON array file of questions, or a folder of such files")

@@ -15,3 +15,7 @@ class LoadRefused(Refused):
 
 class QuestionRefused(Refused):
     """A question asks for something that its mart does not hold."""
+
+
+class TableDamaged(Refused):
+    """A table's files are not those that its last finished write left."""

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs.bronze import BronzeLoad, Delivery, load_deliveries
 from tillhouse.jobs.marts import rebuild_marts, revise_marts
-from tillhouse.jobs.silver import apply_batches, storage_report
-from tillhouse.model import ALL_TABLES, TableSpec
+from tillhouse.jobs.silver import apply_batches, storage_report, withdraw_from_silver
+from tillhouse.model import ALL_TABLES, SALES_FACT, SOURCES, TableSpec
 from tillhouse.session import run_together
 from tillhouse.sources.catalog import catalog_entries, publish
 from tillhouse.sources.csv_files import RawArea
@@ -36,6 +36,20 @@ def load_all_layers(
     return load
 
 
+def withdraw_batches(warehouse: Warehouse, batch_ids: Collection[str]) -> None:
+    """Take batches out of every layer, as if they had never been loaded. Unknown ids are ignored.
+
+    Other batches' files in bronze and the fact are not touched. Only the pairs, keys and mart months that the batches
+    reach are recomputed. An interrupted withdrawal is completed by running it again.
+    """
+    bronze = [warehouse.table(source.bronze) for source in SOURCES]
+    stored = warehouse.table(SALES_FACT).units().union(*(table.units() for table in bronze))
+    if known := stored.intersection(batch_ids):
+        run_together(warehouse.spark, *(partial(table.clear, known) for table in bronze))
+        withdraw_from_silver(warehouse, known)
+        revise_marts(warehouse, known)
+
+
 def publish_tables(warehouse: Warehouse, specs: Sequence[TableSpec] = ALL_TABLES, prefix: str = "") -> list[str]:
     """Enter those of the tables that exist in Spark's catalog, and return their names there."""
     tables = [table for table in map(warehouse.table, specs) if table.exists()]

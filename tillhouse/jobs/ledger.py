@@ -1,9 +1,10 @@
 """The sales fact and its customer-article totals, kept in step without a transaction.
 
-The fact is always written first, and a unit (a batch, or a chunk of a stream) is routed by what the fact held
+The fact is always written first, and a unit, which is a batch, is routed by what the fact held
 before that write. A unit that was not there is added to the totals. For one that was, the pairs of its old and
 new lines are recomputed, which is right whatever an earlier attempt achieved. So a load that stopped at any
-point, or skipped the totals, is put right by running it again.
+point, or skipped the totals, is put right by running it again. Writes can also leave the totals for later on purpose:
+their pairs are noted, and one rewrite of the totals then catches up with any number of them.
 """
 
 from __future__ import annotations
@@ -18,8 +19,16 @@ from pyspark.sql import functions as F
 from tillhouse.model import PAIR, PAIR_TOTALS, SALES_FACT, TableSpec
 from tillhouse.operators.keyed import stack
 from tillhouse.plans.silver import sales_in_months
-from tillhouse.plans.totals import lagging_totals, merge_totals, pair_totals, totals_of_pairs, without_pairs
+from tillhouse.plans.totals import (
+    lagging_totals,
+    merge_totals,
+    pair_totals,
+    repairs_by_prefix,
+    totals_of_pairs,
+    without_pairs,
+)
 from tillhouse.session import run_together
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Months
 from tillhouse.sources.warehouse import Warehouse
 
@@ -33,14 +42,14 @@ class Routing:
 
 
 class Ledger:
-    """A warehouse's fact and totals. ``pending`` lists the pairs that a replay has yet to recompute."""
+    """A warehouse's fact and totals. ``pending`` lists the pairs that have yet to be recomputed."""
 
-    def __init__(self, warehouse: Warehouse, fact: TableSpec = SALES_FACT, totals: TableSpec = PAIR_TOTALS) -> None:
-        self._unit = fact.unit
-        self.fact = warehouse.table(fact)
-        self.totals = warehouse.table(totals)
-        columns = {name: fact.columns[name] for name in (*PAIR, fact.unit)}
-        self.pending = warehouse.table(TableSpec(f"{totals.name}_pending", columns, unit=fact.unit))
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._unit = SALES_FACT.unit
+        self.fact = warehouse.table(SALES_FACT)
+        self.totals = warehouse.table(PAIR_TOTALS)
+        columns = {name: SALES_FACT.columns[name] for name in (*PAIR, self._unit)}
+        self.pending = warehouse.table(TableSpec(f"{PAIR_TOTALS.name}_pending", columns, unit=self._unit))
 
     def backfill(self, sales: DataFrame) -> None:
         """Make ``sales`` the whole content of both tables."""
@@ -56,16 +65,20 @@ class Ledger:
         self.update_totals(routing)
         return routing
 
-    def write_fact(self, sales: DataFrame, units: Sequence[str], months: Months = None) -> Routing:
-        """Replace these units' stored lines, in all or the chosen months, by their lines in ``sales``."""
+    def write_fact(self, sales: DataFrame, units: Sequence[str], months: Months = None, defer: bool = False) -> Routing:
+        """Replace these units' stored lines, in all or the chosen months, by their lines in ``sales``.
+
+        With ``defer``, the totals are left to ``catch_up``.
+        """
         lines = sales.where(F.col(self._unit).isin(list(units)))
         if months is not None:
             lines = sales_in_months(lines, months)
         stored = self.fact.units()
         replayed = [unit for unit in units if unit in stored]
-        if replayed and self.totals.has_partitions():
+        noted = list(units) if defer else replayed
+        if noted and self.totals.has_partitions():
             # The write below erases withdrawn lines, so their pairs must be on disk before it.
-            old, new = self.fact.read(replayed), lines.where(F.col(self._unit).isin(replayed))
+            old, new = self.fact.read(replayed), lines.where(F.col(self._unit).isin(noted))
             touched = self.pending.spec.conform(old).unionByName(self.pending.spec.conform(new))
             self.pending.append(touched.dropna().distinct())
         self.fact.replace(lines, units, months, is_copy=True)
@@ -89,6 +102,17 @@ class Ledger:
         elif routing.new:
             self.totals.merge(added, merge_totals)
 
+    def catch_up(self) -> None:
+        """Recompute the pairs that deferred or interrupted writes have touched, and no others."""
+        units = self.pending.read().select(self._unit).distinct().collect()
+        self.update_totals(Routing([], [unit for (unit,) in units]))
+
+    def repair(self, prefix_length: int = 2) -> DataFrame:
+        """``catch_up``, and report what that changed for each prefix of the customer ids."""
+        before = materialize(self.totals.read())
+        self.catch_up()
+        return repairs_by_prefix(before, self.totals.read(), prefix_length)
+
     def recount(self, customer_prefix: str = "") -> None:
         """Recompute the totals from the fact: all of them, or the slice of customers whose id starts like this."""
         in_slice = F.col("customer_id").startswith(customer_prefix)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total_or_zero
-from tillhouse.model import AMOUNT, ARTICLES, CUSTOMERS, MART_TABLES, SALES_FACT
+from tillhouse.jobs.dimensions import regrouped_keys
+from tillhouse.model import AMOUNT, MART_TABLES, MONTHLY_CATEGORY, SALES_FACT, SEGMENT_MONTHLY
 from tillhouse.operators.keyed import changed_rows, stack
 from tillhouse.plans.marts import REPEAT_MART, STANDARD_MARTS, Mart
 from tillhouse.plans.revisions import Revision, category_revision, channel_revision, rfm_revision, segment_revision
@@ -28,6 +29,8 @@ def rebuild_mart(warehouse: Warehouse, mart: Mart, star: Star | None = None) ->
     """
     table = warehouse.table(mart.spec)
     table.replace(mart.query(star or StoredStar(warehouse)))
+    if mart.spec in (MONTHLY_CATEGORY, SEGMENT_MONTHLY):
+        regrouped_keys(warehouse, mart.spec).clear()
     return table
 
 
@@ -42,21 +45,24 @@ def rebuild_marts(
 def revise_marts(warehouse: Warehouse, batch_ids: Collection[str]) -> None:
     """Bring the standard marts up to date, given every batch that silver has taken or replayed since they were.
 
-    All that changed is found in stored state, so an interrupted revision is completed by running it again.
+    Beyond the months of their sales, they reach those of articles and customers whose category or status they changed.
+    All that is found in stored state, so an interrupted revision is completed by running it again.
     Marts that were never built are built whole.
     """
     if not all(warehouse.table(spec).has_partitions() for spec in MART_TABLES if spec.month_of):
         rebuild_marts(warehouse)
         return
     star, months = StoredStar(warehouse), warehouse.table(SALES_FACT).months(batch_ids)
+    articles, customers = regrouped_keys(warehouse, MONTHLY_CATEGORY), regrouped_keys(warehouse, SEGMENT_MONTHLY)
     run_together(
         warehouse.spark,
         lambda: revise(warehouse, channel_revision(star, months)),
-        lambda: revise(warehouse, category_revision(star, months, warehouse.bronze(ARTICLES, batch_ids))),
-        lambda: revise(warehouse, segment_revision(star, months, warehouse.bronze(CUSTOMERS, batch_ids))),
+        lambda: revise(warehouse, category_revision(star, months, articles.read())),
+        lambda: revise(warehouse, segment_revision(star, months, customers.read())),
         lambda: revise(warehouse, rfm_revision(star, months)),
         lambda: rebuild_mart(warehouse, REPEAT_MART, star),
     )
+    run_together(warehouse.spark, articles.clear, customers.clear)
 
 
 def revise(warehouse: Warehouse, revision: Revision) -> None:

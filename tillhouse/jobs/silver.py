@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.errors import LoadRefused
+from tillhouse.jobs.dimensions import upsert_articles, upsert_customers, withdraw_versions
 from tillhouse.jobs.ledger import Ledger, Routing
 from tillhouse.model import (
     ARTICLES,
@@ -25,15 +26,14 @@ from tillhouse.model import (
     SILVER_TABLES,
     SOURCES,
     TRANSACTIONS,
-    VERSION_ORDER,
     TableSpec,
 )
-from tillhouse.operators.keyed import keep_latest, stack
+from tillhouse.operators.keyed import stack
 from tillhouse.plans.bronze import batch_ids_of
-from tillhouse.plans.growth import silver_growth
+from tillhouse.plans.growth import KEYED_TABLES, silver_growth
 from tillhouse.plans.quality import batch_completeness
 from tillhouse.plans.silver import article_dimension, calendar, customer_dimension, month_plan, sales_lines
-from tillhouse.plans.star import BronzeStore, DerivedStar
+from tillhouse.plans.star import BronzeStore, DerivedStar, WithoutBatches
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources.tables import Months, Table, file_figures
 from tillhouse.sources.warehouse import Warehouse
@@ -51,8 +51,8 @@ def load_batch(
     """Load one batch from ``store``, by default the warehouse's own bronze tables.
 
     ``months`` limits the fact to these months of the batch. ``skip_totals`` leaves the totals behind until the
-    batch is loaded again. Raises ``LoadRefused``, before any write, if the batch lacks a source, has no dated
-    line, or lacks a requested month.
+    batch is loaded again or the ledger catches up. Raises ``LoadRefused``, before any write, if the batch lacks a
+    source, has no dated line, or lacks a requested month.
     """
     store = store or warehouse
     unknown = _source_refusal(batch_id, [source.name for source in SOURCES])
@@ -72,17 +72,17 @@ def load_backlog(warehouse: Warehouse, store: BronzeStore | None = None, passes:
     for refusal in filter(None, backlog.values()):
         log.warning("%s", refusal)
     accepted = [batch_id for batch_id, refusal in backlog.items() if not refusal]
-    if accepted:
-        per_pass = math.ceil(len(accepted) / passes)
-        for first in range(0, len(accepted), per_pass):
-            apply_batches(warehouse, store, accepted[first : first + per_pass])
-        for table in storage_report(warehouse, [SALES_FACT, PAIR_TOTALS]).collect():
-            log.info("%s holds %d rows in %d files of %d bytes", *table)
-    turns = [
-        (batch_id, load_no, refusal.status if refusal else "loaded")
-        for load_no, (batch_id, refusal) in enumerate(backlog.items(), start=1)
-    ]
-    schema = "batch_id string, load_no int, status string"
+    per_pass = max(1, math.ceil(len(accepted) / passes))
+    passes_by_start = {accepted[at]: accepted[at : at + per_pass] for at in range(0, len(accepted), per_pass)}
+    turns, pass_no, written = [], 0, {}
+    for load_no, (batch_id, refusal) in enumerate(backlog.items(), start=1):
+        if batch_id in passes_by_start:
+            apply_batches(warehouse, store, passes_by_start[batch_id])
+            pass_no, written = pass_no + 1, _keyed_rows(warehouse)
+        turns.append((batch_id, load_no, refusal.status if refusal else "loaded", pass_no, written))
+    for table in storage_report(warehouse, [SALES_FACT, PAIR_TOTALS]).collect() if accepted else ():
+        log.info("%s holds %d rows in %d files of %d bytes", *table)
+    schema = "batch_id string, load_no int, status string, pass_no int, written map<string, bigint>"
     return silver_growth(small_frame(warehouse.spark, turns, schema), store, warehouse.table(SALES_FACT).read())
 
 
@@ -106,10 +106,15 @@ def screen_batches(
 def apply_batches(
     warehouse: Warehouse, store: BronzeStore, batch_ids: Sequence[str], months: Months = None, skip_totals: bool = False
 ) -> Routing:
-    """Apply batches that have passed their checks. Each table takes one write, however many they are."""
+    """Apply batches that have passed their checks. Each table takes one write, however many they are.
+
+    Raises ``TableDamaged``, before any write, if a dimension has lost rows to an interrupted write.
+    """
+    for spec in (DIM_ARTICLE, DIM_CUSTOMER):
+        warehouse.table(spec).verify()
     ledger = Ledger(warehouse)
     ledger.totals.create()
-    load_sales = ledger.write_fact if skip_totals else ledger.load
+    load_sales = partial(ledger.write_fact, defer=True) if skip_totals else ledger.load
     transactions = store.bronze(TRANSACTIONS, batch_ids)
     routing, *_ = run_together(
         warehouse.spark,
@@ -135,14 +140,15 @@ def backfill(warehouse: Warehouse, store: BronzeStore | None = None) -> None:
     )
 
 
-def upsert_articles(warehouse: Warehouse, arriving: DataFrame) -> Table:
-    """Apply bronze article rows to the dimension. Their order of arrival, and applying them twice, do not matter."""
-    return _upsert(warehouse, DIM_ARTICLE, article_dimension(arriving))
-
-
-def upsert_customers(warehouse: Warehouse, arriving: DataFrame) -> Table:
-    """Apply bronze customer rows to the dimension. Their order of arrival, and applying them twice, do not matter."""
-    return _upsert(warehouse, DIM_CUSTOMER, customer_dimension(arriving))
+def withdraw_from_silver(warehouse: Warehouse, batch_ids: Collection[str]) -> None:
+    """Leave silver as if the warehouse's other bronze batches were all that it had ever taken."""
+    ledger, remaining = Ledger(warehouse), DerivedStar(WithoutBatches(warehouse, batch_ids))
+    run_together(
+        warehouse.spark,
+        partial(ledger.load, remaining.sales.limit(0), sorted(ledger.fact.units().intersection(batch_ids))),
+        partial(withdraw_versions, warehouse, batch_ids),
+        partial(warehouse.table(DIM_DATE).replace, remaining.calendar),
+    )
 
 
 def extend_calendar(warehouse: Warehouse, transactions: DataFrame) -> Table:
@@ -181,10 +187,9 @@ def storage_report(warehouse: Warehouse, specs: Sequence[TableSpec] = SILVER_TAB
     return names.join(figures, "table_name", "left").fillna(0)
 
 
-def _upsert(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Table:
-    table = warehouse.table(spec)
-    table.merge(rows, partial(keep_latest, keys=spec.key, order=VERSION_ORDER))
-    return table
+def _keyed_rows(warehouse: Warehouse) -> dict[str, int]:
+    counts = run_together(warehouse.spark, *(warehouse.table(spec).read().count for spec in KEYED_TABLES.values()))
+    return dict(zip(KEYED_TABLES, counts, strict=True))
 
 
 def _month_plans(transactions: DataFrame, months: Collection[date]) -> defaultdict[str, list[Row]]:

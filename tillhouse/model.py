@@ -26,6 +26,7 @@ class TableSpec:
         key: The columns that identify a row, if any do.
         unit: The column whose values are loaded and replaced as a whole, such as the batch id.
         month_of: The date column whose month partitions the table.
+        monthly: Whether that column has one value per month, and so is the partition column itself.
         bucketed: Whether the files are bucketed by the key, for tables that every load merges into.
         upkeep: The columns that only serve those merges, and that readers do not need.
     """
@@ -35,6 +36,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     unit: str | None = None
     month_of: str | None = None
+    monthly: bool = False
     bucketed: bool = False
     upkeep: tuple[str, ...] = ()
     description: str = ""
@@ -251,6 +253,7 @@ MONTHLY_CATEGORY = TableSpec(
     },
     key=("sale_month", "category"),
     month_of="sale_month",
+    monthly=True,
     description="Sales of known articles per month and category.",
 )
 SEGMENT_MONTHLY = TableSpec(
@@ -266,6 +269,7 @@ SEGMENT_MONTHLY = TableSpec(
     },
     key=("sale_month", "customer_segment"),
     month_of="sale_month",
+    monthly=True,
     description="Sales to known customers per month and club status.",
 )
 REPEAT_CATEGORY = TableSpec(
@@ -292,6 +296,7 @@ RFM_MONTHLY = TableSpec(
     },
     key=("customer_id", "snapshot_month"),
     month_of="snapshot_month",
+    monthly=True,
     description="Each customer's trailing 365 days at every month end.",
 )
 

@@ -4,15 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
-from tillhouse.model import AMOUNT, ARTICLES, CUSTOMERS, PAIR, TRANSACTIONS
+from tillhouse.model import (
+    AMOUNT,
+    ARTICLES,
+    CUSTOMERS,
+    DIM_ARTICLE,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    PAIR,
+    PAIR_TOTALS,
+    TRANSACTIONS,
+)
 from tillhouse.operators.keyed import stack
 from tillhouse.plans.silver import batch_days
 from tillhouse.plans.star import BronzeStore
 
+KEYED_TABLES = {
+    "article_rows": DIM_ARTICLE,
+    "customer_rows": DIM_CUSTOMER,
+    "date_rows": DIM_DATE,
+    "pair_rows": PAIR_TOTALS,
+}
 _SIZES = {
     "article_rows": "bigint",
     "customer_rows": "bigint",
@@ -26,7 +42,8 @@ _SIZES = {
 def silver_growth(turns: DataFrame, store: BronzeStore, sales: DataFrame) -> DataFrame:
     """Add the size of each silver table after the turn to ``turns``: a ``load_no`` and ``status`` per ``batch_id``.
 
-    A key counts from the first loaded batch that brings it, so one pass over the data serves all turns. The
+    Batches are written in passes, so each turn also has its ``pass_no`` and the rows found ``written`` in the keyed
+    tables after that pass. Its own figure is that count less the keys that later turns of the pass brought first. The
     broadcast and the running sums handle one row per batch.
     """
     loaded = F.broadcast(turns.where(F.col("status") == "loaded").select("batch_id", "load_no"))
@@ -47,5 +64,12 @@ def silver_growth(turns: DataFrame, store: BronzeStore, sales: DataFrame) -> Dat
     )
     per_turn = gains.groupBy("load_no").agg(*(F.sum(name).alias(name) for name in _SIZES))
     so_far = Window.orderBy("load_no")
-    sizes = [F.zeroifnull(F.sum(name).over(so_far)).cast(kind).alias(name) for name, kind in _SIZES.items()]
-    return turns.join(per_turn, "load_no", "left").select(*turns.columns, *sizes)
+    rest_of_pass = Window.partitionBy("pass_no").orderBy(F.desc("load_no")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def size(name: str) -> Column:
+        if name in KEYED_TABLES:
+            return F.col("written")[name] - F.zeroifnull(F.sum(name).over(rest_of_pass))
+        return F.sum(name).over(so_far)
+
+    sizes = [F.zeroifnull(size(name)).cast(kind).alias(name) for name, kind in _SIZES.items()]
+    return turns.join(per_turn, "load_no", "left").select("batch_id", "load_no", "status", *sizes)

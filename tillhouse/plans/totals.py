@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import quotient, total
+from tillhouse.functions.money import quotient, total, total_or_zero
 from tillhouse.model import AMOUNT, PAIR, PAIR_TOTALS
-from tillhouse.operators.joins import for_broadcast
+from tillhouse.operators.bloom import maybe_among
 from tillhouse.plans.bronze import batch_ids_of
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
@@ -37,6 +37,18 @@ def pair_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def summed_totals(parts: DataFrame) -> DataFrame:
+    """The totals of any number of disjoint sets of sales as one."""
+    return _with_average(
+        parts.groupBy(*PAIR).agg(
+            F.min("first_purchase_date").alias("first_purchase_date"),
+            F.max("last_purchase_date").alias("last_purchase_date"),
+            *(F.sum(name).alias(name) for name in ("purchase_cnt", "priced_cnt")),
+            total("total_revenue").alias("total_revenue"),
+        )
+    )
+
+
 def merge_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The totals of two disjoint sets of sales as one: matched pairs are combined, and the others taken over."""
 
@@ -61,14 +73,11 @@ def merge_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
 def totals_of_pairs(sales: DataFrame, pairs: DataFrame) -> DataFrame:
     """The totals of just these pairs, from all ``sales``. A pair without sales gets no row.
 
-    Few pairs filter the sales where they lie. With many, the sales are summed first, so that the join shuffles one
-    row for a pair however busy it is.
+    A Bloom filter of the pairs drops other sales where they lie. The rest are summed before the exact join, so that
+    it shuffles one row for a pair however busy it is.
     """
     keys = pairs.select(*PAIR)
-    few = for_broadcast(keys)
-    if few is None:
-        return pair_totals(sales).join(keys, list(PAIR), "left_semi")
-    return pair_totals(sales.join(few, list(PAIR), "left_semi"))
+    return pair_totals(maybe_among(sales, keys, PAIR)).join(keys, list(PAIR), "left_semi")
 
 
 def without_pairs(totals: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -116,6 +125,21 @@ def customer_prefix(length: int) -> Column:
     return F.substring("customer_id", 1, length)
 
 
+def repairs_by_prefix(before: DataFrame, after: DataFrame, prefix_length: int = 2) -> DataFrame:
+    """Per customer-id prefix: the pairs that a rebuild inserted, deleted and updated, and what the totals now hold."""
+    values = F.struct(*(name for name in after.columns if name not in PAIR))
+    both = before.select(*PAIR, values.alias("old")).join(after.select(*PAIR, values.alias("new")), list(PAIR), "full")
+    old, new = F.col("old"), F.col("new")
+    return both.groupBy(customer_prefix(prefix_length).alias("prefix_value")).agg(
+        F.count_if(old.isNull()).alias("inserted_pairs"),
+        F.count_if(new.isNull()).alias("deleted_pairs"),
+        F.count_if(old != new).alias("updated_pairs"),
+        F.count(new).alias("pair_cnt"),
+        F.zeroifnull(F.sum("new.purchase_cnt")).alias("line_cnt"),
+        total_or_zero("new.total_revenue").alias("revenue"),
+    )
+
+
 def refresh_plan(incoming: DataFrame, sales: DataFrame, prefix_length: int = 2) -> DataFrame:
     """Per incoming batch and customer-id prefix: merge or rebuild, and how many lines and pairs that concerns."""
     counted = incoming.dropna(subset=PAIR).groupBy("batch_id", *PAIR).agg(F.count("*").alias("line_cnt"))

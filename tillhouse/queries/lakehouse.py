@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from datetime import timedelta
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +14,21 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_now
 from tillhouse.jobs.bronze import Delivery, dated_deliveries, import_bronze
 from tillhouse.jobs.checks import audit
-from tillhouse.jobs.lakehouse import inventory, load_all_layers, publish_tables
+from tillhouse.jobs.lakehouse import inventory, load_all_layers, withdraw_batches
 from tillhouse.jobs.marts import control_totals, rebuild_marts
 from tillhouse.jobs.silver import backfill
+from tillhouse.model import ALL_TABLES
+from tillhouse.plans.contents import counts_by_name, row_changes, row_digests
 from tillhouse.plans.quality import batch_completeness
 from tillhouse.queries.inputs import deliveries_as_files
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import RawArea
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
+WRONGLY_LOADED = ("20201123", "resend 2020/07")
+
 
 def lakehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the waiting deliveries from CSV files to rebuilt marts, and return the marts' control totals."""
@@ -40,16 +47,43 @@ def lakehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(warehouse)
 
 
-def lakehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all thirteen tables, publish them in Spark's catalog, and list each one's layout, rows, files and bytes."""
-    warehouse, prefix = _restore(Dataset(spark, data_dir)), f"tillhouse_{uuid.uuid4().hex}_"
+def lakehouse_withdraw_batch(
+    spark: SparkSession, data_dir: str, batch_ids: Sequence[str] = WRONGLY_LOADED
+) -> DataFrame:
+    """Store all thirteen tables, take some batches out again, and count the rows that each table lost and gained."""
+    warehouse = _restore(Dataset(spark, data_dir))
     rebuild_marts(warehouse)
-    try:
-        publish_tables(warehouse, prefix=prefix)
+
+    def contents() -> DataFrame:
+        return row_digests({spec.name: warehouse.table(spec).read() for spec in ALL_TABLES})
+
+    before = materialize(contents())
+    withdraw_batches(warehouse, batch_ids)
+    return row_changes([spec.name for spec in ALL_TABLES], before, contents())
+
+
+def catalog_after_load(spark: SparkSession, data_dir: str, month: date = date(2020, 12, 1)) -> DataFrame:
+    """Every table's rows, in all and in one month, as read by name before and after the waiting deliveries load."""
+    dataset = Dataset(spark, data_dir)
+    with _own_databases(spark) as prefix:
+
+        def read_by_name(stage: str) -> DataFrame:
+            counts = counts_by_name(spark, ALL_TABLES, prefix, month)
+            return materialize(counts.select(F.lit(stage).alias("stage"), "*"))
+
+        warehouse, waiting = run_together(spark, partial(_restore, dataset, prefix), partial(_waiting, dataset))
+        rebuild_marts(warehouse)
+        before = read_by_name("before")
+        load_all_layers(warehouse, *waiting)
+        return before.unionByName(read_by_name("after"))
+
+
+def lakehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all thirteen tables, published in Spark's catalog, and list each one's layout, rows, files and bytes."""
+    with _own_databases(spark) as prefix:
+        warehouse = _restore(Dataset(spark, data_dir), prefix)
+        rebuild_marts(warehouse)
         return inventory(warehouse, prefix=prefix)
-    finally:
-        for layer in ("bronze", "silver", "mart"):
-            spark.sql(f"DROP DATABASE IF EXISTS {prefix}{layer} CASCADE")
 
 
 def lakehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +93,20 @@ def lakehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(warehouse)
 
 
-def _restore(dataset: Dataset) -> Warehouse:
+@contextmanager
+def _own_databases(spark: SparkSession) -> Iterator[str]:
+    """A new prefix for database names. Whatever is published under it is dropped from the catalog afterwards."""
+    prefix = f"tillhouse_{uuid.uuid4().hex}_"
+    try:
+        yield prefix
+    finally:
+        for layer in ("bronze", "silver", "mart"):
+            spark.sql(f"DROP DATABASE IF EXISTS {prefix}{layer} CASCADE")
+
+
+def _restore(dataset: Dataset, catalog_prefix: str | None = None) -> Warehouse:
     """A new warehouse whose bronze and silver layers hold all of the dataset's batches."""
-    warehouse = Warehouse.temporary(dataset.spark)
+    warehouse = Warehouse.temporary(dataset.spark, catalog_prefix)
     run_together(dataset.spark, partial(import_bronze, warehouse, dataset), partial(backfill, warehouse, dataset))
     return warehouse
 

@@ -1,6 +1,6 @@
 """DuckDB statements of the exact results in ``lakehouse``."""
 
-from tillhouse.model import ARTICLES, CUSTOMERS
+from tillhouse.model import ALL_TABLES, ARTICLES, CUSTOMERS, SOURCES
 from tillhouse.queries import quality_sql
 from tillhouse.queries.bronze_sql import BRONZE_LOAD_REPORT, TYPED_ARTICLES, TYPED_CUSTOMERS, TYPED_TRANSACTIONS
 from tillhouse.queries.marts_sql import (
@@ -10,10 +10,11 @@ from tillhouse.queries.marts_sql import (
     rfm_monthly_of,
     segment_monthly_of,
 )
-from tillhouse.queries.silver_sql import current_rows, sales_of
+from tillhouse.queries.silver_sql import calendar_of, current_rows, sales_of, totals_of
 
-END_TO_END_TOTALS = f"""
-WITH loaded AS (SELECT DISTINCT batch_id FROM ({BRONZE_LOAD_REPORT}) WHERE status = 'loaded'),
+# Bronze once the waiting deliveries are loaded.
+_LOADED = f"""
+loaded AS (SELECT DISTINCT batch_id FROM ({BRONZE_LOAD_REPORT}) WHERE status = 'loaded'),
 transactions AS (
     FROM bronze_transactions ANTI JOIN loaded USING (batch_id)
     UNION ALL FROM ({TYPED_TRANSACTIONS}) SEMI JOIN loaded USING (batch_id)
@@ -25,7 +26,10 @@ article_history AS (
 customer_history AS (
     FROM bronze_customers UNION ALL
     SELECT * REPLACE (TIMESTAMP 'infinity' AS ingest_ts) FROM ({TYPED_CUSTOMERS}) SEMI JOIN loaded USING (batch_id)
-),
+)"""
+
+END_TO_END_TOTALS = f"""
+WITH {_LOADED},
 sales AS ({sales_of("transactions")}),
 articles AS ({current_rows(ARTICLES, "article_history")}),
 customers AS ({current_rows(CUSTOMERS, "customer_history")}),
@@ -57,3 +61,53 @@ UNION ALL SELECT 'double-loaded', count(*) FROM ({quality_sql.DOUBLE_LOADED})
 UNION ALL SELECT 'references', count(*) FROM ({quality_sql.BROKEN_REFERENCES}) WHERE orphan_lines > 0
 UNION ALL SELECT unnest(['lagging-totals', 'table-keys', 'marts-published', 'mart-revenue']), 0
 """
+
+
+def _all_tables(article_history: str, customer_history: str, transactions: str) -> list[str]:
+    """The statements of ``ALL_TABLES`` over three bronze relations, less the columns that follow from the others."""
+    sales = sales_of(transactions)
+    articles, customers = (
+        f"SELECT {', '.join(source.columns)} FROM ({current_rows(source, history)})"
+        for source, history in [(ARTICLES, article_history), (CUSTOMERS, customer_history)]
+    )
+    return [
+        *(f"FROM {bronze}" for bronze in (article_history, customer_history, transactions)),
+        *(articles, customers, calendar_of(transactions), sales, totals_of(sales)),
+        daily_channel_of(sales),
+        monthly_category_of(sales, articles),
+        segment_monthly_of(sales, customers),
+        repeat_category_of(sales, articles),
+        rfm_monthly_of(sales),
+    ]
+
+
+_STORED = _all_tables(*(f"bronze_{source.name}" for source in SOURCES))
+# The rows of a replaced batch leave bronze, although their keys stay in the dimensions.
+_NOT_REPLACED = "ingest_ts = TIMESTAMP 'infinity' OR batch_id NOT IN (FROM loaded)"
+_AFTER_LOAD = [
+    *(f"FROM {history} WHERE {_NOT_REPLACED}" for history in ("article_history", "customer_history")),
+    *_all_tables("article_history", "customer_history", "transactions")[2:],
+]
+_REMAINING = _all_tables(
+    *(f"(FROM bronze_{source.name} WHERE batch_id NOT IN ('20201123', 'resend 2020/07'))" for source in SOURCES)
+)
+_IN_DECEMBER = "count(*) FILTER ({} BETWEEN DATE '2020-12-01' AND DATE '2020-12-31')"
+
+ROWS_BY_STAGE = f"WITH {_LOADED}" + " UNION ALL ".join(
+    f"""
+    SELECT '{stage}' AS stage, '{spec.name}' AS table_name, count(*) AS row_count,
+        {_IN_DECEMBER.format(spec.month_of) if spec.month_of else "NULL::BIGINT"} AS month_rows
+    FROM ({table})"""
+    for stage, tables in [("before", _STORED), ("after", _AFTER_LOAD)]
+    for spec, table in zip(ALL_TABLES, tables, strict=True)
+)
+
+WITHDRAWN_ROWS = " UNION ALL ".join(
+    f"""(
+    WITH was AS ({before}), now AS ({after})
+    SELECT '{spec.name}' AS table_name,
+        (SELECT count(*) FROM was) AS rows_before, (SELECT count(*) FROM now) AS rows_after,
+        (SELECT count(*) FROM (FROM was EXCEPT ALL FROM now)) AS removed_rows,
+        (SELECT count(*) FROM (FROM now EXCEPT ALL FROM was)) AS added_rows)"""
+    for spec, before, after in zip(ALL_TABLES, _STORED, _REMAINING, strict=True)
+)

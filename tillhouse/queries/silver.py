@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.errors import LoadRefused
 from tillhouse.functions.dates import parse_months
+from tillhouse.jobs.dimensions import upsert_articles, upsert_customers
 from tillhouse.jobs.ledger import Ledger
-from tillhouse.jobs.silver import extend_calendar, load_backlog, load_fact, upsert_articles, upsert_customers
+from tillhouse.jobs.silver import backfill, extend_calendar, load_backlog, load_batch, load_fact
 from tillhouse.model import ARTICLES, CUSTOMERS, PAIR_TOTALS, SALES_FACT, TRANSACTIONS
+from tillhouse.operators.keyed import stack
 from tillhouse.plans.bronze import batch_ids_of
-from tillhouse.plans.silver import month_plan, newest_sale_date, sales_lines
-from tillhouse.plans.star import DerivedStar
+from tillhouse.plans.contents import silver_summary
+from tillhouse.plans.silver import month_plan, newest_sale_date, sale_months, sales_lines
+from tillhouse.plans.star import DerivedStar, StoredStar
 from tillhouse.plans.totals import customer_balance, merge_totals, pair_totals, refresh_plan
 from tillhouse.queries.bronze import bronze_type_transactions
 from tillhouse.queries.inputs import split_off_newest, star_of
@@ -21,12 +27,41 @@ from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_silver(spark: SparkSession, data_dir: str, passes: int = 2) -> DataFrame:
     """Load every bronze batch into an empty silver layer, oldest first, and report its size after each."""
     return load_backlog(Warehouse.temporary(spark), Dataset(spark, data_dir), passes)
 
 
+def load_silver_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The everyday load of the newest batch, first in a hurry and then in full, with what silver holds after each run.
+
+    Run 0 is silver with all other batches. Run 1 takes the batch's last month and skips the totals. Run 2 takes it all.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    earlier, newest = split_off_newest(dataset)
+    months, _ = run_together(
+        spark,
+        partial(sale_months, sales_lines(dataset.bronze(TRANSACTIONS, newest))),
+        partial(backfill, warehouse, earlier),
+    )
+
+    def summary(run_no: int) -> DataFrame:
+        return materialize(silver_summary(StoredStar(warehouse)).select(F.lit(run_no).alias("run_no"), "*"))
+
+    summaries = [summary(0)]
+    for run_no, (requested, skip_totals) in enumerate([(months[-1:], True), ([], False)], start=1):
+        try:
+            for batch_id in newest:
+                load_batch(warehouse, batch_id, requested, skip_totals, dataset)
+        except LoadRefused as refusal:
+            log.warning("%s", refusal)
+        summaries.append(summary(run_no))
+    return stack(summaries)
+
+
 def silver_dim_article(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored article dimension after the newest batch's keys are upserted."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
@@ -104,6 +139,18 @@ def stats_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.totals.read()
 
 
+def stats_rebuild_by_prefix(spark: SparkSession, data_dir: str, prefix_length: int = 2) -> DataFrame:
+    """Load the waiting deliveries into the fact alone, repair the totals, and report the repairs by customer prefix."""
+    ledger = Ledger(Warehouse.temporary(spark))
+    incoming, _ = run_together(
+        spark,
+        lambda: sales_lines(bronze_type_transactions(spark, data_dir)),
+        partial(ledger.backfill, star_of(spark, data_dir).sales),
+    )
+    ledger.write_fact(incoming, sorted(batch_ids_of(incoming)), defer=True)
+    return ledger.repair(prefix_length)
+
+
 def stats_refresh_plan(spark: SparkSession, data_dir: str, prefix_length: int = 2) -> DataFrame:
     """For each waiting delivery: whether the totals need a merge or a rebuild, and the work per customer prefix."""
     sales = star_of(spark, data_dir).sales

@@ -40,6 +40,17 @@ FROM ({sales}) WHERE customer_id IS NOT NULL AND article_id IS NOT NULL GROUP BY
 """
 
 
+def calendar_of(transactions: str) -> str:
+    """The days that the batches of the relation ``transactions`` span."""
+    return f"""
+WITH spans AS (SELECT min(t_dat) AS first_day, max(t_dat) AS last_day FROM {transactions} GROUP BY batch_id),
+days AS (SELECT DISTINCT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS d FROM spans)
+SELECT d AS date_day, year(d)::INT AS date_year, month(d)::INT AS date_month, day(d)::INT AS date_day_of_month,
+    isodow(d)::INT AS date_day_of_week, weekofyear(d)::INT AS week_of_year
+FROM days
+"""
+
+
 SALES = sales_of("bronze_transactions")
 PAIR_TOTALS = totals_of(SALES)
 NEWEST_BATCH = "(SELECT batch_id FROM bronze_transactions ORDER BY ingest_ts DESC, batch_id DESC LIMIT 1)"
@@ -70,13 +81,7 @@ FROM ({current_rows(CUSTOMERS, "bronze_customers")})
 
 CUSTOMER_DIMENSION = f"SELECT * EXCLUDE (ingest_ts, source_file_name, batch_id) FROM ({AUDITED_CUSTOMER_DIMENSION})"
 
-CALENDAR = """
-WITH spans AS (SELECT min(t_dat) AS first_day, max(t_dat) AS last_day FROM bronze_transactions GROUP BY batch_id),
-days AS (SELECT DISTINCT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS d FROM spans)
-SELECT d AS date_day, year(d)::INT AS date_year, month(d)::INT AS date_month, day(d)::INT AS date_day_of_month,
-    isodow(d)::INT AS date_day_of_week, weekofyear(d)::INT AS week_of_year
-FROM days
-"""
+CALENDAR = calendar_of("bronze_transactions")
 
 FACT_AFTER_MONTH_REFRESH = f"""
 WITH incoming AS (
@@ -176,3 +181,42 @@ SELECT batch_id, load_no, status,
     (SELECT count(*) FROM pairs WHERE loaded_at <= load_no) AS pair_rows
 FROM turns
 """
+
+TOTALS_REPAIRS = f"""
+WITH incoming AS ({sales_of(f"({TYPED_TRANSACTIONS})")}),
+sales AS (FROM ({SALES}) ANTI JOIN incoming USING (batch_id) UNION ALL FROM incoming)
+SELECT left(customer_id, 2) AS prefix_value,
+    count(*) FILTER (was.purchase_cnt IS NULL) AS inserted_pairs,
+    count(*) FILTER (now.purchase_cnt IS NULL) AS deleted_pairs,
+    count(*) FILTER (was.purchase_cnt + now.purchase_cnt > 0 AND was IS DISTINCT FROM now) AS updated_pairs,
+    count(now.purchase_cnt) AS pair_cnt, coalesce(sum(now.purchase_cnt), 0)::BIGINT AS line_cnt,
+    coalesce(sum(now.total_revenue), 0)::DECIMAL(18, 4) AS revenue
+FROM ({PAIR_TOTALS}) was FULL JOIN ({totals_of("FROM sales")}) now USING (customer_id, article_id) GROUP BY 1
+"""
+
+
+def _silver_after_run(run_no: int) -> str:
+    """Silver by label once the newest batch, if it is fit, has come this far: nowhere, its last month, or all of it."""
+    held = f"(batch_id <> {NEWEST_BATCH} OR ((FROM is_fit) AND {run_no} > 0))"
+    counted = f"(batch_id <> {NEWEST_BATCH} OR ((FROM is_fit) AND {run_no} > 1))"
+    in_fact = f"({counted} OR ({held} AND date_trunc('month', sale_date) = (FROM last_month)))"
+    articles = current_rows(ARTICLES, f"(FROM bronze_articles WHERE {held} IS NOT FALSE)")
+    customers = current_rows(CUSTOMERS, f"(FROM bronze_customers WHERE {held} IS NOT FALSE)")
+    return f"""
+SELECT {run_no}, 'dim_article', product_group_name, NULL::DECIMAL(18, 4) FROM ({articles})
+UNION ALL SELECT {run_no}, 'dim_customer', club_member_status, NULL FROM ({customers})
+UNION ALL SELECT {run_no}, 'dim_date', left(date_day::VARCHAR, 7), NULL
+FROM ({calendar_of(f"(FROM bronze_transactions WHERE {held})")})
+UNION ALL SELECT {run_no}, 'fact_sales_line', left(sale_date::VARCHAR, 7), price FROM ({SALES}) WHERE {in_fact}
+UNION ALL SELECT {run_no}, 'fact_customer_article_stats', left(last_purchase_date::VARCHAR, 7), total_revenue
+FROM ({totals_of(f"{SALES} AND {counted}")})
+"""
+
+
+SILVER_BY_RUN = f"""
+WITH is_fit AS (SELECT status = 'loaded' FROM ({SILVER_LOAD_REPORT}) WHERE batch_id = {NEWEST_BATCH}),
+last_month AS (SELECT date_trunc('month', max(t_dat)) FROM bronze_transactions WHERE batch_id = {NEWEST_BATCH}),
+contents (run_no, table_name, label, money) AS ({" UNION ALL ".join(map(_silver_after_run, range(3)))})
+SELECT run_no, table_name, label, count(*) AS row_count, coalesce(sum(money), 0)::DECIMAL(18, 4) AS money_total
+FROM contents GROUP BY ALL
+"""

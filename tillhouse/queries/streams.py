@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import month_start
-from tillhouse.model import CUSTOMERS, DIM_CUSTOMER, TRANSACTIONS
+from tillhouse.model import CUSTOMERS, PAIR_TOTALS, TRANSACTIONS
 from tillhouse.queries.inputs import star_of
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.bronze import TransactionIngest
 from tillhouse.streaming.marts import CategoryRevenueFeed, DailyChannelFeed
-from tillhouse.streaming.runs import StreamJob, replay, replay_as_files
+from tillhouse.streaming.runs import StreamJob, drain, land_in_parts, replay
 from tillhouse.streaming.silver import CustomerFeed, LandedSalesFeed, SalesFeed
 
 
@@ -25,29 +25,31 @@ def _replay_transactions(spark: SparkSession, data_dir: str, job: StreamJob, *un
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest transaction CSV files as they land, setting bad lines aside, and report what each batch brought."""
     ingest = TransactionIngest(Warehouse.temporary(spark))
-    replay_as_files(Dataset(spark, data_dir).raw(TRANSACTIONS), TRANSACTIONS, ingest.writer)
+    for raw in land_in_parts(Dataset(spark, data_dir).raw(TRANSACTIONS), TRANSACTIONS):
+        drain(ingest.writer(raw.read_stream(TRANSACTIONS)))
     return ingest.report()
 
 
 def stream_files_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer-article totals of the waiting deliveries' valid lines, kept by one stream over their CSV files."""
-    feed = LandedSalesFeed(Warehouse.temporary(spark))
-    replay_as_files(Dataset(spark, data_dir).raw(TRANSACTIONS), TRANSACTIONS, feed.writer)
-    return feed.sales.ledger.totals.read()
+    warehouse = Warehouse.temporary(spark)
+    for raw in land_in_parts(Dataset(spark, data_dir).raw(TRANSACTIONS), TRANSACTIONS):
+        LandedSalesFeed(warehouse, raw).catch_up()
+    return warehouse.table(PAIR_TOTALS).read()
 
 
 def stream_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer-article totals that a stream of purchase lines leaves."""
     feed = SalesFeed(Warehouse.temporary(spark))
     _replay_transactions(spark, data_dir, feed.writer)
-    return feed.ledger.totals.read()
+    return feed.current_totals()
 
 
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, with its audit columns, that a stream of customer records leaves in any order."""
     feed = CustomerFeed(Warehouse.temporary(spark))
     replay(Dataset(spark, data_dir).bronze(CUSTOMERS), feed.writer, together=["batch_id", "customer_id"])
-    return DIM_CUSTOMER.conform(feed.dimension.scan())
+    return feed.current_dimension()
 
 
 def stream_daily_channel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 Their files are bucketed by the key, so a merge shuffles only the changes. The stored rows, which are far more,
 go from the file of their bucket to its successor within one task.
+
+Spark swaps a partition by deleting it and then moving the new one in. Here that partition is the whole table, and a
+merge into what a killed swap left would lose keys for good. So each write ends by noting the number and size of its
+files, and a table that does not match its note can only be replaced.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import TableDamaged
 from tillhouse.model import ddl
 from tillhouse.operators.sizing import input_bytes, task_count
 from tillhouse.sources.catalog import sql_text
@@ -34,6 +39,11 @@ class BucketedTable(Table):
         """The number of buckets of the stored rows, 0 before the first are written."""
         return self._sole_partition()
 
+    def verify(self) -> None:
+        """Raise ``TableDamaged`` unless the files are those of the last finished write."""
+        if self._note_file.exists() and self._note_file.read() != self._note():
+            raise TableDamaged(f"{self.spec.name} was left incomplete by an interrupted write; rebuild it from bronze")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new."""
         self.merge(self.spec.conform(rows), lambda stored, new: stored.unionByName(new))
@@ -43,6 +53,10 @@ class BucketedTable(Table):
         buckets = self._buckets_for(rows)
         self._write(rows.repartition(buckets, *self.spec.key), buckets)
 
+    def clear(self, units: Units = None, months: Months = None) -> None:
+        """Leave the table without rows."""
+        self.replace(self._files([]))
+
     def merge(self, changes: DataFrame, combine: Combine, sized_like: DataFrame | None = None) -> None:
         """Store ``combine(stored rows, changes)``, which should be a join of the two on the key.
 
@@ -65,9 +79,18 @@ class BucketedTable(Table):
 
     def _folders(self, units: Units = None, months: Months = None) -> list[Location]:
         """Only the partition with most buckets counts. Any other is one that the table has outgrown."""
+        self.verify()
         buckets = self.bucket_count()
         return [self.location / f"{SOLE_PARTITION}={buckets}"] if buckets else []
 
+    @property
+    def _note_file(self) -> Location:
+        return self.location / "_last_write"
+
+    def _note(self) -> bytes:
+        files, size = (self.location / f"{SOLE_PARTITION}={self.bucket_count()}").extent()
+        return f"{files} files of {size} bytes".encode() if size else b"no rows"
+
     def _scan_buckets(self) -> DataFrame:
         if not self.has_partitions():
             return self.spec.conform(self.scan())
@@ -79,6 +102,8 @@ class BucketedTable(Table):
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({SOLE_PARTITION} int)"
         with self._replacing(None, None), self._in_catalog(self.location, buckets, layout) as name:
             self.spec.conform(rows).withColumn(SOLE_PARTITION, F.lit(buckets)).write.insertInto(name, overwrite=True)
+        self._note_file.write(self._note(), overwrite=True)
+        self.after_write(self)
 
     @contextmanager
     def _in_catalog(self, folder: Location, buckets: int, layout: str = "") -> Iterator[str]:

@@ -19,8 +19,8 @@ def sql_text(text: str) -> str:
 def publish(table: Table, prefix: str = "") -> str:
     """Make the table known as ``<prefix><layer>.<table>``, with its descriptions, and return that name.
 
-    The entry is external: the files stay where they are and belong to the warehouse. Publish again after a load,
-    so that the catalog learns of new partitions. A name that stands for another folder is refused.
+    The entry is external: the files stay where they are and belong to the warehouse. Publishing again tells the
+    catalog of new partitions and files. A name that stands for another folder is refused.
     """
     table.create()
     spark, name, origin = table.spark, f"{prefix}{table.spec.name}", table.location.qualified()
@@ -32,7 +32,9 @@ def publish(table: Table, prefix: str = "") -> str:
     )
     partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     location = f"LOCATION {sql_text(folder.qualified())}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
+    # A database's folder goes when it is dropped, so it gets an empty one of its own beside the tables.
+    home = sql_text(f"{origin.rpartition('/')[0]}/_{prefix}database")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]} LOCATION {home}")
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} {location}
         COMMENT {sql_text(table.spec.description)} TBLPROPERTIES (published_from = {sql_text(origin)})"""
@@ -43,6 +45,7 @@ def publish(table: Table, prefix: str = "") -> str:
         spark.catalog.recoverPartitions(name)
     else:
         spark.sql(f"ALTER TABLE {name} SET {location}")
+    spark.catalog.refreshTable(name)
     return name
 
 

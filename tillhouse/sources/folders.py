@@ -49,9 +49,24 @@ class Location:
                 break
         return names
 
-    def write(self, content: bytes) -> None:
-        """Create a small new file, and its folder if need be."""
-        stream = self._file_system.create(self._path, False)
+    def extent(self) -> tuple[int, int]:
+        """The number of files below this folder, and their bytes. Zeros if it is absent."""
+        if not self.exists():
+            return 0, 0
+        summary = self._file_system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def read(self) -> bytes:
+        """The content of a small file."""
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write(self, content: bytes, overwrite: bool = False) -> None:
+        """Create a small file, and its folder if need be."""
+        stream = self._file_system.create(self._path, overwrite)
         try:
             stream.write(bytearray(content))
         finally:

@@ -7,9 +7,9 @@ rewritten from its own content in one pass. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from io import BytesIO
@@ -39,22 +39,31 @@ Months = Collection[date] | None
 
 @dataclass(frozen=True)
 class Table:
-    """A declared table at a location. ``units`` and ``months`` narrow an operation; ``None`` means all."""
+    """A declared table at a location. ``units`` and ``months`` narrow an operation; ``None`` means all.
+
+    ``after_write`` is called with the table whenever its content has changed.
+    """
 
     spec: TableSpec
     location: Location
+    after_write: Callable[[Table], object] = field(default=lambda table: None, compare=False)
 
     @property
     def spark(self) -> SparkSession:
         """The session that reads and writes the table."""
         return self.location.spark
 
+    @property
+    def month_column(self) -> str:
+        """The partition column that stands for the month."""
+        return self.spec.month_of if self.spec.monthly else MONTH_PARTITION
+
     @property
     def partition_columns(self) -> Columns:
         """The folder levels below the table, outermost first."""
         levels = {self.spec.unit: "string"} if self.spec.unit else {}
         if self.spec.month_of:
-            levels[MONTH_PARTITION] = "date"
+            levels[self.month_column] = "date"
         return levels or {SOLE_PARTITION: "int"}
 
     def exists(self) -> bool:
@@ -84,8 +93,11 @@ class Table:
 
     def months(self, units: Units = None) -> set[date]:
         """The months in which these units ever had rows. An emptied partition keeps its folder, so it counts."""
-        values = {_partition_value(folder.path.rpartition("/")[2]) for folder in self._partitions(units, None)}
-        return {date.fromisoformat(value) for value in values if value}
+        return {_month_in(folder.path.rpartition("/")[2]) for folder in self._partitions(units, None)} - {None}
+
+    def stored_bytes(self) -> int:
+        """The size of the table's files."""
+        return sum(folder.extent()[1] for folder in self._folders(None, None))
 
     def outward_layout(self) -> tuple[Location, Columns]:
         """The folder and partition columns to tell other readers of. A sole partition is none of their concern."""
@@ -114,6 +126,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows, coerced to the declared types."""
         self._writer(rows).mode("append").parquet(self.location.path)
+        self.after_write(self)
 
     def replace(self, rows: DataFrame, units: Units = None, months: Months = None, *, is_copy: bool = False) -> None:
         """Make ``rows``, which must lie within the chosen units and months, all that these hold.
@@ -124,11 +137,13 @@ class Table:
         writer = self._writer(rows, is_copy).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         with self._replacing(units, months):
             writer.parquet(self.location.path)
+        self.after_write(self)
 
     def clear(self, units: Units = None, months: Months = None) -> None:
         """Leave the chosen units and months without rows."""
         self.create()
-        self._empty(self._partitions(units, months))
+        self._empty([folder for folder in self._partitions(units, months) if folder.names(limit=1)])
+        self.after_write(self)
 
     def scan_files(self) -> DataFrame:
         """Like ``scan``, with ``file_bytes``: the size of a data file at its first row, and null at its others."""
@@ -141,7 +156,7 @@ class Table:
         """The rows, files and bytes of a dated table per ``month``, and their sums under a null month."""
         figures = [F.count("*").alias("rows_from_files"), *file_figures()]
         files = self.scan_files()
-        months = files.groupBy(F.col(MONTH_PARTITION).alias("month")).agg(*figures)
+        months = files.groupBy(month_start(self.month_column).alias("month")).agg(*figures)
         return months.unionByName(files.agg(*figures), allowMissingColumns=True)
 
     @property
@@ -163,7 +178,8 @@ class Table:
         self.create()
         rows = self.spec.conform(rows)
         if self.spec.month_of:
-            rows = rows.withColumn(MONTH_PARTITION, month_start(self.spec.month_of))
+            if not self.spec.monthly:
+                rows = rows.withColumn(MONTH_PARTITION, month_start(self.spec.month_of))
             rows = gathered_by(rows, list(self.partition_columns), is_copy)
         elif not self.spec.unit:
             rows = rows.withColumn(SOLE_PARTITION, F.lit(1))
@@ -190,15 +206,15 @@ class Table:
         return self._partitions(units, months, depth=1 if months is None else None)
 
     def _partitions(self, units: Units, months: Months, depth: int | None = None) -> list[Location]:
-        chosen = {self.spec.unit: units, MONTH_PARTITION: None if months is None else set(map(str, months))}
+        chosen = {self.spec.unit: units, self.month_column: months}
         folders = [self.location]
         for column in list(self.partition_columns)[:depth]:
-            values = chosen.get(column)
+            values, value_in = chosen.get(column), _month_in if column == self.month_column else _partition_value
             folders = [
                 folder / name
                 for folder in folders
                 for name in folder.names()
-                if name.startswith(f"{column}=") and (values is None or _partition_value(name) in values)
+                if name.startswith(f"{column}=") and (values is None or value_in(name) in values)
             ]
         return folders
 
@@ -211,3 +227,8 @@ def file_figures() -> list[Column]:
 def _partition_value(folder_name: str) -> str:
     value = folder_name.partition("=")[2]
     return "" if value == _NO_VALUE else unquote(value)
+
+
+def _month_in(folder_name: str) -> date | None:
+    value = _partition_value(folder_name)
+    return date.fromisoformat(value).replace(day=1) if value else None

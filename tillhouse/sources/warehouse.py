@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import Source, TableSpec
+from tillhouse.model import ALL_TABLES, Source, TableSpec
 from tillhouse.sources.bucketed import BucketedTable
+from tillhouse.sources.catalog import publish
 from tillhouse.sources.folders import Location
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table, Units
@@ -15,20 +17,28 @@ from tillhouse.sources.tables import Table, Units
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A root folder that keeps table ``layer.name`` in ``layer/name``."""
+    """A root folder that keeps table ``layer.name`` in ``layer/name``.
+
+    With a ``catalog_prefix``, which may be empty, every write to a standard table also brings that table's entry
+    ``<prefix><layer>.<name>`` in Spark's catalog up to date.
+    """
 
     spark: SparkSession
     root: str
+    catalog_prefix: str | None = None
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
+    def temporary(cls, spark: SparkSession, catalog_prefix: str | None = None) -> Warehouse:
         """An empty warehouse in the shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), catalog_prefix)
 
     def table(self, spec: TableSpec) -> Table | BucketedTable:
         """The table of this declaration, whether or not it exists yet."""
         location = Location(self.spark, self.root) / spec.name.replace(".", "/")
-        return BucketedTable(spec, location) if spec.bucketed else Table(spec, location)
+        kind = BucketedTable if spec.bucketed else Table
+        if self.catalog_prefix is None or spec not in ALL_TABLES:
+            return kind(spec, location)
+        return kind(spec, location, partial(publish, prefix=self.catalog_prefix))
 
     def bronze(self, source: Source, batch_ids: Units = None) -> DataFrame:
         """The typed rows of a source, from all batches or from the given ones."""

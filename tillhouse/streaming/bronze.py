@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,25 +22,33 @@ REJECTED = TableSpec("bronze.rejected_transactions", {**TRANSACTIONS.text_column
 class TransactionIngest:
     """Keeps typed purchase lines in ``loaded``, and the raw text of invalid ones in ``rejected``."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.loaded = warehouse.table(by_chunk(TRANSACTIONS.bronze))
-        self.rejected = warehouse.table(by_chunk(REJECTED))
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        loaded: TableSpec = by_chunk(TRANSACTIONS.bronze),
+        rejected: TableSpec = by_chunk(REJECTED),
+    ) -> None:
+        self.loaded = warehouse.table(loaded)
+        self.rejected = warehouse.table(rejected)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """The job over a stream of text records, such as ``RawArea.read_stream`` gives."""
         return chunk_writer(records, self.loaded, self.apply_chunk)
 
     def apply_chunk(self, records: DataFrame, chunk_no: int) -> None:
-        """Replace this chunk's rows in both tables. Its text is parsed once for the two."""
-        chunk = str(chunk_no)
+        """Replace this chunk's rows in both tables."""
+        self.store(records, [str(chunk_no)], chunk_no)
+
+    def store(self, records: DataFrame, units: Sequence[str], chunk_no: int | None = None) -> None:
+        """Make the records all that these units of both tables hold. Their text is parsed once for the two."""
         rejected = F.when(has_invalid_value(TRANSACTIONS), F.struct(*TRANSACTIONS.columns)).alias("rejected")
         typed = typed_rows(records, TRANSACTIONS, batch_of_load_date(), ingest_time(utc_now()), rejected)
-        rows = typed.withColumn(CHUNK, F.lit(chunk)).persist()
+        rows = typed.withColumn(CHUNK, F.lit(chunk_no).cast("string")).persist()
         valid = rows.where(F.col("rejected").isNull())
         invalid = rows.where(F.col("rejected").isNotNull()).select("rejected.*", "batch_id", CHUNK)
         try:
-            self.loaded.replace(valid, [chunk])
-            self.rejected.replace(invalid, [chunk])
+            self.loaded.replace(valid, units)
+            self.rejected.replace(invalid, units)
         finally:
             rows.unpersist()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -63,8 +63,8 @@ def replay(rows: DataFrame, job: StreamJob, together: Sequence[Column | str], ch
         drain(writer)
 
 
-def replay_as_files(records: DataFrame, source: Source, job: StreamJob, chunks: int = 3) -> None:
-    """Like ``replay`` for text records, which land in a raw area as CSV files, some load dates at a time."""
+def land_in_parts(records: DataFrame, source: Source, chunks: int = 3) -> Iterator[RawArea]:
+    """Land text records in a new raw area as CSV files, some load dates at a time, and yield it after each part."""
     spark = records.sparkSession
     waiting = RawArea(spark, scratch_folder(spark, "waiting"))
     inbox = RawArea(spark, scratch_folder(spark, "inbox"), multiline=True)
@@ -73,4 +73,4 @@ def replay_as_files(records: DataFrame, source: Source, job: StreamJob, chunks:
     for first in range(min(chunks, len(names))):
         for name in names[first::chunks]:
             (waiting.folder(source) / name).move_to(inbox.folder(source) / name)
-        drain(job(inbox.read_stream(source)))
+        yield inbox

@@ -1,51 +1,133 @@
-"""Silver tables kept current from streams. Their state is the tables themselves, so no row is ever too late."""
+"""Silver tables kept current from streams. Their state is the tables themselves, so no row is ever too late.
+
+Merging into a keyed table rewrites it. So a chunk only writes its own rows, to a partition of its own, and these are
+folded in once they have grown to a fair share of the table. A chunk then costs in proportion to its size.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.jobs.dimensions import upsert_customers
 from tillhouse.jobs.ledger import Ledger
-from tillhouse.jobs.silver import upsert_customers
-from tillhouse.model import DIM_CUSTOMER, PAIR_TOTALS, SALES_FACT
-from tillhouse.plans.silver import sales_lines
+from tillhouse.jobs.silver import extend_calendar
+from tillhouse.model import CUSTOMERS, DIM_CUSTOMER, PAIR_TOTALS, SALES_FACT, TRANSACTIONS, VERSION_ORDER, TableSpec
+from tillhouse.operators.keyed import keep_latest
+from tillhouse.plans.bronze import batch_of_load_date
+from tillhouse.plans.silver import current_rows, customer_dimension, sales_lines
+from tillhouse.plans.totals import merge_totals, pair_totals, summed_totals
+from tillhouse.session import run_together
+from tillhouse.sources.csv_files import RawArea
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.bronze import TransactionIngest
-from tillhouse.streaming.runs import CHUNK, by_chunk, chunk_writer, streamed
+from tillhouse.streaming.bronze import REJECTED, TransactionIngest
+from tillhouse.streaming.runs import CHUNK, by_chunk, chunk_writer, drain, streamed
+
+# Waiting rows are folded into a table when their files reach this share of its own.
+FOLD_SHARE = 0.25
+
+ARRIVALS = TableSpec(
+    "landing.transaction_arrivals",
+    {"load_date": "date", "path": "string", "size_bytes": "bigint", "landed_at": "timestamp", "batch_id": "string"},
+    unit="batch_id",
+    description="Every version of a transactions file that has been seen in the raw area.",
+)
+
+# The totals say themselves which chunks they count, so that no crash can get a chunk folded in twice.
+_LAST_CHUNK = "last_chunk"
+_STREAMED_TOTALS = replace(
+    streamed(PAIR_TOTALS),
+    columns={**PAIR_TOTALS.columns, _LAST_CHUNK: "bigint"},
+    upkeep=(*PAIR_TOTALS.upkeep, _LAST_CHUNK),
+)
+_PARTIAL_TOTALS = by_chunk(TableSpec("silver.partial_totals", PAIR_TOTALS.columns))
 
 
 class SalesFeed:
-    """Adds each chunk of purchase lines to the fact and folds it into the customer-article totals."""
+    """Adds each chunk of purchase lines to a ``fact`` of its own, and keeps their customer-article totals."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.ledger = Ledger(warehouse, by_chunk(SALES_FACT), streamed(PAIR_TOTALS))
+        self.fact = warehouse.table(by_chunk(SALES_FACT))
+        self.totals = warehouse.table(_STREAMED_TOTALS)
+        self._waiting = warehouse.table(_PARTIAL_TOTALS)
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
         """The job over a stream of bronze transactions."""
-        return chunk_writer(transactions, self.ledger.fact, self.apply_chunk)
+        return chunk_writer(transactions, self.fact, self.apply_chunk)
 
     def apply_chunk(self, transactions: DataFrame, chunk_no: int) -> None:
-        """Load the chunk as one unit. The ledger takes a redelivered chunk for a replay, and counts it once."""
-        chunk = str(chunk_no)
-        self.ledger.load(sales_lines(transactions).withColumn(CHUNK, F.lit(chunk)), [chunk])
+        """Store the chunk's lines and its own totals. A redelivered chunk replaces both."""
+        chunk, sales = str(chunk_no), sales_lines(transactions)
+        run_together(
+            self.fact.spark,
+            partial(self.fact.replace, sales.withColumn(CHUNK, F.lit(chunk)), [chunk]),
+            partial(self._waiting.replace, pair_totals(sales).withColumn(CHUNK, F.lit(chunk)), [chunk]),
+        )
+        if _is_worth_folding(self._waiting, self.totals):
+            stamp = F.lit(chunk_no)
+            self.totals.merge(self._uncounted(), lambda old, new: merge_totals(old, new).withColumn(_LAST_CHUNK, stamp))
+            self._waiting.clear()
+
+    def current_totals(self) -> DataFrame:
+        """The totals of all chunks so far, folded in or not."""
+        return PAIR_TOTALS.for_readers(merge_totals(self.totals.scan(), self._uncounted()))
+
+    def _uncounted(self) -> DataFrame:
+        (last_counted,) = self.totals.scan().select(_LAST_CHUNK).first() or (-1,)
+        return summed_totals(self._waiting.scan().where(F.col(CHUNK).cast("bigint") > last_counted))
 
 
 class LandedSalesFeed:
-    """Takes landed CSV files through bronze and the fact to the totals in one stream, under one checkpoint."""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.ingest = TransactionIngest(warehouse)
-        self.sales = SalesFeed(warehouse)
-
-    def writer(self, records: DataFrame) -> DataStreamWriter:
-        """The job over a stream of text records, such as ``RawArea.read_stream`` gives."""
-        return chunk_writer(records, self.ingest.loaded, self.apply_chunk)
-
-    def apply_chunk(self, records: DataFrame, chunk_no: int) -> None:
-        """Type and store the chunk, then pass on what was stored, so that its text is not parsed again."""
-        self.ingest.apply_chunk(records, chunk_no)
-        self.sales.apply_chunk(self.ingest.loaded.read([str(chunk_no)]), chunk_no)
+    """Takes the transaction files of a raw area to the warehouse's own bronze, calendar, sales fact and totals.
+
+    Spark's file source never reads a path twice, but a corrected file lands under the name of the old one. So the
+    stream runs over a log of the files' versions, and a chunk replaces the batches of the load dates that it names.
+    """
+
+    def __init__(self, warehouse: Warehouse, raw: RawArea) -> None:
+        self.ingest = TransactionIngest(warehouse, TRANSACTIONS.bronze, replace(REJECTED, unit="batch_id"))
+        self.ledger = Ledger(warehouse)
+        self._warehouse, self._raw, self._arrivals = warehouse, raw, warehouse.table(ARRIVALS)
+
+    def catch_up(self, files_per_chunk: int | None = None) -> None:
+        """Load every file that has landed or changed since the last call, and leave the totals current."""
+        self.note_arrivals()
+        drain(self.writer(files_per_chunk))
+        self.ledger.catch_up()
+
+    def note_arrivals(self) -> None:
+        """Log the files that are new or changed, one log file for each load date. A running stream picks them up."""
+        if self._raw.folder(TRANSACTIONS).exists():
+            landed = self._raw.files(TRANSACTIONS).withColumn("batch_id", batch_of_load_date()).dropna()
+            self._arrivals.append(landed.join(self._arrivals.read(), list(ARRIVALS.columns), "left_anti"))
+
+    def writer(self, files_per_chunk: int | None = None) -> DataStreamWriter:
+        """The job over the log of arrivals."""
+        self._arrivals.create()
+        reader = self._warehouse.spark.readStream.schema("load_date date").option("recursiveFileLookup", True)
+        if files_per_chunk:
+            reader = reader.option("maxFilesPerTrigger", files_per_chunk)
+        arrivals = reader.option("pathGlobFilter", "*.parquet").parquet(self._arrivals.location.path)
+        return chunk_writer(arrivals, self._arrivals, self.apply_chunk)
+
+    def apply_chunk(self, arrivals: DataFrame, chunk_no: int) -> None:
+        """Load the named dates from their files as they are now, which gives the same result however often."""
+        batches = dict(arrivals.select("load_date", batch_of_load_date()).distinct().collect())
+        batch_ids = sorted(batches.values())
+        self.ingest.store(self._raw.read(TRANSACTIONS, batches), batch_ids)
+        transactions = self.ingest.loaded.read(batch_ids)
+        run_together(
+            self._warehouse.spark,
+            partial(self.ledger.write_fact, sales_lines(transactions), batch_ids, defer=True),
+            partial(extend_calendar, self._warehouse, transactions),
+        )
+        if _is_worth_folding(self.ledger.pending, self.ledger.totals):
+            self.ledger.catch_up()
 
 
 class CustomerFeed:
@@ -53,8 +135,30 @@ class CustomerFeed:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.dimension = warehouse.table(DIM_CUSTOMER)
+        self._waiting = warehouse.table(by_chunk(CUSTOMERS.bronze))
         self._warehouse = warehouse
 
     def writer(self, customers: DataFrame) -> DataStreamWriter:
         """The job over a stream of bronze customers."""
-        return chunk_writer(customers, self.dimension, lambda rows, _: upsert_customers(self._warehouse, rows))
+        return chunk_writer(customers, self.dimension, self.apply_chunk)
+
+    def apply_chunk(self, customers: DataFrame, chunk_no: int) -> None:
+        """Store the chunk's newest record of each customer."""
+        chunk = str(chunk_no)
+        self._waiting.replace(current_rows(customers, CUSTOMERS).withColumn(CHUNK, F.lit(chunk)), [chunk])
+        if _is_worth_folding(self._waiting, self.dimension):
+            self.fold()
+
+    def fold(self) -> None:
+        """Bring the stored dimension up to date, as is due before marts are built from it."""
+        upsert_customers(self._warehouse, self._waiting.read())
+        self._waiting.clear()
+
+    def current_dimension(self) -> DataFrame:
+        """The dimension after all chunks so far, folded in or not, with its audit columns."""
+        stored, waiting = DIM_CUSTOMER.conform(self.dimension.scan()), customer_dimension(self._waiting.read())
+        return keep_latest(stored, waiting, DIM_CUSTOMER.key, VERSION_ORDER)
+
+
+def _is_worth_folding(waiting: Table, table: Table) -> bool:
+    return waiting.stored_bytes() >= FOLD_SHARE * table.stored_bytes()
