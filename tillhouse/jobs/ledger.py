@@ -86,7 +86,7 @@ class Ledger:
 
     def update_totals(self, routing: Routing) -> None:
         """Merge the new units and rebuild the replayed ones, in one write. Call it once per ``write_fact``."""
-        if not self.totals.has_partitions():
+        if not (self.totals.has_partitions() and self.totals.is_intact()):
             self.totals.replace(pair_totals(self.fact.read()))
             return
         added = pair_totals(self.fact.read(routing.new))

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 from itertools import islice
 
 from pyspark.errors import AnalysisException, ParseException, PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -63,12 +65,26 @@ def run_statements(statements: DataFrame, marts: Sequence[Table], catalog: str =
     batches = iter(lambda: [row.sql_text for row in islice(waiting, _STATEMENTS_PER_JOB)], [])
     folder = scratch_folder(spark, "results")
     while together := list(islice(batches, _JOBS_AT_ONCE)):
-        results = run_together(spark, *(partial(sandbox.run, batch) for batch in together))
+        with _without_error_log():
+            results = run_together(spark, *(partial(sandbox.run, batch) for batch in together))
         small_frame(spark, sum(results, []), RESULTS).coalesce(1).write.mode("append").parquet(folder)
     return spark.read.schema(RESULTS).parquet(folder)
 
 
+@contextmanager
+def _without_error_log() -> Iterator[None]:
+    """A faulty statement is a finding here, so PySpark need not log a stack trace for each."""
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+    was_disabled, logger.disabled = logger.disabled, True
+    try:
+        yield
+    finally:
+        logger.disabled = was_disabled
+
+
 class _Sandbox:
+    """A session of its own in which the marts are views."""
+
     def __init__(self, marts: Sequence[Table], catalog: str) -> None:
         self._session = marts[0].spark.newSession()
         for name, value in _SETTINGS.items():

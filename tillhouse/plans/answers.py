@@ -45,7 +45,8 @@ def matching_rows(requests: DataFrame, marts: Sequence[Table]) -> DataFrame:
     A filter on a column that the mart lacks restricts nothing.
     """
     requests = requests.where(F.col("target_mart").isin([mart.spec.name for mart in marts]))
-    names_customer = filters_by_customer(F.col("customer_id"), marts)
+    per_customer = [mart.spec.name for mart in marts if "customer_id" in mart.spec.key]
+    names_customer = F.col("target_mart").isin(per_customer) & F.col("customer_id").isNotNull()
     in_demand = set(map(tuple, requests.select("target_mart", names_customer).distinct().collect()))
 
     def rows_in_demand(by_customer: bool) -> DataFrame:
@@ -64,21 +65,12 @@ def matching_rows(requests: DataFrame, marts: Sequence[Table]) -> DataFrame:
         rows_in_demand(False).withColumn("_month", F.coalesce(month_start("period"), F.lit(_UNDATED))),
         ["target_mart", "_month"],
     )
-    return for_customers.unionByName(for_months.drop("_month")).where(in_date_range("date_from", "date_to"))
-
-
-def filters_by_customer(customer_id: Column, marts: Sequence[Table]) -> Column:
-    """Whether a customer is given and the ``target_mart`` has that column."""
-    per_customer = [mart.spec.name for mart in marts if "customer_id" in mart.spec.key]
-    return F.col("target_mart").isin(per_customer) & customer_id.isNotNull()
-
-
-def in_date_range(date_from: str, date_to: str) -> Column:
-    """Whether ``period`` lies between two date columns. A null bound or period restricts nothing."""
-    return _within(F.col("period"), F.col(date_from), F.col(date_to))
+    in_period = _within(F.col("period"), F.col("date_from"), F.col("date_to"))
+    return for_customers.unionByName(for_months.drop("_month")).where(in_period)
 
 
 def _within(day: Column, first: Column, last: Column) -> Column:
+    """Whether a day lies between two others. A null restricts nothing."""
     return F.coalesce(day.between(first, last), F.lit(True))
 
 

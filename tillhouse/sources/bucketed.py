@@ -39,9 +39,13 @@ class BucketedTable(Table):
         """The number of buckets of the stored rows, 0 before the first are written."""
         return self._sole_partition()
 
+    def is_intact(self) -> bool:
+        """Whether the files are those of the last finished write."""
+        return not self._note_file.exists() or self._note_file.read() == self._note()
+
     def verify(self) -> None:
-        """Raise ``TableDamaged`` unless the files are those of the last finished write."""
-        if self._note_file.exists() and self._note_file.read() != self._note():
+        """Raise ``TableDamaged`` unless the table is intact."""
+        if not self.is_intact():
             raise TableDamaged(f"{self.spec.name} was left incomplete by an interrupted write; rebuild it from bronze")
 
     def append(self, rows: DataFrame) -> None:

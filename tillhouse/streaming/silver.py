@@ -61,15 +61,17 @@ class SalesFeed:
         return chunk_writer(transactions, self.fact, self.apply_chunk)
 
     def apply_chunk(self, transactions: DataFrame, chunk_no: int) -> None:
-        """Store the chunk's lines and its own totals. A redelivered chunk replaces both."""
+        """Store the chunk's lines and its own totals. A redelivered chunk replaces both, and mends a killed fold."""
         chunk, sales = str(chunk_no), sales_lines(transactions)
         run_together(
             self.fact.spark,
             partial(self.fact.replace, sales.withColumn(CHUNK, F.lit(chunk)), [chunk]),
             partial(self._waiting.replace, pair_totals(sales).withColumn(CHUNK, F.lit(chunk)), [chunk]),
         )
-        if _is_worth_folding(self._waiting, self.totals):
-            stamp = F.lit(chunk_no)
+        stamp = F.lit(chunk_no)
+        if not self.totals.is_intact():
+            self.totals.replace(pair_totals(self.fact.read()).withColumn(_LAST_CHUNK, stamp))
+        elif _is_worth_folding(self._waiting, self.totals):
             self.totals.merge(self._uncounted(), lambda old, new: merge_totals(old, new).withColumn(_LAST_CHUNK, stamp))
             self._waiting.clear()
 
