@@ -22,7 +22,7 @@ def library_ids(texts, name: str = queries.BYTE_TOKENIZER) -> list[list[int]]:
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_the_encoder_equals_the_library_on_jumbled_texts(name):
     draw = np.random.default_rng(0)
-    parts = [*" " * 4, "\n", "\t", " ", " ", "\x85", "\x1c", "a", "é", "à", "漢", "1", "'s", "!", "<|endoftext|>"]
+    parts = [*" " * 4, "\n", "\t", " ", " ", "\x85", "\x1c", *"aZéà×я漢1!.,", "'s", "the", "<|endoftext|>"]
     encoder = TextEncoder(Tokenizer.from_file(queries.tokenizer_file(name)).to_str())
     for _ in range(3):
         texts = ["".join(draw.choice(parts, draw.integers(12))) for _ in range(2000)]

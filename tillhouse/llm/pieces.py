@@ -112,7 +112,7 @@ class _Encoder:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._splitter = splitter = SentencePieceProcessor(model_proto=model.content + _NO_NORMALISATION)
-        self._cache = WordCache(lambda words: pa.array(splitter.encode(words, num_threads=1), _NUMBERS))
+        self._cache = WordCache(lambda words: pa.array(splitter.encode(words.to_pylist(), num_threads=1), _NUMBERS))
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         normalised, origins = zip(*map(self._model.normaliser, texts.cast(pa.binary()).to_pylist()), strict=True)

@@ -16,13 +16,13 @@ ship_with_tasks(__name__)
 ENCODING_SLICE_BYTES = 4 << 20
 
 _CACHE_BYTES = 4 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 8192
 
 
 class WordCache:
     """Remembers the ids of the first few megabytes of distinct words that it meets."""
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]) -> None:
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode_words = encode_words
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -39,8 +39,7 @@ class WordCache:
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         distinct = numbered.dictionary
         new = (distinct[at : at + _WORDS_PER_CALL] for at in range(known, len(distinct), _WORDS_PER_CALL))
-        new_ids = (self._encode_words(part.to_numpy(zero_copy_only=False).tolist()) for part in new)
-        ids = pa.concat_arrays([self._ids, *new_ids])
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
 
         kept = np.searchsorted(np.cumsum(pc.binary_length(distinct).to_numpy()), _CACHE_BYTES)
         self._words, self._ids = distinct[:kept], ids[:kept]
