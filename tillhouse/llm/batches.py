@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -17,25 +17,37 @@ from tillhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SLICE_BYTES = 1 << 20
+BATCH_BYTES, SLICE_BYTES = 4 << 20, 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Even an empty text costs something, so a slice cannot hold any number of them.
 _ROW_BYTES = 256
 
 
-def valid_text() -> Column:
-    """The whole text as Python can read it: bytes that are not UTF-8 become replacement characters."""
+def text_for_python(docs: DataFrame) -> Column:
+    """The whole text as Python can read it: bytes that are not UTF-8 become replacement characters.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given one. Spark's default suits short
+    rows. With texts, each task would hold several copies of 64 MB outside the heap, which no setting accounts for.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     return F.make_valid_utf8(whole_text())
 
 
 def slices(*texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows, each with at most ``limit`` bytes of text beyond its first row."""
+    """Consecutive ranges of rows, each with an equal share of about ``limit`` bytes of text beyond its first row."""
     sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in texts) + _ROW_BYTES
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
+    share = sizes.sum() // max(1, round(sizes.sum() / limit)) + 1
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // share, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
 
 
 def per_text(
-    start_task: Callable[[], Callable[[pa.Array], pa.Array]], result: pa.DataType, limit: int = SLICE_BYTES
+    docs: DataFrame,
+    start_task: Callable[[], Callable[[pa.Array], pa.Array]],
+    result: pa.DataType,
+    limit: int = SLICE_BYTES,
 ) -> Column:
     """A column computed from ``text``. Each task calls ``start_task`` once for a function, and that for each slice."""
 
@@ -47,7 +59,7 @@ def per_text(
                 yield process(texts[rows])
 
     # Otherwise Spark would run the function again for every filter on its result.
-    return compute.asNondeterministic()(valid_text())
+    return compute.asNondeterministic()(text_for_python(docs))
 
 
 def running_offsets(lengths) -> np.ndarray:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import slices, valid_text
+from tillhouse.llm.batches import slices, text_for_python
 from tillhouse.llm.columns import unused_name
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.shingles import Bag, band_buckets, probability_jaccard, reaches, shingle_bags, spanning_links
@@ -61,7 +61,7 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     empty and blank texts form one class. Rows that share an id count as one document, in the lowest class that any of
     its texts has. Rows with a null id take no part. No rows give no rows.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_for_python(docs).alias("text")).dropna()
     sketches = materialize(_sketches(texts, likeness))
     originals = materialize(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     members = materialize(_followers(sketches.join(originals, ["digest", "doc_id"], "left_semi")))

@@ -93,7 +93,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, decode: bool = False) -> D
 
         return process
 
-    return with_fields(docs, per_text(start_task, result, ENCODING_SLICE_BYTES))
+    return with_fields(docs, per_text(docs, start_task, result, ENCODING_SLICE_BYTES))
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:

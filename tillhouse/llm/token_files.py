@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import running_offsets, slices, valid_text
+from tillhouse.llm.batches import running_offsets, slices, text_for_python
 from tillhouse.llm.text_encoder import TextEncoder
 from tillhouse.llm.word_cache import ENCODING_SLICE_BYTES
 from tillhouse.operators.sizing import input_bytes, task_count
@@ -130,7 +130,7 @@ def write_token_files(
             counts = _write_file(f"{address}/{name}", _packed(encoded, layout), layout)
             yield pa.RecordBatch.from_pylist([{"part": part, "file": name, **counts}])
 
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_for_python(docs).alias("text"))
     order = (F.col("doc_id"), F.xxhash64("text"))
     ranges = texts.repartitionByRange(files or _file_count(docs), *order).sortWithinPartitions(*order)
     so_far = Window.orderBy("part")

@@ -43,13 +43,13 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
 
     Only the text decides, and nothing is shuffled. Every row stays. A null or empty text has no clauses and scores 0.
     """
-    return with_fields(docs, _verdict(grammar))
+    return with_fields(docs, _verdict(docs, grammar))
 
 
 def drop_toxic(docs: DataFrame, grammar: Grammar, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, unchanged, that score less than ``threshold``."""
     name = unused_name(docs, "verdict")
-    return docs.withColumn(name, _verdict(grammar)).where(F.col(name)["score"] < threshold).drop(name)
+    return docs.withColumn(name, _verdict(docs, grammar)).where(F.col(name)["score"] < threshold).drop(name)
 
 
 def fit_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Grammar:
@@ -67,7 +67,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     if base_rate in (None, 0, 1):
         return Grammar()
 
-    distinct_words = per_text(lambda: _distinct_words, pa.list_(pa.string()))
+    distinct_words = per_text(sample, lambda: _distinct_words, pa.list_(pa.string()))
     worded = materialize(sample.select(F.xxhash64("text").alias("document"), "toxic", distinct_words.alias("cues")))
     # A toxic document that has one of the grammar's own insults says nothing against its other words.
     is_explained = (F.col("toxic") == 1) & F.arrays_overlap("cues", F.lit(WORD_CLASSES["insult"].split()))
@@ -76,7 +76,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     return replace(grammar, untargeted_insult=_untargeted_weight(sample, grammar))
 
 
-def _verdict(grammar: Grammar) -> Column:
+def _verdict(docs: DataFrame, grammar: Grammar) -> Column:
     def judge(text: str) -> tuple:
         clauses = list(grammar.clauses(text))
         return _score(clause.weight for clause in clauses), clauses
@@ -84,7 +84,7 @@ def _verdict(grammar: Grammar) -> Column:
     def judge_all(texts: pa.Array) -> pa.Array:
         return pa.array([judge(text) for text in texts.to_pylist()], _VERDICT)
 
-    return per_text(lambda: judge_all, _VERDICT)
+    return per_text(docs, lambda: judge_all, _VERDICT)
 
 
 def _score(weights: Iterable[float]) -> float:
