@@ -43,20 +43,17 @@ def slices(*texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
 
 
-def per_text(
-    docs: DataFrame,
-    start_task: Callable[[], Callable[[pa.Array], pa.Array]],
-    result: pa.DataType,
-    limit: int = SLICE_BYTES,
-) -> Column:
+def per_text(docs: DataFrame, start_task: Callable[[], Callable[[pa.Array], pa.Array]], result: pa.DataType) -> Column:
     """A column computed from ``text``. Each task calls ``start_task`` once for a function, and that for each slice."""
 
     @F.arrow_udf(from_arrow_type(result))
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         process = start_task()
         for texts in batches:
-            for rows in slices(texts, limit=limit):
+            for rows in slices(texts):
                 yield process(texts[rows])
+            # Arrow's allocator would keep what a slice has freed, also while the worker waits for its next task.
+            pa.default_memory_pool().release_unused()
 
     # Otherwise Spark would run the function again for every filter on its result.
     return compute.asNondeterministic()(text_for_python(docs))

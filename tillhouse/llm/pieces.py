@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillhouse.llm.batches import per_text, running_offsets
+from tillhouse.llm.batches import SLICE_BYTES, per_text, running_offsets
 from tillhouse.llm.columns import with_fields
 from tillhouse.llm.normaliser import SPACE_MARK, CharacterMap, Normaliser
-from tillhouse.llm.word_cache import ENCODING_SLICE_BYTES, WordCache
+from tillhouse.llm.word_cache import WordCache
 from tillhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -93,7 +93,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, decode: bool = False) -> D
 
         return process
 
-    return with_fields(docs, per_text(docs, start_task, result, ENCODING_SLICE_BYTES))
+    return with_fields(docs, per_text(docs, start_task, result))
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
@@ -112,7 +112,11 @@ class _Encoder:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._splitter = splitter = SentencePieceProcessor(model_proto=model.content + _NO_NORMALISATION)
-        self._cache = WordCache(lambda words: pa.array(splitter.encode(words.to_pylist(), num_threads=1), _NUMBERS))
+
+        def split(words: pa.Array) -> pa.ListArray:
+            return pa.array(splitter.encode(words.to_numpy(zero_copy_only=False).tolist(), num_threads=1), _NUMBERS)
+
+        self._cache = WordCache(split, SLICE_BYTES)
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         normalised, origins = zip(*map(self._model.normaliser, texts.cast(pa.binary()).to_pylist()), strict=True)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, decoders, pre_tokenizers
 
-from tillhouse.llm.batches import running_offsets
+from tillhouse.llm.batches import BATCH_BYTES, running_offsets
 from tillhouse.llm.word_cache import WordCache
 from tillhouse.session import ship_with_tasks
 
@@ -28,8 +28,9 @@ class TextEncoder:
     def __init__(self, definition: str) -> None:
         # A task has one core, on which the library's threads would only get in each other's way.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = _load(definition)
-        self._cache = WordCache(_Words(definition, self._tokenizer).encode) if _goes_by_word(definition) else None
+        self._tokenizer, self._cache = _load(definition), None
+        if _goes_by_word(definition):
+            self._cache = WordCache(_Words(definition, self._tokenizer).encode, BATCH_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import running_offsets, slices, text_for_python
+from tillhouse.llm.batches import BATCH_BYTES, running_offsets, slices, text_for_python
 from tillhouse.llm.text_encoder import TextEncoder
-from tillhouse.llm.word_cache import ENCODING_SLICE_BYTES
 from tillhouse.operators.sizing import input_bytes, task_count
 from tillhouse.session import ship_with_tasks
 from tillhouse.sources.file_copy import FileSystems
@@ -171,7 +170,7 @@ def _file_count(docs: DataFrame) -> int:
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: TextEncoder) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """The document ids and the lists of token ids of each slice of the batches."""
     for batch in batches:
-        for rows in slices(batch["text"], limit=ENCODING_SLICE_BYTES):
+        for rows in slices(batch["text"], limit=BATCH_BYTES):
             yield batch["doc_id"][rows], encoder.encode(batch["text"][rows])
 
 

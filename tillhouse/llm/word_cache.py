@@ -12,18 +12,18 @@ from tillhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Texts are best encoded in slices of this size, because the known words are hashed anew for each slice.
-ENCODING_SLICE_BYTES = 4 << 20
-
-_CACHE_BYTES = 4 << 20
 _WORDS_PER_CALL = 8192
 
 
 class WordCache:
-    """Remembers the ids of the first few megabytes of distinct words that it meets."""
+    """Remembers the ids of the first ``capacity`` bytes of distinct words that it meets.
+
+    The known words are hashed anew in each call, so a call should bring about as much text as the cache holds. It then
+    takes some thirty times the capacity in memory.
+    """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int) -> None:
+        self._encode_words, self._capacity = encode_words, capacity
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -41,7 +41,7 @@ class WordCache:
         new = (distinct[at : at + _WORDS_PER_CALL] for at in range(known, len(distinct), _WORDS_PER_CALL))
         ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
 
-        kept = np.searchsorted(np.cumsum(pc.binary_length(distinct).to_numpy()), _CACHE_BYTES)
+        kept = np.searchsorted(np.cumsum(pc.binary_length(distinct).to_numpy()), self._capacity)
         self._words, self._ids = distinct[:kept], ids[:kept]
         by_word = ids.take(numbered.indices[known:])
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, text_offsets)), by_word.values)
