@@ -2,6 +2,9 @@
 
 Documents are cut into chunks of lines at places that only the lines nearby decide. A passage is therefore cut the
 same way in every document that holds it, and an inserted or edited line disturbs only the chunks around it.
+
+Only chunks that repeat and documents that lose one are shuffled. The lists that select them grow with the corpus, so
+their joins are told to merge rather than broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import unused_name, whole_text
-from tillhouse.operators.bloom import maybe_among
+from tillhouse.operators.bloom import maybe_among, surely_not_among
 from tillhouse.sources.scratch import materialize
 
 _PLACE = ("doc_id", "text_hash", "first_line", "line_count")
@@ -52,7 +55,7 @@ def repeated_chunks(chunks: DataFrame, fingerprint: Callable[[Column], Column] =
     marked = chunks.where(F.col("doc_id").isNotNull()).withColumn("fingerprint", fingerprint(F.col("chunk")))
     counts = marked.where(F.col("line_count") > 1).groupBy("fingerprint").count()
     repeats = materialize(counts.where(F.col("count") > 1).select("fingerprint"))
-    suspects = maybe_among(marked, repeats, ["fingerprint"]).join(repeats, "fingerprint", "left_semi")
+    suspects = maybe_among(marked, repeats, ["fingerprint"]).join(repeats.hint("merge"), "fingerprint", "left_semi")
     suspects = materialize(suspects).where(several_lines)
     originals = suspects.groupBy("fingerprint", "chunk").agg(F.min(F.struct(*_PLACE)).alias("place"))
     return suspects.select(*_PLACE).join(originals.select("place.*"), list(_PLACE), "left_anti")
@@ -67,10 +70,12 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
     """
     name = unused_name(docs, "loss")
     spans = F.sort_array(F.collect_set(F.struct("first_line", "line_count")))
-    losses = repeated_chunks(line_chunks(docs, window, reach)).groupBy("doc_id", "text_hash").agg(spans.alias("spans"))
-    loss = F.col(name)
+    repeats = repeated_chunks(line_chunks(docs, window, reach))
+    losses = materialize(repeats.groupBy("doc_id", "text_hash").agg(spans.alias("spans")))
+    loss, packed = F.col(name), losses.select(F.struct("*").alias(name)).hint("merge")
     is_own = (loss["doc_id"] == F.col("doc_id")) & (loss["text_hash"] == F.xxhash64(whole_text()))
-    joined = docs.join(materialize(losses.select(F.struct("*").alias(name))), is_own, "left")
+    touched = maybe_among(docs, losses, ["doc_id"]).join(packed, is_own, "left")
+    joined = touched.unionByName(surely_not_among(docs, losses, ["doc_id"]), allowMissingColumns=True)
 
     gone = loss["spans"]
     changes = {
