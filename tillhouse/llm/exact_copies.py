@@ -29,7 +29,8 @@ def heavy_hitters(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     summaries = digests.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")).agg(
         F.expr(f"approx_top_k_accumulate(text_sha256, {counters:d})").alias("summary")
     )
-    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {counters:d})").alias("summary"))
+    # Without a grouping key, a task that has no summary would hand on an empty one, which Spark cannot serialize.
+    merged = summaries.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(summary, {counters:d}) AS summary"))
     survivors = F.expr(f"approx_top_k_estimate(summary, {counters:d})")
     return merged.select(F.explode(survivors["item"]).alias("text_sha256"))
 
@@ -46,7 +47,7 @@ def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     other, and is kept only if its group has no other. No rows give no rows.
     """
     digests = materialize(docs.select("doc_id", text_digest(whole_text()).alias("text_sha256")))
-    candidates = digests.select("text_sha256") if digests.isEmpty() else heavy_hitters(digests, counters)
+    candidates = heavy_hitters(digests, counters)
     counted = _groups(digests.join(F.broadcast(candidates), "text_sha256", "left_semi"))
     winners = F.broadcast(materialize(counted))
 
