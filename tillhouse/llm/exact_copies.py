@@ -46,11 +46,32 @@ def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     A repeated row counts towards ``group_size`` each time, and its copies get the same answer. A null id loses to any
     other, and is kept only if its group has no other. No rows give no rows.
     """
+    return _decisions(*_digests_and_winners(docs, counters))
+
+
+def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
+    """``docs`` with exactly one row for each distinct text, also where the winning row is repeated.
+
+    The copies of heavy hitters are dropped as they are read, so their text is never shuffled.
+    """
+    digests, winners = _digests_and_winners(docs, counters)
+    name = unused_name(docs, "winner")
+    kept = _decisions(digests, winners).where("kept").select(F.struct("doc_id", "text_sha256").alias(name))
+    keyed = docs.withColumn(name, F.struct("doc_id", text_digest(whole_text()).alias("text_sha256")))
+    is_beaten = (keyed[name]["text_sha256"] == winners["text_sha256"]) & ~winners["keep_id"].eqNullSafe(keyed["doc_id"])
+    staying = keyed.join(winners, is_beaten, "left_anti").join(kept, name, "left_semi")
+    copy_number = F.row_number().over(Window.partitionBy(name).orderBy("text"))
+    return staying.withColumn(name, copy_number).where(F.col(name) == 1).drop(name)
+
+
+def _digests_and_winners(docs: DataFrame, counters: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's digest, and the verified groups of the at most ``counters`` heavy hitters."""
     digests = materialize(docs.select("doc_id", text_digest(whole_text()).alias("text_sha256")))
-    candidates = heavy_hitters(digests, counters)
-    counted = _groups(digests.join(F.broadcast(candidates), "text_sha256", "left_semi"))
-    winners = F.broadcast(materialize(counted))
+    frequent = digests.join(F.broadcast(heavy_hitters(digests, counters)), "text_sha256", "left_semi")
+    return digests, F.broadcast(materialize(_groups(frequent)))
+
 
+def _decisions(digests: DataFrame, winners: DataFrame) -> DataFrame:
     frequent = digests.join(winners, "text_sha256")
     rest = digests.join(winners, "text_sha256", "left_anti")
     decided = frequent.unionByName(rest.join(skew_safe(_groups(rest)), "text_sha256", "left"))
@@ -64,15 +85,6 @@ def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     )
 
 
-def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """``docs`` with exactly one row for each distinct text, also where the winning row is repeated."""
-    name = unused_name(docs, "winner")
-    kept = find_exact_copies(docs, counters).where("kept").select(F.struct("doc_id", "text_sha256").alias(name))
-    keyed = docs.withColumn(name, F.struct("doc_id", text_digest(whole_text()).alias("text_sha256")))
-    copy_number = F.row_number().over(Window.partitionBy(name).orderBy("text"))
-    return keyed.join(kept, name, "left_semi").withColumn(name, copy_number).where(F.col(name) == 1).drop(name)
-
-
 def _groups(digests: DataFrame) -> DataFrame:
     """The winner and the exact count of every digest that occurs more than once."""
     groups = digests.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
