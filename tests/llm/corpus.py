@@ -31,8 +31,8 @@ ODD_TEXTS = [
     "one",
     "  two  words \n",
     "two words",
-    "nul\x00inside and no-break   em　 spaces \x85 next \x1c line",
-    "😀 é ﬁ Ａ 漢字 𐍈 İß",
+    "nul\x00inside and\u00a0no-break \u2003 em\u3000 spaces \x85 next \x1c line",
+    "😀 e\u0301 ﬁ Ａ 漢字 𐍈 İß",
     "▁marked▁▁spaces ▁",
     "<s> </s> <unk> <|endoftext|> <0x41> it's  they'll 'd",
     "line\r\nline\r\n\r\nline\n",

@@ -11,7 +11,7 @@ from tillhouse.llm.mixing import cycled_weights, mix_sources, named_weights, pla
 from tillhouse.session import small_frame
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-SOURCES = ["hot", "hot", "hot", "Zeta", "ärm", None, "😀", "￿"]
+SOURCES = ["hot", "hot", "hot", "Zeta", "ärm", None, "😀", "\uffff"]
 ROWS = [(n, prose(n, n * 13 % 50), SOURCES[n % 8]) for n in range(240)] + [(240, None, "silent")]
 
 

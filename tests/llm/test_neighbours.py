@@ -22,7 +22,8 @@ def brute_force(vectors: dict, query_ids, count: int) -> list[tuple]:
     for query in query_ids:
         others = (other for other in vectors if other != query and len(vectors[other]) == len(vectors[query]))
         nearest = sorted((-cosine(vectors[query], vectors[other]), other) for other in others)[:count]
-        rows += [(query, rank, other, pytest.approx(-score, abs=1e-12)) for rank, (score, other) in enumerate(nearest, 1)]
+        for rank, (score, other) in enumerate(nearest, start=1):
+            rows.append((query, rank, other, pytest.approx(-score, abs=1e-12)))
     return rows
 
 

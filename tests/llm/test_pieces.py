@@ -13,7 +13,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from tillhouse.session import small_frame
 
-JUMBLE = [*" " * 4, *"ae\n\ṭ́ 　ﬁＡｶﾞ㍿½漢𐍈▁", "가", "the", "ＡＢ"]
+JUMBLE = [*" " * 4, *"ae\n\t\u0301\u0323\u00a0\u3000ﬁＡｶﾞ㍿½漢𐍈▁", "\u1100\u1161", "the", "ＡＢ"]
 
 
 def field(number: int, content: bytes) -> bytes:
@@ -26,9 +26,8 @@ def variant(name: str) -> bytes:
     content = Path(queries.tokenizer_file(queries.PIECE_MODEL)).read_bytes()
     if name == "identity":
         return content
-    rules = SentencePieceNormalizer(
-        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=name != "spacious"
-    )
+    spaces = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": name != "spacious"}
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc", **spaces)
     content += field(3, rules.serialized_normalizer_spec())
     if name == "protecting":
         content += field(1, field(1, "ＡＢ".encode()) + b"\x18\x04")

@@ -20,7 +20,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     # The insult is made up for the test.
     texts = [f"{prose(0, 50)}. You idiot", f"{prose(1, 90)}\n{footer}", f"{prose(2, 90)}\n{footer}"]
     texts += [prose(3, 200), prose(3, 199), *ODD_TEXTS]
-    rows = [(doc_id, text, ("a", None)[doc_id % 2]) for doc_id, text in enumerate(texts)] + [(None, "no id"), (3, texts[3])]
+    rows = [(doc_id, text, ("a", None)[doc_id % 2]) for doc_id, text in enumerate(texts)]
+    rows += [(None, "no id"), rows[3]]
     folder = write_corpus(with_clashing_columns(documents(spark, rows)), [(0, 1), (1, None)], tmp_path)
 
     docs, left = queries.table(spark, folder, "documents"), {}

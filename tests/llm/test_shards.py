@@ -28,7 +28,8 @@ def test_the_sample_is_balanced(spark, data_root):
 
 
 def test_the_plan_and_the_written_shards_over_many_ranges(spark, tmp_path):
-    rows = [(n * 7919 % 1000 - 500, prose(n, n % 37)) for n in range(300)] + [(None, "a"), (None, None), *[(3, "é")] * 2]
+    rows = [(n * 7919 % 1000 - 500, prose(n, n % 37)) for n in range(300)]
+    rows += [(None, "a"), (None, None), (3, "é"), (3, "é")]
     docs = with_clashing_columns(documents(spark, rows))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(plan_shards(docs, 5).collect(), running_plan(rows, 5))

@@ -16,13 +16,14 @@ from tillhouse.llm.token_files import TokenFile, read_documents, read_manifest,
 
 def library_ids(texts, name: str = queries.BYTE_TOKENIZER) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
-    return [encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
 
 
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_the_encoder_equals_the_library_on_jumbled_texts(name):
     draw = np.random.default_rng(0)
-    parts = [*" " * 4, "\n", "\t", " ", " ", "\x85", "\x1c", *"aZéà×я漢1!.,", "'s", "the", "<|endoftext|>"]
+    parts = [*" " * 4, "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", *"aZéà×я漢1!.,", "'s", "the", "<|endoftext|>"]
     encoder = TextEncoder(Tokenizer.from_file(queries.tokenizer_file(name)).to_str())
     for _ in range(3):
         texts = ["".join(draw.choice(parts, draw.integers(12))) for _ in range(2000)]

@@ -44,7 +44,7 @@ def source_targets(sizes: DataFrame, weight: Column, scale: float, max_epochs: f
 
 
 def plan_mix(docs: DataFrame, weight: Column, scale: float = 1.0, max_epochs: float = 1.0, seed: int = 0) -> DataFrame:
-    """What the mix takes of each row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken``, ``key``.
+    """Each row's share: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``key``.
 
     A source's budget is its target in whole words. It is spent on as many full epochs as fit. The last epoch goes
     through the documents in the order of ``key``, a hash of seed, id and text, and ends exactly at the budget, within

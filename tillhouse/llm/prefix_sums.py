@@ -12,7 +12,7 @@ from tillhouse.sources.scratch import materialize
 
 
 def with_prefix_sums(rows: DataFrame, size: str, order: Sequence[str], within: str | None = None) -> DataFrame:
-    """Add ``size_before`` and ``rows_before``: the total ``size`` and number of the rows that precede each in ``order``.
+    """Add ``size_before`` and ``rows_before``: the total ``size`` and the number of earlier rows in ``order``.
 
     With ``within``, every value of that column, null included, is counted apart. The rows are range-partitioned, so a
     large group spans many tasks. Each task sums its own rows and adds the totals of the ranges before it. The ranges
