@@ -79,7 +79,7 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark):
     texts += [prose(3, 12), prose(3, 14), prose(4, 12), prose(4, 15), base.upper(), base, *ODD_TEXTS]
     draw.shuffle(texts)
     found = sorted(find_near_copies(documents(spark, texts), Likeness(block_bytes=12_000)).collect())
-    assert found == [(doc_id, lowest, doc_id == lowest) for doc_id, lowest in enumerate(brute_force(texts))]
+    assert found == [(doc_id, lowest, doc_id == lowest, 1) for doc_id, lowest in enumerate(brute_force(texts))]
 
 
 def test_large_groups_and_boilerplate_never_reach_the_tiles(spark, monkeypatch):
