@@ -26,6 +26,9 @@ from tillhouse.session import small_frame
         ('"Stop. You idiot!" Then you clown.', [("insult+targeted+reported", 0.15), ("insult+targeted", 1)]),
         ("The trash is collected on Mondays.", [("insult+untargeted", 0.2)]),
         ("Could you please take out the trash", [("insult+untargeted", 0.2)]),
+        ("Worthless, pathetic work.", [("insult+heaped+untargeted", 0.36)]),
+        ("The review said it is worthless trash", [("insult+heaped+untargeted+reported", 0.054)]),
+        ("It is not worthless trash", [("insult+heaped+untargeted+negated", 0.036)]),
         ("I am going to hurt you.", [("threat+targeted", 1)]),
         ("I will never hurt you.", [("threat+targeted+negated", 0.1)]),
         ("The caller said I will not hurt you", [("threat+targeted+negated+reported", 0.015)]),
@@ -45,6 +48,19 @@ def test_clauses_have_their_place_and_learned_cues_their_weight():
     assert {text[start:end]: weight for start, end, _, weight in clauses} == {"you grumblers": 0.5, "You snarf": 0.75}
 
 
+def test_a_doubtful_cue_does_not_heap_upon_a_sure_one():
+    grammar = Grammar({"snarf": 0.9, "blarn": 0.1})
+    weights = [clause.weight for clause in grammar.clauses("Snarf and trash. Blarn and trash. Trash and blarn")]
+    assert weights == pytest.approx([0.9 * 0.36, 0.2, 0.2])
+
+
+def test_a_stray_mention_is_told_from_two_insults_in_one_clause(spark):
+    endings = [" trash and scum", " trash. Scum", " trash", ""]
+    docs = documents(spark, [prose(n, 20) + endings[n % 4] for n in range(80)])
+    grammar = fit_grammar(docs, small_frame(spark, [(n, int(n % 4 < 2)) for n in range(60)], "doc_id long, toxic int"))
+    assert sorted(row.doc_id for row in drop_toxic(docs, grammar).collect()) == [n for n in range(80) if n % 4 >= 2]
+
+
 def test_composition_feeds_one_machine_to_the_next_and_multiplies_weights():
     either_case = Transducer(0, lambda count, letter: [Arc(letter, count), Arc(letter.upper(), count + 1, 0.5)])
     capitals = Transducer(None, lambda state, letter: [Arc(letter * 2, state, 0.5)] if letter.isupper() else [])

@@ -59,9 +59,15 @@ class Grammar:
     negated: float = 0.1
     reported: float = 0.15
 
+    @property
+    def untargeted(self) -> dict[str, float]:
+        """The weight of each attack when it is aimed at nobody. Two insults weigh in one clause what they do in two."""
+        heaped = 1 - (1 - self.untargeted_insult) ** 2
+        return {"insult": self.untargeted_insult, "insult+heaped": heaped, "threat": self.untargeted_threat}
+
     @cached_property
     def _machine(self) -> Transducer:
-        targets = _targets({"insult": self.untargeted_insult, "threat": self.untargeted_threat})
+        targets = _targets(self.untargeted)
         return _insults().then(_threats()).then(targets).then(_negations(self.negated)).then(_reports(self.reported))
 
     @cached_property
@@ -94,8 +100,8 @@ class Grammar:
             reached = {}
             for state, (weight, attack) in paths.items():
                 for arc in self._machine.arcs(state, symbol):
-                    onward = weight * arc.weight
-                    path = (onward * word_weight, arc.output) if _is_attack(arc.output) else (onward, attack)
+                    onward = weight * arc.weight * (1.0 if arc.output == "link" else word_weight)
+                    path = (onward, arc.output if _is_attack(arc.output) else attack)
                     reached[arc.state] = max(path, reached.get(arc.state, path))
             paths = reached
         return max((path for state, path in paths.items() if self._machine.is_final(state)), default=None)
@@ -112,12 +118,15 @@ def _is_attack(symbol: str | tuple) -> bool:
 
 
 def _insults() -> Transducer:
-    """Any insulting word may be the attack, or only lead up to a later one."""
+    """Any insulting word may be the attack, have a later one heaped upon it, or be passed over like a link."""
 
-    def step(state: None, symbol: str) -> Iterable[Arc]:
-        return [Arc(("insult",), state), Arc("link", state)] if symbol == "insult" else [Arc(symbol, state)]
+    def step(has_insulted: bool, symbol: str) -> Iterable[Arc]:
+        if symbol != "insult":
+            return [Arc(symbol, has_insulted)]
+        attack = ("insult", "heaped") if has_insulted else ("insult",)
+        return [Arc(attack, False), Arc(symbol, True), Arc("link", has_insulted)]
 
-    return Transducer(None, step)
+    return Transducer(False, step)
 
 
 def _threats() -> Transducer:
@@ -142,7 +151,7 @@ def _targets(untargeted: Mapping[str, float]) -> Transducer:
         if _is_attack(symbol):
             if phase == "before":
                 yield Arc((*symbol, "targeted"), ("after", 0) if reach else ("awaiting", _TARGET_REACH + 1))
-                yield Arc((*symbol, "untargeted"), ("after", 0), untargeted[symbol[0]])
+                yield Arc((*symbol, "untargeted"), ("after", 0), untargeted["+".join(symbol)])
         elif symbol in ("person", "self"):
             yield Arc(symbol, ("before", _TARGET_REACH + 1) if phase == "before" else ("after", 0))
         else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import math
 import statistics
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 import pyarrow as pa
@@ -115,20 +115,28 @@ def _learn_cues(occurrences: DataFrame, base_rate: float) -> dict[str, float]:
 
 def _untargeted_weight(sample: DataFrame, grammar: Grammar) -> float:
     """The middle one of the weights for an insult without a target that misjudge the fewest documents."""
+    readings = {attack: f"{attack}+untargeted" for attack in ("insult", "insult+heaped")}
 
-    def heaviest(is_untargeted: bool) -> Column:
-        chosen = F.filter("clauses", lambda clause: (clause["reading"] == "insult+untargeted") == is_untargeted)
+    def heaviest(is_chosen: Callable[[Column], Column]) -> Column:
+        chosen = F.filter("clauses", lambda clause: is_chosen(clause["reading"]))
         return F.slice(F.sort_array(chosen["weight"], asc=False), 1, _DECIDING_CLAUSES)
 
-    scored = score_toxicity(sample, grammar).select("toxic", heaviest(True).alias("untargeted"), heaviest(False))
-    documents = scored.where(F.size("untargeted") > 0).collect()
+    scored = score_toxicity(sample, grammar).select(
+        "toxic",
+        F.array(*(heaviest(F.lit(reading).eqNullSafe) for reading in readings.values())).alias("untargeted"),
+        heaviest(lambda reading: ~reading.isin(*readings.values())),
+    )
+    documents = scored.where(F.size(F.flatten("untargeted")) > 0).collect()
 
     def mistakes(weight: float) -> int:
-        change = weight / grammar.untargeted_insult
-        return sum(
-            (_score([*(change * own for own in untargeted), *others]) >= THRESHOLD) != toxic
-            for toxic, untargeted, others in documents
-        )
+        tried = replace(grammar, untargeted_insult=weight)
+        changes = [tried.untargeted[attack] / grammar.untargeted[attack] for attack in readings]
+
+        def is_misjudged(toxic: int, untargeted: list[list[float]], others: list[float]) -> bool:
+            changed = (change * own for change, weights in zip(changes, untargeted, strict=True) for own in weights)
+            return (_score([*changed, *others]) >= THRESHOLD) != toxic
+
+        return sum(is_misjudged(*document) for document in documents)
 
     counts = {weight: mistakes(weight) for weight in _UNTARGETED_WEIGHTS}
     best = [weight for weight, count in counts.items() if count == min(counts.values())]
