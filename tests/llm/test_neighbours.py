@@ -39,6 +39,14 @@ def test_factor_one_is_exact_and_a_higher_one_prunes_more_within_its_guarantee()
     assert (1 - relaxed.scores <= 3**2 * (1 - exact.scores)).all()
 
 
+def test_copies_of_a_wide_vector_tie_wherever_they_lie_in_the_tree():
+    distinct = np.random.default_rng(2).normal(size=(7, 67))
+    points = Points.of(np.arange(1400), distinct[np.arange(1400) % 7])
+    order, radii = build_tree(points, leaf_rows=37)
+    found = Search(points.take(order), radii, points, 3, 1)
+    assert found.ids.tolist() == [[n for n in range(query % 7, 35, 7) if n != query][:3] for query in range(1400)]
+
+
 def test_exact_search_over_shards_and_blocks_with_ties_and_odd_vectors(spark):
     random_vectors = np.random.default_rng(1).normal(size=(200, 4)).astype(np.float32).tolist()
     usable = dict(enumerate([[1.0, 2.0, 3.0, 4.0]] * 100 + random_vectors + [[1.0, 0.0], [0.0, 1.0], [1.0]]))

@@ -16,6 +16,10 @@ ship_with_tasks(__name__)
 
 # Rounding can shift a short chord by about this much, and must not cost an exact search a neighbour.
 _ROUNDING = 1e-6
+# A cosine from a matrix product differs from the one that is reported by far less than this.
+_PRODUCT_ERROR = 1e-9
+# So many queries walk the tree together. This bounds memory where a whole leaf ties for all of them.
+_QUERIES_AT_ONCE = 512
 
 
 class Points(NamedTuple):
@@ -36,8 +40,12 @@ class Points(NamedTuple):
         return Points(self.ids[rows], self.vectors[rows], self.norms[rows])
 
     def cosines(self, others: Points) -> np.ndarray:
-        """All cosines with ``others``. Unlike a matrix product, this rounds equal vectors alike, so they tie."""
-        return np.einsum("qd,nd->qn", self.vectors, others.vectors) / np.outer(self.norms, others.norms)
+        """All cosines with ``others``, by a matrix product. That is fast, but may round equal vectors differently."""
+        return self.vectors @ (others.vectors.T / others.norms) / self.norms[:, None]
+
+    def paired_cosines(self, others: Points) -> np.ndarray:
+        """The cosine of each point with the one in its place in ``others``. Equal vectors round alike, so they tie."""
+        return np.einsum("nd,nd->n", self.vectors, others.vectors) / (self.norms * others.norms)
 
 
 def build_tree(points: Points, leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +79,9 @@ class Search:
         self.ids = np.zeros((len(everyone), count), np.int64)
         self.comparisons = 0
         self._home_leaf = np.zeros_like(everyone)
-        self._descend(0, len(radii), everyone)
-        self._visit(0, len(radii), everyone)
+        for asking in np.split(everyone, range(_QUERIES_AT_ONCE, len(everyone), _QUERIES_AT_ONCE)):
+            self._descend(0, len(radii), asking)
+            self._visit(0, len(radii), asking)
 
     def _descend(self, start: int, end: int, asking: np.ndarray) -> None:
         """Search the leaf in which each query would lie, so that pruning starts from good neighbours."""
@@ -103,15 +112,22 @@ class Search:
         return self._queries.take(asking).cosines(self._tree.take(slice(start, end)))
 
     def _offer(self, start: int, end: int, asking: np.ndarray, cosines: np.ndarray) -> None:
-        """Merge a range of rows into the neighbours of the queries that they can improve."""
-        offered = self._tree.ids[start:end]
-        cosines = np.where(self._queries.ids[asking, None] == offered, -np.inf, cosines)
-        improves = cosines.max(axis=1) >= self.scores[asking, -1]
-        asking, cosines = asking[improves], cosines[improves]
-        scores = np.hstack([self.scores[asking], cosines])
-        ids = np.hstack([self.ids[asking], np.broadcast_to(offered, cosines.shape)])
-        best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
-        self.scores[asking], self.ids[asking] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
+        """Merge a range of rows into the neighbours. ``cosines`` only pick the pairs that are worth scoring."""
+        count = self.ids.shape[1]
+        is_near = cosines.max(axis=1) >= self.scores[asking, -1] - _PRODUCT_ERROR
+        asking = asking[is_near]
+        is_other = self._queries.ids[asking, None] != self._tree.ids[start:end]
+        cosines = np.where(is_other, cosines[is_near], -np.inf)
+        worst = np.partition(np.hstack([self.scores[asking], cosines]), -count)[:, -count, None]
+        query, row = np.nonzero(is_other & (cosines >= worst - _PRODUCT_ERROR))
+        scored = self._queries.take(asking[query]).paired_cosines(self._tree.take(start + row))
+
+        owners = np.concatenate([np.repeat(asking, count), asking[query]])
+        scores = np.concatenate([self.scores[asking].ravel(), scored])
+        ids = np.concatenate([self.ids[asking].ravel(), self._tree.ids[start + row]])
+        order = np.lexsort((ids, -scores, owners))
+        best = order[np.searchsorted(owners[order], asking)[:, None] + np.arange(count)]
+        self.scores[asking], self.ids[asking] = scores[best], ids[best]
 
 
 def _middle(start: int, end: int) -> int:
