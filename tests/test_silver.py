@@ -16,7 +16,7 @@ from tillhouse.jobs.dimensions import upsert_customers
 from tillhouse.jobs.ledger import Ledger, Routing
 from tillhouse.jobs.silver import backfill, extend_calendar, load_backlog, load_batch, load_fact, storage_report
 from tillhouse.model import CUSTOMERS, DIM_CUSTOMER, SILVER_TABLES
-from tillhouse.plans.silver import month_plan
+from tillhouse.plans.silver import batch_months, month_plan
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.totals import pair_totals
 from tillhouse.sources.bucketed import BucketedTable
@@ -251,3 +251,8 @@ def test_skipped_totals_are_repaired_once(shop):
     before = data_files(shop.root)
     Ledger(shop).catch_up()
     assert as_text(Ledger(shop).totals.read()) == TOTALS and data_files(shop.root) == before
+
+
+def test_every_batch_has_its_months_even_if_no_line_is_dated(spark):
+    lines = [line("2020-02-29"), line("2020-02-01"), line("2020-01-05"), line(None), line(None, batch_id="undated")]
+    assert batch_months(transactions(spark, lines)) == {"b1": [date(2020, 1, 1), date(2020, 2, 1)], "undated": []}

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import LoadRefused
@@ -29,10 +28,9 @@ from tillhouse.model import (
     TableSpec,
 )
 from tillhouse.operators.keyed import stack
-from tillhouse.plans.bronze import batch_ids_of
 from tillhouse.plans.growth import KEYED_TABLES, silver_growth
 from tillhouse.plans.quality import batch_completeness
-from tillhouse.plans.silver import article_dimension, calendar, customer_dimension, month_plan, sales_lines
+from tillhouse.plans.silver import article_dimension, batch_months, calendar, customer_dimension, sales_lines
 from tillhouse.plans.star import BronzeStore, DerivedStar, WithoutBatches
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources.tables import Months, Table, file_figures
@@ -91,14 +89,12 @@ def screen_batches(
 ) -> dict[str, LoadRefused | None]:
     """All or the given bronze batches, oldest first, each with the reason to refuse it if there is one."""
     transactions = store.bronze(TRANSACTIONS, batch_ids)
-    batches, plans = run_together(
-        transactions.sparkSession,
-        batch_completeness(store, batch_ids).collect,
-        partial(_month_plans, transactions, months),
+    batches, held = run_together(
+        transactions.sparkSession, batch_completeness(store, batch_ids).collect, partial(batch_months, transactions)
     )
     return {
         batch.batch_id: _source_refusal(batch.batch_id, batch.missing_sources)
-        or _month_refusal(batch.batch_id, plans[batch.batch_id])
+        or _month_refusal(batch.batch_id, held.get(batch.batch_id, ()), months)
         for batch in sorted(batches, key=lambda batch: (batch.ingest_ts, batch.batch_id))
     }
 
@@ -163,12 +159,9 @@ def load_fact(warehouse: Warehouse, transactions: DataFrame, months: Collection[
 
     A batch that has no dated line or lacks a requested month is logged and left as it is. Returns the others.
     """
-    batches, plans = run_together(
-        warehouse.spark, partial(batch_ids_of, transactions), partial(_month_plans, transactions, months)
-    )
     accepted = []
-    for batch_id in sorted(batches):
-        if refusal := _month_refusal(batch_id, plans[batch_id]):
+    for batch_id, held in sorted(batch_months(transactions).items()):
+        if refusal := _month_refusal(batch_id, held, months):
             log.warning("%s", refusal)
         else:
             accepted.append(batch_id)
@@ -192,22 +185,15 @@ def _keyed_rows(warehouse: Warehouse) -> dict[str, int]:
     return dict(zip(KEYED_TABLES, counts, strict=True))
 
 
-def _month_plans(transactions: DataFrame, months: Collection[date]) -> defaultdict[str, list[Row]]:
-    plans = defaultdict(list)
-    for month in month_plan(transactions, months).collect():
-        plans[month.batch_id].append(month)
-    return plans
-
-
 def _source_refusal(batch_id: str, missing: Sequence[str]) -> LoadRefused | None:
     if missing:
         return LoadRefused("incomplete", f"refused batch {batch_id!r}: bronze lacks its {', '.join(missing)}")
     return None
 
 
-def _month_refusal(batch_id: str, plan: Sequence[Row]) -> LoadRefused | None:
-    if not any(month.line_cnt for month in plan):
+def _month_refusal(batch_id: str, held: Collection[date], requested: Collection[date]) -> LoadRefused | None:
+    if not held:
         return LoadRefused("no_months", f"refused batch {batch_id!r}: it has no dated purchase line")
-    if absent := sorted(str(month.month_start) for month in plan if month.decision == "absent"):
+    if absent := sorted({str(month) for month in requested if month not in held}):
         return LoadRefused("absent_month", f"refused batch {batch_id!r}: none of its months starts {', '.join(absent)}")
     return None

@@ -87,6 +87,12 @@ def newest_batch(rows: DataFrame) -> str | None:
     return newest.batch_id if newest else None
 
 
+def batch_months(transactions: DataFrame) -> dict[str, list[date]]:
+    """Every batch with the first days of the months that its lines are dated in, ascending, from one scan."""
+    months = F.sort_array(F.collect_set(month_start("t_dat")))
+    return dict(transactions.groupBy("batch_id").agg(months).collect())
+
+
 def month_plan(transactions: DataFrame, requested: Collection[date]) -> DataFrame:
     """What a load of the ``requested`` months, or of all if none is given, does with each batch's months.
 
