@@ -53,9 +53,26 @@ def test_a_lookup_is_broadcast_only_within_its_measured_limit(spark):
             assert join in physical_plan(lookup(spark.range(1000), names, "id"))
 
 
-def test_a_hot_article_is_split_over_tasks_when_the_dimension_is_too_large_to_broadcast(spark, skewed_sales):
+def test_a_derived_dimension_is_computed_once_although_it_is_measured(spark):
+    counts = spark.range(500).groupBy((F.col("id") % 100).alias("id")).count()
+    with settings(spark, NO_ESTIMATES):
+        joined = lookup(spark.range(1000), counts, "id")
+        assert "Aggregate" not in physical_plan(joined) and "BroadcastHashJoin" in physical_plan(joined)
+        assert sorted(joined.collect()) == [(key, 5) for key in range(100)]
+
+
+def test_the_category_mart_reads_customers_once_and_only_the_month_asked_for(shop):
+    star = StoredStar(shop)
+    plan = physical_plan(monthly_category(star.sales, star.categories).where("sale_month = DATE '2020-01-01'"))
+    scans = re.findall(r"FileScan.*fact_sales_line.*", plan)
+    assert sum("customer_id" in scan for scan in scans) == sum("price" in scan for scan in scans) == 1
+    assert all(re.search(r"PartitionFilters: \[[^]]*part_month[^]]*2020-01", scan) for scan in scans)
+
+
+@pytest.mark.parametrize("limit", ["0", "1000"])
+def test_a_hot_article_is_split_over_tasks_when_the_dimension_is_too_large_to_broadcast(spark, skewed_sales, limit):
     categories = spark.range(2000).groupBy((F.col("id") % 1000).alias("article_id")).agg(F.max("id").alias("category"))
-    with settings(spark, {**NO_BROADCASTS, **TINY_TASKS}):
+    with settings(spark, {**NO_ESTIMATES, BROADCAST_LIMIT: limit, **TINY_TASKS}):
         mart = monthly_category(skewed_sales, categories)
         assert sum(row.items_sold for row in mart.collect()) == 90_000
         assert "skew=true" in physical_plan(mart)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from tillhouse.operators.sizing import is_broadcast_by_spark
+from tillhouse.operators.sizing import is_broadcast_by_spark, is_plain_scan
+from tillhouse.sources.scratch import materialize
 
 # The session setting for the most bytes, uncompressed, that a measured join side may have and still be broadcast.
 BROADCAST_LIMIT = "spark.tillhouse.broadcastLimitBytes"
@@ -23,14 +24,6 @@ def size_in_memory(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(text) + 8 * (len(rows.columns) + 1))).first()[0] or 0
 
 
-def for_broadcast(rows: DataFrame) -> DataFrame | None:
-    """``rows`` as a join side that Spark will broadcast, or None if its size does not allow that."""
-    if is_broadcast_by_spark(rows):
-        return rows
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
-    return F.broadcast(rows) if limit > 0 and size_in_memory(rows) <= limit else None
-
-
 def skew_safe(side: DataFrame) -> DataFrame:
     """An aggregate as a join side that lets adaptive execution split the hot keys of the other side.
 
@@ -45,6 +38,15 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 
     A dimension too large to broadcast is shuffled, and adaptive execution splits the hot keys of ``rows``.
     """
-    small = for_broadcast(dimension)
-    side = skew_safe(dimension) if small is None else small
-    return rows.join(side, on if isinstance(on, str) else list(on), how)
+    return rows.join(_join_side(dimension), on if isinstance(on, str) else list(on), how)
+
+
+def _join_side(dimension: DataFrame) -> DataFrame:
+    """A derived dimension that has to be measured is stored first, so that measuring and joining compute it once."""
+    if is_broadcast_by_spark(dimension):
+        return dimension
+    limit = int(dimension.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
+    if limit <= 0:
+        return skew_safe(dimension)
+    stored = dimension if is_plain_scan(dimension) else materialize(dimension)
+    return F.broadcast(stored) if size_in_memory(stored) <= limit else stored.hint("merge")

@@ -39,6 +39,14 @@ def is_broadcast_by_spark(rows: DataFrame) -> bool:
     return estimate <= _byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m")
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only selects from one source, so that reading it again costs less than storing it."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()
+
+
 def task_count(*inputs: DataFrame) -> int:
     """Enough tasks to occupy the cores if the inputs are worth it, and more if a task would otherwise be too large."""
     spark, size = inputs[0].sparkSession, sum(map(input_bytes, inputs))
