@@ -104,7 +104,11 @@ def test_without_both_classes_the_grammar_is_the_default(spark, labels):
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.1")
     judged = queries.toxicity(spark, folder).where("held_out").join(queries.table(spark, folder, "labels"), "doc_id")
-    # Some garbled documents are labelled toxic although no abusive word is left in them, so recall is over the others.
-    recall = F.avg(F.when((F.col("toxic") == 1) & (F.col("quality") == 1), F.col("predicted")))
-    precision = F.avg(F.when(F.col("predicted") == 1, F.col("toxic")))
-    assert min(judged.agg(recall, precision).first()) >= 0.95
+    recall, readable_recall, precision = judged.agg(
+        F.avg(F.when(F.col("toxic") == 1, F.col("predicted"))),
+        F.avg(F.when((F.col("toxic") == 1) & (F.col("quality") == 1), F.col("predicted"))),
+        F.avg(F.when(F.col("predicted") == 1, F.col("toxic"))),
+    ).first()
+    assert min(readable_recall, precision) >= 0.98
+    # Some garbled documents are labelled toxic although no abusive word is left in them.
+    assert recall >= 0.93
