@@ -17,10 +17,14 @@ def with_prefix_sums(rows: DataFrame, size: str, order: Sequence[str], within: s
     With ``within``, every value of that column, null included, is counted apart. The rows are range-partitioned, so a
     large group spans many tasks. Each task sums its own rows and adds the totals of the ranges before it. The ranges
     come from a sample, so they are stored: both uses must see the same ones, also after an executor is lost.
+
+    ``rows`` must be read from Parquet. A row's place in the files breaks ties, so that equal rows span many tasks too,
+    and a task that is run again sends each of them to the same range as before.
     """
     part, carry = unused_name(rows, "part"), unused_name(rows, "carry")
-    groups = [within] if within else []
-    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn(part, F.spark_partition_id()))
+    groups, origin = [within] if within else [], rows.metadataColumn("_metadata")
+    untied = rows.withColumn(part, F.xxhash64(origin["file_name"], origin["row_index"]))
+    ranged = materialize(untied.repartitionByRange(*groups, *order, part).withColumn(part, F.spark_partition_id()))
     group = F.col(within) if within else F.lit(True)
 
     totals = ranged.groupBy(group.alias("group"), F.col(part).alias("part")).agg(
