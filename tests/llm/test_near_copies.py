@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, assert_carried_along, documents, prose, with_clashing_columns
+from tests.support import physical_plan
 from tillhouse.llm import near_copies, queries
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.near_copies import Likeness, drop_near_copies, find_near_copies
@@ -97,6 +98,21 @@ def test_large_groups_and_boilerplate_never_reach_the_tiles(spark, monkeypatch):
     assert tiled == [0]
 
 
+def test_repeated_rows_are_verified_once_and_thinned_before_they_are_shuffled(spark, monkeypatch):
+    verified, links_to_leaders = [], near_copies._links_to_leaders
+
+    def watched(members, texts, likeness):
+        links = links_to_leaders(members, texts, likeness)
+        verified.append(links.count())
+        return links
+
+    monkeypatch.setattr(near_copies, "_links_to_leaders", watched)
+    kept = drop_near_copies(documents(spark, [(1, prose(1, 100)), (2, prose(1, 99)), (3, prose(2, 100))] * 50))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert verified == [1]
+    assert "row_number(), 1, Partial" in physical_plan(kept)
+
+
 def test_the_sample(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = [row.text for row in sorted(queries.table(spark, folder, "documents").collect())]

@@ -64,9 +64,15 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), text_for_python(docs).alias("text")).dropna()
     sketches = materialize(_sketches(texts, likeness))
     originals = materialize(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    members = materialize(_followers(sketches.join(originals, ["digest", "doc_id"], "left_semi")))
+    has_unique_ids = sketches.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+
+    def once(rows: DataFrame) -> DataFrame:
+        """Without this, every copy of a repeated row would be verified against every copy of its partner."""
+        return rows if has_unique_ids else rows.distinct()
+
+    members = materialize(_followers(once(sketches.join(originals, ["digest", "doc_id"], "left_semi"))))
     involved = materialize(members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct())
-    likely = maybe_among(texts, involved, ["doc_id"])
+    likely = once(maybe_among(texts, involved, ["doc_id"]))
     suspects = materialize(likely.join(involved.hint("merge"), "doc_id", "left_semi"))
 
     led = connected_components(_links_to_leaders(members, suspects, likeness))
@@ -85,15 +91,18 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
 
 def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """``docs`` with one row, unchanged, of every class: that of the smallest id. Rows with a null id all stay."""
+    """``docs`` with one row, unchanged, of every class: that of the smallest id. Rows with a null id all stay.
+
+    Each task passes on only one row of an id, so the rows of a much repeated id never gather in one task.
+    """
     losing = find_near_copies(docs, likeness).where(~F.col("kept") | (F.col("n_rows") > 1))
-    key, places = unused_name(docs, "key"), unused_name(docs, "places")
-    losers = materialize(losing.select(F.col("doc_id").alias(key), F.col("kept").cast("int").alias(places)))
+    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
+    losers = materialize(losing.select(F.col("doc_id").alias(key), "kept"))
     keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
     copy_number = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("text")))
-    doubtful = maybe_among(keyed, losers, [key]).join(losers.hint("merge"), key, "left")
-    staying = doubtful.withColumn(places, F.coalesce(copy_number <= F.col(places), F.lit(True))).where(F.col(places))
-    return surely_not_among(keyed, losers, [key]).unionByName(staying.drop(places)).drop(key)
+    one_per_id = maybe_among(keyed, losers, [key]).withColumn(copy, copy_number).where(F.col(copy) == 1).drop(copy)
+    staying = one_per_id.join(losers.where(~F.col("kept")).select(key).hint("merge"), key, "left_anti")
+    return surely_not_among(keyed, losers, [key]).unionByName(staying).drop(key)
 
 
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
