@@ -63,3 +63,10 @@ def test_odd_rows_and_files_of_lost_attempts(spark, tmp_path, rows, stored):
     write_token_files(docs, str(tmp_path), queries.tokenizer_file(queries.BYTE_TOKENIZER), 2)
     (tmp_path / "tokens-000000-lost.arrow").write_bytes(b"ARROW1")
     assert [(row.doc_id, row.start) for row in read_documents(spark, str(tmp_path)).sort("start").collect()] == stored
+
+
+def test_copies_of_one_row_span_several_files(spark, tmp_path):
+    docs = documents(spark, [(5, "a")] * 400, partitions=8)
+    write_token_files(docs, str(tmp_path), queries.tokenizer_file(queries.BYTE_TOKENIZER), 2, files=4)
+    assert max(entry.n_documents for entry in read_manifest(spark, str(tmp_path)).collect()) < 200
+    assert sorted(row.start for row in read_documents(spark, str(tmp_path)).collect()) == list(range(0, 800, 2))

@@ -40,16 +40,15 @@ def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
     """Store the documents as Parquet in a new ``folder``, under ``shard=<n>`` and in order.
 
     Shards are contiguous, so their first keys are enough to label the rows, which are shuffled only once. Many tasks
-    write each shard. Copies of one row stay together.
+    write each shard. Copies of one row stay in one shard, where the tasks that they come from spread them over files.
     """
     first_keys = plan_shards(docs, shards).groupBy("shard").agg(F.min(F.struct(*_ORDER)).alias("key"))
     starts = first_keys.agg(F.collect_list(F.struct("key", "shard"))).scalar()
     key, cuts = unused_name(docs, "key"), unused_name(docs, "cuts")
     shard = F.array_max(F.filter(cuts, lambda start: start["key"] <= F.col(key)))["shard"]
     labelled = docs.withColumns({key: _order_key(), cuts: starts}).withColumn("shard", shard).drop(cuts)
-    labelled.repartitionByRange(key).sortWithinPartitions("shard", key).drop(key).write.parquet(
-        folder, partitionBy="shard"
-    )
+    ranges = labelled.repartitionByRange(F.col(key), F.spark_partition_id())
+    ranges.sortWithinPartitions("shard", key).drop(key).write.parquet(folder, partitionBy="shard")
 
 
 def _order_key() -> Column:

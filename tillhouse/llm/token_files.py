@@ -131,13 +131,15 @@ def write_token_files(
 
     texts = docs.select(F.col("doc_id").cast("long"), text_for_python(docs).alias("text"))
     order = (F.col("doc_id"), F.xxhash64("text"))
-    ranges = texts.repartitionByRange(files or _file_count(docs), *order).sortWithinPartitions(*order)
+    # The task that a row comes from breaks ties, so that the copies of a repeated row can span many files.
+    ranges = texts.repartitionByRange(files or _file_count(docs), *order, F.spark_partition_id())
     so_far = Window.orderBy("part")
     before = {
         "sequences_before": F.sum("n_sequences").over(so_far) - F.col("n_sequences"),
         "tokens_before": F.sum("n_tokens").over(so_far) - F.col("n_tokens"),
     }
-    ranges.mapInArrow(write, _MANIFEST).withColumns(before).write.parquet((target / "manifest").path)
+    written = ranges.sortWithinPartitions(*order).mapInArrow(write, _MANIFEST)
+    written.withColumns(before).write.parquet((target / "manifest").path)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
