@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,25 @@ def chunks_by_document(docs, **settings) -> dict[int, list[str]]:
     return found
 
 
+def scanned(texts: list[str | None]) -> list[tuple]:
+    """What is left of each text and the stretches and lines that it loses, by looking up passages of every length."""
+    first_ends, results = {}, []
+    for doc_id, text in enumerate(texts):
+        own, gone = (text or "").split("\n"), set()
+        filled = [number for number, line in enumerate(own) if line.encode().strip()]
+        for first, last in combinations(filled, 2):
+            if first_ends.setdefault(tuple(own[first : last + 1]), (doc_id, last)) < (doc_id, first):
+                gone.update(range(first, last + 1))
+        left = "\n".join(line for number, line in enumerate(own) if number not in gone) if gone else text
+        results.append((left, sum(number - 1 not in gone for number in gone), len(gone)))
+    return results
+
+
+def removed(spark, texts: list[str | None]) -> list[tuple]:
+    rows = sorted(remove_repeated_chunks(documents(spark, texts)).collect())
+    return [(row.text, row.removed_chunks, row.removed_lines) for row in rows]
+
+
 @pytest.mark.parametrize("window, reach", [(2, 1), (1, 1), (4, 3)])
 def test_chunks_make_up_the_text_and_survive_a_shift(spark, window, reach):
     passage = lines(1, 300)
@@ -36,20 +56,27 @@ def test_removal_equals_a_scan_in_document_order(spark):
     draw, passages = random.Random(0), [lines(seed, 20) for seed in range(1, 5)] + [["", "", "one line", "", ""]]
     texts = ["\n".join(lines(10 + n, n % 4) + draw.choice(passages) + lines(100 + n, n % 3)) for n in range(60)]
     texts += ["\n".join(lines(7, 12) * 3), "a\nb", "a\nb", "a\nb ", "A\nb", "single", "single", *ODD_TEXTS, *ODD_TEXTS]
-    docs, seen, expected = documents(spark, texts), set(), []
-    for doc_id, chunks in chunks_by_document(docs).items():
-        kept = []
-        for chunk in chunks:
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk.split("\n")) < 2:
-                kept.append(chunk)
-            seen.add(chunk)
-        expected.append((texts[doc_id] if kept == chunks else "\n".join(kept), len(chunks) - len(kept)))
-    rows = sorted(remove_repeated_chunks(docs).collect())
-    assert [(row.text, row.removed_chunks) for row in rows] == expected
+    rows = sorted(remove_repeated_chunks(documents(spark, texts)).collect())
+    assert [(row.text, row.removed_chunks, row.removed_lines) for row in rows] == scanned(texts)
     assert [row.text for row in rows[61:67]] == ["a\nb", "", "a\nb ", "A\nb", "single", "single"]
     assert sum(row.removed_lines for row in rows[:60]) > 0.6 * 20 * 44 and rows[60].removed_lines >= 12
 
 
+def test_short_passages_go_whole_between_any_neighbours(spark):
+    passages = [lines(length, length) for length in range(2, 9)]
+    texts, expected = ["\n".join(passage) for passage in passages], []
+    for n, passage in enumerate(passages * 12):
+        before, after = lines(100 + n, n % 4), lines(200 + n, n % 3)
+        texts.append("\n".join(before + passage + after))
+        expected.append(("\n".join(before + after), 1, len(passage)))
+    assert removed(spark, texts) == [(text, 0, 0) for text in texts[:7]] + expected
+
+
+def test_a_run_of_equal_lines_keeps_its_first_two(spark):
+    texts = ["a\na\na", "a\na\na", "b\nb\nb\nb\nb"]
+    assert removed(spark, texts) == [("a\na\na", 0, 0), ("", 1, 3), ("b\nb", 1, 3)]
+
+
 def test_colliding_fingerprints_remove_nothing_but_true_copies(spark):
     chunks = line_chunks(documents(spark, ["a\nb", "c\nd", "a\nb", "e\nf"]))
     assert [row.doc_id for row in repeated_chunks(chunks, fingerprint=F.length).collect()] == [2]

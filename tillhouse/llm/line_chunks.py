@@ -1,7 +1,9 @@
 """Removing runs of lines that the corpus repeats, wherever in a document they stand.
 
 Documents are cut into chunks of lines at places that only the lines nearby decide. A passage is therefore cut the
-same way in every document that holds it, and an inserted or edited line disturbs only the chunks around it.
+same way in every document that holds it, and an inserted or edited line disturbs only the chunks around it. A short
+passage, or the edge of a long one, shares its chunk with its neighbours. So every two successive lines that are not
+blank are compared as well, and the repeats that overlap are merged.
 
 Only chunks that repeat and documents that lose one are shuffled. The lists that select them grow with the corpus, so
 their joins are told to merge rather than broadcast.
@@ -20,6 +22,7 @@ from tillhouse.operators.bloom import maybe_among, surely_not_among
 from tillhouse.sources.scratch import materialize
 
 _PLACE = ("doc_id", "text_hash", "first_line", "line_count")
+_SPACING = " \t\x0b\x0c\r"
 
 
 def line_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
@@ -29,27 +32,25 @@ def line_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
     is lower than those of the ``reach`` lines on either side. So chunks have more than ``reach`` lines, unless the
     document is shorter, and 2 * ``reach`` + 1 on average. Joined by line feeds they give the text back.
     """
-    if not 1 <= window <= 64 or reach < 1:
-        raise ValueError("window must be between 1 and 64, and reach at least 1")
+    return _cut_up(docs, lambda lines, filled: _chunks(lines, window, reach))
 
-    def chunks(lines: Column) -> Column:
-        def chunk(start: Column, end: Column) -> Column:
-            text = F.array_join(F.slice(lines, start + 1, end - start), "\n")
-            return F.struct(start.alias("first_line"), (end - start).alias("line_count"), text.alias("chunk"))
 
-        rolling = _once(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window))
-        cuts = _once(rolling, lambda hashes: _cuts(hashes, reach))
-        return _once(cuts, lambda at: F.zip_with(F.array_prepend(at, 0), F.array_append(at, F.size(lines)), chunk))
+def candidate_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
+    """Every two successive lines that are not blank, as a chunk, and the ``line_chunks`` of more than two lines."""
 
-    split = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), _lines().alias("lines"))
-    return split.select("doc_id", "text_hash", F.inline(chunks(F.col("lines"))))
+    def candidates(lines: Column, filled: Column) -> Column:
+        longer = F.filter(_chunks(lines, window, reach), lambda chunk: chunk["line_count"] > 2)
+        return F.concat(_pairs(lines, filled), longer)
+
+    return _cut_up(docs, candidates)
 
 
 def repeated_chunks(chunks: DataFrame, fingerprint: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """The places of the chunks that repeat an earlier one byte for byte and have two or more lines that are not blank.
 
     A first pass counts fingerprints, so only the text of chunks that probably repeat is shuffled. These are grouped by
-    their bytes, which makes a collision of fingerprints harmless. Earlier means by ``doc_id``, then by line.
+    their bytes, which makes a collision of fingerprints harmless. Earlier means by ``doc_id``, then by line. A chunk
+    that overlaps its own first occurrence, as in a run of equal lines, is no repeat.
     """
     several_lines = F.col("chunk").rlike(r"\A\s*+[^\n]++\n\s*+\S")
     marked = chunks.where(F.col("doc_id").isNotNull()).withColumn("fingerprint", fingerprint(F.col("chunk")))
@@ -57,21 +58,26 @@ def repeated_chunks(chunks: DataFrame, fingerprint: Callable[[Column], Column] =
     repeats = materialize(counts.where(F.col("count") > 1).select("fingerprint"))
     suspects = maybe_among(marked, repeats, ["fingerprint"]).join(repeats.hint("merge"), "fingerprint", "left_semi")
     suspects = materialize(suspects).where(several_lines)
-    originals = suspects.groupBy("fingerprint", "chunk").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    return suspects.select(*_PLACE).join(originals.select("place.*"), list(_PLACE), "left_anti")
+    originals = suspects.groupBy("fingerprint", "chunk").agg(F.min(F.struct(*_PLACE, "fingerprint")).alias("first"))
+    first = F.col("first")
+    is_alike = [F.col(name) == first[name] for name in ("doc_id", "text_hash", "fingerprint")]
+    overlaps = (F.col("first_line") - first["first_line"]).between(0, first["line_count"] - 1)
+    return suspects.join(originals.select("first").hint("merge"), [*is_alike, overlaps], "left_anti").select(*_PLACE)
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
-    """``docs`` with only the first occurrence of each multi-line chunk, and ``removed_chunks`` and ``removed_lines``.
+    """``docs`` with only the first occurrence of each passage of two or more lines that are not blank.
+
+    ``removed_chunks`` counts the unbroken stretches that a text loses, and ``removed_lines`` their lines.
 
     Every row stays, with an empty text if nothing of it is left. A text that loses nothing is unchanged, null
     included. A single line is never removed on its own. Rows with the same id and text count as one document and get
     the same answer. Rows with a null id take no part. No rows give no rows.
     """
     name = unused_name(docs, "loss")
-    spans = F.sort_array(F.collect_set(F.struct("first_line", "line_count")))
-    repeats = repeated_chunks(line_chunks(docs, window, reach))
-    losses = materialize(repeats.groupBy("doc_id", "text_hash").agg(spans.alias("spans")))
+    repeats = repeated_chunks(candidate_chunks(docs, window, reach))
+    found = repeats.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first_line", "line_count")).alias("all"))
+    losses = materialize(found.select("doc_id", "text_hash", _merged(F.col("all")).alias("spans")))
     loss, packed = F.col(name), losses.select(F.struct("*").alias(name)).hint("merge")
     is_own = (loss["doc_id"] == F.col("doc_id")) & (loss["text_hash"] == F.xxhash64(whole_text()))
     touched = maybe_among(docs, losses, ["doc_id"]).join(packed, is_own, "left")
@@ -95,6 +101,45 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _cut_up(docs: DataFrame, chunks: Callable[[Column, Column], Column]) -> DataFrame:
+    """A row for each of ``chunks(lines, filled)``, where ``filled`` has the numbers of the lines that are not blank."""
+    lines = F.col("lines")
+    numbers = F.transform(lines, lambda line, number: F.when(F.btrim(line, F.lit(_SPACING)) != "", number))
+    found = _once(F.array_compact(numbers), lambda filled: chunks(lines, filled))
+    split = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), _lines().alias("lines"))
+    return split.select("doc_id", "text_hash", F.inline(found))
+
+
+def _chunks(lines: Column, window: int, reach: int) -> Column:
+    if not 1 <= window <= 64 or reach < 1:
+        raise ValueError("window must be between 1 and 64, and reach at least 1")
+
+    def chunk(start: Column, end: Column) -> Column:
+        return _span(start, end, _joined(lines, start, end).alias("chunk"))
+
+    rolling = _once(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window))
+    cuts = _once(rolling, lambda hashes: _cuts(hashes, reach))
+    return _once(cuts, lambda at: F.zip_with(F.array_prepend(at, 0), F.array_append(at, F.size(lines)), chunk))
+
+
+def _pairs(lines: Column, filled: Column) -> Column:
+    """A chunk from each line that is not blank through the next such line."""
+
+    def pair(first: Column, place: Column) -> Column:
+        after = filled[place + 1] + 1
+        return _span(first, after, _joined(lines, first, after).alias("chunk"))
+
+    return F.transform(F.filter(filled, lambda _, place: place < F.size(filled) - 1), pair)
+
+
+def _span(start: Column, end: Column, *more: Column) -> Column:
+    return F.struct(start.alias("first_line"), (end - start).alias("line_count"), *more)
+
+
+def _joined(lines: Column, start: Column, end: Column) -> Column:
+    return F.array_join(F.slice(lines, start + 1, end - start), "\n")
+
+
 def _rolling(hashes: Column, window: int) -> Column:
     """For each line the cyclic polynomial hash of the window that ends there: older lines are rotated further."""
 
@@ -118,6 +163,19 @@ def _cuts(rolling: Column, reach: int) -> Column:
     return F.array_compact(F.transform(rolling, cut))
 
 
+def _merged(spans: Column) -> Column:
+    """The union of spans, in order. With starts and ends sorted apart, a gap is a start beyond the end before it."""
+
+    def union(edges: Column) -> Column:
+        starts, ends = edges["starts"], edges["ends"]
+        opening = F.filter(starts, lambda start, place: F.coalesce(start > F.get(ends, place - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, place: F.coalesce(F.get(starts, place + 1) > end, F.lit(True)))
+        return F.zip_with(opening, closing, lambda start, end: _span(start, end))
+
+    ends = F.transform(spans, lambda span: span["first_line"] + span["line_count"])
+    return _once(F.struct(F.sort_array(spans["first_line"]).alias("starts"), F.sort_array(ends).alias("ends")), union)
+
+
 def _without(lines: Column, spans: Column) -> Column:
     """The text of the lines between ordered, disjoint spans."""
     starts = F.array_prepend(F.transform(spans, lambda span: span["first_line"] + span["line_count"]), 0)
