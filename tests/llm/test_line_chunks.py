@@ -31,6 +31,9 @@ def scanned(texts: list[str | None]) -> list[tuple]:
         for first, last in combinations(filled, 2):
             if first_ends.setdefault(tuple(own[first : last + 1]), (doc_id, last)) < (doc_id, first):
                 gone.update(range(first, last + 1))
+        if gone:
+            owners = [max((line for line in filled if line <= number), default=filled[0]) for number in range(len(own))]
+            gone = {number for number, owner in enumerate(owners) if owner in gone}
         left = "\n".join(line for number, line in enumerate(own) if number not in gone) if gone else text
         results.append((left, sum(number - 1 not in gone for number in gone), len(gone)))
     return results
@@ -77,6 +80,26 @@ def test_a_run_of_equal_lines_keeps_its_first_two(spark):
     assert removed(spark, texts) == [("a\na\na", 0, 0), ("", 1, 3), ("b\nb", 1, 3)]
 
 
+def test_blank_lines_do_not_move_the_cuts(spark):
+    texts = [gap + gap.join(lines(1, 40)) + gap for gap in ("\n", "\n\n", "\n \t\r\n\n")]
+    chunks = chunks_by_document(documents(spark, texts)).values()
+    assert ["\n".join(own) for own in chunks] == texts
+    filled = [[[line for line in chunk.split("\n") if line.strip()] for chunk in own] for own in chunks]
+    assert filled[0] == filled[1] == filled[2] and min(map(len, filled[0])) >= 2
+
+
+def test_repeated_paragraphs_go_with_their_blank_lines(spark):
+    text, two = "\n\n".join(lines(1, 40)), "\n\n".join(lines(1, 2))
+    texts = [text, text, f"\n{text}\n\n", f"before\n\n{two}\n\nafter", "\nalone\n\n", "\nalone\n\n"]
+    assert [left for left, *_ in removed(spark, texts)] == [text, "", "", "before\n\nafter", *texts[4:]]
+
+
+def test_texts_full_of_blank_and_equal_lines_equal_the_scan(spark):
+    draw = random.Random(1)
+    texts = ["\n".join(draw.choices([*"abcdefghijkl\u00a0", "", "", "", " \r"], k=n % 23)) for n in range(200)]
+    assert removed(spark, texts) == scanned(texts)
+
+
 def test_colliding_fingerprints_remove_nothing_but_true_copies(spark):
     chunks = line_chunks(documents(spark, ["a\nb", "c\nd", "a\nb", "e\nf"]))
     assert [row.doc_id for row in repeated_chunks(chunks, fingerprint=F.length).collect()] == [2]

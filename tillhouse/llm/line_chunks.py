@@ -28,18 +28,19 @@ _SPACING = " \t\x0b\x0c\r"
 def line_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
     """Every chunk of every row: ``doc_id``, ``text_hash``, ``first_line`` (from 0), ``line_count`` and ``chunk``.
 
-    Each line gets a rolling hash of the hashes of the last ``window`` lines. A chunk ends at a line whose rolling hash
-    is lower than those of the ``reach`` lines on either side. So chunks have more than ``reach`` lines, unless the
+    Blank lines do not count: they belong to the line before them, or at the start of a text to the line after them.
+    Each other line gets a rolling hash of the hashes of the last ``window`` lines. A chunk ends at a line whose rolling
+    hash is lower than those of the ``reach`` lines on either side. So chunks have more than ``reach`` lines, unless the
     document is shorter, and 2 * ``reach`` + 1 on average. Joined by line feeds they give the text back.
     """
-    return _cut_up(docs, lambda lines, filled: _chunks(lines, window, reach))
+    return _cut_up(docs, lambda lines, filled: _chunks(lines, filled, window, reach))
 
 
 def candidate_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
     """Every two successive lines that are not blank, as a chunk, and the ``line_chunks`` of more than two lines."""
 
     def candidates(lines: Column, filled: Column) -> Column:
-        longer = F.filter(_chunks(lines, window, reach), lambda chunk: chunk["line_count"] > 2)
+        longer = F.filter(_chunks(lines, filled, window, reach), lambda chunk: chunk["line_count"] > 2)
         return F.concat(_pairs(lines, filled), longer)
 
     return _cut_up(docs, candidates)
@@ -68,7 +69,8 @@ def repeated_chunks(chunks: DataFrame, fingerprint: Callable[[Column], Column] =
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
     """``docs`` with only the first occurrence of each passage of two or more lines that are not blank.
 
-    ``removed_chunks`` counts the unbroken stretches that a text loses, and ``removed_lines`` their lines.
+    ``removed_chunks`` counts the unbroken stretches that a text loses, and ``removed_lines`` their lines. Blank lines
+    go or stay with the line before them, or at the start of a text with the line after them.
 
     Every row stays, with an empty text if nothing of it is left. A text that loses nothing is unchanged, null
     included. A single line is never removed on its own. Rows with the same id and text count as one document and get
@@ -110,24 +112,28 @@ def _cut_up(docs: DataFrame, chunks: Callable[[Column, Column], Column]) -> Data
     return split.select("doc_id", "text_hash", F.inline(found))
 
 
-def _chunks(lines: Column, window: int, reach: int) -> Column:
+def _chunks(lines: Column, filled: Column, window: int, reach: int) -> Column:
     if not 1 <= window <= 64 or reach < 1:
         raise ValueError("window must be between 1 and 64, and reach at least 1")
 
     def chunk(start: Column, end: Column) -> Column:
         return _span(start, end, _joined(lines, start, end).alias("chunk"))
 
-    rolling = _once(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window))
-    cuts = _once(rolling, lambda hashes: _cuts(hashes, reach))
+    rolling = _once(F.transform(filled, lambda line: F.xxhash64(lines[line])), lambda hashes: _rolling(hashes, window))
+    cuts = F.transform(_once(rolling, lambda hashes: _cuts(hashes, reach)), lambda place: filled[place])
     return _once(cuts, lambda at: F.zip_with(F.array_prepend(at, 0), F.array_append(at, F.size(lines)), chunk))
 
 
 def _pairs(lines: Column, filled: Column) -> Column:
-    """A chunk from each line that is not blank through the next such line."""
+    """A chunk from each line that is not blank through the next such line.
+
+    Its span includes the blank lines that belong to the two. Its text has only those between them, because those
+    around a passage differ from place to place.
+    """
 
     def pair(first: Column, place: Column) -> Column:
-        after = filled[place + 1] + 1
-        return _span(first, after, _joined(lines, first, after).alias("chunk"))
+        start, end = F.when(place > 0, first).otherwise(0), F.coalesce(F.get(filled, place + 2), F.size(lines))
+        return _span(start, end, _joined(lines, first, filled[place + 1] + 1).alias("chunk"))
 
     return F.transform(F.filter(filled, lambda _, place: place < F.size(filled) - 1), pair)
 
