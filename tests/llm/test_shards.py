@@ -6,7 +6,7 @@ from collections import Counter
 from tests.llm.corpus import ODD_TEXTS, assert_carried_along, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, settings
 from tillhouse.llm import queries
-from tillhouse.llm.shards import plan_shards, write_shards
+from tillhouse.llm.shards import plan_shards, read_places, write_shards
 
 
 def running_plan(rows: list[tuple], shards: int) -> list[tuple]:
@@ -38,6 +38,24 @@ def test_the_plan_and_the_written_shards_over_many_ranges(spark, tmp_path):
     assert_same_rows([(row.doc_id, row.shard) for row in written], [(row[0], row[4]) for row in running_plan(rows, 5)])
 
 
+def test_the_query_reports_the_shards_that_it_wrote(spark, tmp_path, monkeypatch):
+    rows = [(n, prose(n, n % 7)) for n in range(40)] + [(20, "é" * 9)] * 60 + [(None, None)] * 500
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path / "shards"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        places = queries.byte_shards(spark, str(tmp_path))
+    plan = running_plan(rows, 8)
+    assert_same_rows(places.select("doc_id", "size", "text_crc32", "byte_offset", "shard", "slot").collect(), plan)
+    written = spark.read.parquet(str(tmp_path / "shards" / "documents")).collect()
+    assert_same_rows([(row.doc_id, row.text) for row in written], rows)
+    assert_same_rows([(row.doc_id, row.shard) for row in written], [(row[0], row[4]) for row in plan])
+
+
+def test_no_rows_are_written_and_read_back(spark, tmp_path):
+    write_shards(documents(spark, []), str(tmp_path / "shards"), 8)
+    assert read_places(spark, str(tmp_path / "shards")).isEmpty()
+
+
 def test_one_huge_text_and_no_rows(spark):
     assert_same_rows(plan_shards(documents(spark, ODD_TEXTS), 8).collect(), running_plan(list(enumerate(ODD_TEXTS)), 8))
     assert plan_shards(documents(spark, []), 8).isEmpty()

@@ -18,7 +18,7 @@ from tillhouse.llm.near_copies import find_near_copies
 from tillhouse.llm.neighbours import build_index, nearest_neighbours
 from tillhouse.llm.pieces import PieceModel, encode_pieces
 from tillhouse.llm.secret_scan import PLAIN_KINDS, scan_secrets
-from tillhouse.llm.shards import plan_shards
+from tillhouse.llm.shards import read_places, write_shards
 from tillhouse.llm.token_files import read_documents, write_token_files
 from tillhouse.llm.toxicity import THRESHOLD, fit_grammar, score_toxicity
 from tillhouse.sources.scratch import scratch_folder
@@ -126,8 +126,13 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def byte_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's place in eight shards. They balance bytes, so they promise nothing about adding a ninth."""
-    return plan_shards(table(spark, sf_dir, "documents"), SHARDS).select(
+    """Write the corpus as eight shards, and report every document's size, checksum and place from those files.
+
+    The shards balance bytes, so they promise nothing about adding a ninth.
+    """
+    folder = f"{scratch_folder(spark, 'shards')}/documents"
+    write_shards(table(spark, sf_dir, "documents"), folder, SHARDS)
+    return read_places(spark, folder).select(
         "doc_id",
         "size",
         "text_crc32",

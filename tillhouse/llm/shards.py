@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import unused_name, whole_text
@@ -28,7 +28,47 @@ def plan_shards(docs: DataFrame, shards: int) -> DataFrame:
     total = measured.agg(F.sum("size")).first()[0] or 1
     twice_middle = (2 * F.col("size_before") + F.col("size")).cast("decimal(20,0)")
     shard = F.call_function("div", twice_middle * shards, F.lit(2 * total)).cast("int")
-    placed = materialize(with_prefix_sums(measured, "size", _ORDER).withColumn("shard", shard))
+    return _places(with_prefix_sums(measured, "size", _ORDER).withColumn("shard", shard))
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
+    """Store the documents as Parquet in a new ``folder``, under ``shard=<n>`` and in order, as ``plan_shards`` says.
+
+    Shards are contiguous, so their first rows are enough to label the others, which are shuffled only once. Many tasks
+    write each shard. Only the copies of a row that a cut passes through are shuffled before that, to number them.
+    """
+    starts = materialize(_starts(plan_shards(docs, shards)))
+    keyed = docs.select(F.struct("*").alias("row"), _order_key().alias("key"), F.lit(0).cast("long").alias("copy"))
+    parted = F.broadcast(starts.where(F.col("copy") > 0).select("key"))
+    if not parted.isEmpty():
+        copies = materialize(keyed.join(parted, "key", "left_semi").withColumn("size", F.col("key.size")))
+        numbered = with_prefix_sums(copies, "size", ["size"], within="key").select("key", "row", "rows_before")
+        keyed = keyed.join(parted, "key", "left_anti").unionByName(numbered.withColumnRenamed("rows_before", "copy"))
+
+    cuts = starts.agg(F.collect_list(F.struct(F.struct("key", "copy").alias("place"), "shard"))).scalar()
+    shard = F.array_max(F.filter("cuts", lambda start: start["place"] <= F.struct("key", "copy")))["shard"]
+    key = unused_name(docs, "key")
+    labelled = keyed.withColumn("cuts", cuts).withColumn("row", F.col("row").withField("shard", shard))
+    ranges = labelled.select("row.*", F.col("key").alias(key)).repartitionByRange(F.col(key), F.spark_partition_id())
+    ranges.sortWithinPartitions("shard", key).drop(key).write.parquet(folder, partitionBy="shard")
+
+
+def read_places(spark: SparkSession, folder: str, id_type: str = "bigint") -> DataFrame:
+    """The columns of ``plan_shards``, from the texts that ``write_shards`` stored and their order in its files."""
+    stored = spark.read.schema(f"doc_id {id_type}, text string, shard int").parquet(folder)
+    origin = stored.metadataColumn("_metadata")
+    position = {
+        "task": F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).cast("int"),
+        "file": F.regexp_extract(origin["file_name"], r"[.-]c(\d+)\.", 1).cast("int"),
+        "row": origin["row_index"],
+    }
+    measured = stored.withColumns({"key": _order_key(), **position}).select("key.*", "shard", *position)
+    return _places(with_prefix_sums(materialize(measured), "size", ["shard", *position]))
+
+
+def _places(summed: DataFrame) -> DataFrame:
+    """Offsets and slots for rows that have their ``shard`` and their prefix sums."""
+    placed = materialize(summed)
     one_per_shard = placed.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
     slot = F.col("rows_before") - F.col("first_row")
     return placed.join(F.broadcast(one_per_shard), "shard").select(
@@ -36,19 +76,14 @@ def plan_shards(docs: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
-    """Store the documents as Parquet in a new ``folder``, under ``shard=<n>`` and in order.
-
-    Shards are contiguous, so their first keys are enough to label the rows, which are shuffled only once. Many tasks
-    write each shard. Copies of one row stay in one shard, where the tasks that they come from spread them over files.
-    """
-    first_keys = plan_shards(docs, shards).groupBy("shard").agg(F.min(F.struct(*_ORDER)).alias("key"))
-    starts = first_keys.agg(F.collect_list(F.struct("key", "shard"))).scalar()
-    key, cuts = unused_name(docs, "key"), unused_name(docs, "cuts")
-    shard = F.array_max(F.filter(cuts, lambda start: start["key"] <= F.col(key)))["shard"]
-    labelled = docs.withColumns({key: _order_key(), cuts: starts}).withColumn("shard", shard).drop(cuts)
-    ranges = labelled.repartitionByRange(F.col(key), F.spark_partition_id())
-    ranges.sortWithinPartitions("shard", key).drop(key).write.parquet(folder, partitionBy="shard")
+def _starts(plan: DataFrame) -> DataFrame:
+    """Each ``shard`` with the ``key`` of its first row, and which ``copy`` of that row it is, from 0."""
+    keyed = plan.withColumn("key", F.struct(*_ORDER))
+    firsts = keyed.where(F.col("slot") == 0)
+    copies = keyed.join(F.broadcast(firsts.select("key")), "key", "left_semi")
+    origins = copies.groupBy("key").agg(F.min("byte_offset").alias("origin"))
+    copy = F.call_function("div", F.col("byte_offset") - F.col("origin"), F.col("size"))
+    return firsts.join(F.broadcast(origins), "key").select("shard", "key", copy.alias("copy"))
 
 
 def _order_key() -> Column:
