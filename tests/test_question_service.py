@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from dataclasses import replace
 
 import duckdb
 import pytest
 
 from tests.support import as_text, frame
 from tillhouse.errors import QuestionRefused
+from tillhouse.jobs import statements
 from tillhouse.jobs.evaluation import judge_by_execution
 from tillhouse.jobs.marts import rebuild_marts
 from tillhouse.jobs.silver import load_batch
-from tillhouse.model import DAILY_CHANNEL, REPEAT_CATEGORY
-from tillhouse.plans.execution_match import expected_statements
+from tillhouse.model import DAILY_CHANNEL, MART_TABLES, REPEAT_CATEGORY
+from tillhouse.plans.execution_match import expected_requests, expected_results, expected_statements
 from tillhouse.plans.questions import Question
 from tillhouse.plans.semantic import declared_models
 from tillhouse.plans.sql_drafts import draft_sql
@@ -200,6 +202,33 @@ def test_each_way_of_being_right_or_wrong_gets_its_verdict(spark, shop, tmp_path
     assert not (tmp_path / "leak").exists()
 
 
+def test_expected_answers_are_not_planned_one_by_one(spark, shop, monkeypatch):
+    planned, run = [], statements._Sandbox.run
+    monkeypatch.setattr(statements._Sandbox, "run", lambda self, texts: planned.extend(texts) or run(self, texts))
+    question = {"question_id": "q", "target_mart": DAILY_CHANNEL.name, "expected_columns": ["revenue"]}
+    attempt = {"statement_id": 1, "question_id": "q", "sql_text": "select revenue from sales_daily_channel"}
+    given = frame(spark, STATEMENT_COLUMNS, [attempt]), frame(spark, QUESTION_COLUMNS, [question])
+    judged = judge_by_execution(*given, declared_models(spark), rebuild_marts(shop))
+    assert [row.verdict for row in judged.collect()] == ["match"] and planned == [attempt["sql_text"]]
+
+
+def test_joined_requests_give_the_digests_of_their_statements(spark, shop):
+    wider = replace(DAILY_CHANNEL, name="LAKE." + DAILY_CHANNEL.name, columns={**DAILY_CHANNEL.columns, "gone": "int"})
+    specs = [*MART_TABLES, wider, replace(DAILY_CHANNEL, name="mart.never_built")]
+    rows = [
+        {"target_mart": spec.name, "expected_columns": columns, "customer_id": customer, **days}
+        for spec in specs
+        for columns in (list(spec.columns), list(spec.columns)[2:3])
+        for customer in (None, "aa01", "no'body")
+        for days in ({}, {"date_from": "2020-01-16"}, {"date_to": "2020-01-15"}, {"date_to": "2001-01-01"})
+    ]
+    requests = expected_requests(frame(spark, QUESTION_COLUMNS, rows), declared_models(spark, specs))
+    marts = rebuild_marts(shop)
+    one_by_one = statements.run_statements(requests.selectExpr("expected_sql AS sql_text"), marts)
+    answered = sorted(one_by_one.where("fault IS NULL").collect())
+    assert answered and sorted(expected_results(requests, marts).collect()) == answered
+
+
 def test_statements_run_together_return_what_another_engine_returns_one_by_one(spark, datasets):
     dataset, rows = Dataset(spark, datasets["sample"]), in_duckdb(published_marts(spark, datasets["sample"]))
     expectations = expected_statements(dataset.table("bi_questions"), dataset.table("semantic_models"))

@@ -17,15 +17,14 @@ from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
+from tillhouse.functions.digests import cell_hash_sql, hash_sum, placed_hashes
+from tillhouse.plans.semantic import CATALOG, mart_names
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources.folders import Location
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import Table
 
-# The catalog under which the question service knows the marts.
-CATALOG = "lake"
 RESULTS = """sql_text string, fault string, row_count bigint, rows_digest string,
     columns array<struct<name: string, digest: string>>"""
 
@@ -97,7 +96,7 @@ class _Sandbox:
         for mart in marts:
             view = mart.spec.name.partition(".")[2]
             replace(mart, location=Location(self._session, mart.location.path)).read().createTempView(view)
-            self._views |= dict.fromkeys([view, mart.spec.name, f"{catalog}.{mart.spec.name}"], view)
+            self._views |= dict.fromkeys(mart_names(mart.spec, catalog), view)
 
     def run(self, texts: Sequence[str]) -> list[tuple]:
         """The results of some statements. Call it on a thread of its own, whose settings the parser goes by."""
@@ -179,21 +178,15 @@ def _digest_sums(results: Sequence[DataFrame]) -> dict[tuple[int, int], tuple[in
     parts = [_hashed_cells(rows, number) for number, rows in enumerate(results)]
     while len(parts) > 1:
         parts = [*parts[2:], parts[0].union(parts[1])]
-    hashes = F.posexplode(F.array_prepend("cells", F.xxhash64(F.sort_array("cells")))).alias("place", "hash")
-    digest = F.sum(F.col("hash").cast("decimal(20,0)")).cast("string")
-    sums = parts[0].select("number", hashes).groupBy("number", "place").agg(F.count("*"), digest).collect()
+    hashes = parts[0].select("number", placed_hashes("cells"))
+    sums = hashes.groupBy("number", "place").agg(F.count("*"), hash_sum()).collect()
     return {(number, place): (count, digest) for number, place, count, digest in sums}
 
 
 def _hashed_cells(rows: DataFrame, number: int) -> DataFrame:
-    values = [
-        f"coalesce(string(try_cast(c{n} AS decimal(38,4))), string(c{n}))"
-        if isinstance(field.dataType, NumericType)
-        else f"string(c{n})"
-        for n, field in enumerate(rows.schema)
-    ]
-    cells = ", ".join(f"xxhash64({value})" for value in values)
-    return rows.toDF(*(f"c{n}" for n in range(len(values)))).selectExpr(f"{number} AS number", f"array({cells}) cells")
+    names = [f"c{n}" for n in range(len(rows.columns))]
+    cells = ", ".join(cell_hash_sql(name, field.dataType) for name, field in zip(names, rows.schema))
+    return rows.toDF(*names).selectExpr(f"{number} AS number", f"array({cells}) cells")
 
 
 def _is_own(error: PySparkException) -> bool:
