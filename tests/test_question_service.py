@@ -15,7 +15,7 @@ from tillhouse.jobs import statements
 from tillhouse.jobs.evaluation import judge_by_execution, statement_results
 from tillhouse.jobs.marts import rebuild_marts
 from tillhouse.jobs.silver import load_batch
-from tillhouse.model import DAILY_CHANNEL, MART_TABLES, REPEAT_CATEGORY
+from tillhouse.model import DAILY_CHANNEL, MART_TABLES, REPEAT_CATEGORY, TableSpec
 from tillhouse.plans.execution_match import expected_requests, expected_results, expected_statements
 from tillhouse.plans.questions import Question
 from tillhouse.plans.semantic import declared_models
@@ -269,3 +269,9 @@ def test_statements_that_differ_in_their_constants_are_not_planned_one_by_one(sp
     monkeypatch.setattr(statements._Sandbox, "run", lambda self, texts: planned.extend(texts) or run(self, texts))
     assert sorted(statement_results(given, marts).collect()) == one_by_one
     assert len(planned) == len(singular) + 2
+
+
+def test_a_statement_over_a_large_mart_is_split_over_tasks(spark, warehouse):
+    mart = warehouse.table(TableSpec("mart.digests", {"digest": "string"}))
+    mart.replace(spark.range(400_000).selectExpr("sha2(string(id), 256) AS digest"))
+    assert statements._Sandbox([mart], "lake")._query("SELECT * FROM digests").rdd.getNumPartitions() > 2
