@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # A task is worth starting for this much compressed input.
 MIN_TASK_BYTES = 128 << 10
+# The most compressed input for a task that sorts or hashes all its rows. In memory they take some thirty times that.
+MAX_HELD_BYTES = 8 << 20
 
 # Rows take a few times their compressed size in a shuffle.
 _SHUFFLE_GROWTH = 4
@@ -55,6 +57,12 @@ def task_count(*inputs: DataFrame) -> int:
     return max(1, min(_cores(spark), size // MIN_TASK_BYTES), math.ceil(size / task_bytes(spark)))
 
 
+def holding_task_count(*inputs: DataFrame) -> int:
+    """``task_count`` for tasks that hold their rows in memory, which then does not grow with the inputs."""
+    size = sum(map(input_bytes, inputs))
+    return max(task_count(*inputs), 1 if size == math.inf else math.ceil(size / MAX_HELD_BYTES))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out to the cores before costly work on each, unless their files already make enough tasks."""
     tasks = task_count(rows)

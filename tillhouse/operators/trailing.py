@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_end_of_number, month_number
 from tillhouse.functions.money import from_units, to_units, total
+from tillhouse.operators.sizing import holding_task_count
 
 
 def trailing_totals(
@@ -19,7 +20,8 @@ def trailing_totals(
 
     An event counts towards an unbroken run of month ends, and a month's events fall into at most two or three
     such runs. Events are first summed per key and run, which leaves even the busiest key a few rows a month.
-    Only these rows are fanned out to their snapshots, and only after the last shuffle.
+    Only these rows are fanned out to their snapshots, and only after the last shuffle. Its tasks are counted from the
+    input, because adaptive execution would size them without regard to the fan-out.
     """
     runs = events.groupBy(
         key,
@@ -28,7 +30,7 @@ def trailing_totals(
     ).agg(F.max(day).alias("last_day"), F.count("*").alias("event_cnt"), to_units(total(amount)).alias("units"))
     return (
         runs.where(F.col("_first") <= F.col("_last"))
-        .repartition(key)
+        .repartition(holding_task_count(events), key)
         .withColumn("_month", F.explode(F.sequence("_first", "_last")))
         .where(F.col("_month").isin([snapshot.year * 12 + snapshot.month - 1 for snapshot in snapshots]))
         .groupBy(key, "_month")
