@@ -6,8 +6,10 @@ import re
 from datetime import date
 
 from tests.support import physical_plan
+from tillhouse.model import PAIR_TOTALS
 from tillhouse.operators.sizing import MAX_HELD_BYTES
 from tillhouse.plans.marts import rfm_monthly
+from tillhouse.plans.totals import pair_totals
 
 
 def lines(spark, count: int):
@@ -25,3 +27,9 @@ def test_rfm_tasks_grow_in_number_rather_than_in_size(spark):
     for tasks in (20, 200):
         plan = physical_plan(rfm_monthly(lines(spark, tasks * MAX_HELD_BYTES // 8), [date(2020, 1, 31)]))
         assert re.search(rf"hashpartitioning\(customer_id#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
+def test_a_bucket_takes_no_more_input_than_a_task_can_hold(spark, warehouse):
+    totals = warehouse.table(PAIR_TOTALS)
+    totals.replace(pair_totals(lines(spark, 20 * MAX_HELD_BYTES // 8).where("article_id = 0")))
+    assert totals.bucket_count() == 20

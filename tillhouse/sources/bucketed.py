@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import TableDamaged
 from tillhouse.model import ddl
-from tillhouse.operators.sizing import input_bytes, task_count
+from tillhouse.operators.sizing import holding_task_count, input_bytes
 from tillhouse.sources.catalog import sql_text
 from tillhouse.sources.folders import Location
 from tillhouse.sources.tables import SOLE_PARTITION, Months, Table, Units
@@ -78,7 +78,7 @@ class BucketedTable(Table):
 
     def _buckets_for(self, *inputs: DataFrame) -> int:
         """Changing the count costs one shuffle of the table, so that waits until twice as many are needed."""
-        current, needed = self.bucket_count(), min(task_count(*inputs), _MAX_BUCKETS)
+        current, needed = self.bucket_count(), min(holding_task_count(*inputs), _MAX_BUCKETS)
         return needed if needed >= 2 * current else current
 
     def _folders(self, units: Units = None, months: Months = None) -> list[Location]:
