@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from pathlib import Path
 
-from tests.support import physical_plan
+import pyarrow.parquet as pq
+
+from tests.support import as_text, physical_plan
 from tillhouse.model import PAIR_TOTALS
 from tillhouse.operators.sizing import MAX_HELD_BYTES
 from tillhouse.plans.marts import rfm_monthly
 from tillhouse.plans.totals import pair_totals
+from tillhouse.sources.bucketed import BucketedTable
 
 
 def lines(spark, count: int):
@@ -23,6 +27,14 @@ def lines(spark, count: int):
     )
 
 
+def assert_sorted_and_compressed(table) -> None:
+    files = [pq.ParquetFile(path) for path in Path(table.location.path).rglob("*.parquet")]
+    assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    for file in files:
+        customers = file.read()["customer_id"].to_pylist()
+        assert customers == sorted(customers)
+
+
 def test_rfm_tasks_grow_in_number_rather_than_in_size(spark):
     for tasks in (20, 200):
         plan = physical_plan(rfm_monthly(lines(spark, tasks * MAX_HELD_BYTES // 8), [date(2020, 1, 31)]))
@@ -33,3 +45,20 @@ def test_a_bucket_takes_no_more_input_than_a_task_can_hold(spark, warehouse):
     totals = warehouse.table(PAIR_TOTALS)
     totals.replace(pair_totals(lines(spark, 20 * MAX_HELD_BYTES // 8).where("article_id = 0")))
     assert totals.bucket_count() == 20
+
+
+def test_totals_are_stored_sorted_and_compressed(spark, warehouse):
+    totals, sales = warehouse.table(PAIR_TOTALS), lines(spark, 2000)
+    totals.rebuild(sales, pair_totals)
+    assert_sorted_and_compressed(totals)
+    assert as_text(totals.read()) == as_text(PAIR_TOTALS.for_readers(pair_totals(sales)))
+
+
+def test_totals_are_shuffled_once_unless_a_hot_pair_has_to_shrink_first(spark, warehouse, monkeypatch):
+    plans, even = [], lines(spark, 400_000)
+    hot = even.selectExpr("'guest' AS customer_id", "article_id DIV 90 AS article_id", "sale_date", "price")
+    monkeypatch.setattr(BucketedTable, "_write", lambda self, rows, buckets: plans.append(physical_plan(rows)))
+    for sales in (even, hot):
+        warehouse.table(PAIR_TOTALS).rebuild(sales, pair_totals)
+    of_even, of_hot = (re.findall("Exchange|partial_min", plan) for plan in plans)
+    assert of_even == ["partial_min", "Exchange"] and of_hot[-2:] == ["Exchange", "partial_min"]

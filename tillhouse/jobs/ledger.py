@@ -56,7 +56,7 @@ class Ledger:
         run_together(
             self.fact.spark,
             partial(self.fact.replace, sales, is_copy=True),
-            partial(self.totals.replace, pair_totals(sales)),
+            partial(self.totals.rebuild, sales, pair_totals),
         )
 
     def load(self, sales: DataFrame, units: Sequence[str], months: Months = None) -> Routing:
@@ -87,11 +87,11 @@ class Ledger:
     def update_totals(self, routing: Routing) -> None:
         """Merge the new units and rebuild the replayed ones, in one write. Call it once per ``write_fact``."""
         if not (self.totals.has_partitions() and self.totals.is_intact()):
-            self.totals.replace(pair_totals(self.fact.read()))
+            self.totals.rebuild(self.fact.read(), pair_totals)
             return
-        added = pair_totals(self.fact.read(routing.new))
+        new_lines = self.fact.read(routing.new)
         if routing.replayed:
-            touched = self.pending.read(routing.replayed)
+            added, touched = pair_totals(new_lines), self.pending.read(routing.replayed)
             changes = without_pairs(added, touched).unionByName(totals_of_pairs(self.fact.read(), touched))
             self.totals.merge(
                 changes,
@@ -100,7 +100,7 @@ class Ledger:
             )
             self.pending.clear(routing.replayed)
         elif routing.new:
-            self.totals.merge(added, merge_totals)
+            self.totals.merge(new_lines, merge_totals, reduce=pair_totals)
 
     def catch_up(self) -> None:
         """Recompute the pairs that deferred or interrupted writes have touched, and no others."""

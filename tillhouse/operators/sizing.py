@@ -19,6 +19,8 @@ _SHUFFLE_GROWTH = 4
 # A small write gets a task for every small file's worth of input, up to this many.
 _SMALL_FILE_BYTES = 8 << 10
 _SMALL_WRITE_TASKS = 32
+# The share of rows by which keys are judged, and how often a key may occur among these without being hot.
+_KEY_SAMPLE, _HARMLESS_COUNT = 0.001, 100
 # What Spark reports for a source whose size it does not know.
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -63,6 +65,15 @@ def holding_task_count(*inputs: DataFrame) -> int:
     return max(task_count(*inputs), 1 if size == math.inf else math.ceil(size / MAX_HELD_BYTES))
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], tasks: int) -> bool:
+    """Whether one non-null key seems to hold more rows than a task's share. It chooses a plan, never a result."""
+    if input_bytes(rows) <= MIN_TASK_BYTES:
+        return False
+    counts = rows.select(*keys).sample(_KEY_SAMPLE, seed=0).dropna().groupBy(*keys).count()
+    most, in_all = counts.agg(F.max("count"), F.sum("count")).first()
+    return most is not None and most > max(_HARMLESS_COUNT, in_all / tasks)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out to the cores before costly work on each, unless their files already make enough tasks."""
     tasks = task_count(rows)

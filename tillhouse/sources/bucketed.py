@@ -1,7 +1,8 @@
 """Tables with one row per key that every load merges into: the dimensions and the customer-article totals.
 
 Their files are bucketed by the key, so a merge shuffles only the changes. The stored rows, which are far more,
-go from the file of their bucket to its successor within one task.
+go from the file of their bucket to its successor within one task. A file is sorted by the key, so that an id which
+many rows share takes its space once.
 
 Spark swaps a partition by deleting it and then moving the new one in. Here that partition is the whole table, and a
 merge into what a killed swap left would lose keys for good. So each write ends by noting the number and size of its
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import TableDamaged
 from tillhouse.model import ddl
-from tillhouse.operators.sizing import holding_task_count, input_bytes
+from tillhouse.operators.sizing import has_hot_key, holding_task_count, input_bytes
 from tillhouse.sources.catalog import sql_text
 from tillhouse.sources.folders import Location
+from tillhouse.sources.scratch import COMPRESSION
 from tillhouse.sources.tables import SOLE_PARTITION, Months, Table, Units
 
 # Spark's default limit on the buckets of a table.
@@ -30,6 +32,7 @@ _MAX_BUCKETS = 100_000
 _HASHED_BYTES = 4 << 20
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Reduce = Callable[[DataFrame], DataFrame]
 
 
 class BucketedTable(Table):
@@ -54,28 +57,44 @@ class BucketedTable(Table):
 
     def replace(self, rows: DataFrame, units: Units = None, months: Months = None, *, is_copy: bool = False) -> None:
         """Make ``rows`` the whole content. The table has neither units nor months to narrow that to."""
+        self.rebuild(rows)
+
+    def rebuild(self, rows: DataFrame, reduce: Reduce | None = None) -> None:
+        """Make ``rows`` the whole content, after ``reduce``, an aggregate by the key, has left one for each key."""
         buckets = self._buckets_for(rows)
-        self._write(rows.repartition(buckets, *self.spec.key), buckets)
+        self._write(self._dealt(rows, buckets, reduce), buckets)
 
     def clear(self, units: Units = None, months: Months = None) -> None:
         """Leave the table without rows."""
         self.replace(self._files([]))
 
-    def merge(self, changes: DataFrame, combine: Combine, sized_like: DataFrame | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Combine, sized_like: DataFrame | None = None, reduce: Reduce | None = None
+    ) -> None:
         """Store ``combine(stored rows, changes)``, which should be a join of the two on the key.
 
         If the changes are sifted from a much larger input, give rows that bound their size as ``sized_like``.
+        If they have yet to be aggregated by the key, give that step as ``reduce``.
         """
         stored, bound = self._scan_buckets(), changes if sized_like is None else sized_like
         buckets = self._buckets_for(stored, bound)
         if buckets != self.bucket_count():
             stored = stored.repartition(buckets, *self.spec.key)
-        changes = changes.repartition(buckets, *self.spec.key)
+        changes = self._dealt(changes, buckets, reduce)
         if input_bytes(bound) <= buckets * _HASHED_BYTES:
             # A bucket's changes fit in memory, so its stored rows need not be sorted either.
             changes = changes.hint("shuffle_hash")
         self._write(combine(stored, changes), buckets)
 
+    def _dealt(self, rows: DataFrame, buckets: int, reduce: Reduce | None) -> DataFrame:
+        """The reduced rows in their buckets. One shuffle serves both ends, unless a hot key has to shrink first."""
+        key = self.spec.key
+        if reduce is None:
+            return rows.repartition(buckets, *key)
+        if has_hot_key(rows, key, buckets):
+            return reduce(rows).repartition(buckets, *key)
+        return reduce(rows.repartition(buckets, *key))
+
     def _buckets_for(self, *inputs: DataFrame) -> int:
         """Changing the count costs one shuffle of the table, so that waits until twice as many are needed."""
         current, needed = self.bucket_count(), min(holding_task_count(*inputs), _MAX_BUCKETS)
@@ -103,19 +122,22 @@ class BucketedTable(Table):
 
     def _write(self, rows: DataFrame, buckets: int) -> None:
         self.create()
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({SOLE_PARTITION} int)"
-        with self._replacing(None, None), self._in_catalog(self.location, buckets, layout) as name:
+        options = f"partitionOverwriteMode 'dynamic', compression '{COMPRESSION}'"
+        layout = f"OPTIONS ({options}) PARTITIONED BY ({SOLE_PARTITION} int)"
+        order = f"SORTED BY ({', '.join(self.spec.key)})"
+        with self._replacing(None, None), self._in_catalog(self.location, buckets, layout, order) as name:
             self.spec.conform(rows).withColumn(SOLE_PARTITION, F.lit(buckets)).write.insertInto(name, overwrite=True)
         self._note_file.write(self._note(), overwrite=True)
         self.after_write(self)
 
     @contextmanager
-    def _in_catalog(self, folder: Location, buckets: int, layout: str = "") -> Iterator[str]:
+    def _in_catalog(self, folder: Location, buckets: int, layout: str = "", order: str = "") -> Iterator[str]:
         """Spark knows of buckets only through its catalog, so the folder is an external table for a moment."""
         name = f"spark_catalog.default.tillhouse_{uuid.uuid4().hex}"
         self.spark.sql(
             f"""CREATE TABLE {name} ({ddl(self.spec.columns)}) USING parquet {layout}
-            CLUSTERED BY ({", ".join(self.spec.key)}) INTO {buckets} BUCKETS LOCATION {sql_text(folder.qualified())}"""
+            CLUSTERED BY ({", ".join(self.spec.key)}) {order} INTO {buckets} BUCKETS
+            LOCATION {sql_text(folder.qualified())}"""
         )
         try:
             yield name

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folders import Location
 
+# Spark's default, Snappy, leaves ids and digests nearly as large as their text.
+COMPRESSION = "zstd"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -32,5 +35,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage. The result survives lost executors and changes to its inputs."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -26,6 +26,7 @@ from tillhouse.model import Columns, TableSpec, ddl
 from tillhouse.operators.sizing import gathered_by
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources.folders import Location
+from tillhouse.sources.scratch import COMPRESSION
 
 MONTH_PARTITION = "part_month"
 # Only partitions can be swapped, so a table with neither unit nor month lives in a single one.
@@ -183,7 +184,7 @@ class Table:
             rows = gathered_by(rows, list(self.partition_columns), is_copy)
         elif not self.spec.unit:
             rows = rows.withColumn(SOLE_PARTITION, F.lit(1))
-        return rows.write.partitionBy(*self.partition_columns)
+        return rows.write.option("compression", COMPRESSION).partitionBy(*self.partition_columns)
 
     @contextmanager
     def _replacing(self, units: Units, months: Months) -> Iterator[None]:
