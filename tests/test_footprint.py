@@ -8,13 +8,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import as_text, physical_plan
+from tests.support import as_text, physical_plan, settings
+from tillhouse.jobs.ledger import Ledger
 from tillhouse.model import PAIR_TOTALS
 from tillhouse.operators.sizing import MAX_HELD_BYTES
 from tillhouse.plans.marts import rfm_monthly
 from tillhouse.plans.totals import pair_totals
 from tillhouse.sources.bucketed import BucketedTable
 
+NO_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def lines(spark, count: int):
     """Sales of 500 customers in two years. Spark takes each for eight bytes of input."""
@@ -62,3 +65,12 @@ def test_totals_are_shuffled_once_unless_a_hot_pair_has_to_shrink_first(spark, w
         warehouse.table(PAIR_TOTALS).rebuild(sales, pair_totals)
     of_even, of_hot = (re.findall("Exchange|partial_min", plan) for plan in plans)
     assert of_even == ["partial_min", "Exchange"] and of_hot[-2:] == ["Exchange", "partial_min"]
+
+
+def test_repairs_are_counted_without_shuffling_the_totals(spark, warehouse):
+    ledger = Ledger(warehouse)
+    ledger.totals.replace(pair_totals(lines(spark, 48_500)))
+    with settings(spark, NO_ESTIMATES):
+        repairs = ledger.repair()
+        assert "hashpartitioning(customer_id" not in physical_plan(repairs)
+        assert repairs.selectExpr("sum(pair_cnt)", "sum(inserted_pairs + deleted_pairs)").first() == (48_500, 0)

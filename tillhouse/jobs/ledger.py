@@ -28,7 +28,6 @@ from tillhouse.plans.totals import (
     without_pairs,
 )
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Months
 from tillhouse.sources.warehouse import Warehouse
 
@@ -109,9 +108,10 @@ class Ledger:
 
     def repair(self, prefix_length: int = 2) -> DataFrame:
         """``catch_up``, and report what that changed for each prefix of the customer ids."""
-        before = materialize(self.totals.read())
+        snapshot = self.totals.snapshot()
         self.catch_up()
-        return repairs_by_prefix(before, self.totals.read(), prefix_length)
+        before, after = (PAIR_TOTALS.for_readers(table.scan_buckets()) for table in (snapshot, self.totals))
+        return repairs_by_prefix(before, after, prefix_length)
 
     def recount(self, customer_prefix: str = "") -> None:
         """Recompute the totals from the fact: all of them, or the slice of customers whose id starts like this."""

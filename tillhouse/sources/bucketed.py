@@ -23,7 +23,7 @@ from tillhouse.model import ddl
 from tillhouse.operators.sizing import has_hot_key, holding_task_count, input_bytes
 from tillhouse.sources.catalog import sql_text
 from tillhouse.sources.folders import Location
-from tillhouse.sources.scratch import COMPRESSION
+from tillhouse.sources.scratch import COMPRESSION, scratch_folder
 from tillhouse.sources.tables import SOLE_PARTITION, Months, Table, Units
 
 # Spark's default limit on the buckets of a table.
@@ -76,7 +76,7 @@ class BucketedTable(Table):
         If the changes are sifted from a much larger input, give rows that bound their size as ``sized_like``.
         If they have yet to be aggregated by the key, give that step as ``reduce``.
         """
-        stored, bound = self._scan_buckets(), changes if sized_like is None else sized_like
+        stored, bound = self.scan_buckets(), changes if sized_like is None else sized_like
         buckets = self._buckets_for(stored, bound)
         if buckets != self.bucket_count():
             stored = stored.repartition(buckets, *self.spec.key)
@@ -86,6 +86,21 @@ class BucketedTable(Table):
             changes = changes.hint("shuffle_hash")
         self._write(combine(stored, changes), buckets)
 
+    def scan_buckets(self) -> DataFrame:
+        """The stored rows, which a join or an aggregate by the key takes without a shuffle."""
+        if not self.has_partitions():
+            return self.spec.conform(self.scan())
+        with self._in_catalog(self._folders()[0], self.bucket_count()) as name:
+            return self.spark.table(name)
+
+    def snapshot(self) -> BucketedTable:
+        """A scratch copy with the same buckets, which later writes to the table leave as it is."""
+        self.verify()
+        copy = BucketedTable(self.spec, Location(self.spark, scratch_folder(self.spark, "snapshot")))
+        if self.has_partitions():
+            copy._write(self.scan_buckets(), self.bucket_count())
+        return copy
+
     def _dealt(self, rows: DataFrame, buckets: int, reduce: Reduce | None) -> DataFrame:
         """The reduced rows in their buckets. One shuffle serves both ends, unless a hot key has to shrink first."""
         key = self.spec.key
@@ -114,12 +129,6 @@ class BucketedTable(Table):
         files, size = (self.location / f"{SOLE_PARTITION}={self.bucket_count()}").extent()
         return f"{files} files of {size} bytes".encode() if size else b"no rows"
 
-    def _scan_buckets(self) -> DataFrame:
-        if not self.has_partitions():
-            return self.spec.conform(self.scan())
-        with self._in_catalog(self._folders()[0], self.bucket_count()) as name:
-            return self.spark.table(name)
-
     def _write(self, rows: DataFrame, buckets: int) -> None:
         self.create()
         options = f"partitionOverwriteMode 'dynamic', compression '{COMPRESSION}'"
