@@ -74,3 +74,9 @@ def test_repairs_are_counted_without_shuffling_the_totals(spark, warehouse):
         repairs = ledger.repair()
         assert "hashpartitioning(customer_id" not in physical_plan(repairs)
         assert repairs.selectExpr("sum(pair_cnt)", "sum(inserted_pairs + deleted_pairs)").first() == (48_500, 0)
+
+
+def test_lagging_pairs_are_found_by_shuffling_the_fact_alone(spark, shop):
+    with settings(spark, NO_ESTIMATES):
+        plan = physical_plan(Ledger(shop).lagging_pairs())
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan

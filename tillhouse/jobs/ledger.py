@@ -121,4 +121,4 @@ class Ledger:
 
     def lagging_pairs(self) -> DataFrame:
         """The pairs whose totals do not yet count all their lines in the fact."""
-        return lagging_totals(self.totals.scan(), self.fact.read())
+        return lagging_totals(self.totals.scan_buckets(), self.totals.aligned(self.fact.read(), pair_totals))

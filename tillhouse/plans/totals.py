@@ -102,9 +102,10 @@ def customer_balance(stored: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def lagging_totals(stored: DataFrame, sales: DataFrame) -> DataFrame:
-    """The pairs with more lines in ``sales`` than their stored total counts, and the revenue not yet counted."""
-    both = pair_totals(sales).alias("fact").join(stored.alias("stored"), list(PAIR), "left")
+def lagging_totals(stored: DataFrame, recounted: DataFrame) -> DataFrame:
+    """The pairs with more lines in their recounted total than in the stored one, and the revenue not yet counted."""
+    # Sorted totals compress so well that Spark would broadcast far more of them than their size suggests.
+    both = recounted.alias("fact").join(stored.hint("merge").alias("stored"), list(PAIR), "left")
 
     def counted(name: str) -> Column:
         return F.coalesce(f"stored.{name}", F.lit(0))

@@ -93,6 +93,10 @@ class BucketedTable(Table):
         with self._in_catalog(self._folders()[0], self.bucket_count()) as name:
             return self.spark.table(name)
 
+    def aligned(self, rows: DataFrame, reduce: Reduce) -> DataFrame:
+        """``reduce(rows)``, an aggregate by the key, laid out to meet ``scan_buckets`` without a further shuffle."""
+        return self._dealt(rows, self._buckets_for(rows), reduce)
+
     def snapshot(self) -> BucketedTable:
         """A scratch copy with the same buckets, which later writes to the table leave as it is."""
         self.verify()
