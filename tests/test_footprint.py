@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 
 from tests.support import as_text, physical_plan, settings
 from tillhouse.jobs.ledger import Ledger
-from tillhouse.model import PAIR_TOTALS
+from tillhouse.model import PAIR_TOTALS, TRANSACTIONS
 from tillhouse.operators.sizing import MAX_HELD_BYTES
 from tillhouse.plans.marts import rfm_monthly
 from tillhouse.plans.totals import pair_totals
 from tillhouse.sources.bucketed import BucketedTable
+from tillhouse.streaming.silver import SalesFeed
 
 NO_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -80,3 +81,12 @@ def test_lagging_pairs_are_found_by_shuffling_the_fact_alone(spark, shop):
     with settings(spark, NO_ESTIMATES):
         plan = physical_plan(Ledger(shop).lagging_pairs())
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+def test_streamed_totals_are_read_by_shuffling_the_waiting_rows_alone(spark, shop, monkeypatch):
+    feed = SalesFeed(shop)
+    feed.apply_chunk(shop.bronze(TRANSACTIONS, ["b1"]), 0)
+    monkeypatch.setattr("tillhouse.streaming.silver.FOLD_SHARE", 1000)
+    feed.apply_chunk(shop.bronze(TRANSACTIONS, ["b2"]), 1)
+    plan = physical_plan(feed.current_totals())
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan

@@ -72,16 +72,21 @@ class SalesFeed:
         if not self.totals.is_intact():
             self.totals.replace(pair_totals(self.fact.read()).withColumn(_LAST_CHUNK, stamp))
         elif _is_worth_folding(self._waiting, self.totals):
-            self.totals.merge(self._uncounted(), lambda old, new: merge_totals(old, new).withColumn(_LAST_CHUNK, stamp))
+            self.totals.merge(
+                self._uncounted(),
+                lambda old, new: merge_totals(old, new).withColumn(_LAST_CHUNK, stamp),
+                reduce=summed_totals,
+            )
             self._waiting.clear()
 
     def current_totals(self) -> DataFrame:
         """The totals of all chunks so far, folded in or not."""
-        return PAIR_TOTALS.for_readers(merge_totals(self.totals.scan(), self._uncounted()))
+        waiting = self.totals.aligned(self._uncounted(), summed_totals)
+        return PAIR_TOTALS.for_readers(merge_totals(self.totals.scan_buckets(), waiting))
 
     def _uncounted(self) -> DataFrame:
         (last_counted,) = self.totals.scan().select(_LAST_CHUNK).first() or (-1,)
-        return summed_totals(self._waiting.scan().where(F.col(CHUNK).cast("bigint") > last_counted))
+        return self._waiting.scan().where(F.col(CHUNK).cast("bigint") > last_counted)
 
 
 class LandedSalesFeed:
