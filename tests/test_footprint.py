@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from tests.support import as_text, physical_plan, settings
 from tillhouse.jobs.ledger import Ledger
-from tillhouse.model import PAIR_TOTALS, TRANSACTIONS
+from tillhouse.model import PAIR_TOTALS, RFM_MONTHLY, TRANSACTIONS
 from tillhouse.operators.sizing import MAX_HELD_BYTES
 from tillhouse.plans.marts import rfm_monthly
 from tillhouse.plans.totals import pair_totals
@@ -90,3 +90,10 @@ def test_streamed_totals_are_read_by_shuffling_the_waiting_rows_alone(spark, sho
     feed.apply_chunk(shop.bronze(TRANSACTIONS, ["b2"]), 1)
     plan = physical_plan(feed.current_totals())
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+def test_a_monthly_mart_is_stored_sorted_and_compressed(spark, warehouse):
+    mart, rows = warehouse.table(RFM_MONTHLY), rfm_monthly(lines(spark, 600))
+    mart.replace(rows)
+    assert_sorted_and_compressed(mart)
+    assert as_text(mart.read()) == as_text(RFM_MONTHLY.conform(rows))

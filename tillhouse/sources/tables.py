@@ -178,9 +178,12 @@ class Table:
     def _writer(self, rows: DataFrame, is_copy: bool = False) -> DataFrameWriter:
         self.create()
         rows = self.spec.conform(rows)
-        if self.spec.month_of:
-            if not self.spec.monthly:
-                rows = rows.withColumn(MONTH_PARTITION, month_start(self.spec.month_of))
+        if self.spec.monthly:
+            # A key's months are much alike. Shuffled side by side they compress, which one month's rows do not.
+            years = gathered_by(rows.withColumn("_year", F.year(self.spec.month_of)), ["_year"]).drop("_year")
+            rows = years.sortWithinPartitions(*dict.fromkeys([*self.partition_columns, *self.spec.key]))
+        elif self.spec.month_of:
+            rows = rows.withColumn(MONTH_PARTITION, month_start(self.spec.month_of))
             rows = gathered_by(rows, list(self.partition_columns), is_copy)
         elif not self.spec.unit:
             rows = rows.withColumn(SOLE_PARTITION, F.lit(1))
