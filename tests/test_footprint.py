@@ -8,13 +8,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import as_text, physical_plan, settings
+from tests.support import as_text, frame, physical_plan, settings
 from tillhouse.jobs.ledger import Ledger
 from tillhouse.model import PAIR_TOTALS, RFM_MONTHLY, TRANSACTIONS
 from tillhouse.operators.sizing import MAX_HELD_BYTES
+from tillhouse.plans.answers import matching_rows
 from tillhouse.plans.marts import rfm_monthly
 from tillhouse.plans.totals import pair_totals
 from tillhouse.sources.bucketed import BucketedTable
+from tillhouse.sources.dataset import QUESTION_COLUMNS
 from tillhouse.streaming.silver import SalesFeed
 
 NO_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -97,3 +99,13 @@ def test_a_monthly_mart_is_stored_sorted_and_compressed(spark, warehouse):
     mart.replace(rows)
     assert_sorted_and_compressed(mart)
     assert as_text(mart.read()) == as_text(RFM_MONTHLY.conform(rows))
+
+
+def test_customers_whom_no_request_names_are_dropped_before_the_shuffle(spark, warehouse):
+    mart = warehouse.table(RFM_MONTHLY)
+    mart.replace(rfm_monthly(lines(spark, 30)))
+    request = {"question_id": "q", "target_mart": RFM_MONTHLY.name, "customer_id": mart.read().first().customer_id}
+    with settings(spark, NO_ESTIMATES):
+        rows = matching_rows(frame(spark, QUESTION_COLUMNS, [request]), [mart])
+        assert re.search("BroadcastHashJoin.*LeftSemi", physical_plan(rows))
+        assert [row.group_key for row in rows.collect()] == [request["customer_id"]]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_array, month_start
 from tillhouse.model import AMOUNT
+from tillhouse.operators.bloom import maybe_among
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import stack
 from tillhouse.plans.semantic import FILTERS, with_verdicts
@@ -54,7 +55,8 @@ def matching_rows(requests: DataFrame, marts: Sequence[Table]) -> DataFrame:
         return stack(chosen) if chosen else _uniform_rows(marts[0]).where(F.lit(False))
 
     customer_rows = rows_in_demand(True).withColumn("customer_id", F.col("group_key"))
-    for_customers = requests.where(names_customer).join(customer_rows, ["target_mart", "customer_id"])
+    asked_for = maybe_among(customer_rows, requests.where(names_customer), ["customer_id"])
+    for_customers = requests.where(names_customer).join(asked_for, ["target_mart", "customer_id"])
 
     dated = [mart for mart in marts if mart.spec.month_of]
     stored_months = date_array(sorted({month for mart in dated for month in mart.months()}))
