@@ -10,13 +10,16 @@ import pyarrow.parquet as pq
 
 from tests.support import as_text, frame, physical_plan, settings
 from tillhouse.jobs.ledger import Ledger
-from tillhouse.model import PAIR_TOTALS, RFM_MONTHLY, TRANSACTIONS
+from tillhouse.model import PAIR_TOTALS, RFM_MONTHLY, TRANSACTIONS, TableSpec
 from tillhouse.operators.sizing import MAX_HELD_BYTES
 from tillhouse.plans.answers import matching_rows
+from tillhouse.plans.contents import _row_digests, row_changes, with_files
 from tillhouse.plans.marts import rfm_monthly
 from tillhouse.plans.totals import pair_totals
+from tillhouse.session import small_frame
 from tillhouse.sources.bucketed import BucketedTable
 from tillhouse.sources.dataset import QUESTION_COLUMNS
+from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.silver import SalesFeed
 
 NO_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -109,3 +112,13 @@ def test_customers_whom_no_request_names_are_dropped_before_the_shuffle(spark, w
         rows = matching_rows(frame(spark, QUESTION_COLUMNS, [request]), [mart])
         assert re.search("BroadcastHashJoin.*LeftSemi", physical_plan(rows))
         assert [row.group_key for row in rows.collect()] == [request["customer_id"]]
+
+
+def test_only_the_rows_of_replaced_files_are_compared(spark, warehouse):
+    table = warehouse.table(TableSpec("silver.notes", {"batch_id": "string", "n": "int"}, unit="batch_id"))
+    table.replace(small_frame(spark, [("a", 1), ("a", 2), ("b", 1), ("b", 1), ("b", None)], "batch_id string, n int"))
+    before = materialize(with_files(table.read()))
+    table.replace(small_frame(spark, [("b", 1), ("b", 3)], "batch_id string, n int"), ["b"])
+    after = with_files(table.read())
+    assert _row_digests("notes", before, after).dropna().count() == 5
+    assert row_changes({"notes": before}, {"notes": after}).collect() == [("notes", 5, 4, 2, 1)]

@@ -15,6 +15,8 @@ from tillhouse.operators.keyed import stack
 from tillhouse.plans.star import Star
 from tillhouse.session import small_frame
 
+_FILE = "_file"
+
 
 def silver_summary(star: Star) -> DataFrame:
     """The rows and money of each silver table by a ``label``: category, club status, or the month of its main date."""
@@ -53,15 +55,26 @@ def counts_by_name(spark: SparkSession, specs: Sequence[TableSpec], prefix: str,
     return counted.select("table_name", "row_count", F.when(F.col("dated"), F.col("month_rows")).alias("month_rows"))
 
 
-def row_digests(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A ``table_name`` and a ``digest`` for every row of the tables: a small record of their content."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))
-    return stack(rows.select(F.lit(name).alias("table_name"), digest.alias("digest")) for name, rows in tables.items())
+def with_files(rows: DataFrame) -> DataFrame:
+    """Stored rows, each with the path of the file that holds it."""
+    return rows.withColumn(_FILE, F.input_file_name())
 
 
-def row_changes(names: Sequence[str], before: DataFrame, after: DataFrame) -> DataFrame:
-    """From two ``row_digests``, each named table's rows before and after, and the copies of rows lost and gained."""
+def _row_digests(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """A ``digest`` for the rows of both states. A file is never altered, so the rows of one that stayed need none."""
+    values = F.struct(*before.drop(_FILE).columns)
+    digest = F.unhex(F.sha2(F.to_json(values, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))
+    old_files, new_files = (rows.select(_FILE).distinct() for rows in (before, after))
+    stayed = old_files.join(new_files, _FILE).where(F.col(_FILE) != "").withColumn("_stayed", F.lit(True))
     sides = stack([before.withColumn("is_old", F.lit(True)), after.withColumn("is_old", F.lit(False))])
+    return sides.join(F.broadcast(stayed), _FILE, "left").select(
+        F.lit(name).alias("table_name"), "is_old", F.when(F.col("_stayed").isNull(), digest).alias("digest")
+    )
+
+
+def row_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """From two states ``with_files``, each table's rows before and after, and the copies of rows lost and gained."""
+    sides = stack(_row_digests(name, rows, after[name]) for name, rows in before.items())
     copies = sides.groupBy("table_name", "digest").agg(
         F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new")
     )
@@ -71,5 +84,5 @@ def row_changes(names: Sequence[str], before: DataFrame, after: DataFrame) -> Da
         F.sum(F.col("old") - F.least("old", "new")).alias("removed_rows"),
         F.sum(F.col("new") - F.least("old", "new")).alias("added_rows"),
     )
-    listed = small_frame(before.sparkSession, [[name] for name in names], "table_name string")
+    listed = small_frame(sides.sparkSession, [[name] for name in before], "table_name string")
     return listed.join(changes, "table_name", "left").fillna(0)

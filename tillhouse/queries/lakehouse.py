@@ -18,7 +18,7 @@ from tillhouse.jobs.lakehouse import inventory, load_all_layers, withdraw_batche
 from tillhouse.jobs.marts import control_totals, rebuild_marts
 from tillhouse.jobs.silver import backfill
 from tillhouse.model import ALL_TABLES
-from tillhouse.plans.contents import counts_by_name, row_changes, row_digests
+from tillhouse.plans.contents import counts_by_name, row_changes, with_files
 from tillhouse.plans.quality import batch_completeness
 from tillhouse.queries.inputs import deliveries_as_files
 from tillhouse.session import run_together
@@ -54,12 +54,13 @@ def lakehouse_withdraw_batch(
     warehouse = _restore(Dataset(spark, data_dir))
     rebuild_marts(warehouse)
 
-    def contents() -> DataFrame:
-        return row_digests({spec.name: warehouse.table(spec).read() for spec in ALL_TABLES})
+    def contents() -> dict[str, DataFrame]:
+        return {spec.name: with_files(warehouse.table(spec).read()) for spec in ALL_TABLES}
 
-    before = materialize(contents())
+    before = contents()
+    copies = run_together(spark, *(partial(materialize, rows) for rows in before.values()))
     withdraw_batches(warehouse, batch_ids)
-    return row_changes([spec.name for spec in ALL_TABLES], before, contents())
+    return row_changes(dict(zip(before, copies, strict=True)), contents())
 
 
 def catalog_after_load(spark: SparkSession, data_dir: str, month: date = date(2020, 12, 1)) -> DataFrame:
