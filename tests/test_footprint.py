@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.support import as_text, frame, physical_plan, settings
+from tillhouse.jobs.checks import broken_keys, marts_published
 from tillhouse.jobs.ledger import Ledger
 from tillhouse.model import PAIR_TOTALS, RFM_MONTHLY, TRANSACTIONS, TableSpec
 from tillhouse.operators.sizing import MAX_HELD_BYTES
@@ -122,3 +123,21 @@ def test_only_the_rows_of_replaced_files_are_compared(spark, warehouse):
     after = with_files(table.read())
     assert _row_digests("notes", before, after).dropna().count() == 5
     assert row_changes({"notes": before}, {"notes": after}).collect() == [("notes", 5, 4, 2, 1)]
+
+
+def test_repeated_keys_of_a_bucketed_table_are_found_where_they_lie(spark, warehouse):
+    totals = pair_totals(lines(spark, 50))
+    warehouse.table(PAIR_TOTALS).replace(totals.union(totals.where("article_id = 7")))
+    broken = broken_keys(warehouse)
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, article_id", physical_plan(broken))
+    assert as_text(broken, "table_name", "row_cnt") == [f"{PAIR_TOTALS.name} 2"]
+
+
+def test_only_suspect_keys_of_a_large_mart_are_shuffled(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.plans.duplicates.MAX_HELD_BYTES", 0, raising=False)
+    rows = [{"customer_id": name, "snapshot_month": "2020-01-31"} for name in ("a", "b", "b", "b", None, None)]
+    warehouse.table(RFM_MONTHLY).replace(frame(spark, RFM_MONTHLY.columns, rows))
+    broken, published = broken_keys(warehouse), marts_published(warehouse).where("is_published")
+    assert "LeftSemi" in physical_plan(broken) and "LeftSemi" in physical_plan(published)
+    assert as_text(broken, "row_cnt") == ["2", "3"]
+    assert as_text(published, "row_count", "repeated_keys", "null_segments") == ["6 2 6"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.ledger import Ledger
-from tillhouse.model import ALL_TABLES, DAILY_CHANNEL, MART_TABLES, MONTHLY_CATEGORY, SEGMENT_MONTHLY
+from tillhouse.model import ALL_TABLES, DAILY_CHANNEL, MART_TABLES, MONTHLY_CATEGORY, SEGMENT_MONTHLY, TableSpec
 from tillhouse.operators.keyed import stack
 from tillhouse.plans import duplicates, quality
 from tillhouse.plans.publication import publication_report
@@ -30,8 +30,13 @@ class Check:
 
 def broken_keys(warehouse: Warehouse) -> DataFrame:
     """The values, as JSON, of any table's declared key that more than one of its rows holds."""
+
+    def candidates(spec: TableSpec) -> DataFrame:
+        table = warehouse.table(spec)
+        return table.scan_buckets() if spec.bucketed else duplicates.maybe_repeated(table.read(), spec.key)
+
     return stack(
-        duplicates.repeated_keys(warehouse.table(spec).read(), spec.key).select(
+        duplicates.repeated_keys(candidates(spec), spec.key).select(
             F.lit(spec.name).alias("table_name"), F.to_json(F.struct(*spec.key)).alias("key"), "row_cnt"
         )
         for spec in ALL_TABLES

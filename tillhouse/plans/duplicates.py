@@ -11,6 +11,7 @@ from tillhouse.functions.money import total, total_or_zero
 from tillhouse.model import SOURCES, Source
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import stack
+from tillhouse.operators.sizing import MAX_HELD_BYTES, has_hot_key, holding_task_count, input_bytes
 from tillhouse.plans.star import BronzeStore
 from tillhouse.session import small_frame
 from tillhouse.sources.scratch import materialize
@@ -23,6 +24,11 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_cnt")).where(F.col("row_cnt") > 1)
 
 
+def maybe_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row that shares its ``keys`` with another. Where it saves a large shuffle, most others are left out."""
+    return _suspects(rows, keys, F.count("*") > 1) if input_bytes(rows) > MAX_HELD_BYTES else rows
+
+
 def repeated_dimension_keys(store: BronzeStore) -> DataFrame:
     """The articles and customers that one batch delivered more than once, and whether the copies disagree."""
     return stack(_repeated_versions(store.bronze(source), source) for source in SOURCES if source.key)
@@ -31,14 +37,17 @@ def repeated_dimension_keys(store: BronzeStore) -> DataFrame:
 def repeated_sales(sales: DataFrame) -> DataFrame:
     """The grain values held by several lines, and over how many batches and prices these spread."""
     grain = list(SALES_GRAIN)
+    suspects, tasks = _suspects(sales, grain, F.count("*") > 1), holding_task_count(sales)
+    if not has_hot_key(sales, grain, tasks):
+        # One shuffle then serves every aggregate below.
+        suspects = suspects.repartition(tasks, *grain)
     return (
-        _suspects(sales, grain, F.count("*") > 1)
-        .groupingSets([[*grain, "batch_id"], [*grain, "price"]], *grain, "batch_id", "price")
-        .count()
+        suspects.groupBy(*grain, "price")
+        .agg(F.count("*").alias("line_cnt"), F.collect_set("batch_id").alias("batches"))
         .groupBy(*grain)
         .agg(
-            F.sum(F.when(F.col("batch_id").isNotNull(), F.col("count"))).alias("row_cnt"),
-            F.count("batch_id").alias("batch_cnt"),
+            F.sum("line_cnt").alias("row_cnt"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("batches")))).cast("bigint").alias("batch_cnt"),
             F.count("price").alias("price_cnt"),
         )
         .where(F.col("row_cnt") > 1)
@@ -79,7 +88,7 @@ def double_loaded(sales: DataFrame) -> DataFrame:
 
 def _repeated_versions(history: DataFrame, source: Source) -> DataFrame:
     return (
-        history.where(F.col(source.key).isNotNull())
+        maybe_repeated(history.where(F.col(source.key).isNotNull()), ["batch_id", source.key])
         .groupBy("batch_id", *source.columns)
         .count()
         .groupBy(F.lit(source.name).alias("source"), "batch_id", F.col(source.key).cast("string").alias("key_value"))

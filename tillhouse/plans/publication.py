@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import stack
+from tillhouse.plans.duplicates import maybe_repeated, repeated_keys
 from tillhouse.session import small_frame
 
 
@@ -25,11 +26,14 @@ def _audit(model: Row, rows: DataFrame) -> DataFrame:
     grain = sorted(set(model.grain)) if set(model.grain) <= set(rows.columns) else []
     has_segment = "rfm_segment" in rows.columns
     lacks_segment = F.col("rfm_segment").isNull() if has_segment else F.lit(False)
-    keys = rows.groupBy(*grain).agg(F.count("*").alias("_rows"), F.count_if(lacks_segment).alias("_nulls"))
-    return keys.agg(
+    counts = rows.agg(F.count("*").alias("_rows"), F.count_if(lacks_segment).alias("_nulls"), F.lit(0).alias("_keys"))
+    if grain:
+        repeated = repeated_keys(maybe_repeated(rows, grain), grain)
+        counts = stack([counts, repeated.agg(F.count("*").alias("_keys"))])
+    return counts.agg(
         F.lit(model.model_name).alias("model_name"),
         F.zeroifnull(F.sum("_rows")).alias("row_count"),
         F.lit(missing).alias("missing_columns"),
-        F.when(F.lit(bool(grain)), F.count_if(F.col("_rows") > 1)).alias("repeated_keys"),
+        F.when(F.lit(bool(grain)), F.sum("_keys")).alias("repeated_keys"),
         F.when(F.lit(has_segment), F.zeroifnull(F.sum("_nulls"))).alias("null_segments"),
     )

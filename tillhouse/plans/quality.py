@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total_or_zero
 from tillhouse.model import SOURCES
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import stack
 from tillhouse.plans.marts import line_totals
 from tillhouse.plans.star import BronzeStore, Star
@@ -60,26 +61,36 @@ def bronze_null_counts(store: BronzeStore) -> DataFrame:
     )
 
 
-def _match(totals: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
-    return totals.join(dimension.select(key, F.lit(True).alias("is_known")), key, "left")
+def _match(sales: DataFrame, per: str, key: str, dimension: DataFrame) -> DataFrame:
+    """``line_totals`` by ``per``, by whether a line ``has_key``, and by its key if that is an ``orphan``.
+
+    The orphans are found first, so that the many known keys are shuffled once, and without their sums.
+    """
+    orphans = sales.select(key).distinct().join(dimension.select(key), key, "left_anti")
+    marked = lookup(sales, orphans.withColumn("is_orphan", F.lit(True)), key, "left")
+    marks = {"has_key": F.col(key).isNotNull(), "orphan": F.when(F.col("is_orphan"), F.col(key))}
+    return line_totals(marked.withColumns(marks), per, *marks)
+
+
+def _orphaned(value: str) -> Column:
+    return F.when(F.col("orphan").isNotNull(), F.col(value))
 
 
 def _unmatched(value: str) -> Column:
-    return F.when(F.col("is_known").isNull(), F.col(value))
+    return F.when(~F.col("has_key"), F.col(value)).otherwise(_orphaned(value))
 
 
 def orphan_counts(sales: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
     """Per batch, the sales whose ``key`` is null or has no row in ``dimension``."""
-    has_key = F.col(key).isNotNull()
     return (
-        _match(line_totals(sales, "batch_id", key), key, dimension)
+        _match(sales, "batch_id", key, dimension)
         .groupBy("batch_id", F.lit(key).alias("foreign_key"))
         .agg(
             F.sum("line_cnt").alias("line_cnt"),
-            F.zeroifnull(F.sum(F.when(~has_key, F.col("line_cnt")))).alias("null_lines"),
-            F.zeroifnull(F.sum(F.when(has_key, _unmatched("line_cnt")))).alias("orphan_lines"),
-            F.count(_unmatched(key)).alias("orphan_keys"),
-            total_or_zero(F.when(has_key, _unmatched("revenue"))).alias("orphan_revenue"),
+            F.zeroifnull(F.sum(F.when(~F.col("has_key"), F.col("line_cnt")))).alias("null_lines"),
+            F.zeroifnull(F.sum(_orphaned("line_cnt"))).alias("orphan_lines"),
+            F.count("orphan").alias("orphan_keys"),
+            total_or_zero(_orphaned("revenue")).alias("orphan_revenue"),
         )
     )
 
@@ -96,8 +107,8 @@ def broken_references(star: Star) -> DataFrame:
 
 def revenue_reconciliation(star: Star, channel: DataFrame, category: DataFrame, segment: DataFrame) -> DataFrame:
     """Monthly revenue of the fact against three marts, with the gaps that unmatched keys explain."""
-    by_article = _match(line_totals(star.sales, "sale_month", "article_id"), "article_id", star.categories)
-    by_customer = _match(line_totals(star.sales, "sale_month", "customer_id"), "customer_id", star.segments)
+    by_article = _match(star.sales, "sale_month", "article_id", star.categories)
+    by_customer = _match(star.sales, "sale_month", "customer_id", star.segments)
     revenue = F.col("revenue")
     amounts = stack(
         [
