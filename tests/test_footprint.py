@@ -7,20 +7,25 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.support import as_text, frame, physical_plan, settings
+from tillhouse.errors import TableDamaged
 from tillhouse.jobs.checks import broken_keys, marts_published
 from tillhouse.jobs.ledger import Ledger
-from tillhouse.model import PAIR_TOTALS, RFM_MONTHLY, TRANSACTIONS, TableSpec
+from tillhouse.jobs.marts import rebuild_marts
+from tillhouse.model import DIM_ARTICLE, PAIR_TOTALS, RFM_MONTHLY, TRANSACTIONS, TableSpec
 from tillhouse.operators.sizing import MAX_HELD_BYTES
 from tillhouse.plans.answers import matching_rows
 from tillhouse.plans.contents import _row_digests, row_changes, with_files
-from tillhouse.plans.marts import rfm_monthly
+from tillhouse.plans.marts import BASKET_MARTS, rfm_monthly
+from tillhouse.plans.star import StoredStar
 from tillhouse.plans.totals import pair_totals
 from tillhouse.session import small_frame
 from tillhouse.sources.bucketed import BucketedTable
 from tillhouse.sources.dataset import QUESTION_COLUMNS
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Table
 from tillhouse.streaming.silver import SalesFeed
 
 NO_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -45,6 +50,22 @@ def assert_sorted_and_compressed(table) -> None:
         assert customers == sorted(customers)
 
 
+def buyer_shuffles(warehouse, monkeypatch, build) -> list[int]:
+    """How often each mart that tells buyers apart shuffles by customer while ``build`` runs."""
+    plans, replace = {}, Table.replace
+
+    def noting_the_plan(table, rows, *args, **options):
+        plans[table.spec.name] = physical_plan(rows)
+        replace(table, rows, *args, **options)
+
+    monkeypatch.setattr(Table, "replace", noting_the_plan)
+    build(warehouse)
+    for mart in BASKET_MARTS:
+        expected = mart.spec.conform(mart.query(StoredStar(warehouse)))
+        assert as_text(warehouse.table(mart.spec).read()) == as_text(expected)
+    return [len(re.findall(r"Exchange hashpartitioning.*customer_id", plans[mart.spec.name])) for mart in BASKET_MARTS]
+
+
 def test_rfm_tasks_grow_in_number_rather_than_in_size(spark):
     for tasks in (20, 200):
         plan = physical_plan(rfm_monthly(lines(spark, tasks * MAX_HELD_BYTES // 8), [date(2020, 1, 31)]))
@@ -141,3 +162,14 @@ def test_only_suspect_keys_of_a_large_mart_are_shuffled(spark, warehouse, monkey
     assert "LeftSemi" in physical_plan(broken) and "LeftSemi" in physical_plan(published)
     assert as_text(broken, "row_cnt") == ["2", "3"]
     assert as_text(published, "row_count", "repeated_keys", "null_segments") == ["6 2 6"]
+
+
+def test_marts_that_are_rebuilt_together_do_not_each_shuffle_the_buyers(shop, monkeypatch):
+    assert buyer_shuffles(shop, monkeypatch, rebuild_marts) == [0, 0, 0, 0]
+
+
+def test_damaged_articles_do_not_stop_the_marts_that_need_none(shop):
+    (Path(shop.table(DIM_ARTICLE).location.path) / "part_all=9").mkdir()
+    with pytest.raises(TableDamaged):
+        rebuild_marts(shop)
+    assert shop.table(RFM_MONTHLY).read().count() == rfm_monthly(StoredStar(shop).sales).count() > 0

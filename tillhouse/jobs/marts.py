@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import TableDamaged
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total_or_zero
 from tillhouse.jobs.dimensions import regrouped_keys
 from tillhouse.model import AMOUNT, MART_TABLES, MONTHLY_CATEGORY, SALES_FACT, SEGMENT_MONTHLY
 from tillhouse.operators.keyed import changed_rows, stack
-from tillhouse.plans.marts import REPEAT_MART, STANDARD_MARTS, Mart
+from tillhouse.plans.baskets import with_baskets
+from tillhouse.plans.marts import BASKET_MARTS, REPEAT_MART, STANDARD_MARTS, Mart
 from tillhouse.plans.revisions import Revision, category_revision, channel_revision, rfm_revision, segment_revision
 from tillhouse.plans.star import Star, StoredStar
 from tillhouse.session import run_together, small_frame
@@ -21,6 +26,8 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table, file_figures
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def rebuild_mart(warehouse: Warehouse, mart: Mart, star: Star | None = None) -> Table:
     """Replace a mart's whole content from ``star``, by default the warehouse's silver tables.
@@ -39,6 +46,8 @@ def rebuild_marts(
 ) -> list[Table]:
     """Rebuild the listed marts side by side. One that fails does not stop the others."""
     star = star or StoredStar(warehouse)
+    if sum(mart in BASKET_MARTS for mart in marts) > 1:
+        star = _sharing_baskets(star, star.sales)
     return run_together(warehouse.spark, *(partial(rebuild_mart, warehouse, mart, star) for mart in marts))
 
 
@@ -90,6 +99,15 @@ def control_totals(warehouse: Warehouse, marts: Sequence[Mart] = STANDARD_MARTS)
     return _control_rows(warehouse, marts).groupBy("mart_name", "period", "label").agg(*_control_totals())
 
 
+def _sharing_baskets(star: Star, sales: DataFrame) -> Star:
+    """Baskets need the articles. A fault there must not stop the marts that can do without them."""
+    try:
+        return with_baskets(star, sales)
+    except (TableDamaged, PySparkException, Py4JJavaError) as fault:
+        log.warning("the baskets could not be stored, so each mart reads the sales on its own: %s", fault)
+        return star
+
+
 def _control_rows(warehouse: Warehouse, marts: Sequence[Mart]) -> DataFrame:
     def column(name: str | None, data_type: str) -> Column:
         return (F.col(name) if name else F.lit(None)).cast(data_type)

@@ -28,6 +28,7 @@ class TableSpec:
         month_of: The date column whose month partitions the table.
         monthly: Whether that column has one value per month, and so is the partition column itself.
         bucketed: Whether the files are bucketed by the key, for tables that every load merges into.
+        bucket_by: The part of the key that decides a row's bucket, if not all of it.
         upkeep: The columns that only serve those merges, and that readers do not need.
     """
 
@@ -38,6 +39,7 @@ class TableSpec:
     month_of: str | None = None
     monthly: bool = False
     bucketed: bool = False
+    bucket_by: tuple[str, ...] = ()
     upkeep: tuple[str, ...] = ()
     description: str = ""
 
@@ -46,6 +48,11 @@ class TableSpec:
         """The columns outside the key."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def bucket_key(self) -> tuple[str, ...]:
+        """The columns that decide a row's bucket."""
+        return self.bucket_by or self.key
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the declared columns, in declared order and types."""
         return rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items()))

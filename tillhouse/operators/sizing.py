@@ -65,13 +65,16 @@ def holding_task_count(*inputs: DataFrame) -> int:
     return max(task_count(*inputs), 1 if size == math.inf else math.ceil(size / MAX_HELD_BYTES))
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], tasks: int) -> bool:
-    """Whether one non-null key seems to hold more rows than a task's share. It chooses a plan, never a result."""
+def hot_rows(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column | None:
+    """A test for the keys that seem to hold over half a task's share, if any do. It chooses a plan, never a result."""
     if input_bytes(rows) <= MIN_TASK_BYTES:
-        return False
-    counts = rows.select(*keys).sample(_KEY_SAMPLE, seed=0).dropna().groupBy(*keys).count()
-    most, in_all = counts.agg(F.max("count"), F.sum("count")).first()
-    return most is not None and most > max(_HARMLESS_COUNT, in_all / tasks)
+        return None
+    digest = F.xxhash64(*keys)
+    counts = rows.select(*keys).sample(_KEY_SAMPLE, seed=0).groupBy(digest.alias("key")).count()
+    busy = dict(counts.groupBy(F.when(F.col("count") > _HARMLESS_COUNT, F.col("key"))).sum("count").collect())
+    share = sum(busy.values()) / tasks
+    hot = [key for key, count in busy.items() if key is not None and 2 * count > share]
+    return digest.isin(hot) if hot else None
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,15 @@ from tillhouse.operators.sizing import holding_task_count
 
 
 def trailing_totals(
-    events: DataFrame, key: str, day: str, amount: str, snapshots: Collection[date], window_days: int
+    events: DataFrame,
+    key: str,
+    day: str,
+    amount: str,
+    snapshots: Collection[date],
+    window_days: int,
+    *,
+    weight: str | None = None,
+    is_bucketed: bool = False,
 ) -> DataFrame:
     """Per ``key`` and month-end ``snapshot``: ``last_day``, ``event_cnt`` and ``amount`` of the window ending there.
 
@@ -22,15 +30,20 @@ def trailing_totals(
     such runs. Events are first summed per key and run, which leaves even the busiest key a few rows a month.
     Only these rows are fanned out to their snapshots, and only after the last shuffle. Its tasks are counted from the
     input, because adaptive execution would size them without regard to the fan-out.
+
+    ``weight`` names a column that says how many events a row stands for. Say ``is_bucketed`` if the rows are read
+    from buckets of ``key``: they then stay in these.
     """
+    count = F.sum(weight) if weight else F.count("*")
     runs = events.groupBy(
         key,
         month_number(day).alias("_first"),
         (month_number(F.date_add(day, window_days)) - 1).alias("_last"),
-    ).agg(F.max(day).alias("last_day"), F.count("*").alias("event_cnt"), to_units(total(amount)).alias("units"))
+    ).agg(F.max(day).alias("last_day"), count.alias("event_cnt"), to_units(total(amount)).alias("units"))
+    if not is_bucketed:
+        runs = runs.repartition(holding_task_count(events), key)
     return (
         runs.where(F.col("_first") <= F.col("_last"))
-        .repartition(holding_task_count(events), key)
         .withColumn("_month", F.explode(F.sequence("_first", "_last")))
         .where(F.col("_month").isin([snapshot.year * 12 + snapshot.month - 1 for snapshot in snapshots]))
         .groupBy(key, "_month")

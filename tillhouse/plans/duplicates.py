@@ -11,7 +11,7 @@ from tillhouse.functions.money import total, total_or_zero
 from tillhouse.model import SOURCES, Source
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import stack
-from tillhouse.operators.sizing import MAX_HELD_BYTES, has_hot_key, holding_task_count, input_bytes
+from tillhouse.operators.sizing import MAX_HELD_BYTES, holding_task_count, hot_rows, input_bytes
 from tillhouse.plans.star import BronzeStore
 from tillhouse.session import small_frame
 from tillhouse.sources.scratch import materialize
@@ -38,7 +38,7 @@ def repeated_sales(sales: DataFrame) -> DataFrame:
     """The grain values held by several lines, and over how many batches and prices these spread."""
     grain = list(SALES_GRAIN)
     suspects, tasks = _suspects(sales, grain, F.count("*") > 1), holding_task_count(sales)
-    if not has_hot_key(sales, grain, tasks):
+    if hot_rows(sales, grain, tasks) is None:
         # One shuffle then serves every aggregate below.
         suspects = suspects.repartition(tasks, *grain)
     return (

@@ -1,4 +1,7 @@
-"""The five marts. Each reduces the sales before it joins or shuffles them wherever its measures allow."""
+"""The five marts. Each reduces the sales before it joins or shuffles them wherever its measures allow.
+
+Figures that need no article follow from baskets as well as from single lines, so their functions take either as sales.
+"""
 
 from __future__ import annotations
 
@@ -25,12 +28,16 @@ from tillhouse.model import (
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import stack
 from tillhouse.operators.trailing import trailing_totals
+from tillhouse.plans.baskets import are_baskets, purchases
 from tillhouse.plans.silver import sale_months, sales_between
 from tillhouse.plans.star import Star
 
 
 def line_totals(sales: DataFrame, *keys: str) -> DataFrame:
     """``revenue``, ``line_cnt`` and ``priced_cnt`` per key: the sums that every coarser figure follows from."""
+    if are_baskets(sales):
+        counts = (F.sum(name).alias(name) for name in ("line_cnt", "priced_cnt"))
+        return sales.groupBy(*keys).agg(total("revenue").alias("revenue"), *counts)
     return sales.groupBy(*keys).agg(
         total("price").alias("revenue"), F.count("*").alias("line_cnt"), F.count("price").alias("priced_cnt")
     )
@@ -66,14 +73,18 @@ def daily_channel_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def monthly_category(sales: DataFrame, categories: DataFrame) -> DataFrame:
+def monthly_category(sales: DataFrame, categories: DataFrame, bought: DataFrame | None = None) -> DataFrame:
     """Revenue, pieces, buyers and articles per month and category. Sales of unknown articles drop out.
 
     Only the buyers need every line to meet its article. Counted apart, they spare the three copies of each line
-    that two distinct counts beside a sum would make.
+    that two distinct counts beside a sum would make. If ``bought`` holds the baskets of these sales, they are counted
+    from those.
     """
     key, measures = MONTHLY_CATEGORY.key, MONTHLY_CATEGORY.measures
-    lines = lookup(sales, categories, "article_id")
+    if bought is not None and are_baskets(bought):
+        lines = bought.select("sale_month", "customer_id", F.inline("categories"))
+    else:
+        lines = lookup(sales, categories, "article_id")
     buyers = lines.groupBy(*key).agg(F.count_distinct("customer_id").alias("buyers_cnt"))
     halves = stack([monthly_category_revenue(sales, categories), buyers])
     return halves.groupBy(*key).agg(*(F.max(name).alias(name) for name in measures))
@@ -138,8 +149,9 @@ def rfm_monthly(
         earliest = F.date_sub(date_value(min(snapshots)), rules.window_days - 1)
         sales = sales_between(sales, earliest, date_value(max(snapshots)))
     segment = rules.segment(F.col("recency_days"), F.col("frequency_365d"), F.col("monetary_365d"))
+    amount, layout = ("revenue", {"weight": "line_cnt", "is_bucketed": True}) if are_baskets(sales) else ("price", {})
     return (
-        trailing_totals(sales, "customer_id", "sale_date", "price", snapshots, rules.window_days)
+        trailing_totals(sales, "customer_id", "sale_date", amount, snapshots, rules.window_days, **layout)
         .select(
             "customer_id",
             F.col("snapshot").alias("snapshot_month"),
@@ -177,21 +189,21 @@ def sql_query(text: str) -> Callable[[Star], DataFrame]:
 
 CHANNEL_MART = Mart(
     DAILY_CHANNEL,
-    lambda star: daily_channel(star.sales),
+    lambda star: daily_channel(purchases(star)),
     money="revenue",
     count="items_sold",
     label="sales_channel_id",
 )
 CATEGORY_MART = Mart(
     MONTHLY_CATEGORY,
-    lambda star: monthly_category(star.sales, star.categories),
+    lambda star: monthly_category(star.sales, star.categories, purchases(star)),
     money="revenue",
     count="items_sold",
     label="category",
 )
 SEGMENT_MART = Mart(
     SEGMENT_MONTHLY,
-    lambda star: segment_monthly(star.sales, star.segments),
+    lambda star: segment_monthly(purchases(star), star.segments),
     money="revenue",
     count="purchase_lines_cnt",
     label="customer_segment",
@@ -205,9 +217,10 @@ REPEAT_MART = Mart(
 )
 RFM_MART = Mart(
     RFM_MONTHLY,
-    lambda star: rfm_monthly(star.sales),
+    lambda star: rfm_monthly(purchases(star)),
     money="monetary_365d",
     count="frequency_365d",
     label="rfm_segment",
 )
+BASKET_MARTS = (CHANNEL_MART, CATEGORY_MART, SEGMENT_MART, RFM_MART)
 STANDARD_MARTS = (CHANNEL_MART, CATEGORY_MART, SEGMENT_MART, REPEAT_MART, RFM_MART)

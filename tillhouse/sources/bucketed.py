@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import TableDamaged
 from tillhouse.model import ddl
-from tillhouse.operators.sizing import has_hot_key, holding_task_count, input_bytes
+from tillhouse.operators.sizing import holding_task_count, hot_rows, input_bytes
 from tillhouse.sources.catalog import sql_text
 from tillhouse.sources.folders import Location
 from tillhouse.sources.scratch import COMPRESSION, scratch_folder
@@ -59,10 +59,13 @@ class BucketedTable(Table):
         """Make ``rows`` the whole content. The table has neither units nor months to narrow that to."""
         self.rebuild(rows)
 
-    def rebuild(self, rows: DataFrame, reduce: Reduce | None = None) -> None:
-        """Make ``rows`` the whole content, after ``reduce``, an aggregate by the key, has left one for each key."""
+    def rebuild(self, rows: DataFrame, reduce: Reduce | None = None, keyed_like: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content, after ``reduce``, an aggregate by the key, has left one for each key.
+
+        If the rows are costly to compute, give plainer ones with the same keys as ``keyed_like``.
+        """
         buckets = self._buckets_for(rows)
-        self._write(self._dealt(rows, buckets, reduce), buckets)
+        self._write(self._dealt(rows, buckets, reduce, keyed_like), buckets)
 
     def clear(self, units: Units = None, months: Months = None) -> None:
         """Leave the table without rows."""
@@ -79,10 +82,10 @@ class BucketedTable(Table):
         stored, bound = self.scan_buckets(), changes if sized_like is None else sized_like
         buckets = self._buckets_for(stored, bound)
         if buckets != self.bucket_count():
-            stored = stored.repartition(buckets, *self.spec.key)
+            stored = stored.repartition(buckets, *self.spec.bucket_key)
         changes = self._dealt(changes, buckets, reduce)
-        if input_bytes(bound) <= buckets * _HASHED_BYTES:
-            # A bucket's changes fit in memory, so its stored rows need not be sorted either.
+        if not self.spec.bucket_by and input_bytes(bound) <= buckets * _HASHED_BYTES:
+            # Whole keys spread evenly, so a bucket's changes fit in memory and its stored rows need not be sorted.
             changes = changes.hint("shuffle_hash")
         self._write(combine(stored, changes), buckets)
 
@@ -105,14 +108,18 @@ class BucketedTable(Table):
             copy._write(self.scan_buckets(), self.bucket_count())
         return copy
 
-    def _dealt(self, rows: DataFrame, buckets: int, reduce: Reduce | None) -> DataFrame:
-        """The reduced rows in their buckets. One shuffle serves both ends, unless a hot key has to shrink first."""
-        key = self.spec.key
+    def _dealt(
+        self, rows: DataFrame, buckets: int, reduce: Reduce | None, keyed_like: DataFrame | None = None
+    ) -> DataFrame:
+        """The reduced rows in their buckets. One shuffle serves both ends. Only the rows of hot keys shrink first."""
+        key = self.spec.bucket_key
         if reduce is None:
             return rows.repartition(buckets, *key)
-        if has_hot_key(rows, key, buckets):
-            return reduce(rows).repartition(buckets, *key)
-        return reduce(rows.repartition(buckets, *key))
+        is_hot = hot_rows(rows if keyed_like is None else keyed_like, key, buckets)
+        if is_hot is None:
+            return reduce(rows.repartition(buckets, *key))
+        ordinary = reduce(rows.where(~is_hot).repartition(buckets, *key))
+        return ordinary.unionByName(reduce(rows.where(is_hot)).repartition(buckets, *key))
 
     def _buckets_for(self, *inputs: DataFrame) -> int:
         """Changing the count costs one shuffle of the table, so that waits until twice as many are needed."""
@@ -149,7 +156,7 @@ class BucketedTable(Table):
         name = f"spark_catalog.default.tillhouse_{uuid.uuid4().hex}"
         self.spark.sql(
             f"""CREATE TABLE {name} ({ddl(self.spec.columns)}) USING parquet {layout}
-            CLUSTERED BY ({", ".join(self.spec.key)}) {order} INTO {buckets} BUCKETS
+            CLUSTERED BY ({", ".join(self.spec.bucket_key)}) {order} INTO {buckets} BUCKETS
             LOCATION {sql_text(folder.qualified())}"""
         )
         try:
