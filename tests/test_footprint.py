@@ -9,11 +9,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import as_text, frame, physical_plan, settings
+from tests.support import as_text, frame, line, physical_plan, settings, transactions
 from tillhouse.errors import TableDamaged
 from tillhouse.jobs.checks import broken_keys, marts_published
 from tillhouse.jobs.ledger import Ledger
-from tillhouse.jobs.marts import rebuild_marts
+from tillhouse.jobs.marts import rebuild_marts, revise_marts
+from tillhouse.jobs.silver import load_batch, load_fact
 from tillhouse.model import DIM_ARTICLE, PAIR_TOTALS, RFM_MONTHLY, TRANSACTIONS, TableSpec
 from tillhouse.operators.sizing import MAX_HELD_BYTES
 from tillhouse.plans.answers import matching_rows
@@ -173,3 +174,11 @@ def test_damaged_articles_do_not_stop_the_marts_that_need_none(shop):
     with pytest.raises(TableDamaged):
         rebuild_marts(shop)
     assert shop.table(RFM_MONTHLY).read().count() == rfm_monthly(StoredStar(shop).sales).count() > 0
+
+
+def test_marts_that_are_revised_together_do_not_each_shuffle_the_buyers(spark, shop, monkeypatch):
+    days = [date(year, month, 28) for year in range(2018, 2023) for month in range(1, 5)]
+    load_fact(shop, transactions(spark, [line(day, "regular", 404, batch_id="b0") for day in days]))
+    rebuild_marts(shop)
+    load_batch(shop, "b2")
+    assert buyer_shuffles(shop, monkeypatch, lambda warehouse: revise_marts(warehouse, ["b2"])) == [0, 0, 0, 0]

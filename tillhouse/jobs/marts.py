@@ -19,7 +19,16 @@ from tillhouse.model import AMOUNT, MART_TABLES, MONTHLY_CATEGORY, SALES_FACT, S
 from tillhouse.operators.keyed import changed_rows, stack
 from tillhouse.plans.baskets import with_baskets
 from tillhouse.plans.marts import BASKET_MARTS, REPEAT_MART, STANDARD_MARTS, Mart
-from tillhouse.plans.revisions import Revision, category_revision, channel_revision, rfm_revision, segment_revision
+from tillhouse.plans.revisions import (
+    Revision,
+    category_revision,
+    channel_revision,
+    reached_months,
+    rfm_revision,
+    rfm_source_months,
+    segment_revision,
+)
+from tillhouse.plans.silver import sales_in_months
 from tillhouse.plans.star import Star, StoredStar
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources.scratch import materialize
@@ -63,11 +72,19 @@ def revise_marts(warehouse: Warehouse, batch_ids: Collection[str]) -> None:
         return
     star, months = StoredStar(warehouse), warehouse.table(SALES_FACT).months(batch_ids)
     articles, customers = regrouped_keys(warehouse, MONTHLY_CATEGORY), regrouped_keys(warehouse, SEGMENT_MONTHLY)
+    for_categories, for_segments, for_rfm = run_together(
+        warehouse.spark,
+        partial(reached_months, star, months, articles.read(), "article_id"),
+        partial(reached_months, star, months, customers.read(), "customer_id"),
+        partial(rfm_source_months, star, months),
+    )
+    if needed := for_categories | for_segments | for_rfm:
+        star = _sharing_baskets(star, sales_in_months(star.sales, needed))
     run_together(
         warehouse.spark,
         lambda: revise(warehouse, channel_revision(star, months)),
-        lambda: revise(warehouse, category_revision(star, months, articles.read())),
-        lambda: revise(warehouse, segment_revision(star, months, customers.read())),
+        lambda: revise(warehouse, category_revision(star, for_categories)),
+        lambda: revise(warehouse, segment_revision(star, for_segments)),
         lambda: revise(warehouse, rfm_revision(star, months)),
         lambda: rebuild_mart(warehouse, REPEAT_MART, star),
     )

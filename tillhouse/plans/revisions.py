@@ -15,6 +15,7 @@ from tillhouse.functions.attributes import STANDARD_RFM, RfmRules
 from tillhouse.functions.dates import last_day_of
 from tillhouse.model import DAILY_CHANNEL, MONTHLY_CATEGORY, RFM_MONTHLY, SEGMENT_MONTHLY, TableSpec
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.baskets import purchases
 from tillhouse.plans.marts import daily_channel, monthly_category, rfm_monthly, rfm_snapshots, segment_monthly
 from tillhouse.plans.silver import sale_months, sales_in_months
 from tillhouse.plans.star import Star
@@ -31,19 +32,24 @@ class Revision:
 
 def channel_revision(star: Star, changed_months: Collection[date]) -> Revision:
     """The daily channel mart after the sales of some months changed."""
-    return Revision(DAILY_CHANNEL, changed_months, daily_channel(sales_in_months(star.sales, changed_months)))
+    return Revision(DAILY_CHANNEL, changed_months, daily_channel(sales_in_months(purchases(star), changed_months)))
 
 
-def category_revision(star: Star, changed_months: Collection[date], changed_articles: DataFrame) -> Revision:
+def category_revision(
+    star: Star, changed_months: Collection[date], changed_articles: DataFrame | None = None
+) -> Revision:
     """The category mart after sales and articles changed. A category applies to all of an article's history."""
-    months = {*changed_months, *_months_with(star.sales, changed_articles, "article_id")}
-    return Revision(MONTHLY_CATEGORY, months, monthly_category(sales_in_months(star.sales, months), star.categories))
+    months = reached_months(star, changed_months, changed_articles, "article_id")
+    sales, bought = sales_in_months(star.sales, months), sales_in_months(purchases(star), months)
+    return Revision(MONTHLY_CATEGORY, months, monthly_category(sales, star.categories, bought))
 
 
-def segment_revision(star: Star, changed_months: Collection[date], changed_customers: DataFrame) -> Revision:
+def segment_revision(
+    star: Star, changed_months: Collection[date], changed_customers: DataFrame | None = None
+) -> Revision:
     """The segment mart after sales and customers changed. A status applies to all of a customer's history."""
-    months = {*changed_months, *_months_with(star.sales, changed_customers, "customer_id")}
-    return Revision(SEGMENT_MONTHLY, months, segment_monthly(sales_in_months(star.sales, months), star.segments))
+    months = reached_months(star, changed_months, changed_customers, "customer_id")
+    return Revision(SEGMENT_MONTHLY, months, segment_monthly(sales_in_months(purchases(star), months), star.segments))
 
 
 def rfm_revision(star: Star, changed_months: Collection[date], rules: RfmRules = STANDARD_RFM) -> Revision:
@@ -55,8 +61,20 @@ def rfm_revision(star: Star, changed_months: Collection[date], rules: RfmRules =
         if any(0 <= (snapshot - end).days < rules.window_days for end in month_ends)
     ]
     months = {*changed_months, *(snapshot.replace(day=1) for snapshot in reached)}
-    return Revision(RFM_MONTHLY, months, rfm_monthly(star.sales, reached, rules))
+    return Revision(RFM_MONTHLY, months, rfm_monthly(purchases(star), reached, rules))
 
 
-def _months_with(sales: DataFrame, keys: DataFrame, key: str) -> list[date]:
-    return sale_months(lookup(sales, keys.select(key).distinct(), key, "left_semi"))
+def rfm_source_months(star: Star, changed_months: Collection[date], rules: RfmRules = STANDARD_RFM) -> set[date]:
+    """The months whose sales may count towards a snapshot of ``rfm_revision``."""
+    return {
+        month
+        for month in sale_months(star.sales)
+        if any(abs((last_day_of(month) - last_day_of(changed)).days) < rules.window_days for changed in changed_months)
+    }
+
+
+def reached_months(star: Star, changed_months: Collection[date], changed_keys: DataFrame | None, key: str) -> set[date]:
+    """The changed months, and those in which a changed article or customer has a sale."""
+    if changed_keys is None:
+        return set(changed_months)
+    return {*changed_months, *sale_months(lookup(star.sales, changed_keys.select(key).distinct(), key, "left_semi"))}
