@@ -182,3 +182,12 @@ def test_marts_that_are_revised_together_do_not_each_shuffle_the_buyers(spark, s
     rebuild_marts(shop)
     load_batch(shop, "b2")
     assert buyer_shuffles(shop, monkeypatch, lambda warehouse: revise_marts(warehouse, ["b2"])) == [0, 0, 0, 0]
+
+
+def test_a_large_rfm_mart_is_written_by_the_tasks_that_compute_it(spark, warehouse):
+    sales = lines(spark, 10 * MAX_HELD_BYTES // 8).where("article_id = 0")
+    mart, rows = warehouse.table(RFM_MONTHLY), rfm_monthly(sales, [date(2020, 1, 31)])
+    mart.replace(rows)
+    assert len(list(Path(mart.location.path).rglob("*.parquet"))) == 10
+    assert_sorted_and_compressed(mart)
+    assert as_text(mart.read()) == as_text(RFM_MONTHLY.conform(rows))

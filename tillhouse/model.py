@@ -27,6 +27,7 @@ class TableSpec:
         unit: The column whose values are loaded and replaced as a whole, such as the batch id.
         month_of: The date column whose month partitions the table.
         monthly: Whether that column has one value per month, and so is the partition column itself.
+        sliced: Whether a monthly table is computed in slices of a task's size, which are written as they lie.
         bucketed: Whether the files are bucketed by the key, for tables that every load merges into.
         bucket_by: The part of the key that decides a row's bucket, if not all of it.
         upkeep: The columns that only serve those merges, and that readers do not need.
@@ -38,6 +39,7 @@ class TableSpec:
     unit: str | None = None
     month_of: str | None = None
     monthly: bool = False
+    sliced: bool = False
     bucketed: bool = False
     bucket_by: tuple[str, ...] = ()
     upkeep: tuple[str, ...] = ()
@@ -304,6 +306,7 @@ RFM_MONTHLY = TableSpec(
     key=("customer_id", "snapshot_month"),
     month_of="snapshot_month",
     monthly=True,
+    sliced=True,
     description="Each customer's trailing 365 days at every month end.",
 )
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import month_start
 from tillhouse.model import Columns, TableSpec, ddl
-from tillhouse.operators.sizing import gathered_by
+from tillhouse.operators.sizing import MAX_HELD_BYTES, gathered_by, input_bytes
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources.folders import Location
 from tillhouse.sources.scratch import COMPRESSION
@@ -179,9 +179,10 @@ class Table:
         self.create()
         rows = self.spec.conform(rows)
         if self.spec.monthly:
-            # A key's months are much alike. Shuffled side by side they compress, which one month's rows do not.
-            years = gathered_by(rows.withColumn("_year", F.year(self.spec.month_of)), ["_year"]).drop("_year")
-            rows = years.sortWithinPartitions(*dict.fromkeys([*self.partition_columns, *self.spec.key]))
+            if not self.spec.sliced or input_bytes(rows) <= MAX_HELD_BYTES:
+                # A key's months are much alike. Shuffled side by side they compress, which one month's rows do not.
+                rows = gathered_by(rows.withColumn("_year", F.year(self.spec.month_of)), ["_year"]).drop("_year")
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*self.partition_columns, *self.spec.key]))
         elif self.spec.month_of:
             rows = rows.withColumn(MONTH_PARTITION, month_start(self.spec.month_of))
             rows = gathered_by(rows, list(self.partition_columns), is_copy)
