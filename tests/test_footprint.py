@@ -14,8 +14,8 @@ from tillhouse.errors import TableDamaged
 from tillhouse.jobs.checks import broken_keys, marts_published
 from tillhouse.jobs.ledger import Ledger
 from tillhouse.jobs.marts import rebuild_marts, revise_marts
-from tillhouse.jobs.silver import load_batch, load_fact
-from tillhouse.model import DIM_ARTICLE, PAIR_TOTALS, RFM_MONTHLY, TRANSACTIONS, TableSpec
+from tillhouse.jobs.silver import backfill, load_batch, load_fact
+from tillhouse.model import DIM_ARTICLE, DIM_CUSTOMER, PAIR_TOTALS, RFM_MONTHLY, TRANSACTIONS, TableSpec
 from tillhouse.operators.sizing import MAX_HELD_BYTES
 from tillhouse.plans.answers import matching_rows
 from tillhouse.plans.contents import _row_digests, row_changes, with_files
@@ -24,12 +24,14 @@ from tillhouse.plans.star import StoredStar
 from tillhouse.plans.totals import pair_totals
 from tillhouse.session import small_frame
 from tillhouse.sources.bucketed import BucketedTable
-from tillhouse.sources.dataset import QUESTION_COLUMNS
+from tillhouse.sources.dataset import QUESTION_COLUMNS, Dataset
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.silver import SalesFeed
 
 NO_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 def lines(spark, count: int):
@@ -191,3 +193,20 @@ def test_a_large_rfm_mart_is_written_by_the_tasks_that_compute_it(spark, warehou
     assert len(list(Path(mart.location.path).rglob("*.parquet"))) == 10
     assert_sorted_and_compressed(mart)
     assert as_text(mart.read()) == as_text(RFM_MONTHLY.conform(rows))
+
+
+@pytest.mark.parametrize("reach_sales", [Warehouse, lambda spark, folder: Dataset(spark, folder).bronze(TRANSACTIONS)])
+def test_scans_of_sales_are_kept_small_unless_the_session_chose_their_size(spark, datasets, reach_sales):
+    with settings(spark, {SCAN_SIZE: "1g"}):
+        reach_sales(spark, datasets["empty"])
+        assert spark.conf.get(SCAN_SIZE) == "1g"
+        spark.conf.unset(SCAN_SIZE)
+        reach_sales(spark, datasets["empty"])
+        assert spark.conf.get(SCAN_SIZE) == "16m"
+
+
+def test_a_backfill_shuffles_each_dimension_once(shop, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(BucketedTable, "_write", lambda table, rows, _: plans.update({table.spec.name: rows}))
+    backfill(shop)
+    assert [physical_plan(plans[spec.name]).count("Exchange") for spec in (DIM_ARTICLE, DIM_CUSTOMER)] == [1, 1]

@@ -130,8 +130,8 @@ def backfill(warehouse: Warehouse, store: BronzeStore | None = None) -> None:
     run_together(
         warehouse.spark,
         lambda: Ledger(warehouse).backfill(star.sales),
-        lambda: warehouse.table(DIM_ARTICLE).replace(article_dimension(store.bronze(ARTICLES))),
-        lambda: warehouse.table(DIM_CUSTOMER).replace(customer_dimension(store.bronze(CUSTOMERS))),
+        lambda: warehouse.table(DIM_ARTICLE).rebuild(store.bronze(ARTICLES), article_dimension),
+        lambda: warehouse.table(DIM_CUSTOMER).rebuild(store.bronze(CUSTOMERS), customer_dimension),
         lambda: warehouse.table(DIM_DATE).replace(star.calendar),
     )
 

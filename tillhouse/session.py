@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What the plans on sales count on. A session from elsewhere gets those that it has not set itself.
+PLAN_SETTINGS = {
+    # In memory, sales take some thirty times their stored size. Sorting or hashing Spark's 128 MB of them would spill.
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
 SETTINGS = {
+    **PLAN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -35,6 +42,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def adopt_plan_settings(spark: SparkSession) -> None:
+    """Give the session those of ``PLAN_SETTINGS`` that nobody has chosen a value for."""
+    for name, value in PLAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few parameter or report rows as a DataFrame of known size that needs no Python worker."""
     struct = StructType.fromDDL(schema)

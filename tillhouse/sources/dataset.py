@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import SOURCES, Source, ddl
+from tillhouse.session import adopt_plan_settings
 
 QUESTION_COLUMNS = {
     "question_id": "string",
@@ -78,5 +79,6 @@ class Dataset:
 
     def bronze(self, source: Source, batch_ids: Collection[str] | None = None) -> DataFrame:
         """The typed rows of a source, from all batches loaded so far or from the given ones."""
+        adopt_plan_settings(self.spark)
         rows = self.table(f"bronze_{source.name}")
         return rows if batch_ids is None else rows.where(rows["batch_id"].isin(list(batch_ids)))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import ALL_TABLES, Source, TableSpec
+from tillhouse.session import adopt_plan_settings
 from tillhouse.sources.bucketed import BucketedTable
 from tillhouse.sources.catalog import publish
 from tillhouse.sources.folders import Location
@@ -27,6 +28,9 @@ class Warehouse:
     root: str
     catalog_prefix: str | None = None
 
+    def __post_init__(self) -> None:
+        adopt_plan_settings(self.spark)
+
     @classmethod
     def temporary(cls, spark: SparkSession, catalog_prefix: str | None = None) -> Warehouse:
         """An empty warehouse in the shared scratch space."""
