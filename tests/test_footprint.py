@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import re
 from datetime import date
 from pathlib import Path
@@ -21,7 +22,7 @@ from tillhouse.plans.answers import matching_rows
 from tillhouse.plans.contents import _row_digests, row_changes, with_files
 from tillhouse.plans.marts import BASKET_MARTS, rfm_monthly
 from tillhouse.plans.star import StoredStar
-from tillhouse.plans.totals import pair_totals
+from tillhouse.plans.totals import merge_totals, pair_totals
 from tillhouse.session import small_frame
 from tillhouse.sources.bucketed import BucketedTable
 from tillhouse.sources.dataset import QUESTION_COLUMNS, Dataset
@@ -53,6 +54,13 @@ def assert_sorted_and_compressed(table) -> None:
         assert customers == sorted(customers)
 
 
+def assert_one_file_per_customer(table) -> None:
+    paths = Path(table.location.path).rglob("*.parquet")
+    files = [set(pq.ParquetFile(path).read()["customer_id"].to_pylist()) for path in paths]
+    assert len(files) == table.bucket_count() > 1
+    assert sum(map(len, files)) == len(set().union(*files))
+
+
 def buyer_shuffles(warehouse, monkeypatch, build) -> list[int]:
     """How often each mart that tells buyers apart shuffles by customer while ``build`` runs."""
     plans, replace = {}, Table.replace
@@ -210,3 +218,20 @@ def test_a_backfill_shuffles_each_dimension_once(shop, monkeypatch):
     monkeypatch.setattr(BucketedTable, "_write", lambda table, rows, _: plans.update({table.spec.name: rows}))
     backfill(shop)
     assert [physical_plan(plans[spec.name]).count("Exchange") for spec in (DIM_ARTICLE, DIM_CUSTOMER)] == [1, 1]
+
+
+def test_the_totals_store_a_customer_in_one_file(spark, warehouse):
+    totals = warehouse.table(PAIR_TOTALS)
+    totals.rebuild(lines(spark, 200_000), pair_totals)
+    assert_one_file_per_customer(totals)
+    assert totals.read().selectExpr("count(*)", "sum(purchase_cnt)").first() == (48_500, 200_000)
+
+
+def test_totals_that_were_stored_in_buckets_of_pairs_are_regrouped_by_their_next_merge(spark, warehouse):
+    sales, totals = lines(spark, 97_000), warehouse.table(PAIR_TOTALS)
+    warehouse.table(dataclasses.replace(PAIR_TOTALS, bucket_by=())).rebuild(sales, pair_totals)
+    note = totals.location / "_last_write"
+    note.write(note.read().partition(b",")[0], overwrite=True)
+    totals.merge(sales, merge_totals, reduce=pair_totals)
+    assert_one_file_per_customer(totals)
+    assert totals.read().groupBy("purchase_cnt").count().collect() == [(4, 48_500)]

@@ -218,6 +218,7 @@ SALES_FACT = TableSpec(
 
 PAIR = ("customer_id", "article_id")
 # priced_cnt counts the lines that have a price, so that merged averages equal recomputed ones.
+# Buckets of pairs would scatter a customer's rows, and store the long id once more for every bucket.
 PAIR_TOTALS = TableSpec(
     "silver.fact_customer_article_stats",
     {
@@ -232,6 +233,7 @@ PAIR_TOTALS = TableSpec(
     },
     key=PAIR,
     bucketed=True,
+    bucket_by=("customer_id",),
     upkeep=("priced_cnt",),
     description="What each customer has bought of each article, over all time.",
 )

@@ -81,7 +81,7 @@ class StoredStar:
 
     @cached_property
     def totals(self) -> DataFrame:
-        return self._warehouse.table(PAIR_TOTALS).read()
+        return PAIR_TOTALS.for_readers(self._warehouse.table(PAIR_TOTALS).scan_buckets())
 
     @cached_property
     def categories(self) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 PLAN_SETTINGS = {
     # In memory, sales take some thirty times their stored size. Sorting or hashing Spark's 128 MB of them would spill.
     "spark.sql.files.maxPartitionBytes": "16m",
+    # The totals lie in buckets of customers, and are joined there by customer and article.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 SETTINGS = {

@@ -1,8 +1,8 @@
 """Tables with one row per key that every load merges into: the dimensions and the customer-article totals.
 
-Their files are bucketed by the key, so a merge shuffles only the changes. The stored rows, which are far more,
-go from the file of their bucket to its successor within one task. A file is sorted by the key, so that an id which
-many rows share takes its space once.
+Their files are bucketed by the key or a part of it, so a merge shuffles only the changes. The stored rows, which are
+far more, go from the file of their bucket to its successor within one task. A file is sorted by the key, so that an id
+which many rows share takes its space once.
 
 Spark swaps a partition by deleting it and then moving the new one in. Here that partition is the whole table, and a
 merge into what a killed swap left would lose keys for good. So each write ends by noting the number and size of its
@@ -30,6 +30,8 @@ from tillhouse.sources.tables import SOLE_PARTITION, Months, Table, Units
 _MAX_BUCKETS = 100_000
 # The most compressed input that one task holds in a hash table, which cannot spill.
 _HASHED_BYTES = 4 << 20
+# In the note of a write, this precedes the columns that decided the buckets. Without it, the whole key did.
+_BY = b", by "
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Reduce = Callable[[DataFrame], DataFrame]
@@ -44,7 +46,7 @@ class BucketedTable(Table):
 
     def is_intact(self) -> bool:
         """Whether the files are those of the last finished write."""
-        return not self._note_file.exists() or self._note_file.read() == self._note()
+        return not self._note_file.exists() or self._note_file.read().partition(_BY)[0] == self._note()
 
     def verify(self) -> None:
         """Raise ``TableDamaged`` unless the table is intact."""
@@ -93,6 +95,8 @@ class BucketedTable(Table):
         """The stored rows, which a join or an aggregate by the key takes without a shuffle."""
         if not self.has_partitions():
             return self.spec.conform(self.scan())
+        if self._stored_bucket_key() != self.spec.bucket_key:
+            return self.spec.conform(self.scan()).repartition(self.bucket_count(), *self.spec.bucket_key)
         with self._in_catalog(self._folders()[0], self.bucket_count()) as name:
             return self.spark.table(name)
 
@@ -140,6 +144,11 @@ class BucketedTable(Table):
         files, size = (self.location / f"{SOLE_PARTITION}={self.bucket_count()}").extent()
         return f"{files} files of {size} bytes".encode() if size else b"no rows"
 
+    def _stored_bucket_key(self) -> tuple[str, ...]:
+        """The columns that the files were bucketed by, which may not be the declared ones until the next write."""
+        noted = self._note_file.read().partition(_BY)[2] if self._note_file.exists() else b""
+        return tuple(noted.decode().split(",")) if noted else self.spec.key
+
     def _write(self, rows: DataFrame, buckets: int) -> None:
         self.create()
         options = f"partitionOverwriteMode 'dynamic', compression '{COMPRESSION}'"
@@ -147,7 +156,7 @@ class BucketedTable(Table):
         order = f"SORTED BY ({', '.join(self.spec.key)})"
         with self._replacing(None, None), self._in_catalog(self.location, buckets, layout, order) as name:
             self.spec.conform(rows).withColumn(SOLE_PARTITION, F.lit(buckets)).write.insertInto(name, overwrite=True)
-        self._note_file.write(self._note(), overwrite=True)
+        self._note_file.write(self._note() + _BY + ",".join(self.spec.bucket_key).encode(), overwrite=True)
         self.after_write(self)
 
     @contextmanager
