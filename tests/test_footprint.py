@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import as_text, frame, line, physical_plan, settings, transactions
 from tillhouse.errors import TableDamaged
@@ -235,3 +236,23 @@ def test_totals_that_were_stored_in_buckets_of_pairs_are_regrouped_by_their_next
     totals.merge(sales, merge_totals, reduce=pair_totals)
     assert_one_file_per_customer(totals)
     assert totals.read().groupBy("purchase_cnt").count().collect() == [(4, 48_500)]
+
+
+def test_merges_and_replays_keep_customers_together_beside_a_hot_one(spark, warehouse):
+    columns = {
+        "customer_id": "if(price < 3, 'guest', customer_id)",
+        "sale_date": "date_add(DATE '2020-01-01', day(sale_date))",
+        "batch_id": "if(year(sale_month) = 2020, 'b1', 'b2')",
+        "sales_channel_id": "1",
+        "ingest_ts": "TIMESTAMP_NTZ '2022-01-01'",
+        "source_file_name": "'file.csv'",
+    }
+    sales = lines(spark, 800_000).withColumns({name: F.expr(text) for name, text in columns.items()})
+    ledger, expected = Ledger(warehouse), as_text(PAIR_TOTALS.for_readers(pair_totals(sales)))
+    with settings(spark, NO_ESTIMATES):
+        ledger.load(sales, ["b1"])
+        for replayed in ([], ["b2"]):
+            assert ledger.load(sales, ["b2"]).replayed == replayed
+            assert_one_file_per_customer(ledger.totals)
+            assert as_text(ledger.totals.read()) == expected
+        assert ledger.lagging_pairs().isEmpty()
