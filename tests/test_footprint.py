@@ -22,6 +22,7 @@ from tillhouse.operators.sizing import MAX_HELD_BYTES
 from tillhouse.plans.answers import matching_rows
 from tillhouse.plans.contents import _row_digests, row_changes, with_files
 from tillhouse.plans.marts import BASKET_MARTS, rfm_monthly
+from tillhouse.plans.silver import sales_lines
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.totals import merge_totals, pair_totals
 from tillhouse.session import small_frame
@@ -256,3 +257,39 @@ def test_merges_and_replays_keep_customers_together_beside_a_hot_one(spark, ware
             assert_one_file_per_customer(ledger.totals)
             assert as_text(ledger.totals.read()) == expected
         assert ledger.lagging_pairs().isEmpty()
+
+
+def test_a_replay_shuffles_its_pairs_once_however_many_it_touches(spark, shop, monkeypatch):
+    plans, append = [], Table.append
+
+    def noting_the_plan(table, rows):
+        plans.append(physical_plan(rows))
+        append(table, rows)
+
+    monkeypatch.setattr(Table, "append", noting_the_plan)
+    monkeypatch.setattr(BucketedTable, "_write", lambda self, rows, buckets: plans.append(physical_plan(rows)))
+    monkeypatch.setattr(BucketedTable, "_buckets_for", lambda self, *inputs: self.bucket_count())
+    with settings(spark, NO_ESTIMATES):
+        assert Ledger(shop).load(sales_lines(shop.bronze(TRANSACTIONS)), ["b1"]).replayed == ["b1"]
+    shuffles = re.findall(r"\bExchange (?:hashpartitioning\(customer_id|SinglePartition)", "".join(plans))
+    assert len(plans) == 2 and len(shuffles) == 1
+
+
+def test_a_replay_changes_no_other_pair_even_if_its_filter_lets_all_sales_through(spark, warehouse, monkeypatch):
+    def batch(batch_id, *bought):
+        rows = [line("2020-01-05", customer, price=price, batch_id=batch_id) for customer, price in bought]
+        return sales_lines(transactions(spark, rows))
+
+    monkeypatch.setattr("tillhouse.plans.totals.maybe_among", lambda rows, keys, on: rows.dropna(subset=on))
+    ledger = Ledger(warehouse)
+    ledger.backfill(batch("b1", ("kept", 1), ("grown", 2), ("fixed", 3)).union(batch("b2", ("fixed", 4), ("gone", 5))))
+    ledger.write_fact(batch("b3", ("kept", 6), ("waiting", 7)), ["b3"], defer=True)
+    corrected = batch("b2", ("fixed", 8), ("fixed", 8), ("unpriced", None), (None, 9))
+    ledger.load(corrected.union(batch("b4", ("fixed", 10), ("grown", 11), ("new", 12), (None, 13))), ["b2", "b4"])
+    assert as_text(ledger.totals.read(), "customer_id", "purchase_cnt", "total_revenue", "avg_price") == [
+        "fixed 4 29.0000 7.2500",
+        "grown 2 13.0000 6.5000",
+        "kept 1 1.0000 1.0000",
+        "new 1 12.0000 12.0000",
+        "unpriced 1 None None",
+    ]

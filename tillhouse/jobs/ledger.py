@@ -21,11 +21,12 @@ from tillhouse.operators.keyed import stack
 from tillhouse.plans.silver import sales_in_months
 from tillhouse.plans.totals import (
     lagging_totals,
+    merge_replay,
     merge_totals,
     pair_totals,
     repairs_by_prefix,
-    totals_of_pairs,
-    without_pairs,
+    replay_changes,
+    replay_parts,
 )
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Months
@@ -41,7 +42,7 @@ class Routing:
 
 
 class Ledger:
-    """A warehouse's fact and totals. ``pending`` lists the pairs that have yet to be recomputed."""
+    """A warehouse's fact and totals. ``pending`` lists the pairs that have yet to be recomputed, with repeats."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._unit = SALES_FACT.unit
@@ -79,7 +80,7 @@ class Ledger:
             # The write below erases withdrawn lines, so their pairs must be on disk before it.
             old, new = self.fact.read(replayed), lines.where(F.col(self._unit).isin(noted))
             touched = self.pending.spec.conform(old).unionByName(self.pending.spec.conform(new))
-            self.pending.append(touched.dropna().distinct())
+            self.pending.append(touched.dropna())
         self.fact.replace(lines, units, months, is_copy=True)
         return Routing([unit for unit in units if unit not in stored], replayed)
 
@@ -90,12 +91,13 @@ class Ledger:
             return
         new_lines = self.fact.read(routing.new)
         if routing.replayed:
-            added, touched = pair_totals(new_lines), self.pending.read(routing.replayed)
-            changes = without_pairs(added, touched).unionByName(totals_of_pairs(self.fact.read(), touched))
+            lines, touched = self.fact.read(), self.pending.read(routing.replayed)
             self.totals.merge(
-                changes,
-                lambda stored, rows: merge_totals(without_pairs(stored, touched), rows),
-                sized_like=stack([added, touched]),
+                replay_parts(lines, new_lines, touched),
+                merge_replay,
+                sized_like=stack([new_lines, touched]),
+                reduce=replay_changes,
+                keyed_like=lines,
             )
             self.pending.clear(routing.replayed)
         elif routing.new:

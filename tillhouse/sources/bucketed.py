@@ -74,18 +74,24 @@ class BucketedTable(Table):
         self.replace(self._files([]))
 
     def merge(
-        self, changes: DataFrame, combine: Combine, sized_like: DataFrame | None = None, reduce: Reduce | None = None
+        self,
+        changes: DataFrame,
+        combine: Combine,
+        sized_like: DataFrame | None = None,
+        reduce: Reduce | None = None,
+        keyed_like: DataFrame | None = None,
     ) -> None:
         """Store ``combine(stored rows, changes)``, which should be a join of the two on the key.
 
         If the changes are sifted from a much larger input, give rows that bound their size as ``sized_like``.
-        If they have yet to be aggregated by the key, give that step as ``reduce``.
+        If they have yet to be aggregated by the key, give that step as ``reduce``. Hot keys are then sought in
+        ``keyed_like``, by default in the changes themselves.
         """
         stored, bound = self.scan_buckets(), changes if sized_like is None else sized_like
         buckets = self._buckets_for(stored, bound)
         if buckets != self.bucket_count():
             stored = stored.repartition(buckets, *self.spec.bucket_key)
-        changes = self._dealt(changes, buckets, reduce)
+        changes = self._dealt(changes, buckets, reduce, keyed_like)
         if not self.spec.bucket_by and input_bytes(bound) <= buckets * _HASHED_BYTES:
             # Whole keys spread evenly, so a bucket's changes fit in memory and its stored rows need not be sorted.
             changes = changes.hint("shuffle_hash")
