@@ -293,3 +293,20 @@ def test_a_replay_changes_no_other_pair_even_if_its_filter_lets_all_sales_throug
         "new 1 12.0000 12.0000",
         "unpriced 1 None None",
     ]
+
+
+@pytest.mark.parametrize("tasks", [12, 40])
+def test_no_task_of_a_large_rfm_mart_takes_a_fixed_share_of_the_customers(spark, tasks):
+    plan = physical_plan(rfm_monthly(lines(spark, tasks * MAX_HELD_BYTES // 8), [date(2020, 1, 31)]))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan) == [str(tasks)]
+
+
+@pytest.mark.parametrize("guest", ["'guest'", "NULL"])
+def test_a_large_rfm_mart_sums_a_hot_customer_first_and_has_the_rows_of_a_small_one(spark, monkeypatch, guest):
+    sales = lines(spark, 400_000).withColumn("customer_id", F.expr(f"if(price < 4, {guest}, customer_id)"))
+    expected = as_text(rfm_monthly(sales))
+    monkeypatch.setattr("tillhouse.operators.sizing.MAX_HELD_BYTES", 200_000)
+    mart = rfm_monthly(sales)
+    steps = re.findall("Generate|Union|Exchange|partial_count", physical_plan(mart))
+    assert steps == ["Generate", "Union", "partial_count", "Exchange", "Exchange", "Exchange", "partial_count"]
+    assert as_text(mart) == expected

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,19 @@ _KEY_SAMPLE, _HARMLESS_COUNT = 0.001, 100
 # What Spark reports for a source whose size it does not know.
 _UNKNOWN_SIZE = 2**63 - 1
 
+Reduce = Callable[[DataFrame], DataFrame]
+
 
 def task_bytes(spark: SparkSession) -> int:
     """How much data the session wants a task to handle."""
     return _byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
 
 
+def shuffle_task_count(spark: SparkSession) -> int:
+    """The tasks that the session gives a shuffle which names no number, however large it is."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> float:
     """The stored size of everything that ``rows`` is computed from. Infinite if Spark cannot tell."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -55,7 +62,7 @@ def task_count(*inputs: DataFrame) -> int:
     """Enough tasks to occupy the cores if the inputs are worth it, and more if a task would otherwise be too large."""
     spark, size = inputs[0].sparkSession, sum(map(input_bytes, inputs))
     if size == math.inf:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return shuffle_task_count(spark)
     return max(1, min(_cores(spark), size // MIN_TASK_BYTES), math.ceil(size / task_bytes(spark)))
 
 
@@ -77,6 +84,21 @@ def hot_rows(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column | None:
     return digest.isin(hot) if hot else None
 
 
+def reduced_in_slices(
+    rows: DataFrame, keys: Sequence[str], tasks: int, reduce: Reduce, keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """``reduce(rows)``, an aggregate by at least ``keys``, dealt out by these keys to so many tasks.
+
+    One shuffle serves both ends. Only the rows of hot keys shrink first. These are sought in ``keyed_like``, by default
+    in the rows themselves.
+    """
+    is_hot = hot_rows(rows if keyed_like is None else keyed_like, keys, tasks)
+    if is_hot is None:
+        return reduce(rows.repartition(tasks, *keys))
+    ordinary = reduce(rows.where(~is_hot).repartition(tasks, *keys))
+    return ordinary.unionByName(reduce(rows.where(is_hot)).repartition(tasks, *keys))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out to the cores before costly work on each, unless their files already make enough tasks."""
     tasks = task_count(rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_end_of_number, month_number
 from tillhouse.functions.money import from_units, to_units, total
-from tillhouse.operators.sizing import holding_task_count
+from tillhouse.operators.sizing import holding_task_count, reduced_in_slices, shuffle_task_count
 
 
 def trailing_totals(
@@ -29,19 +29,27 @@ def trailing_totals(
     An event counts towards an unbroken run of month ends, and a month's events fall into at most two or three
     such runs. Events are first summed per key and run, which leaves even the busiest key a few rows a month.
     Only these rows are fanned out to their snapshots, and only after the last shuffle. Its tasks are counted from the
-    input, because adaptive execution would size them without regard to the fan-out.
+    input, because adaptive execution would size them without regard to the fan-out. Once that takes more tasks than the
+    session gives a shuffle, the runs are summed in them too, so that no task holds a fixed share of all keys.
 
     ``weight`` names a column that says how many events a row stands for. Say ``is_bucketed`` if the rows are read
     from buckets of ``key``: they then stay in these.
     """
     count = F.sum(weight) if weight else F.count("*")
-    runs = events.groupBy(
-        key,
-        month_number(day).alias("_first"),
-        (month_number(F.date_add(day, window_days)) - 1).alias("_last"),
-    ).agg(F.max(day).alias("last_day"), count.alias("event_cnt"), to_units(total(amount)).alias("units"))
-    if not is_bucketed:
-        runs = runs.repartition(holding_task_count(events), key)
+
+    def runs_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(
+            key,
+            month_number(day).alias("_first"),
+            (month_number(F.date_add(day, window_days)) - 1).alias("_last"),
+        ).agg(F.max(day).alias("last_day"), count.alias("event_cnt"), to_units(total(amount)).alias("units"))
+
+    if is_bucketed:
+        runs = runs_of(events)
+    elif (tasks := holding_task_count(events)) <= shuffle_task_count(events.sparkSession):
+        runs = runs_of(events).repartition(tasks, key)
+    else:
+        runs = reduced_in_slices(events, [key], tasks, runs_of)
     return (
         runs.where(F.col("_first") <= F.col("_last"))
         .withColumn("_month", F.explode(F.sequence("_first", "_last")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import TableDamaged
 from tillhouse.model import ddl
-from tillhouse.operators.sizing import holding_task_count, hot_rows, input_bytes
+from tillhouse.operators.sizing import Reduce, holding_task_count, input_bytes, reduced_in_slices
 from tillhouse.sources.catalog import sql_text
 from tillhouse.sources.folders import Location
 from tillhouse.sources.scratch import COMPRESSION, scratch_folder
@@ -34,7 +34,6 @@ _HASHED_BYTES = 4 << 20
 _BY = b", by "
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
-Reduce = Callable[[DataFrame], DataFrame]
 
 
 class BucketedTable(Table):
@@ -121,15 +120,11 @@ class BucketedTable(Table):
     def _dealt(
         self, rows: DataFrame, buckets: int, reduce: Reduce | None, keyed_like: DataFrame | None = None
     ) -> DataFrame:
-        """The reduced rows in their buckets. One shuffle serves both ends. Only the rows of hot keys shrink first."""
+        """The reduced rows in their buckets."""
         key = self.spec.bucket_key
         if reduce is None:
             return rows.repartition(buckets, *key)
-        is_hot = hot_rows(rows if keyed_like is None else keyed_like, key, buckets)
-        if is_hot is None:
-            return reduce(rows.repartition(buckets, *key))
-        ordinary = reduce(rows.where(~is_hot).repartition(buckets, *key))
-        return ordinary.unionByName(reduce(rows.where(is_hot)).repartition(buckets, *key))
+        return reduced_in_slices(rows, key, buckets, reduce, keyed_like)
 
     def _buckets_for(self, *inputs: DataFrame) -> int:
         """Changing the count costs one shuffle of the table, so that waits until twice as many are needed."""
